@@ -5,53 +5,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from habitlens.functions.columns import ColumnOrName, column, let
+from habitlens.functions.columns import ColumnOrName, column
 
 # Any JSON object matches this schema, and the parser skips its members.
 ANY_OBJECT = "struct<_: string>"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
-
-def parse(text: ColumnOrName, schema: str) -> Column:
-    """Parse JSON under a declared schema: strict about syntax, lenient about shape.
+# Spark's parsers stop at the end of the first value; the frame makes them see what follows it.
+# from_json is the faster of them, but drops a whole list for one misshapen element, so the text
+# that it rejects goes on to the variant parser, which does not.
+_FRAMED = """concat('{{"items":[', {col}, '],"closed":true}}')"""
+_PARSE = """coalesce(
+    transform(
+        array(from_json({framed}, 'items array<{schema}>, closed boolean, rejected string', map(
+            'allowSingleQuotes', 'false',
+            'allowNonNumericNumbers', 'false',
+            'columnNameOfCorruptRecord', 'rejected'))),
+        f -> if(f.rejected IS NULL AND f.closed AND size(f.items) = 1, f.items[0], NULL))[0],
+    transform(
+        array(try_variant_get(
+            try_parse_json({framed}), '$', 'struct<items: array<{schema}>, closed: boolean>')),
+        f -> if(f.closed AND size(f.items) = 1, f.items[0], NULL))[0])"""
+
+
+def parse(col: str, schema: str) -> Column:
+    """Parse a column of JSON under a declared schema: strict about syntax, lenient about shape.
 
     The result is null unless the text is exactly one well-formed value of the schema's kind
     (object or array), so cut-off text yields nothing rather than its first half. Inside the
     value, a member of an unexpected shape is null and its neighbours survive.
     """
-    # Spark's parsers stop at the end of the first value. The frame makes them see what follows.
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame = f"values: array<{schema}>, closed: boolean"
-
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["closed"] & (F.array_size(values) == 1), F.get(values, 0))
-
-    # from_json is the faster parser, but drops a whole list for one misshapen element.
-    # Only the text that it rejects goes on to the variant parser, which does not.
-    quick = F.from_json(framed, f"struct<{frame}, rejected: string>", _STRICT)
-    thorough = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
-    return F.coalesce(
-        let(quick, lambda parsed: F.when(parsed["rejected"].isNull(), only_value(parsed))),
-        let(thorough, only_value),
-    )
+    return F.expr(_PARSE.format(framed=_FRAMED.format(col=f"`{col}`"), schema=schema))
 
 
-def text_members(text: ColumnOrName, *names: str) -> Column:
+def text_members(col: str, *names: str) -> Column:
     """A struct of the named top-level members of a JSON object, each as text."""
     fields = ", ".join(f"`{name}`: string" for name in names)
-    return parse(text, f"struct<{fields}>")
+    return parse(col, f"struct<{fields}>")
 
 
-def is_object(text: ColumnOrName) -> Column:
-    """Whether the text is one well-formed JSON object; never null."""
-    return parse(text, ANY_OBJECT).isNotNull()
+def is_object(col: str) -> Column:
+    """Whether a column holds one well-formed JSON object; never null."""
+    return parse(col, ANY_OBJECT).isNotNull()
 
 
 def entry_count(text: ColumnOrName) -> Column:

@@ -24,7 +24,7 @@ def open_snapshots(snapshots: DataFrame, key: DataKey | None = None) -> DataFram
     unopened = F.when(sealed & text.isNull(), "not_authentic" if key else "no_key")
     return (
         snapshots.withColumn("text", F.when(sealed, unsealed).otherwise(F.col("payload")))
-        .withColumn("reason", unopened.when(~json_text.is_object(text), "not_a_json_object"))
+        .withColumn("reason", unopened.when(~json_text.is_object("text"), "not_a_json_object"))
         .withColumn("document", F.when(F.col("reason").isNull(), text))
         .select("snapshot_id", "sealed", "document", "reason")
     )
