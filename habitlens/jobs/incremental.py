@@ -10,6 +10,7 @@ from collections.abc import Callable
 from datetime import time
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,30 +26,6 @@ from habitlens.storage.store import Batch, Store, Table
 # A bucket is the unit that a merge rewrites. The number must not change once a table exists.
 BUCKETS = 8
 
-MergeBatch = Callable[[Store, DataFrame, Batch], None]
-
-
-def catch_up(
-    store: Store, log: DataFrame, id_column: str, merge: MergeBatch, increments: int = 3
-) -> None:
-    """Merge the rows of an append-only table that the store has not seen, by ascending id.
-
-    The greatest merged id is the recorded progress. The backlog is cut into ``increments`` id
-    ranges that commit one by one, so a stop costs at most one of them.
-    """
-    row_id = F.col(id_column)
-    if id_column in store.progress:
-        log = log.where(row_id > store.progress[id_column])
-    low, high = log.agg(F.min(row_id), F.max(row_id)).first()
-    if low is None:
-        if not store.progress:
-            # An empty first run still leaves its tables, so that readers find them.
-            merge(store, log, Batch("empty"))
-        return
-    cuts = {low + (high + 1 - low) * step // increments for step in range(increments + 1)}
-    for first, beyond in pairwise(sorted(cuts)):
-        merge(store, log.where(row_id.between(first, beyond - 1)), Batch(id_column, beyond - 1))
-
 
 def merge_user_days(store: Store, activity: DataFrame, batch: Batch) -> None:
     """Add check-ins to ``user_days``. Only the days they were written on are rewritten."""
@@ -65,7 +42,7 @@ def upsert_checkins(store: Store, activity: DataFrame, batch: Batch) -> None:
     rows = upserts.as_checkins(activity)
     staged = together(
         store.spark,
-        partial(store.stage_merge, "checkins", rows, upserts.merge_checkins, "activity_date"),
+        partial(store.stage_merge, "checkins", rows, upserts.merge_checkins, "week"),
         partial(store.stage_append, "unkeyed_checkins", upserts.unkeyed_checkins(activity)),
     )
     store.commit(*staged, batch=batch)
@@ -91,6 +68,42 @@ def upsert_reviews(store: Store, pages: DataFrame, batch: Batch, buckets: int =
     store.commit(*stage_review_versions(store, "reviews", pages, content, buckets), batch=batch)
 
 
+class Upkeep(NamedTuple):
+    """How a table is kept: its append-only input, that input's ascending id, and the merge."""
+
+    input: str
+    id_column: str
+    merge: Callable[[Store, DataFrame, Batch], None]
+
+
+KEPT_TABLES = {
+    "user_days": Upkeep("activity", "log_id", merge_user_days),
+    "checkins": Upkeep("activity", "log_id", upsert_checkins),
+    "reviews": Upkeep("review_pages", "page_id", upsert_reviews),
+}
+
+
+def catch_up(store: Store, table: str, log: DataFrame, increments: int = 3) -> DataFrame:
+    """Merge the rows of its input that a kept table has not seen yet, and return the table.
+
+    The greatest merged id is the recorded progress. The backlog is cut into ``increments`` id
+    ranges that commit one by one, so a stop costs at most one of them.
+    """
+    upkeep = KEPT_TABLES[table]
+    row_id = F.col(upkeep.id_column)
+    if table in store.progress:
+        log = log.where(row_id > store.progress[table])
+    low, high = log.agg(F.min(row_id), F.max(row_id)).first()
+    if low is not None:
+        cuts = {low + (high + 1 - low) * step // increments for step in range(increments + 1)}
+        for first, beyond in pairwise(sorted(cuts)):
+            increment = log.where(row_id.between(first, beyond - 1))
+            upkeep.merge(store, increment, Batch(table, beyond - 1))
+    elif table not in store.tables:
+        upkeep.merge(store, log, Batch(f"{table} created"))
+    return store.read(table)
+
+
 def backfill_kpis(
     store: Store, users: DataFrame, activity: DataFrame, days: Days, run_at: time
 ) -> None:

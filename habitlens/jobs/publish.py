@@ -86,8 +86,10 @@ def write_snapshot(
     fresh = [*outcome.fresh, *writing.stamps(outcome.fresh, as_of)]
     touched = sorted(set(map(writing.section_of, fresh)))
     state = F.when(F.col("section").isin(touched), "fresh").otherwise("carried")
-    overlaid = writing.overlay(previous, result, outcome.fresh, as_of).withColumn("state", state)
-    sections = store.stage("sections", overlaid, partition_by="section")
+    overlaid = writing.overlay(previous, result, outcome.fresh, as_of)
+    # Folder names cannot spell every JSON name, so the section stays a column of its own.
+    labelled = overlaid.withColumns({"state": state, "name": F.col("section")})
+    sections = store.stage("sections", labelled, partition_by="name")
 
     rows, kind = store.read(sections).coalesce(1), _kind(key)
     document, states = together(

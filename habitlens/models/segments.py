@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.domain import CATEGORIES
-from habitlens.execution import cached, together
 from habitlens.functions.dates import Days
+from habitlens.models.training import cluster
 from habitlens.operators.filters import with_user
 from habitlens.operators.presence import Bitmap
 from habitlens.storage.store import Store
@@ -47,23 +45,18 @@ def habit_traits(activity: DataFrame, as_of: datetime, days: int = 30) -> DataFr
     )
 
 
-def assign_segments(traits: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Add each user's ``segment``, from the best of several k-means runs on the traits.
+def assign_segments(traits: DataFrame, segments: int = 4) -> DataFrame:
+    """Add each user's ``segment``, by k-means on the unscaled traits.
 
     Users with equal traits are clustered as one weighted point, which gives the same centres.
     """
     vectors = VectorAssembler(inputCols=TRAITS, outputCol="features")
-    weighted = traits.groupBy(*TRAITS).agg(F.count("*").alias("users"))
-    with cached(vectors.transform(weighted)) as points:
-        if points.count() < 2:
-            return traits.withColumn("segment", F.lit(0))
-        runs = [
-            KMeans(k=segments, seed=seed, weightCol="users", predictionCol="segment", tol=1e-3)
-            for seed in range(starts)
-        ]
-        models = together(traits.sparkSession, *(partial(run.fit, points) for run in runs))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors.transform(traits)).drop("features")
+    weighted = traits.groupBy(*TRAITS).agg(F.count("*").alias("weight"))
+    model = cluster(vectors.transform(weighted), segments)
+    if model is None:
+        return traits.withColumn("segment", F.lit(0))
+    assigned = model.transform(vectors.transform(traits))
+    return assigned.select(*traits.columns, F.col("prediction").alias("segment"))
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

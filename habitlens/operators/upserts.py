@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.domain import COMPLETED
-from habitlens.functions.dates import day_of
+from habitlens.functions.dates import day_of, week_of
 from habitlens.operators.filters import time_window, with_user
 from habitlens.operators.reviews import feed_rank
 
@@ -60,12 +60,16 @@ def unkeyed_checkins(activity: DataFrame) -> DataFrame:
 
 
 def as_checkins(activity: DataFrame) -> DataFrame:
-    """Each row with a full key as the only version of its check-in."""
+    """Each row with a full key as the only version of its check-in, with its date's ``week``."""
     return activity.where(_missing_key_part().isNull()).select(
-        *CHECKIN_KEY, "log_id", "created_at", "status", F.lit(1).alias("versions")
+        *CHECKIN_KEY, "log_id", "created_at", "status", F.lit(1).alias("versions"), _week()
     )
 
 
+def _week() -> Column:
+    return week_of("activity_date").alias("week")
+
+
 def merge_checkins(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The last written version of each check-in; a null time is earliest, and ids break ties."""
     merged = (
@@ -76,7 +80,8 @@ def merge_checkins(stored: DataFrame, new: DataFrame) -> DataFrame:
             F.sum("versions").alias("versions"),
         )
     )
-    return merged.select(*CHECKIN_KEY, "last.log_id", "last.created_at", "last.status", "versions")
+    winner = ["last.log_id", "last.created_at", "last.status"]
+    return merged.select(*CHECKIN_KEY, *winner, "versions", _week())
 
 
 def as_review_versions(copies: DataFrame, content: list[str], buckets: int) -> DataFrame:

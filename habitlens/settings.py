@@ -10,6 +10,7 @@ from habitlens.functions.crypto import DataKey
 AS_OF = "HABITLENS_AS_OF"
 DATA_KEY = "HABITLENS_DATA_KEY"
 NEXT_DATA_KEY = "HABITLENS_NEXT_DATA_KEY"
+DATABASE_LOGIN = {"user": "HABITLENS_DB_USER", "password": "HABITLENS_DB_PASSWORD"}
 
 
 def run_time() -> datetime:
@@ -31,3 +32,8 @@ def required_key(variable: str = DATA_KEY) -> DataKey:
     if key is None:
         raise LookupError(f"set {variable} to a base64-encoded 32-byte key")
     return key
+
+
+def database_login() -> dict[str, str]:
+    """The JDBC ``user`` and ``password``, as far as they are set."""
+    return {name: os.environ[held] for name, held in DATABASE_LOGIN.items() if held in os.environ}

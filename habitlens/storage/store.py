@@ -7,7 +7,7 @@ numbered manifest saying which folders make up each table and which batches they
     <root>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
 
 Readers follow the newest manifest, so a job that stops early leaves them what they had. Nothing
-is overwritten or deleted. A store has one writer at a time.
+is overwritten or deleted; ``superseded`` lists what can go. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -159,5 +159,18 @@ class Store:
         self.commit(self.stage(name, rows))
         return self.read(name)
 
+    def superseded(self) -> list[str]:
+        """The data folders that the newest manifest no longer needs.
+
+        They can be expired once no job is writing and readers of older versions have finished.
+        """
+        current = {path for table in self.tables.values() for path in table.paths}
+        partly_current = {path.rpartition("/")[0] for path in current}
+        writes = [f"{name}/{write}" for name in self.tables for write in self.folder.names_in(name)]
+        folders = [write for write in writes if write not in partly_current]
+        for write in partly_current.intersection(writes):
+            folders += [f"{write}/{part}" for part in self.folder.names_in(write)]
+        return sorted(self.folder.path(folder) for folder in folders if folder not in current)
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def replay_table(
     columns: Sequence[str] | None = None,
     batches: int = 3,
 ) -> DataFrame:
-    """A table's history as a stream of about ``batches`` batches, to build a new store from it.
+    """A table's history as a stream of at least ``batches`` batches, to build a new store from it.
 
     A stream advances by whole files. An extract with enough of them is read in place; one with
     fewer is first cut into pieces under the shared folder, its rows and their order unchanged.
@@ -40,6 +41,12 @@ def replay_table(
     folder, files = extract_path(data_dir, table), len(rows.inputFiles())
     if files < batches:
         folder = new_folder(spark, f"replay-{table}")
-        rows.write.option("maxRecordsPerFile", -(-rows.count() // batches)).parquet(folder)
+        rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return stream_files(spark, folder, table, -(-files // batches), columns)
+    return stream_files(spark, folder, table, _share(files, batches), columns)
+
+
+def _share(total: int, parts: int) -> int:
+    """A size that cuts ``total`` items evenly into no fewer than ``parts``, if there are enough."""
+    even = math.ceil(total / parts)
+    return even if even * (parts - 1) < total else max(total // parts, 1)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitlens.functions.crypto import DataKey
 from habitlens.plans.sql_parts import STATED_AS_OF
-from habitlens.sources.schemas import COLUMNS
+from habitlens.sources.schemas import COLUMNS, ddl
 from habitlens.storage.store import Store
 
 AS_OF = datetime.fromisoformat(STATED_AS_OF)
@@ -73,14 +73,14 @@ def arrow_table(name: str, records: Rows) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, records: Rows) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, records))
+    return spark.createDataFrame(arrow_table(name, records), ddl(COLUMNS[name]))
 
 
 def frame(spark: SparkSession, schema: str, values: Iterable[Sequence[Any]]) -> DataFrame:
     """Any small table, from a schema like ``day date, n bigint`` and tuples."""
     columns = dict(column.split() for column in schema.split(", "))
     records = [dict(zip(columns, row, strict=True)) for row in values]
-    return spark.createDataFrame(_arrow(columns, records))
+    return spark.createDataFrame(_arrow(columns, records), schema)
 
 
 def write_tables(folder: Path, **tables: Rows) -> str:
@@ -186,3 +186,17 @@ def open_by_hand(spark: SparkSession, envelope: Mapping, key: DataKey = KEY) ->
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def documents_by_hand(spark: SparkSession, folder: str) -> dict[int, dict | None]:
+    """A folder's snapshots by id, opened without the library; None for an unreadable one."""
+    documents: dict[int, dict | None] = {}
+    for snapshot in read_records(folder, "snapshots"):
+        try:
+            content = json.loads(snapshot["payload"])
+            if snapshot["sealed"]:
+                content = json.loads(open_by_hand(spark, content) or "")
+        except ValueError:
+            content = None
+        documents[snapshot["snapshot_id"]] = content
+    return documents
