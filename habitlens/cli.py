@@ -62,7 +62,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run a report, and show it or write it as Parquet."""
-    result = PLANS[args.name](build_session(), args.input)
+    spark = build_session()
+    result = PLANS[args.name](spark, _source(spark, args.input))
     if args.output:
         result.write.parquet(args.output)
     else:

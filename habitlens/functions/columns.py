@@ -25,10 +25,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def constant_map(values: Mapping[Any, Any]) -> Column:
+    """A small mapping as a constant."""
+    return F.create_map(*(F.lit(item) for entry in values.items() for item in entry))
+
+
 def lookup(key: ColumnOrName, values: Mapping[Any, Any]) -> Column:
     """The value that a small constant mapping holds for ``key``; null for any other key."""
-    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.try_element_at(table, column(key))
+    return F.try_element_at(constant_map(values), column(key))
 
 
 def position_in(value: ColumnOrName, order: Sequence[Any]) -> Column:

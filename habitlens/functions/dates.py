@@ -136,6 +136,12 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (column(end) - column(start)).cast("long")
 
 
+def micros_since(start: datetime, moment: ColumnOrName) -> Column:
+    """Microseconds from a constant instant to another."""
+    elapsed = column(moment) - instant(start)
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
+
+
 def after_epoch(unit: str, amount: Column) -> Column:
     """The instant ``amount`` units (``SECOND``, ``HOUR`` and so on) after the epoch."""
     return F.timestamp_add(unit, amount, instant(EPOCH))

@@ -111,18 +111,18 @@ def stage_product_metrics(
 ) -> Outcome:
     """Stage one table per product result.
 
-    The core sections succeed together, or the job raises and tries nothing else. Each other
-    section fails alone and is reported in the outcome, so its stored rows stay.
+    All sections run side by side. If a core section fails the job raises, and none of the eleven
+    is refreshed. Each other section fails alone and is reported in the outcome, so its stored
+    rows stay.
     """
     run = _ProductRun(store, source, as_of)
-    core = run.core(previous)
 
     def alone(section: str, step: Callable[[], list[Table]]) -> Outcome:
         return attempt([section], lambda: Outcome(step(), [section]))
 
     steps = (run.retention, run.geo, run.streaks, run.stickiness, run.engagement)
     others = (partial(alone, *named) for named in zip(OTHER_SECTIONS, steps, strict=True))
-    return sum(together(store.spark, *others), core)
+    return sum(together(store.spark, partial(run.core, previous), *others), Outcome())
 
 
 def product_metrics(store: Store) -> DataFrame:

@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from habitlens.domain import COMPLETED, PROVIDERS, RETURN_BANDS
-from habitlens.functions.dates import Days, day_of, instant, midnight, seconds_between
+from habitlens.functions.dates import Days, day_of, instant, midnight
 from habitlens.models.training import score, train_logistic
 from habitlens.operators.filters import time_window, with_user
-from habitlens.operators.joins import spread_join
 from habitlens.operators.presence import Bitmap
 from habitlens.operators.retention import flag_return_bands
+from habitlens.operators.upserts import user_days
 from habitlens.operators.users import user_profiles
 from habitlens.storage.workspace import materialize
 
@@ -55,6 +55,15 @@ def _settled_or_scored(users: DataFrame, signups: Days, settle_days: int) -> Dat
     return users.where(settled | scored)
 
 
+def _with_user_days(profiles: DataFrame, activity: DataFrame, until: datetime) -> GroupedData:
+    """Each user with the days on which they wrote check-ins, grouped for one more aggregation.
+
+    However many rows a user has, they join at most one per day.
+    """
+    days = user_days(time_window(activity, "created_at", end=until))
+    return profiles.join(days, "user_id", "left").groupBy(*profiles.columns)
+
+
 def predict_activation(
     users: DataFrame, identities: DataFrame, activity: DataFrame, signups: Days, model_dir: str
 ) -> DataFrame:
@@ -62,24 +71,15 @@ def predict_activation(
 
     The score uses only what is known at signup: the provider and the time.
     """
+    week, signed_up_at = timedelta(days=ACTIVATION_DAYS), F.col("signed_up_at")
     profiles = user_profiles(_settled_or_scored(users, signups, ACTIVATION_DAYS), identities)
-    # The week is longer than a day, so it holds a check-in only if it holds a day's first or last.
-    day_spans = (
-        time_window(with_user(activity), "created_at")
-        .groupBy("user_id", day_of("created_at"))
-        .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
-    )
-    signed_up_at = F.col("signed_up_at")
 
     def in_first_week(moment: str) -> Column:
-        week = F.lit(timedelta(days=ACTIVATION_DAYS))
-        return (F.col(moment) >= signed_up_at) & (F.col(moment) < signed_up_at + week)
+        return (F.col(moment) >= signed_up_at) & (F.col(moment) < signed_up_at + F.lit(week))
 
-    labelled = (
-        profiles.join(day_spans, "user_id", "left")
-        .groupBy(*profiles.columns)
-        .agg((F.count_if(in_first_week("first_at") | in_first_week("last_at")) > 0).alias("label"))
-    )
+    # The week is longer than a day, so it holds a check-in only if it holds a day's first or last.
+    activated = F.count_if(in_first_week("first_at") | in_first_week("last_at")) > 0
+    labelled = _with_user_days(profiles, activity, signups.end + week).agg(activated.alias("label"))
     features = _provider_features() | {
         "at_night": (F.hour(signed_up_at) < 6).cast("int"),
         "on_weekend": (F.weekday(day_of(signed_up_at)) >= 5).cast("int"),
@@ -88,48 +88,34 @@ def predict_activation(
 
 
 def predict_d7_return(
-    users: DataFrame,
-    identities: DataFrame,
-    activity: DataFrame,
-    signups: Days,
-    model_dir: str,
+    users: DataFrame, identities: DataFrame, activity: DataFrame, signups: Days, model_dir: str
 ) -> DataFrame:
     """The chance that each user who signed up on the given days returns in the day-7 band.
 
     The score uses the provider and the check-ins written in the user's first 72 hours.
     """
-    band = RETURN_BANDS["d7"]
+    band, early = RETURN_BANDS["d7"], timedelta(days=EARLY_DAYS)
     cohort = _settled_or_scored(users, signups, settle_days=band[1])
     bands_closed = midnight(signups.last + timedelta(days=band[1]))
     labels = flag_return_bands(cohort, activity, bands_closed, {"label": band})
 
-    written = time_window(
-        with_user(activity), "created_at", end=signups.end + timedelta(days=EARLY_DAYS)
-    )
-    checkins = spread_join(
-        written.select("log_id", "user_id", "created_at", F.col("status").isin(*COMPLETED).alias("kept")),
-        cohort.select(F.col("id").alias("user_id"), F.col("created_at").alias("signed_up_at")),
-        "user_id",
-        row_id="log_id",
-    )
-    age = F.floor(seconds_between("signed_up_at", "created_at") / 86400)
-    early = (
-        checkins.where(age < EARLY_DAYS)
-        .groupBy("user_id")
-        .agg(
-            F.count_if("kept").alias("completed"),
-            *(F.count_if(age == day).alias(f"day_{day}") for day in range(EARLY_DAYS)),
-        )
-    )
-    labelled = (
-        user_profiles(cohort, identities).join(labels, "user_id").join(early, "user_id", "left")
+    # The first three dates lie wholly within the 72 hours. Of the fourth, only the start does.
+    signed_up_at = F.col("signed_up_at")
+    age = F.datediff("day", day_of(signed_up_at))
+    counts = {f"day_{n}": F.sum(F.when(age == n, F.col("checkins"))) for n in range(EARLY_DAYS)}
+    counts["completed"] = F.sum(F.when(age < EARLY_DAYS, F.col("completed")))
+    in_time = F.col("first_at") < signed_up_at + F.lit(early)
+    starts = _with_user_days(user_profiles(cohort, identities), activity, signups.end + early).agg(
+        F.count_if(in_time & (age == EARLY_DAYS)).alias("on_last_day"),
+        *(count.alias(name) for name, count in counts.items()),
     )
     features = _provider_features() | {
         "started": F.col("completed").isNotNull().cast("int"),
-        **{name: _log_scale(F.col(name)) for name in early.columns if name != "user_id"},
+        "on_last_day": F.col("on_last_day"),
+        **{name: _log_scale(F.col(name)) for name in counts},
     }
-    scored = F.col("signed_up_at") >= instant(signups.start)
-    return _train_and_score(labelled, features, scored, model_dir)
+    labelled = starts.join(labels, "user_id")
+    return _train_and_score(labelled, features, signed_up_at >= instant(signups.start), model_dir)
 
 
 def predict_churn(

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitlens.functions.dates import Days, day_of, instant
+from habitlens.functions.dates import Days, instant, micros_since
 from habitlens.functions.ratios import percent
 from habitlens.operators.filters import time_window, with_user
-from habitlens.operators.joins import densify, domain, side_by_side
+from habitlens.operators.joins import densify, domain, side_by_side, stack
 from habitlens.operators.ordering import latest
 from habitlens.operators.presence import Bitmap
 from habitlens.operators.users import paid_subscriptions, with_provider
@@ -77,51 +77,44 @@ def kpi_history(users: DataFrame, activity: DataFrame, days: Days, run_at: time)
     """
     if days.step != 1:
         raise ValueError("the history of daily refreshes needs consecutive days")
-    first_run = datetime.combine(days.first, run_at)
-    after_last_run = datetime.combine(days.last, run_at) + timedelta.resolution
-
-    def run_day(lead: timedelta) -> Column:
-        return day_of(F.col("created_at") + (instant(days.start + lead) - instant(first_run)))
-
-    # Windows include both ends, so a row written exactly at a run also belongs to the next.
-    seen_by = run_day(timedelta(days=1) - timedelta.resolution)
-    next_run = run_day(timedelta(days=1))
-    runs = F.when(seen_by == next_run, F.array(seen_by)).otherwise(F.array(seen_by, next_run))
-
-    def by_run(start: datetime | None) -> DataFrame:
-        rows = time_window(activity, "created_at", start, after_last_run)
-        return rows.withColumn("day", F.explode(runs))
-
-    signups = (
-        time_window(users, "created_at", end=after_last_run)
-        .groupBy(F.greatest(seen_by, F.lit(days.first)).alias("day"))
-        .agg(F.count("*").alias("signups"))
+    # Run 0 lies before every monthly window and stands for all earlier history.
+    runs = days.with_lookback(MONTH_DAYS + 1)
+    run, seen = F.col("run"), Bitmap("seen", len(runs))
+    reported = F.sequence(F.lit(MONTH_DAYS), F.lit(len(runs) - 1))
+
+    checkins = _with_runs(activity, runs, run_at).withColumn("run", F.explode("runs"))
+    actors = with_user(checkins).groupBy("user_id").agg(*seen.of(run))
+    active = actors.withColumn("run", F.explode(reported)).select(
+        "run",
+        seen.any_between(F.lit(0), run).alias("activated"),
+        seen.any_between(run - (MONTH_DAYS - 1), run).alias("mau30"),
     )
-    checkins = (
-        by_run(first_run - timedelta(hours=24)).groupBy("day").agg(F.count("*").alias("checkins24"))
+    first_reported = F.greatest(F.array_min("runs"), F.lit(MONTH_DAYS)).alias("run")
+    counted = stack(
+        _with_runs(users, runs, run_at).select(first_reported, F.lit(True).alias("signups")),
+        checkins.select("run", F.lit(True).alias("checkins24")),
+        active,
     )
-    history = densify(_active_users_by_run(by_run(None), days), domain(users.sparkSession, day=days))
-    history = history.join(signups, "day", "left").join(checkins, "day", "left").fillna(0)
-    return history.withColumn("app_opens", F.sum("signups").over(Window.orderBy("day"))).select(
-        "day",
-        "app_opens",
-        "activated",
-        "checkins24",
-        "mau30",
-        percent("activated", "app_opens").alias("activation_pct"),
+    measures = ["activated", "checkins24", "mau30"]
+    counts = counted.groupBy(F.date_add(F.lit(runs.first), run).alias("day")).agg(
+        *(F.count_if(name).alias(name) for name in ("signups", *measures))
     )
+    history = densify(counts, domain(users.sparkSession, day=days)).select(
+        "day", F.sum("signups").over(Window.orderBy("day")).alias("app_opens"), *measures
+    )
+    return history.withColumn("activation_pct", percent("activated", "app_opens"))
 
 
-def _active_users_by_run(activity: DataFrame, days: Days) -> DataFrame:
-    # Slot 0 lies before every monthly window and stands for all earlier history.
-    reach = days.with_lookback(MONTH_DAYS + 1)
-    seen, slot = Bitmap("seen", len(reach)), reach.offset("day")
-    actors = with_user(activity).groupBy("user_id").agg(*seen.of(F.greatest(slot, F.lit(0))))
-    return (
-        actors.withColumn("day", F.explode(days.as_array()))
-        .groupBy("day")
-        .agg(
-            F.count_if(seen.any_between(F.lit(0), slot)).alias("activated"),
-            F.count_if(seen.any_between(slot - (MONTH_DAYS - 1), slot)).alias("mau30"),
-        )
-    )
+def _with_runs(rows: DataFrame, runs: Days, run_at: time) -> DataFrame:
+    """Rows written by the last run, with the numbers of the ``runs`` whose 24 hours hold them.
+
+    A window includes both ends, so a row written exactly at a run also belongs to the next.
+    """
+    last_run = datetime.combine(runs.last, run_at)
+    visible = time_window(rows, "created_at", end=last_run + timedelta.resolution)
+    elapsed = micros_since(datetime.combine(runs.first, run_at), "created_at")
+    # Anything older is treated as written half a day before run 0.
+    since_first = F.greatest(elapsed / (timedelta(days=1) // timedelta.resolution), F.lit(-0.5))
+    first, last = F.ceil("since_first").cast("int"), F.floor("since_first").cast("int") + 1
+    own_runs = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+    return visible.withColumn("since_first", since_first).withColumn("runs", own_runs)

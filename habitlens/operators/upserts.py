@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from habitlens.domain import COMPLETED
 from habitlens.functions.dates import day_of, week_of
 from habitlens.operators.filters import time_window, with_user
+from habitlens.operators.joins import stack
 from habitlens.operators.reviews import feed_rank
 
 CHECKIN_KEY = ["user_id", "activity_date", "category"]
@@ -36,10 +37,10 @@ def as_user_days(activity: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+def merge_user_days(*parts: DataFrame) -> DataFrame:
     """One row per user and day, with their counts added and their time span widened."""
     return (
-        stored.unionByName(new)
+        stack(*parts)
         .groupBy("user_id", "day")
         .agg(
             F.sum("checkins").alias("checkins"),
@@ -50,6 +51,11 @@ def merge_user_days(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def user_days(activity: DataFrame) -> DataFrame:
+    """The user-by-day table of a log, computed in one go."""
+    return merge_user_days(as_user_days(activity))
+
+
 def _missing_key_part() -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), f"no_{name}") for name in CHECKIN_KEY))
 

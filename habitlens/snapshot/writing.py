@@ -5,11 +5,15 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitlens.domain import VITALS
+from habitlens.execution import together
 from habitlens.functions import json_text
+from habitlens.functions.columns import constant_map
 from habitlens.functions.crypto import DataKey, seal
 from habitlens.functions.dates import iso_instant
 from habitlens.operators.joins import single_row, stack
@@ -62,33 +66,41 @@ def overlay(
     The ``fresh`` parts are rendered from ``results``. Everything else in the ``previous``
     document stays as it is, whether this library knows it or not.
     """
+    spark = previous.sparkSession
     by_member = sorted({section_of(part) for part in fresh if "." in part})
 
-    def named(texts: DataFrame, rank: int) -> DataFrame:
-        names = F.split("part", r"\.")
-        return texts.select(
-            names[0].alias("section"), F.get(names, 1).alias("member"), "doc", F.lit(rank).alias("rank")
-        )
+    def render(part: str) -> DataFrame:
+        return RENDERERS[part](results).toDF("doc").withColumn("part", F.lit(part))
 
-    def constants(values: Mapping[str, object]) -> DataFrame:
-        texts = F.map_from_arrays(F.lit(list(values)), F.lit(list(map(json.dumps, values.values()))))
-        return single_row(previous.sparkSession).select(F.explode(texts).alias("part", "doc"))
-
-    rendered = (RENDERERS[part](results).toDF("doc").withColumn("part", F.lit(part)) for part in fresh)
+    rendered = together(spark, *(partial(render, part) for part in fresh))
     candidates = [
         split_document(previous, by_member).withColumn("rank", F.lit(_PREVIOUS)),
-        named(stack(constants(stamps(fresh, as_of)), *rendered), _FRESH),
+        _ranked(stack(_constants(spark, stamps(fresh, as_of)), *rendered), _FRESH),
     ]
     if "vitals" in by_member:
         # The dashboard expects both series as soon as it finds the section.
-        candidates.append(named(constants({"vitals.crash": [], "vitals.anr": []}), _PLACEHOLDER))
+        no_readings = {f"vitals.{name}": [] for name in VITALS.values()}
+        candidates.append(_ranked(_constants(spark, no_readings), _PLACEHOLDER))
 
-    chosen = stack(*candidates).groupBy("section", "member").agg(F.max_by("doc", "rank").alias("doc"))
+    best = F.max_by("doc", "rank").alias("doc")
+    chosen = stack(*candidates).groupBy("section", "member").agg(best)
     whole = F.max(F.when(F.col("member").isNull(), F.col("doc")))
     doc = F.coalesce(whole, json_text.object_of_members("member", "doc"))
     return chosen.groupBy("section").agg(doc.alias("doc"))
 
 
+def _constants(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+    texts = constant_map({part: json.dumps(value) for part, value in values.items()})
+    return single_row(spark).select(F.explode(texts).alias("part", "doc"))
+
+
+def _ranked(parts: DataFrame, rank: int) -> DataFrame:
+    names = F.split("part", r"\.")
+    return parts.select(
+        names[0].alias("section"), F.get(names, 1).alias("member"), "doc", F.lit(rank).alias("rank")
+    )
+
+
 def payload(sections: DataFrame, key: DataKey | None) -> DataFrame:
     """One row with the text to publish: the document, or with a key its ``{iv, ct}`` envelope."""
     document = sections.agg(json_text.object_of_members("section", "doc").alias("payload"))

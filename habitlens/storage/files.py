@@ -16,7 +16,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = str(path).rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop
+        self._path_class = self._hadoop.fs.Path
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path_class(self._root).getFileSystem(hadoop_conf)
 
@@ -32,8 +34,10 @@ class Folder:
         """The sorted names in a subfolder, without those that Spark treats as hidden."""
         if not self.exists(subfolder):
             return []
-        entries = self._fs.listStatus(self._resolve(subfolder))
-        names = (entry.getPath().getName() for entry in entries)
+        # Joined on the JVM side, a listing costs one round trip instead of three per entry.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._resolve(subfolder)))
+        listing = self._hadoop.util.StringUtils.join("\n", self._jvm.java.util.Arrays.asList(paths))
+        names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

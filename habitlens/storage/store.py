@@ -26,6 +26,9 @@ from pyspark.sql.types import StructType
 from habitlens.execution import together
 from habitlens.storage.files import Folder
 
+# A table that is appended to is rewritten as one folder once it has this many.
+MAX_APPENDS = 100
+
 _MANIFESTS = "_manifests"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -92,9 +95,11 @@ class Store:
         return together(self.spark, *(partial(self.stage, *named) for named in tables.items()))
 
     def stage_append(self, name: str, rows: DataFrame) -> Table:
-        """Write ``rows`` as an addition to a table."""
-        added = self.stage(name, rows)
+        """Write ``rows`` as an addition to a table, now and then compacting the earlier ones."""
         earlier = self.tables[name].paths if name in self.tables else []
+        if len(earlier) >= MAX_APPENDS:
+            return self.stage(name, self.read(name).unionByName(rows))
+        added = self.stage(name, rows)
         return replace(added, paths=earlier + added.paths)
 
     def stage_merge(

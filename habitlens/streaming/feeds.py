@@ -30,7 +30,7 @@ def stream_log_counts(
     def stage(changed_days: DataFrame) -> list[Table]:
         return [store.stage_merge("edit_counts", changed_days, merge_max)]
 
-    store.commit(*stage(history))
+    store.commit(*stage(history.fillna({"n": 0})))
     daily = log_daily_counts(read_edits(edit_log))
     return keep_current(daily, store, "edit_counts", stage, every, STATE_PER_DAY)
 

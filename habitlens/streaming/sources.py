@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from habitlens.sources.schemas import COLUMNS, ddl
-from habitlens.sources.tables import extract_path, scan_table
+from habitlens.sources.tables import Source, extract_path, has_extract, scan_table
 from habitlens.storage.workspace import new_folder
 
 
@@ -27,19 +27,21 @@ def stream_files(
 
 def replay_table(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     table: str,
     columns: Sequence[str] | None = None,
     batches: int = 3,
 ) -> DataFrame:
     """A table's history as a stream of at least ``batches`` batches, to build a new store from it.
 
-    A stream advances by whole files. An extract with enough of them is read in place; one with
-    fewer is first cut into pieces under the shared folder, its rows and their order unchanged.
+    A stream advances by whole files. An extract with enough of them is read in place; any other
+    source is first cut into pieces under the shared folder, its rows unchanged.
     """
-    rows = scan_table(spark, data_dir, table).select(*columns or COLUMNS[table])
-    folder, files = extract_path(data_dir, table), len(rows.inputFiles())
-    if files < batches:
+    rows = scan_table(spark, source, table).select(*columns or COLUMNS[table])
+    files = len(rows.inputFiles())
+    if files >= batches and isinstance(source, str) and has_extract(spark, source, table):
+        folder = extract_path(source, table)
+    else:
         folder = new_folder(spark, f"replay-{table}")
         rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(folder)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())

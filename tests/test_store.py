@@ -62,6 +62,14 @@ def test_superseded_folders_are_those_that_no_table_reads(spark, store):
     assert store.superseded() == [store.folder.path(path) for path in replaced]
 
 
+def test_appends_are_compacted_without_losing_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("habitlens.storage.store.MAX_APPENDS", 2)
+    for n in range(4):
+        store.commit(store.stage_append("a", counts(spark, (None, n))))
+    assert rows(store.read("a"), "n") == [(0,), (1,), (2,), (3,)]
+    assert len(store.tables["a"].paths) == 2
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
     store.commit(store.stage("a", counts(spark), "day"))
     assert reopened(store).read("a").dtypes == [("day", "date"), ("n", "bigint")]
