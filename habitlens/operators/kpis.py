@@ -79,25 +79,30 @@ def kpi_history(users: DataFrame, activity: DataFrame, days: Days, run_at: time)
         raise ValueError("the history of daily refreshes needs consecutive days")
     # Run 0 lies before every monthly window and stands for all earlier history.
     runs = days.with_lookback(MONTH_DAYS + 1)
-    run, seen = F.col("run"), Bitmap("seen", len(runs))
+    run, first, last = F.col("run"), F.col("first"), F.col("last")
+    seen = Bitmap("seen", len(runs))
     reported = F.sequence(F.lit(MONTH_DAYS), F.lit(len(runs) - 1))
 
-    checkins = _with_runs(activity, runs, run_at).withColumn("run", F.explode("runs"))
-    actors = with_user(checkins).groupBy("user_id").agg(*seen.of(run))
+    checkins = _with_runs(activity, runs, run_at)
+    actors = with_user(checkins).groupBy("user_id").agg(*seen.of(first, last))
     active = actors.withColumn("run", F.explode(reported)).select(
         "run",
-        seen.any_between(F.lit(0), run).alias("activated"),
-        seen.any_between(run - (MONTH_DAYS - 1), run).alias("mau30"),
+        seen.any_between(F.lit(0), run).cast("int").alias("activated"),
+        seen.any_between(run - (MONTH_DAYS - 1), run).cast("int").alias("mau30"),
     )
-    first_reported = F.greatest(F.array_min("runs"), F.lit(MONTH_DAYS)).alias("run")
-    counted = stack(
-        _with_runs(users, runs, run_at).select(first_reported, F.lit(True).alias("signups")),
-        checkins.select("run", F.lit(True).alias("checkins24")),
-        active,
+    recent = (
+        checkins.groupBy(first, last)
+        .agg(F.count("*").alias("checkins24"))
+        .select(F.explode(F.sequence(first, last)).alias("run"), "checkins24")
+    )
+    signups = _with_runs(users, runs, run_at).select(
+        F.greatest(first, F.lit(MONTH_DAYS)).alias("run"), F.lit(1).alias("signups")
     )
     measures = ["activated", "checkins24", "mau30"]
-    counts = counted.groupBy(F.date_add(F.lit(runs.first), run).alias("day")).agg(
-        *(F.count_if(name).alias(name) for name in ("signups", *measures))
+    counts = (
+        stack(active, recent, signups)
+        .groupBy(F.date_add(F.lit(runs.first), run).alias("day"))
+        .agg(*(F.sum(name).alias(name) for name in ("signups", *measures)))
     )
     history = densify(counts, domain(users.sparkSession, day=days)).select(
         "day", F.sum("signups").over(Window.orderBy("day")).alias("app_opens"), *measures
@@ -106,15 +111,15 @@ def kpi_history(users: DataFrame, activity: DataFrame, days: Days, run_at: time)
 
 
 def _with_runs(rows: DataFrame, runs: Days, run_at: time) -> DataFrame:
-    """Rows written by the last run, with the numbers of the ``runs`` whose 24 hours hold them.
+    """Rows written by the last run, with the ``first`` and ``last`` run whose 24 hours hold them.
 
-    A window includes both ends, so a row written exactly at a run also belongs to the next.
+    A window includes both ends, so the two differ for a row written exactly at a run.
     """
     last_run = datetime.combine(runs.last, run_at)
     visible = time_window(rows, "created_at", end=last_run + timedelta.resolution)
     elapsed = micros_since(datetime.combine(runs.first, run_at), "created_at")
     # Anything older is treated as written half a day before run 0.
-    since_first = F.greatest(elapsed / (timedelta(days=1) // timedelta.resolution), F.lit(-0.5))
-    first, last = F.ceil("since_first").cast("int"), F.floor("since_first").cast("int") + 1
-    own_runs = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
-    return visible.withColumn("since_first", since_first).withColumn("runs", own_runs)
+    days_in = F.greatest(elapsed / (timedelta(days=1) // timedelta.resolution), F.lit(-0.5))
+    return visible.withColumn("days_in", days_in).withColumns(
+        {"first": F.ceil("days_in").cast("int"), "last": F.floor("days_in").cast("int") + 1}
+    )

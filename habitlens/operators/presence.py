@@ -11,6 +11,7 @@ user; ``blocks`` covers any slots with one row per user and 64 slots.
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +32,10 @@ def _bit(slot: Column) -> Column:
     return _shift_left(F.lit(1).cast("long"), slot)
 
 
+def _union(words: Iterable[Column]) -> Column:
+    return reduce(lambda a, b: a.bitwiseOR(b), words)
+
+
 def _bits_between(word: Column, low: Column, high: Column) -> Column:
     """A number with as many set bits as ``word`` has from bit ``low`` to bit ``high``."""
     low, high = F.greatest(low, F.lit(0)), F.least(high, F.lit(WORD - 1))
@@ -45,15 +50,14 @@ class Bitmap:
     name: str
     slots: int
 
-    def of(self, slot: Column) -> list[Column]:
-        """Aggregates that set the bit of each row's slot. Null and outside slots set none."""
-        bit = _bit(slot)
-        return [
-            F.bit_or(
-                F.when(slot.between(base, min(base + WORD, self.slots) - 1), bit).otherwise(0)
-            ).alias(word)
-            for base, word in self._words().items()
-        ]
+    def of(self, *slots: Column) -> list[Column]:
+        """Aggregates that set the bits of each row's slots. Null and outside slots set none."""
+
+        def bits_from(base: int) -> Column:
+            last = min(base + WORD, self.slots) - 1
+            return _union(F.when(s.between(base, last), _bit(s)).otherwise(0) for s in slots)
+
+        return [F.bit_or(bits_from(base)).alias(word) for base, word in self._words().items()]
 
     def has(self, slot: Column) -> Column:
         """Whether a slot is set."""
@@ -61,7 +65,7 @@ class Bitmap:
 
     def any_between(self, low: Column, high: Column) -> Column:
         """Whether any slot from ``low`` to ``high`` is set."""
-        return reduce(lambda a, b: a.bitwiseOR(b), self._between(low, high)) != 0
+        return _union(self._between(low, high)) != 0
 
     def count_between(self, low: Column, high: Column) -> Column:
         """How many slots from ``low`` to ``high`` are set."""

@@ -102,19 +102,12 @@ def retention_by_first_checkin(users: DataFrame, activity: DataFrame, as_of: dat
     """
     band = RETURN_BANDS["d7"]
     mature = time_window(users, "created_at", end=midnight(as_of.date() - timedelta(band[1] - 1)))
-    checkin = F.struct("created_at", "log_id", "category", "status")
-    user_blocks = presence.blocks(
-        activity,
-        F.when(F.col("status").isin(*COMPLETED), F.unix_date("activity_date")),
-        F.min(F.when(F.col("created_at").isNotNull(), checkin)).alias("first"),
-    )
-    starters = (
-        _signups(mature)
-        .join(user_blocks, "user_id")
+    firsts = (
+        time_window(activity, "created_at")
         .groupBy("user_id")
-        .agg(F.min("first").alias("first"), _returned(band).alias("returned"))
-        .where(F.col("first").isNotNull())
+        .agg(F.min(F.struct("created_at", "log_id", "category", "status")).alias("first"))
     )
+    starters = flag_return_bands(mature, activity, as_of, {"returned": band}).join(firsts, "user_id")
     counts = starters.groupBy("first.category", "first.status").agg(
         F.count("*").alias("users"), F.count_if("returned").alias("returned")
     )

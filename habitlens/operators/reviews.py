@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitlens.domain import PLAY, STARS, STORES
+from habitlens.domain import COMPLAINT_MAX_STARS, PLAY, STARS, STORES
 from habitlens.functions.columns import non_empty, or_default
 from habitlens.functions.dates import EPOCH, day_of, instant
 from habitlens.functions.ratios import percent, ratio
@@ -132,3 +132,40 @@ def ratings_by_segment(reviews: DataFrame) -> DataFrame:
     segments = rated(reviews).groupBy("store", segment).agg(*_count_and_mean(), five_star)
     store_total = F.sum("five_star").over(Window.partitionBy("store"))
     return segments.withColumn("five_star_share_pct", percent("five_star", store_total, 2))
+
+
+def reply_backlog(reviews: DataFrame, as_of: datetime) -> DataFrame:
+    """The complaints among the reviews that have no reply, with the days they have waited."""
+    unanswered = rated(reviews).where((F.col("rating") <= COMPLAINT_MAX_STARS) & ~F.col("replied"))
+    waiting = F.datediff(F.lit(as_of.date()), day_of("written_at")).alias("days_waiting")
+    return unanswered.select("review_id", "rating", "written_at", waiting, "device", "body")
+
+
+def rating_changes(copies: DataFrame) -> DataFrame:
+    """Whether reviewers change their stars, by store and by whether they got a reply.
+
+    Compares the oldest and the current copy of the reviews that several pulls have seen and that
+    are rated in both.
+    """
+    histories = (
+        copies.where(F.col("review_id").isNotNull())
+        .withColumn("rank", feed_rank())
+        .groupBy("store", "review_id")
+        .agg(
+            F.min(F.struct("rank", "pulled_at", "rating", "replied")).alias("now"),
+            F.max(F.struct("rank", "pulled_at", "rating")).alias("then"),
+        )
+    )
+    now, then = F.col("now"), F.col("then")
+    comparable = histories.where(
+        (now["pulled_at"] > then["pulled_at"])
+        & now["rating"].isin(*STARS)
+        & then["rating"].isin(*STARS)
+    )
+    change = now["rating"] - then["rating"]
+    return comparable.groupBy("store", now["replied"].alias("replied")).agg(
+        F.count("*").alias("reviews"),
+        F.count_if(change > 0).alias("raised"),
+        F.count_if(change < 0).alias("lowered"),
+        F.sum(change).alias("stars_gained"),
+    )

@@ -12,6 +12,7 @@ from habitlens.domain import COMPLETED, STREAK_EDGES
 from habitlens.functions.ratios import percent
 from habitlens.operators import presence
 from habitlens.operators.filters import status_filter
+from habitlens.operators.joins import densify, domain
 from habitlens.operators.shaping import bucket_tests, unpivot_buckets
 
 
@@ -40,18 +41,23 @@ def streak_distribution(
     return count_streak_buckets(streaks, *totals, edges=edges)
 
 
-def streak_runs(activity: DataFrame, through: date) -> DataFrame:
-    """One row per streak up to ``through``: ``user_id, first_date, last_date, length``.
+def _kept_days(activity: DataFrame, through: date) -> DataFrame:
+    """One ``user_id, slot`` row per kept date, as days since the epoch, partitioned by user.
 
     Only bit blocks are shuffled, and a user's window holds one row per date, not per check-in.
     """
     kept = status_filter(activity, COMPLETED).where(F.col("activity_date") <= through)
     day_blocks = presence.blocks(kept, F.unix_date("activity_date"))
-    days = presence.set_slots(day_blocks.repartition("user_id"))
+    return presence.set_slots(day_blocks.repartition("user_id"))
+
+
+def streak_runs(activity: DataFrame, through: date) -> DataFrame:
+    """One row per streak up to ``through``: ``user_id, first_date, last_date, length``."""
     # Consecutive dates keep the same distance from their rank.
     run = F.col("slot") - F.row_number().over(Window.partitionBy("user_id").orderBy("slot"))
     return (
-        days.withColumn("run", run)
+        _kept_days(activity, through)
+        .withColumn("run", run)
         .groupBy("user_id", "run")
         .agg(
             F.date_from_unix_date(F.min("slot")).alias("first_date"),
@@ -78,6 +84,59 @@ def compute_streaks(activity: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def reconcile_streaks(streaks: DataFrame, activity: DataFrame, as_of: datetime) -> DataFrame:
+    """Users by how the app's current-streak counter compares with the streak in the log.
+
+    ``mean_gap`` is the counter minus the log's streak, in days. A user without a kept date has a
+    streak of 0 in the log.
+    """
+    counters = streaks.select("user_id", F.col("current_streak").alias("counter"))
+    both = counters.join(compute_streaks(activity, as_of), "user_id", "full")
+    gap = F.col("counter").cast("double") - F.zeroifnull("current_streak")
+    verdict = (
+        F.when(gap.isNull(), "no_counter")
+        .when(gap > 0, "counter_ahead")
+        .when(gap < 0, "counter_behind")
+        .otherwise("agree")
+    )
+    return both.groupBy(verdict.alias("verdict")).agg(
+        F.count("*").alias("users"), F.avg(gap).alias("mean_gap")
+    )
+
+
+def streak_grace_effect(
+    activity: DataFrame,
+    as_of: datetime,
+    graces: Sequence[int] = (0, 1, 2, 3),
+    thresholds: Sequence[int] = (7, 30),
+) -> DataFrame:
+    """How many users would hold a streak today if up to ``grace`` missed days in a row were excused.
+
+    A streak's length is still its number of kept dates.
+    """
+    day, grace = F.col("slot"), F.col("grace")
+    newest_first = Window.partitionBy("user_id").orderBy(day.desc())
+    next_kept = F.coalesce(F.lag(day).over(newest_first), F.unix_date(F.lit(as_of.date())))
+    dates = _kept_days(activity, as_of.date()).select(
+        "user_id",
+        (next_kept - day - 1).alias("missed_after"),
+        (F.row_number().over(newest_first) - 1).alias("later_dates"),
+    )
+    # The current streak is all that follows the newest break, or every date if there is none.
+    since_break = F.min(F.when(F.col("missed_after") > grace, F.col("later_dates")))
+    lengths = (
+        dates.withColumn("grace", F.explode(F.lit(list(graces))))
+        .groupBy("user_id", "grace")
+        .agg(F.coalesce(since_break, F.count("*")).alias("length"))
+    )
+    length = F.col("length")
+    counts = lengths.groupBy("grace").agg(
+        F.count_if(length > 0).alias("on_streak"),
+        *(F.count_if(length >= days).alias(f"streak_ge{days}") for days in thresholds),
+    )
+    return densify(counts, domain(activity.sparkSession, grace=graces))
+
+
 def streak_reignition(
     activity: DataFrame, as_of: datetime, grace: int = 7, edges: Sequence[int] = STREAK_EDGES[1:]
 ) -> DataFrame:

@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.domain import VITALS, VITALS_LIMITS
 from habitlens.functions.columns import lookup, or_default
+from habitlens.functions.dates import day_of
+from habitlens.functions.ratios import percent
 from habitlens.operators.filters import date_window
 
 
@@ -55,6 +57,32 @@ def align_series(series: DataFrame, metrics: Mapping[str, str] = VITALS) -> Data
     return rates_by_day(series, metrics).select("day", *percentages)
 
 
+def vitals_revisions(readings: DataFrame) -> DataFrame:
+    """By a reading's ``age`` in days when it was pulled, how often and how far it was revised.
+
+    This tells how many days to hold back before a rate can be trusted. Equal readings are counted
+    together first, so the many pulls of one day are compared with its current rate as a few rows.
+    """
+    age = F.datediff(day_of("pulled_at"), "day").alias("age")
+    versions = (
+        readings.where(F.col("metric").isin(*VITALS))
+        .groupBy("metric", "day", age, "rate")
+        .agg(F.count("*").alias("n"), F.max(_recency()).alias("recency"))
+    )
+    current = F.max_by("rate", "recency").over(Window.partitionBy("metric", "day"))
+    compared = versions.withColumn("change", F.round(F.abs(current - F.col("rate")), 4))
+    counts = (
+        compared.dropna(subset="change")
+        .groupBy("metric", "age")
+        .agg(
+            F.sum("n").alias("readings"),
+            F.sum(F.when(F.col("change") > 0, F.col("n")).otherwise(0)).alias("revised"),
+            F.max("change").alias("largest_change"),
+        )
+    )
+    return counts.withColumn("revised_pct", percent("revised", "readings"))
+
+
 def alert_evidence(readings: DataFrame, limits: Mapping[str, float] = VITALS_LIMITS) -> DataFrame:
     """What each reading says about its day's alert, in the shape that ``merge_evidence`` folds."""
     judged = threshold_breaches(readings.where(F.col("metric").isin(*limits)), limits)

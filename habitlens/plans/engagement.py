@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from habitlens.operators import engagement, streaks
 from habitlens.plans import sql_parts as sql
 from habitlens.settings import run_time
-from habitlens.sources.tables import scan_table
+from habitlens.sources.tables import scan_table, scan_tables
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +162,41 @@ SELECT label, count(length) AS broken, count(*) FILTER (restarted) AS resumed,
        {sql.percent("resumed", "broken")} AS pct
 FROM {sql.STREAK_BUCKETS} LEFT JOIN ended ON length BETWEEN low AND high WHERE low > 0 GROUP BY 1
 """
+
+
+def streak_grace_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users would hold a streak today if the app excused up to three missed days."""
+    return streaks.streak_grace_effect(scan_table(spark, data_dir, "activity"), run_time())
+
+
+STREAK_GRACE_EFFECT_SQL = f"""
+WITH gaps AS (
+    SELECT user_id, activity_date, unnest([0, 1, 2, 3]) AS grace,
+           lead(activity_date, 1, DATE '2026-06-09')
+               OVER (PARTITION BY user_id ORDER BY activity_date) - activity_date - 1 AS missed
+    FROM {sql.KEPT_DATES}),
+     unbroken AS (
+    FROM gaps
+    QUALIFY max(missed) OVER (PARTITION BY user_id, grace ORDER BY activity_date DESC) <= grace)
+SELECT grace, count(length) AS on_streak, count(*) FILTER (length >= 7) AS streak_ge7,
+       count(*) FILTER (length >= 30) AS streak_ge30
+FROM (SELECT unnest([0, 1, 2, 3]) AS grace)
+LEFT JOIN (SELECT grace, count(*) AS length FROM unbroken GROUP BY user_id, grace) USING (grace)
+GROUP BY 1
+"""
+
+
+def reconcile_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the app's own streak counters agree with the streaks in the check-in log."""
+    tables = scan_tables(spark, data_dir, "streaks", "activity")
+    return streaks.reconcile_streaks(*tables, run_time())
+
+
+RECONCILE_STREAKS_SQL = f"""
+SELECT CASE sign(gap) WHEN 1 THEN 'counter_ahead' WHEN -1 THEN 'counter_behind' WHEN 0 THEN 'agree'
+            ELSE 'no_counter' END AS verdict,
+       count(*) AS users, sum(gap)::DOUBLE / count(*) AS mean_gap
+FROM (SELECT streaks.current_streak - coalesce(derived.current_streak, 0) AS gap
+      FROM streaks FULL JOIN ({COMPUTE_STREAKS_SQL}) derived USING (user_id))
+GROUP BY 1
+"""

@@ -132,3 +132,18 @@ THRESHOLD_BREACHES_SQL = f"""
 SELECT metric, day, rate, threshold, rate > threshold AS breached
 FROM {sql.READINGS} WHERE is_current
 """
+
+
+def vitals_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often later pulls revise a reliability rate, by how old its day was when pulled."""
+    return vitals.vitals_revisions(_readings(spark, data_dir))
+
+
+VITALS_REVISIONS_SQL = f"""
+SELECT metric, (pulled_at::DATE - day)::INT AS age, count(*) AS readings,
+       count(*) FILTER (pulled.rate <> settled.rate) AS revised,
+       round(max(abs(pulled.rate - settled.rate)), 4) AS largest_change,
+       {sql.percent("revised", "readings")} AS revised_pct
+FROM {sql.READINGS} pulled JOIN ({THRESHOLD_BREACHES_SQL}) settled USING (metric, day)
+WHERE pulled.rate IS NOT NULL AND settled.rate IS NOT NULL GROUP BY 1, 2
+"""

@@ -146,6 +146,39 @@ LEFT JOIN {sql.CURRENT_REVIEWS} ON rating = stars AND store = 'play' GROUP BY 1
 """
 
 
+def reply_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one- and two-star Android reviews that still wait for a reply."""
+    copies = review_feeds.read_reviews(_pages_of(spark, data_dir, PLAY))
+    return reviews.reply_backlog(reviews.current_reviews(copies), run_time())
+
+
+REPLY_BACKLOG_SQL = f"""
+SELECT review_id, rating, written_at, (DATE '2026-06-09' - written_at::DATE)::INT AS days_waiting,
+       device, body
+FROM {sql.CURRENT_REVIEWS} WHERE store = 'play' AND rating IN (1, 2) AND replied IS NOT TRUE
+"""
+
+
+def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often reviewers raise or lower their stars later, with and without a reply."""
+    pages = scan_table(spark, data_dir, "review_pages")
+    return reviews.rating_changes(review_feeds.read_reviews(pages))
+
+
+RATING_CHANGES_SQL = f"""
+WITH oldest AS (
+    SELECT store, review_id, rating AS first_rating, pulled_at AS first_pulled_at
+    FROM {sql.REVIEW_COPIES}
+    QUALIFY lead(pos) OVER (PARTITION BY store, review_id ORDER BY {sql.FEED_ORDER}) IS NULL)
+SELECT store, replied IS TRUE AS replied, count(*) AS reviews,
+       count(*) FILTER (rating > first_rating) AS raised,
+       count(*) FILTER (rating < first_rating) AS lowered,
+       sum(rating - first_rating)::BIGINT AS stars_gained
+FROM {sql.RATED_REVIEWS} JOIN oldest USING (store, review_id)
+WHERE pulled_at > first_pulled_at AND first_rating BETWEEN 1 AND 5 GROUP BY 1, 2
+"""
+
+
 def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily and trailing seven-day mean rating."""
     return reviews.rating_trend(_current(spark, data_dir))
