@@ -73,7 +73,8 @@ def _run(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Refresh the snapshot and publish it, sealed if a data key is set."""
     spark, key = build_session(), settings.optional_key()
-    sources = {name: _source(spark, place) for name, place in args.source} | dict.fromkeys(args.skip)
+    moved = {name: _source(spark, place) for name, place in args.source}
+    sources = moved | dict.fromkeys(args.skip)
     store = refresh(spark, args.input, args.output, settings.run_time(), key, sources)
     print(json.dumps({"published": publish.published_path(store, key), **store.notes}, indent=2))
 
@@ -131,8 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     def add(
         command: Callable[[argparse.Namespace], None], *folders: str, names: Sequence[str] = ()
     ) -> argparse.ArgumentParser:
-        summary = inspect.getdoc(command)
-        options = commands.add_parser(command.__name__.lstrip("_"), help=summary, description=summary)
+        name, summary = command.__name__.lstrip("_"), inspect.getdoc(command)
+        options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
         if names:
             options.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")

@@ -19,7 +19,7 @@ EPOCH = datetime(1970, 1, 1)
 _DAY = r"^(?!0000)\d{4}-\d{2}-\d{2}"
 _DAY_AND_TIME = _DAY + r"[ T]\d{2}:\d{2}:\d{2}"
 _WITH_ZONE = _DAY + r"[ T][\d:.]+ ?(Z|[+-][\d:]+)$"
-_SECONDS_RANGE = tuple((end - EPOCH) // timedelta(seconds=1) for end in (datetime.min, datetime.max))
+_SECONDS_RANGE = [(end - EPOCH) // timedelta(seconds=1) for end in (datetime.min, datetime.max)]
 
 
 @dataclass(frozen=True)

@@ -61,7 +61,7 @@ def stage_review_versions(
 
 
 def upsert_reviews(store: Store, pages: DataFrame, batch: Batch, buckets: int = BUCKETS) -> None:
-    """Merge landed pages into ``reviews``, the all-time table in which edits replace older copies."""
+    """Merge landed pages into ``reviews``, the all-time table where edits replace older copies."""
     if store.contains(batch):
         return
     content = ["rating", "body", "written_at"]
@@ -109,4 +109,5 @@ def backfill_kpis(
 ) -> None:
     """Recompute ``kpi_history`` for a range of days; its other days keep their rows."""
     with cached(kpi_history(users, activity, days, run_at)) as history:
-        store.commit(store.stage_merge("kpi_history", history, partial(carry_forward, keys=["day"])))
+        upsert = partial(carry_forward, keys=["day"])
+        store.commit(store.stage_merge("kpi_history", history, upsert))

@@ -86,13 +86,15 @@ class _ProductRun:
 
     def retention(self) -> list[Table]:
         users, activity = self.table("app_users"), self.table("activity")
-        return self.stage_all(cohort_retention=retention.cohort_retention(users, activity, self.as_of))
+        cohorts = retention.cohort_retention(users, activity, self.as_of)
+        return self.stage_all(cohort_retention=cohorts)
 
     def geo(self) -> list[Table]:
         return self.stage_all(top_countries=geography.top_countries(self.table("locations")))
 
     def streaks(self) -> list[Table]:
-        return self.stage_all(streak_distribution=streaks.streak_distribution(self.table("streaks")))
+        buckets = streaks.streak_distribution(self.table("streaks"))
+        return self.stage_all(streak_distribution=buckets)
 
     def stickiness(self) -> list[Table]:
         """The headline figure is the last point of the series, so the log is read once."""
@@ -136,8 +138,8 @@ def product_metrics(store: Store) -> DataFrame:
             if field.name != key and isinstance(field.dataType, NumericType)
         ]
         item = F.col(key).cast("string") if key else F.lit("")
-        labels = [F.lit(section).alias("section"), F.lit(result).alias("result"), item.alias("item")]
-        return rows.unpivot(labels, measures, "measure", "value")
+        labels = {"section": F.lit(section), "result": F.lit(result), "item": item}
+        return rows.withColumns(labels).unpivot(list(labels), measures, "measure", "value")
 
     stored = (name for name in RESULTS if name in store.tables)
     return stack(*(long_form(name, *RESULTS[name]) for name in stored))

@@ -60,7 +60,7 @@ def starting_point(store: Store, archive: DataFrame | None, key: DataKey | None)
     Raises ``UnreadableSnapshot`` rather than let a run with the wrong key supersede a snapshot
     whose hand-kept sections it cannot carry forward.
     """
-    if _kind(key) in store.tables and published_document(store, key).dropna(subset="document").isEmpty():
+    if _kind(key) in store.tables and published_document(store, key).select("reason").first()[0]:
         raise UnreadableSnapshot(f"cannot read {published_path(store, key)}; is the key right?")
     candidates = [_as_snapshot(single_row(store.spark).select(F.lit("{}")), _OLDEST, sealed=False)]
     candidates += [_published(store, kind) for kind in _FILE_NAMES if kind in store.tables]

@@ -90,8 +90,9 @@ def state_moves(activity: DataFrame, as_of: datetime, days: int = 28) -> DataFra
     )
 
     def state_at(slot: Column) -> Column:
-        lookbacks = enumerate([*RECENCY_STATES.values(), len(reach)])
-        return F.coalesce(*(F.when(seen.any_between(slot - back, slot), s) for s, back in lookbacks))
+        lookbacks = [*RECENCY_STATES.values(), len(reach)]
+        seen_within = (seen.any_between(slot - back, slot) for back in lookbacks)
+        return F.coalesce(*(F.when(holds, state) for state, holds in enumerate(seen_within)))
 
     slot = reach.offset("day")
     return (
@@ -110,7 +111,8 @@ def project_active_users(activity: DataFrame, as_of: datetime, steps: int = 90)
         return F.zeroifnull(F.sum(F.when(condition, F.col(measure)))).cast("double")
 
     def rate(a: int, b: int) -> Column:
-        share = F.try_divide(total("moves", (origin == a) & (state == b)), total("moves", origin == a))
+        from_a = origin == a
+        share = F.try_divide(total("moves", from_a & (state == b)), total("moves", from_a))
         return F.coalesce(share, F.lit(float(a == b)))
 
     chain = state_moves(activity, as_of).agg(

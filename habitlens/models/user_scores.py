@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from habitlens.domain import COMPLETED, PROVIDERS, RETURN_BANDS
+from habitlens.domain import PROVIDERS, RETURN_BANDS
 from habitlens.functions.dates import Days, day_of, instant, midnight
 from habitlens.models.training import score, train_logistic
 from habitlens.operators.filters import time_window, with_user

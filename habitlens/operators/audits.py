@@ -88,14 +88,15 @@ def _activity_offenders(users: DataFrame, activity: DataFrame, as_of: datetime)
 
 def offending_rows(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
     """The key of every defective row in the six app tables, once for each check that it fails."""
-    current, longest = F.col("current_streak"), F.col("longest_streak")
+    streak = F.col("current_streak")
+    impossible = (streak < 0) | (streak > F.col("longest_streak"))
     country = text_members("response", "country")["country"]
     no_status = F.col("status").isNull()
     return stack(
         _account_offenders(tables["app_users"], tables["identities"]),
         _activity_offenders(tables["app_users"], tables["activity"], as_of),
         _failing(tables["subscriptions"], "subscription_id", subscription_no_status=no_status),
-        _failing(tables["streaks"], "user_id", streak_impossible=(current < 0) | (current > longest)),
+        _failing(tables["streaks"], "user_id", streak_impossible=impossible),
         _failing(tables["locations"], "cell", location_no_country=is_blank(country)),
     )
 

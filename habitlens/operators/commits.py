@@ -38,7 +38,10 @@ def commit_activity(counts: DataFrame, repos: DataFrame) -> DataFrame:
     totals = commit_summary(daily).unpivot([], ["total", "active_days"], "kind", "n")
     return stack(
         commits_per_repo(counts, repos).select(
-            F.lit("repo").alias("kind"), F.col("repo").alias("item"), F.col("name").alias("label"), "n"
+            F.lit("repo").alias("kind"),
+            F.col("repo").alias("item"),
+            F.col("name").alias("label"),
+            "n",
         ),
         daily.select(F.lit("day").alias("kind"), F.col("day").cast("string").alias("item"), "n"),
         totals.withColumn("item", F.lit("")),

@@ -73,7 +73,8 @@ def stickiness(activity: DataFrame, as_of: datetime, days: int = 30) -> DataFram
     """One row: yesterday's active users over those of the ``days`` dates that end yesterday."""
     actors, seen = _dates_per_user(activity, Days.before(as_of, days))
     yesterday = seen.has(F.lit(days - 1))
-    return _with_stickiness(actors.agg(F.count_if(yesterday).alias("dau"), F.count("*").alias("mau")))
+    counts = actors.agg(F.count_if(yesterday).alias("dau"), F.count("*").alias("mau"))
+    return _with_stickiness(counts)
 
 
 def stickiness_series(

@@ -51,9 +51,8 @@ def audience_regions(locations: DataFrame, per_degree: int = 4) -> DataFrame:
     borders within larger ones. A task sees one tile's links, which geometry bounds, and the
     number of passes does not depend on how long an area's chains are: two for the globe.
     """
-    squares = materialize(
-        occupied_squares(locations, per_degree).withColumn("square", _square_id("y", "x")), "squares"
-    )
+    occupied = occupied_squares(locations, per_degree)
+    squares = materialize(occupied.withColumn("square", _square_id("y", "x")), "squares")
     links = _touching_pairs(squares)
     labelled = squares.withColumn("area", F.col("square"))
     for level, bits in enumerate(_tile_levels(squares)):

@@ -46,9 +46,8 @@ def trace_pulls(links: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     All walks advance together, one join per step. ``links`` is read by every step, so pass a
     stored copy of ``page_links``.
     """
-    steps = links.select(
-        F.col("page_id").alias("at"), F.struct("pages", "reviews", "ending", "next_id").alias("step")
-    )
+    offered = F.struct("pages", "reviews", "ending", "next_id")
+    steps = links.select(F.col("page_id").alias("at"), offered.alias("step"))
     step, ending = F.col("step"), F.col("ending")
     walks = links.where(F.col("page") == 1)
     for _ in range(limit - 1):

@@ -22,8 +22,9 @@ Bands = Mapping[str, tuple[int, int]]
 
 
 def _signups(users: DataFrame, *also: str) -> DataFrame:
-    dated = time_window(users, "created_at")
-    return dated.select(F.col("id").alias("user_id"), day_of("created_at").alias("signup_date"), *also)
+    return time_window(users, "created_at").select(
+        F.col("id").alias("user_id"), day_of("created_at").alias("signup_date"), *also
+    )
 
 
 def _returned(band: tuple[int, int]) -> Column:
@@ -107,7 +108,8 @@ def retention_by_first_checkin(users: DataFrame, activity: DataFrame, as_of: dat
         .groupBy("user_id")
         .agg(F.min(F.struct("created_at", "log_id", "category", "status")).alias("first"))
     )
-    starters = flag_return_bands(mature, activity, as_of, {"returned": band}).join(firsts, "user_id")
+    flags = flag_return_bands(mature, activity, as_of, {"returned": band})
+    starters = flags.join(firsts, "user_id")
     counts = starters.groupBy("first.category", "first.status").agg(
         F.count("*").alias("users"), F.count_if("returned").alias("returned")
     )

@@ -110,7 +110,7 @@ def streak_grace_effect(
     graces: Sequence[int] = (0, 1, 2, 3),
     thresholds: Sequence[int] = (7, 30),
 ) -> DataFrame:
-    """How many users would hold a streak today if up to ``grace`` missed days in a row were excused.
+    """How many users would hold a streak today if ``grace`` missed days in a row were excused.
 
     A streak's length is still its number of kept dates.
     """
@@ -155,7 +155,8 @@ def streak_reignition(
     wide = broken.agg(
         *(
             F.struct(
-                F.count_if(test).alias("broken"), F.count_if(test & F.col("resumed")).alias("resumed")
+                F.count_if(test).alias("broken"),
+                F.count_if(test & F.col("resumed")).alias("resumed"),
             ).alias(label)
             for label, test in tests.items()
         )

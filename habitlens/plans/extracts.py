@@ -10,7 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.domain import ANONYMOUS, CATEGORIES, COMPLETED, OUTCOME_LABELS, PLAY_ALL_TIME_DEFAULTS
+from habitlens.domain import (
+    ANONYMOUS,
+    CATEGORIES,
+    COMPLETED,
+    OUTCOME_LABELS,
+    PLAY_ALL_TIME_DEFAULTS,
+)
 from habitlens.functions.dates import Days
 from habitlens.functions.ratios import percent
 from habitlens.operators import filters, joins, kpis, merging, ordering, shaping, streaks, users
@@ -261,7 +267,8 @@ MERGE_MAX_SQL = f"SELECT day, n FROM {sql.OUTREACH_HISTORY}"
 def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits per repo name, keeping the last snapshot's count for repos no longer pulled."""
     stored = _previous(spark, data_dir).select(F.inline(member("github.perRepo")))
-    pulled = engineering.commits_per_repo(spark, data_dir).groupBy("name").agg(F.sum("n").alias("n"))
+    per_repo = engineering.commits_per_repo(spark, data_dir)
+    pulled = per_repo.groupBy("name").agg(F.sum("n").alias("n"))
     return merging.carry_forward(
         stored.withColumn("state", F.lit("carried")),
         pulled.withColumn("state", F.lit("fresh")),

@@ -154,7 +154,7 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_SUMMARY_SQL = f"""
 SELECT u.id AS user_id,
-       (SELECT coalesce(provider, 'anonymous') FROM {sql.PROVIDERS} p WHERE p.id = u.id) AS provider,
+       (SELECT coalesce(provider, 'anonymous') FROM {sql.PROVIDERS} WHERE id = u.id) AS provider,
        count(log_id) > 0 AS activated, count(log_id) AS checkins,
        count(DISTINCT activity_date) AS active_days,
        min(a.created_at) AS first_at, max(a.created_at) AS last_at,

@@ -45,7 +45,7 @@ FROM statuses LEFT JOIN furthest USING (rank) GROUP BY 1
 
 
 def outreach_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the creators still to write to apart from EU and UK contacts; tell how long it lasts."""
+    """Quarantine EU and UK contacts, store the pool to write to, and tell how long it lasts."""
     leads = scan_table(spark, data_dir, "leads")
     return vault.build_outreach_pool(new_store(spark, "outreach-pool"), leads, required_key())
 

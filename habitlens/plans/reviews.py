@@ -59,7 +59,8 @@ def refresh_store_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each app store's mean rating, star histogram, newest reviews and all-time figures."""
     pages, snapshots = scan_tables(spark, data_dir, "review_pages", "snapshots")
     store, previous, as_of = new_store(spark, "stores"), previous_document(snapshots), run_time()
-    steps = (partial(feeds.stage_store_reviews, store, one, pages, previous, as_of) for one in STORES)
+    stage = partial(feeds.stage_store_reviews, store, pages=pages, previous=previous, as_of=as_of)
+    steps = (partial(stage, app_store) for app_store in STORES)
     store.commit(*sum(together(spark, *steps), Outcome()).tables)
     return feeds.store_reviews(store)
 

@@ -55,7 +55,8 @@ ACTORS = "(SELECT DISTINCT user_id FROM activity WHERE user_id IS NOT NULL)"
 
 KEPT_DATES = """(
     SELECT DISTINCT user_id, activity_date FROM activity
-    WHERE status IN ('on_time', 'late') AND activity_date <= '2026-06-09' AND user_id IS NOT NULL)"""
+    WHERE status IN ('on_time', 'late') AND activity_date <= '2026-06-09'
+      AND user_id IS NOT NULL)"""
 
 STREAK_RUNS = f"""(
     SELECT user_id, min(activity_date) AS first_date, max(activity_date) AS last_date,
@@ -67,7 +68,8 @@ STREAK_RUNS = f"""(
 
 DAILY_ACTIVITY = """(
     SELECT created_at::DATE AS day, count(DISTINCT user_id) AS dau, count(*) AS checkins
-    FROM activity WHERE created_at >= '2026-03-11 12:00' AND created_at < '2026-06-09' GROUP BY 1)"""
+    FROM activity WHERE created_at >= '2026-03-11 12:00' AND created_at < '2026-06-09'
+    GROUP BY 1)"""
 
 RECENT_SIGNUPS = """(
     SELECT * FROM app_users WHERE created_at >= '2026-01-20 12:00' AND created_at < '2026-06-09')"""

@@ -130,7 +130,8 @@ SECTIONS: dict[str, Shape] = {
 def text_schema(shape: Shape) -> str:
     """The schema to parse a shape with. Scalars stay text, so a bad one spoils nothing else."""
     if isinstance(shape, dict):
-        return f"struct<{', '.join(f'{name}: {text_schema(part)}' for name, part in shape.items())}>"
+        fields = ", ".join(f"{name}: {text_schema(part)}" for name, part in shape.items())
+        return f"struct<{fields}>"
     if isinstance(shape, list):
         return f"array<{text_schema(shape[0])}>"
     if isinstance(shape, Tuple):
@@ -147,7 +148,8 @@ def typed(value: Column, shape: Shape) -> Column:
         return F.transform(value, lambda element: typed(element, shape[0]))
     if isinstance(shape, Tuple):
         positions = enumerate(shape.positions.items())
-        return F.struct(*(typed(F.get(value, at), kind).alias(name) for at, (name, kind) in positions))
+        fields = (typed(F.get(value, at), kind).alias(name) for at, (name, kind) in positions)
+        return F.struct(*fields)
     if isinstance(shape, Counts):
         return F.transform(
             F.map_entries(value),
@@ -158,8 +160,10 @@ def typed(value: Column, shape: Shape) -> Column:
         )
     if shape == "date":
         return parse_day(value)
-    # JSON does not tell 12 from 12.0, but a cast from text to an integer does.
-    return (value.try_cast("decimal(38,9)") if shape in ("int", "bigint") else value).try_cast(shape)
+    if shape in ("int", "bigint"):
+        # JSON does not tell 12 from 12.0, but a cast from text to an integer does.
+        value = value.try_cast("decimal(38,9)")
+    return value.try_cast(shape)
 
 
 def member(path: str) -> Column:

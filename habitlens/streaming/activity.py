@@ -85,7 +85,8 @@ def stream_checkins_24h(
         )
         return [store.stage_merge("checkins_24h", windows, partial(merge_sum, key="window_end"))]
 
-    return keep_current(activity.select("created_at", "status"), store, "checkins_24h", stage, every)
+    outcomes = activity.select("created_at", "status")
+    return keep_current(outcomes, store, "checkins_24h", stage, every)
 
 
 def stream_user_streaks(

@@ -52,7 +52,9 @@ def stream_rating_histogram(
     return keep_current(pages, store, "rating_histogram", stage, every)
 
 
-def stream_vitals_alerts(pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def stream_vitals_alerts(
+    pages: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``vitals_alerts``: one row per metric and day on which any pull was over the limit."""
 
     def stage(landed: DataFrame) -> list[Table]:

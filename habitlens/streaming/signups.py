@@ -44,7 +44,9 @@ def stream_first_checkins(
     """
     arrivals = stack(
         users.select(F.col("id").alias("user_id"), "created_at", F.lit(True).alias("is_signup")),
-        activity.select("log_id", "user_id", "created_at", F.lit(False).alias("is_signup")).dropna(),
+        activity.dropna(subset=["user_id", "created_at"]).select(
+            "log_id", "user_id", "created_at", F.lit(False).alias("is_signup")
+        ),
     )
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -13,8 +13,11 @@ from typing import Any
 from tests.support import AS_OF, TODAY, commit, ios_review, page, reading
 
 # Days before today on which some window opens or closes.
-_EDGE_DAYS = (-1, 0, 1, 2, 7, 8, 9, 10, 29, 30, 31, 71, 72, 89, 90, 91, 119, 120, 128, 140, 141, 190)
-_EDGE_TIMES = (time.min, time(2, 30), time(11, 59, 59, 999999), time(12), time(12, 0, 0, 1), time.max)
+_EDGE_DAYS = (-1, 0, 1, 2, 7, 8, 9, 10, 29, 30, 31)
+_EDGE_DAYS += (71, 72, 89, 90, 91, 119, 120, 128, 140, 141, 190)
+_AROUND_NOON = (time(11, 59, 59, 999999), time(12), time(12, 0, 0, 1))
+_EDGE_TIMES = (time.min, time(2, 30), *_AROUND_NOON, time.max)
+_LEAD_STATUSES = (None, "", " Queued ", "CONTACTED", "replied\t", "replied")
 _METAS = (
     None,
     "{}",
@@ -62,7 +65,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             {
                 "lead_id": random.choice([0, random.randrange(60)]),
                 "stage": random.choice([None, -1, 0, 1, 2, 3, 3, 9]),
-                "status": random.choice([None, "", " Queued ", "CONTACTED", "replied\t", "replied"]),
+                "status": random.choice(_LEAD_STATUSES),
                 "market": random.choice([None, "eu ", "UK", "APAC", "MENA"]),
             }
             for _ in range(120)
@@ -110,8 +113,9 @@ def _activity(random: Random, users: list[dict]) -> list[dict]:
 
 def _locations(random: Random) -> list[dict]:
     countries = [None, "", "  ", "\t", " Aland", "Aland", "Åland", "aland", *"BCDEFGHI"]
+    codes = [None, "AA"]
     responses = [
-        json.dumps({"country": random.choice(countries), "country_code": random.choice([None, "AA"])})
+        json.dumps({"country": random.choice(countries), "country_code": random.choice(codes)})
         for _ in range(80)
     ]
     responses += [None, "", "[]", '{"country": "Aland"', '{"nearest": {"country": "Aland"}}']
@@ -177,9 +181,10 @@ def _review_pages(random: Random) -> list[dict]:
     landed = []
     for _ in range(45):
         links = {"next": random.choice([None, "", "lost", *"abcdabcd"])}
+        lists = {"data": [ios() for _ in range(4)], "reviews": [play() for _ in range(9)]}
         landed.append(
             page(
-                {"data": [ios() for _ in range(4)], "reviews": [play() for _ in range(9)], "links": links},
+                lists | {"links": links},
                 store=random.choice(["ios", "ios", "ios", "play", "play", "web"]),
                 pulled_at=AS_OF - timedelta(microseconds=random.randrange(3)),
                 page=random.choice([1, 1, 2]),
@@ -196,14 +201,16 @@ def _review_pages(random: Random) -> list[dict]:
 def _vitals_pages(random: Random) -> list[dict]:
     days = ["2026-03-11", "2026-05-10", "2026-05-11", "2026-06-07", "2026-06-08", "2026-06-00"]
     days += ["2026-02-30", *(f"2026-05-{n}" for n in range(20, 28))]
-    values = [None, "", "n/a", "0", "0.0047", "0.00474999", "0.00475", "0.0109", "10.95E-3", "0.00015"]
+    values = [None, "", "n/a", "0"]
+    values += ["0.0047", "0.00474999", "0.00475", "0.0109", "10.95E-3", "0.00015"]
 
     def row(metric: str) -> dict:
         base = reading(random.choice(days), metric, random.choice(values))
         other = {"metric": "distinctUsers", "decimalValue": {"value": "9000"}}
         plain = {"metric": metric, "value": "0.02"}
         usual = base["metrics"]
-        entries = [usual, usual, [other, *usual, plain], [plain], [plain | {"decimalValue": {}}], None]
+        hollow = plain | {"decimalValue": {}}
+        entries = [usual, usual, [other, *usual, plain], [plain], [hollow], None]
         return base | {"metrics": random.choice(entries)}
 
     landed = [
@@ -224,7 +231,8 @@ def _edit_log(random: Random) -> list[dict]:
         moment = datetime(2026, 3, 7, 22) + timedelta(
             minutes=15 * random.randrange(40), seconds=random.choice([0, 0, 1])
         )
-        unusable = [None, "", "Timestamp", "3/8/2026 10:00:00", " 2026-03-08", "2026-02-30 10:00:00"]
+        unusable = [None, "", "Timestamp", "3/8/2026 10:00:00"]
+        unusable += [" 2026-03-08", "2026-02-30 10:00:00"]
         day_only = ["2026-06-09", "2026-06-09 25:00:00"]
         usual = [str(moment), moment.isoformat() + ".999Z"]
         return random.choice(usual * 8 + unusable + day_only)

@@ -33,14 +33,16 @@ def test_trailing_anchors_equal_the_range_join(spark, step, window):
     anchors = [TODAY - timedelta(days=back * step) for back in range(5)]
     dated = frame(spark, "d date", zip([*dates, None]))
     found = joins.join_trailing_anchors(dated, "d", Days.ending(TODAY, 5, step), window)
-    assert rows(found) == sorted((d, a) for d in dates for a in anchors if 0 <= (a - d).days < window)
+    expected = [(d, a) for d in dates for a in anchors if 0 <= (a - d).days < window]
+    assert rows(found) == sorted(expected)
 
 
 def test_spread_join_equals_a_left_join(spark):
     keys = [1] * 400 + [2] * 200 + [None] * 100 + list(range(3, 300))
     facts = frame(spark, "id bigint, k bigint", enumerate(keys))
-    lookup = frame(spark, "k bigint, v string", [(1, "a"), (1, "b"), (5, "c"), (None, "d"), (0, "e")])
-    assert rows(joins.spread_join(facts, lookup, "k", "id")) == rows(facts.join(lookup, "k", "left"))
+    lookup = frame(spark, "k bigint, v string", zip([1, 1, 5, None, 0], "abcde", strict=True))
+    spread = joins.spread_join(facts, lookup, "k", "id")
+    assert rows(spread) == rows(facts.join(lookup, "k", "left"))
 
 
 def test_bitmaps_and_blocks_agree_with_sets(spark):
@@ -76,7 +78,8 @@ def test_bucket_labels_follow_the_edges(spark):
 
 
 def test_ranks_break_ties_and_put_nulls_last(spark):
-    counts = frame(spark, "k string, n bigint", [(None, 2), ("b", 2), ("a", 2), ("c", 3), ("d", None)])
+    values = [(None, 2), ("b", 2), ("a", 2), ("c", 3), ("d", None)]
+    counts = frame(spark, "k string, n bigint", values)
     assert rows(ordering.top_k(counts, "n", 3, ["k"]), "ord", "k") == [(1, "c"), (2, "a"), (3, "b")]
     listed = rows(ordering.order_by_list(counts, "k", ["d", "x", "b"]), "ord", "k")
     assert [k for _, k in listed] == ["d", "b", "a", "c", None]

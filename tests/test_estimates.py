@@ -16,10 +16,11 @@ def data_dir(request):
 
 
 def test_rolling_estimates_are_close_and_zero_stays_zero(spark, data_dir):
-    _, exact = run_sql(data_dir, f"SELECT day, dau, mau FROM ({engagement.ROLLING_ACTIVE_USERS_SQL})")
-    for found, expected in zip(rows(estimates.approx_rolling_mau(spark, data_dir)), exact, strict=True):
-        assert found[0] == expected[0]
-        assert found[1:] == pytest.approx(expected[1:], rel=0.02, abs=0)
+    _, exact = run_sql(data_dir, engagement.ROLLING_ACTIVE_USERS_SQL)
+    estimated = rows(estimates.approx_rolling_mau(spark, data_dir))
+    for found, (day, dau, _, mau, _) in zip(estimated, exact, strict=True):
+        assert found[0] == day
+        assert found[1:] == pytest.approx((dau, mau), rel=0.02, abs=0)
 
 
 def test_weekly_overlaps_are_close(spark, data_dir):

@@ -54,7 +54,8 @@ def test_leading_day_takes_the_date_as_written(spark):
     cases = {
         "2026-06-09T23:59:59-11:00": date(2026, 6, 9),
         "2024-02-29": date(2024, 2, 29),
-        **dict.fromkeys(["2026-02-29", "2026-6-9 1", " 2026-06-09", "0000-01-01", "2026", "", None]),
+        **dict.fromkeys(["2026-02-29", "2026-6-9 1", " 2026-06-09", "0000-01-01"]),
+        **dict.fromkeys(["2026", "", None]),
     }
     assert_maps(spark, dates.leading_day("text"), cases)
 
@@ -95,7 +96,8 @@ def test_members_keep_their_json_types(spark):
     assert {name: json.loads(text) for name, text in found.items()} == document
 
     listed = frame(spark, "name string, text string", found.items())
-    assert json.loads(listed.agg(json_text.object_of_members("name", "text")).first()[0]) == document
+    (rebuilt,) = listed.agg(json_text.object_of_members("name", "text")).first()
+    assert json.loads(rebuilt) == document
 
 
 def test_entry_count_includes_nulls_and_skips_scalars(spark):

@@ -58,7 +58,8 @@ def test_daily_activity_starts_mid_day_and_leaves_out_today(spark):
 
 
 def test_category_quality_spans_31_dates_and_counts_every_status(spark):
-    logged = {"04-23": "on_time", "04-24": "on_time", "05-24": "late", "05-01": "x", "05-25": "missed"}
+    inside = {"04-24": "on_time", "05-24": "late", "05-01": "excused"}
+    logged = inside | {"04-23": "on_time", "05-25": "missed"}
     activity = table(spark, "activity", [checkin(1, f"2024-{d}", s) for d, s in logged.items()])
     assert rows(engagement.category_quality(activity, FRIDAY)) == [(1, "fajr", 3, 33.3, 33.3, 0.0)]
 
@@ -74,16 +75,16 @@ def test_activation_lists_three_providers_and_any_status_activates(spark):
 def test_paying_counts_rows_with_a_known_paid_status(spark):
     statuses = ["free", "active", "cancelled", None]
     subscriptions = table(spark, "subscriptions", [{"user_id": 1, "status": s} for s in statuses])
-    users, identities, activity = (table(spark, n, []) for n in ("app_users", "identities", "activity"))
-    totals = kpis.kpi_totals(users, identities, kpis.summarize_actors(activity, FRIDAY), subscriptions)
+    users, identities = table(spark, "app_users", []), table(spark, "identities", [])
+    actors = kpis.summarize_actors(table(spark, "activity", []), FRIDAY)
+    totals = kpis.kpi_totals(users, identities, actors, subscriptions)
     assert rows(totals) == [(0, 0, 0, 0, 0, 2)]
 
 
 def test_streak_buckets_include_both_edges(spark):
     counters = [0, 1, 2, 3, 6, 7, 13, 14, 29, 30, 59, 60, None]
-    found = rows(
-        streaks.streak_distribution(table(spark, "streaks", [{"current_streak": n} for n in counters]))
-    )
+    kept = table(spark, "streaks", [{"current_streak": n} for n in counters])
+    found = rows(streaks.streak_distribution(kept))
     assert [row[2] for row in found] == [1, 2, 2, 2, 2, 2, 1]
     assert {row[3:] for row in found} == {(13, 7, 53.8, 3, 23.1, None)}
 

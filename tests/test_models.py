@@ -16,6 +16,8 @@ from habitlens.plans.sql_parts import CURRENT_REVIEWS
 from habitlens.sources.tables import scan_table, scan_tables
 from tests.support import AS_OF, at, checkin, day, frame, rows, run_sql, table
 
+USER_TABLES = ("app_users", "identities", "activity")
+
 # For each score: the least area under the ROC curve, and SQL for its users and their labels.
 USER_SCORES = {
     "predict_activation": (
@@ -78,7 +80,7 @@ def test_user_scores_cope_with_thin_history(spark, request, name, folder):
     [(user_scores.predict_activation, None), (user_scores.predict_d7_return, timedelta(hours=72))],
 )
 def test_signup_scores_ignore_later_activity(spark, sample_dir, tmp_path, predict, visible):
-    users, identities, activity = scan_tables(spark, sample_dir, "app_users", "identities", "activity")
+    users, identities, activity = scan_tables(spark, sample_dir, *USER_TABLES)
     may = Days(day("2026-05-01"), day("2026-05-30"))
     scored = users.where(may.spans(F.to_date("created_at"))).toDF("id", "signed_up_at", "lang")
     hidden = F.col("user_id") == F.col("id")
@@ -93,7 +95,7 @@ def test_signup_scores_ignore_later_activity(spark, sample_dir, tmp_path, predic
 
 
 def test_churn_scores_ignore_activity_from_the_cutoff(spark, sample_dir, tmp_path):
-    users, identities, activity = scan_tables(spark, sample_dir, "app_users", "identities", "activity")
+    users, identities, activity = scan_tables(spark, sample_dir, *USER_TABLES)
     cutoff = at("2026-05-26")
     censored = activity.where(F.col("created_at") < instant(cutoff))
     assert_same_scores(
@@ -150,7 +152,8 @@ def test_the_forecast_is_close_without_seeing_its_horizon(spark, large_dir):
     assert errors <= 0.15 * sum(actual for _, actual, _ in found)
 
     horizon = Days.before(AS_OF, 14)
-    past = scan_table(spark, large_dir, "activity").where(F.col("created_at") < instant(horizon.start))
+    activity = scan_table(spark, large_dir, "activity")
+    past = activity.where(F.col("created_at") < instant(horizon.start))
     blind = rows(projections.forecast_dau(past, horizon))
     assert blind == [(when, 0, pytest.approx(forecast)) for when, _, forecast in found]
 
@@ -184,7 +187,7 @@ def test_the_projection_equals_a_day_by_day_walk(spark, request, folder):
     users, expected = Counter(state(dates, day("2026-06-08")) for (dates,) in histories), {}
     for step in range(91):
         expected |= {(step, name): users[name] for name in projections.STATES}
-        users = {b: sum(users[a] * rate(a, b) for a in projections.STATES) for b in projections.STATES}
+        users = {b: sum(n * rate(a, b) for a, n in users.items() if a) for b in projections.STATES}
     found = {row[:2]: row[2] for row in rows(predictions.project_active_users(spark, data_dir))}
     assert found == pytest.approx(expected)
 

@@ -51,9 +51,9 @@ def test_the_log_is_scanned_once_filtered_and_pruned(plan_of, name, pushed, colu
     assert schema.count(":") == columns
 
 
-@pytest.mark.parametrize("name, most", [("stickiness", 2), ("compute_streaks", 2), ("edit_sessions", 2)])
-def test_shuffles_are_few(plan_of, name, most):
-    assert plan_of(name).count("Exchange") <= most
+@pytest.mark.parametrize("name", ["stickiness", "compute_streaks", "edit_sessions"])
+def test_two_shuffles_are_enough(plan_of, name):
+    assert plan_of(name).count("Exchange") <= 2
 
 
 def test_copies_of_a_review_are_thinned_before_the_shuffle(plan_of):

@@ -56,14 +56,16 @@ def expected_document(folder, previous):
     """The fully refreshed document, nested in Python from the plans' SQL statements."""
 
     def lists(statement, columns, order):
-        _, [(found,)] = run_sql(folder, f"SELECT list(row({columns}) ORDER BY {order}) FROM ({statement})")
+        listing = f"SELECT list(row({columns}) ORDER BY {order}) FROM ({statement})"
+        _, [(found,)] = run_sql(folder, listing)
         return [[str(v) if isinstance(v, date) else v for v in row] for row in found]
 
     def objects(names, *query):
         return [dict(zip(names.split(), row, strict=True)) for row in lists(*query)]
 
     (kpis,) = objects(
-        "appOpens accounts activationPct mau30 checkins24 paying dauLatest prayedEver leaked active30",
+        """appOpens accounts activationPct mau30 checkins24 paying dauLatest prayedEver
+           leaked active30""",
         f"FROM ({growth.KPI_TOTALS_SQL}) POSITIONAL JOIN ({growth.KPI_RATES_SQL})",
         """app_opens, accounts, activation_pct, mau30, checkins24, paying, dau_latest, activated,
            leaked, active30_pct""",
@@ -82,7 +84,8 @@ def expected_document(folder, previous):
 
     def cards(app_store, names, columns):
         shown = f"""SELECT *, left(coalesce(body, ''), 120) AS excerpt FROM {sql.CURRENT_REVIEWS}
-                    WHERE store = '{app_store}' AND (store = 'ios' OR written_at >= '2026-06-02 12:00')"""
+                    WHERE store = '{app_store}'
+                      AND (store = 'ios' OR written_at >= '2026-06-02 12:00')"""
         return objects(names, shown, columns, sql.FEED_ORDER)[:6]
 
     def rates(metric):
@@ -112,7 +115,9 @@ def expected_document(folder, previous):
             "languages": [],
         },
         "streaks": {
-            "buckets": objects("label users", engagement.STREAK_DISTRIBUTION_SQL, "label, users", "ord"),
+            "buckets": objects(
+                "label users", engagement.STREAK_DISTRIBUTION_SQL, "label, users", "ord"
+            ),
             "total_users": streaks[0],
             "streak_ge7": {"users": streaks[1], "pct": streaks[2]},
             "streak_ge30": {"users": streaks[3], "pct": streaks[4]},
@@ -140,14 +145,18 @@ def expected_document(folder, previous):
                 "rating": ios[0],
                 "reviews": ios[1],
                 "dist": dict(zip("12345", ios[2], strict=True)),
-                "recent": cards("ios", "rating title body territory", "rating, title, excerpt, territory"),
+                "recent": cards(
+                    "ios", "rating title body territory", "rating, title, excerpt, territory"
+                ),
             },
             "play": {
                 "ratingAllTime": previous["stores"]["play"]["ratingAllTime"] or 4.82,
                 "reviewsAllTime": previous["stores"]["play"]["reviewsAllTime"] or 94261,
                 "ratingLast7d": play[0],
                 "distLast7d": dict(zip("12345", play[2], strict=True)),
-                "recent": cards("play", "rating text device author", "rating, excerpt, device, author"),
+                "recent": cards(
+                    "play", "rating text device author", "rating, excerpt, device, author"
+                ),
             },
             "pulledAt": NOW,
         },
@@ -198,7 +207,7 @@ def test_a_first_run_on_empty_tables_writes_its_nulls_out(spark, empty_dir):
     assert set(document) == {*SOURCE_PARTS["database"], "generatedAt", "reachoutHistory"}
     assert (written.sealed, written.sections) == (True, 13)
     assert document["dau"] == document["retention"] == []
-    assert [document["kpis"][name] for name in ("appOpens", "rating", "active30")] == [0, None, None]
+    assert document["kpis"].items() >= {"appOpens": 0, "rating": None, "active30": None}.items()
     assert document["stickiness"]["series"][-1] == ["2026-06-08", None]
     assert document["reachoutHistory"]["byDay"] == {}
 
@@ -233,10 +242,12 @@ def test_every_source_that_lets_the_run_down_is_reported(spark, tmp_path):
     assert rows(store.read("bad_commit_pages"), "reason") == [("failed",)]
 
 
-def test_reruns_stops_and_wrong_keys_never_harm_the_published_snapshot(spark, tmp_path, monkeypatch):
+def test_reruns_stops_and_wrong_keys_never_harm_what_is_published(spark, tmp_path, monkeypatch):
     output = str(tmp_path / "out")
     first = write_tables(
-        tmp_path / "a", snapshots=archive({"funnel": [["x", 1]]}), edit_log=[{"cells": ["2026-06-01"]}] * 2
+        tmp_path / "a",
+        snapshots=archive({"funnel": [["x", 1]]}),
+        edit_log=[{"cells": ["2026-06-01"]}] * 2,
     )
     trimmed = write_tables(tmp_path / "b", edit_log=[{"cells": [f"2026-06-0{n}"]} for n in (1, 2)])
 
@@ -245,7 +256,8 @@ def test_reruns_stops_and_wrong_keys_never_harm_the_published_snapshot(spark, tm
 
     original, rerun = run(first), run(first)
     assert served(original, KEY) == served(rerun, KEY)
-    envelopes = [Path(publish.published_path(store, KEY)).read_text() for store in (original, rerun)]
+    files = (Path(publish.published_path(store, KEY)) for store in (original, rerun))
+    envelopes = [file.read_text() for file in files]
     assert json.loads(envelopes[0])["iv"] != json.loads(envelopes[1])["iv"]
 
     def stop(*_, **__):
@@ -297,9 +309,10 @@ def test_stored_feed_results_outlast_a_pull_without_usable_data(spark, store):
         ios = [page({"data": [ios_review("r", 4)]}, store="ios", http_status=status)]
         vitals = [page({"rows": [reading("2026-06-01", m, "0.01")]}, metric=m) for m in metrics]
         edits = [{"cells": ["2026-06-01"]} for _ in metrics]
+        review_pages = table(spark, "review_pages", ios)
         outcome = (
             feeds.stage_commit_activity(store, table(spark, "commit_pages", commits), as_of)
-            + feeds.stage_store_reviews(store, "ios", table(spark, "review_pages", ios), previous, as_of)
+            + feeds.stage_store_reviews(store, "ios", review_pages, previous, as_of)
             + feeds.stage_vitals(store, table(spark, "vitals_pages", vitals), as_of)
             + feeds.stage_outreach_history(store, table(spark, "edit_log", edits), previous, as_of)
         )
@@ -309,6 +322,8 @@ def test_stored_feed_results_outlast_a_pull_without_usable_data(spark, store):
     pull(LATER, 500, ["crashRate"])
     assert rows(store.read("commit_activity"), "n", "as_of") == [(1, AS_OF)] * 4
     assert rows(store.read("store_ios"), "rating", "as_of") == [(4.0, AS_OF)]
-    assert rows(store.read("vitals"), "metric", "as_of") == [("anrRate", AS_OF), ("crashRate", LATER)]
+    pulled = dict(rows(store.read("vitals"), "metric", "as_of"))
+    assert pulled == {"anrRate": AS_OF, "crashRate": LATER}
+    assert store.read("vitals").count() == 2
     assert rows(store.read("outreach_history"), "live_n", "n", "as_of") == [(1, 2, LATER)]
     assert rows(store.read("bad_ios_pages"), "reason") == [("failed",)]

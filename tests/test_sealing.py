@@ -88,8 +88,8 @@ def test_rekeying_keeps_the_bytes_and_the_rows_it_cannot_open(spark, store):
 
 
 def test_rows_that_fail_verification_are_not_committed(spark, store, monkeypatch):
-    seal = sealing.seal
-    monkeypatch.setattr(sealing, "seal", lambda found, text, _: seal(found, text, DataKey(bytes(32))))
+    seal, wrong_key = sealing.seal, DataKey(bytes(32))
+    monkeypatch.setattr(sealing, "seal", lambda found, text, _: seal(found, text, wrong_key))
     with pytest.raises(vault.VerificationFailed):
         vault.seal_table(store, "activity", table(spark, "activity", [{}]), KEY, ["log_id"])
     leads = table(spark, "leads", [seal_by_hand(spark, CONTACT)])
@@ -102,7 +102,8 @@ def test_the_key_appears_in_no_plan(spark):
     rekeyed = sealing.rekey_rows(table(spark, "leads", [seal_by_hand(spark, "{}")]), KEY, KEY)
     rekeyed.collect()
     described = (rekeyed._jdf.queryExecution().toString() + repr(KEY)).lower()
-    for spelling in (KEY.material.hex(), base64.b64encode(KEY.material).decode(), repr(KEY.material)):
+    secret = KEY.material
+    for spelling in (secret.hex(), base64.b64encode(secret).decode(), repr(secret)):
         assert spelling.lower() not in described
 
 
@@ -113,7 +114,8 @@ def test_a_key_must_have_32_bytes():
 
 def test_the_pool_excludes_restricted_contacted_and_unreachable_leads(spark, store):
     def lead(lead_id, status="queued", market=None, content=CONTACT):
-        return {"lead_id": lead_id, "status": status, "market": market} | seal_by_hand(spark, content)
+        envelope = seal_by_hand(spark, content)
+        return {"lead_id": lead_id, "status": status, "market": market} | envelope
 
     in_pool = [lead(1, " QUEUED"), lead(1, content="{}"), lead(2, market="APAC")]
     quarantined = [lead(3), lead(3, market=" eu"), {"lead_id": 4, "market": "UK"}]

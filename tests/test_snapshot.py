@@ -21,6 +21,8 @@ from tests.support import (
     table,
 )
 
+DATED_LISTS = "stickiness.series vitals.crash vitals.anr github.daily reachoutHistory.byDay".split()
+
 
 def plain(text):
     return {"sealed": False, "payload": text}
@@ -72,7 +74,8 @@ def test_cards_copy_each_documents_figures(spark, sample_dir, documents):
 
 def test_cards_of_sparse_documents_are_null(spark):
     kpis = '"kpis": {"appOpens": 0, "mau30": 3.0, "rating": 4}'
-    stored = table(spark, "snapshots", map(plain, ["{}", f"{{{kpis}}}", f'{{{kpis}, "stores": {{}}}}']))
+    texts = ["{}", f"{{{kpis}}}", f'{{{kpis}, "stores": {{}}}}']
+    stored = table(spark, "snapshots", map(plain, texts))
     cards = reading.dashboard_cards(reading.parse_documents(open_snapshots(stored)))
     assert rows(cards, "snapshot_id", "ok", "mau30", "mau_pct", "days_tracked", "store_rating") == [
         (1, True, None, None, None, None),
@@ -89,7 +92,7 @@ def test_dated_series_equal_those_of_the_documents(spark, sample_dir, documents)
             for when, *values in document.get(section, []):
                 for name, value in zip(names.split(), values, strict=True):
                     expected[number, f"{section}.{name}", day(when)] = value
-        for path in "stickiness.series vitals.crash vitals.anr github.daily reachoutHistory.byDay".split():
+        for path in DATED_LISTS:
             section, name = path.split(".")
             for when, value in dict(document.get(section, {}).get(name, [])).items():
                 expected[number, path, day(when)] = value
@@ -103,7 +106,8 @@ def test_unpacking_types_every_section_and_reports_the_unreadable(spark, store):
         "github": {"daily": {"2026-06-01": 1, "soon": 2}, "perRepo": [["app", 3]], "total": 3},
         "vitals": "none", "funnel": [["Stage 1", 5]], "activityLogUrl": "u"}"""
     repeated_key = '{"github": {"daily": {"2026-06-01": 1, "2026-06-01": 2}}}'
-    stored = [sealed(spark, document), plain(repeated_key), sealed(spark, "{}", OTHER_KEY), plain("[]")]
+    stored = [sealed(spark, document), plain(repeated_key)]
+    stored += [sealed(spark, "{}", OTHER_KEY), plain("[]")]
     unpack_snapshots(store, table(spark, "snapshots", stored), KEY)
 
     assert set(store.tables) == {*SECTIONS, "unreadable_snapshots"}

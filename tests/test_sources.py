@@ -44,7 +44,8 @@ def test_pages_read_the_same_from_one_file_each(spark, data_root, tmp_path, name
     pages = [record for record in landed if record["body"] and record["http_status"]]
     for record in pages:
         request = (column for column in record if column not in ("page_id", "body"))
-        folder = tmp_path.joinpath(name, *(f"{c}={quote(str(record[c]), safe='')}" for c in request))
+        parts = (f"{column}={quote(str(record[column]), safe='')}" for column in request)
+        folder = tmp_path.joinpath(name, *parts)
         folder.mkdir(parents=True, exist_ok=True)
         (folder / f"{record['page_id']}.json").write_text(record["body"], encoding="utf-8")
     assert rows(scan_table(spark, str(tmp_path), name)) == rows(table(spark, name, pages))

@@ -55,7 +55,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store):
 
 
 def test_superseded_folders_are_those_that_no_table_reads(spark, store):
-    first, second = counts(spark, ("2026-01-01", 1), ("2026-01-02", 1)), counts(spark, ("2026-01-02", 2))
+    first = counts(spark, ("2026-01-01", 1), ("2026-01-02", 1))
+    second = counts(spark, ("2026-01-02", 2))
     store.commit(store.stage("whole", first), store.stage("daily", first, "day"))
     replaced = [store.tables["daily"].paths[1], store.tables["whole"].paths[0]]
     store.commit(store.stage("whole", second), store.stage_merge("daily", second, merge_max, "day"))

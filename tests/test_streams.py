@@ -122,7 +122,7 @@ def test_a_stream_survives_crashes_around_a_commit(spark, awkward_dir, store, tm
     assert store.progress == {name: 2}
     assert_matches_sql(store.read(name).drop("bucket"), awkward_dir, statement)
     for quarantine in (table for table in store.tables if table.startswith("bad_")):
-        bad = "http_status IS DISTINCT FROM 200 OR json_type(try(body::JSON)) IS DISTINCT FROM 'OBJECT'"
+        bad = "(http_status = 200 AND json_type(try(body::JSON)) = 'OBJECT') IS NOT TRUE"
         _, expected = run_sql(awkward_dir, f"SELECT page_id FROM {quarantine[4:]} WHERE {bad}")
         assert rows(store.read(quarantine), "page_id") == expected
 
