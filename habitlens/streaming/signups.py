@@ -12,21 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 from habitlens.execution import cached, together
 from habitlens.operators.growth import signups_by_provider
 from habitlens.operators.joins import spread_join, stack
-from habitlens.operators.merging import merge_max
+from habitlens.operators.merging import merge_sum
 from habitlens.storage.store import Store, Table
-from habitlens.streaming.sink import STATE_PER_DAY, keep_current
+from habitlens.streaming.sink import keep_current
 
 
 def stream_signups(
     users: DataFrame, identities: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``signups``: users per day and provider, looked up in the table ``identities``."""
+    """Keep ``signups``: users per day and provider, looked up in the table ``identities``.
 
-    def stage(changed_days: DataFrame) -> list[Table]:
-        return [store.stage_merge("signups", changed_days, merge_max)]
+    The join runs on each batch as a batch job, so Spark can adapt it to the batch's real size.
+    """
+
+    def stage(new_users: DataFrame) -> list[Table]:
+        counts = signups_by_provider(new_users, identities)
+        return [store.stage_merge("signups", counts, partial(merge_sum, key="day"))]
 
-    daily = signups_by_provider(users, identities)
-    return keep_current(daily, store, "signups", stage, every, STATE_PER_DAY)
+    return keep_current(users.select("id", "created_at"), store, "signups", stage, every)
 
 
 def stream_first_checkins(

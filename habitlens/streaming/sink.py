@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -10,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from habitlens.storage.store import Batch, Store, Table
 
-# State with a row per day is tiny however large the stream, and every partition costs a commit.
+# For a stream whose only shuffle counts by day: its state is tiny however many rows there are, and
+# every partition costs a commit.
 STATE_PER_DAY = {"spark.sql.shuffle.partitions": "2"}
 # State with a row per user outgrows the heap, so it is kept on disk.
 STATE_PER_USER = {
@@ -21,6 +23,8 @@ STATE_PER_USER = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def keep_current(
     stream: DataFrame,
@@ -52,7 +56,7 @@ def keep_current(
         .option("checkpointLocation", store.folder.path(f"_checkpoints/{name}"))
         .trigger(**trigger)
     )
-    with _settings(stream.sparkSession, state or {}):
+    with _starting, _settings(stream.sparkSession, state or {}):
         return writer.start()
 
 
