@@ -6,7 +6,7 @@ changes nothing and a stopped job resumes without losing or double counting rows
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import time
 from functools import partial
 from itertools import pairwise
@@ -20,12 +20,10 @@ from habitlens.functions.dates import Days
 from habitlens.operators import upserts
 from habitlens.operators.kpis import kpi_history
 from habitlens.operators.merging import carry_forward
+from habitlens.operators.reviews import REVIEW_KEY
 from habitlens.sources.reviews import REVIEW_PAGES, read_reviews
 from habitlens.storage.store import Batch, Store, Table
 
-# A bucket is the unit that a merge rewrites. The number must not change once a table exists.
-BUCKETS = 8
-
 
 def merge_user_days(store: Store, activity: DataFrame, batch: Batch) -> None:
     """Add check-ins to ``user_days``. Only the days they were written on are rewritten."""
@@ -49,23 +47,27 @@ def upsert_checkins(store: Store, activity: DataFrame, batch: Batch) -> None:
 
 
 def stage_review_versions(
-    store: Store, name: str, pages: DataFrame, content: list[str], buckets: int
+    store: Store, name: str, pages: DataFrame, content: Sequence[str]
 ) -> list[Table]:
-    """Stage a table of current reviews with the pages merged in, and then ``bad_review_pages``."""
-    with cached(upserts.as_review_versions(read_reviews(pages), content, buckets)) as versions:
+    """Stage a table of current reviews with the pages merged in, and then its bad pages."""
+    with cached(upserts.as_review_versions(read_reviews(pages), content)) as versions:
+        merge = upserts.merge_review_versions
         return together(
             store.spark,
-            partial(store.stage_merge, name, versions, upserts.merge_review_versions, "bucket"),
-            partial(store.stage_append, "bad_review_pages", REVIEW_PAGES.bad_pages(pages)),
+            partial(store.stage_merge, name, versions, merge, "week", locate_by=REVIEW_KEY),
+            partial(store.stage_append, f"{name}_bad_pages", REVIEW_PAGES.bad_pages(pages)),
         )
 
 
-def upsert_reviews(store: Store, pages: DataFrame, batch: Batch, buckets: int = BUCKETS) -> None:
-    """Merge landed pages into ``reviews``, the all-time table where edits replace older copies."""
+def upsert_reviews(store: Store, pages: DataFrame, batch: Batch) -> None:
+    """Merge landed pages into ``reviews``, the all-time table where edits replace older copies.
+
+    Bad pages go to ``reviews_bad_pages``.
+    """
     if store.contains(batch):
         return
     content = ["rating", "body", "written_at"]
-    store.commit(*stage_review_versions(store, "reviews", pages, content, buckets), batch=batch)
+    store.commit(*stage_review_versions(store, "reviews", pages, content), batch=batch)
 
 
 class Upkeep(NamedTuple):

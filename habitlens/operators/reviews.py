@@ -18,6 +18,7 @@ from habitlens.functions.ratios import percent, ratio
 from habitlens.operators.joins import densify, domain
 from habitlens.operators.ordering import first_per_group
 
+REVIEW_KEY = ["store", "review_id"]
 CARD_COUNT = 6
 CARD_WIDTH = 120
 PLAY_WINDOW_DAYS = 7
@@ -35,7 +36,7 @@ def feed_rank() -> Column:
 def current_reviews(copies: DataFrame) -> DataFrame:
     """The current copy of each store's reviews. Copies without an id are dropped."""
     identified = copies.where(F.col("review_id").isNotNull())
-    return first_per_group(identified, ["store", "review_id"], _feed_order()).drop("ord")
+    return first_per_group(identified, REVIEW_KEY, _feed_order()).drop("ord")
 
 
 def rated(reviews: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def rating_changes(copies: DataFrame) -> DataFrame:
     histories = (
         copies.where(F.col("review_id").isNotNull())
         .withColumn("rank", feed_rank())
-        .groupBy("store", "review_id")
+        .groupBy(*REVIEW_KEY)
         .agg(
             F.min(F.struct("rank", "pulled_at", "rating", "replied")).alias("now"),
             F.max(F.struct("rank", "pulled_at", "rating")).alias("then"),

@@ -7,6 +7,8 @@ order shows in the result, and a hot key is combined within each task before the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,11 @@ from habitlens.domain import COMPLETED
 from habitlens.functions.dates import day_of, week_of
 from habitlens.operators.filters import time_window, with_user
 from habitlens.operators.joins import stack
-from habitlens.operators.reviews import feed_rank
+from habitlens.operators.reviews import REVIEW_KEY, feed_rank
 
 CHECKIN_KEY = ["user_id", "activity_date", "category"]
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """A stable ``bucket`` number for dividing a table that has no date in its key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
-
-
 def as_user_days(activity: DataFrame) -> DataFrame:
     """Each check-in with a user and a write time as a user-day of its own."""
     created_at = F.col("created_at")
@@ -90,14 +87,17 @@ def merge_checkins(stored: DataFrame, new: DataFrame) -> DataFrame:
     return merged.select(*CHECKIN_KEY, *winner, "versions", _week())
 
 
-def as_review_versions(copies: DataFrame, content: list[str], buckets: int) -> DataFrame:
-    """Each identified copy as the only version of its review, keeping the ``content`` columns."""
+def as_review_versions(copies: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Each identified copy as the only version of its review, keeping the ``content`` columns.
+
+    ``week`` is that of a review's last pull. Pulls only reach the newest reviews, so older weeks
+    come to rest.
+    """
     pulled_at = F.col("pulled_at")
     return copies.where(F.col("review_id").isNotNull()).select(
-        "store",
-        "review_id",
-        bucket_of("review_id", buckets),
+        *REVIEW_KEY,
         feed_rank().alias("feed_rank"),
+        week_of(pulled_at).alias("week"),
         *content,
         pulled_at.alias("first_pulled_at"),
         pulled_at.alias("last_pulled_at"),
@@ -106,15 +106,15 @@ def as_review_versions(copies: DataFrame, content: list[str], buckets: int) -> D
 
 def merge_review_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The current copy of each review. Its place in the feed is kept, so a late old page loses."""
-    key = ["store", "review_id", "bucket"]
-    content = [name for name in new.columns if name not in key and not name.endswith("_pulled_at")]
+    span = ["first_pulled_at", "last_pulled_at"]
+    version = F.struct(*new.drop(*REVIEW_KEY, *span).columns)
     merged = (
         stored.unionByName(new)
-        .groupBy(*key)
+        .groupBy(*REVIEW_KEY)
         .agg(
-            F.min_by(F.struct(*content), "feed_rank").alias("current"),
+            F.min_by(version, "feed_rank").alias("current"),
             F.min("first_pulled_at").alias("first_pulled_at"),
             F.max("last_pulled_at").alias("last_pulled_at"),
         )
     )
-    return merged.select(*key, "current.*", "first_pulled_at", "last_pulled_at")
+    return merged.select(*REVIEW_KEY, "current.*", *span)

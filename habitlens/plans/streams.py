@@ -50,7 +50,7 @@ def stream_user_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     checkins = replay_table(spark, data_dir, "activity", ["user_id", "activity_date", "status"])
     store = new_store(spark, "user-streaks")
     activity.stream_user_streaks(checkins, store, today=run_time().date()).awaitTermination()
-    return store.read("user_streaks").drop("bucket")
+    return store.read("user_streaks").drop("week")
 
 
 STREAM_USER_STREAKS_SQL = f"""
@@ -80,7 +80,7 @@ def stream_first_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     checkins = replay_table(spark, data_dir, "activity", ["log_id", "user_id", "created_at"])
     store = new_store(spark, "first-checkins")
     signups.stream_first_checkins(users, checkins, store).awaitTermination()
-    return store.read("first_checkins")
+    return store.read("first_checkins").drop("week")
 
 
 STREAM_FIRST_CHECKINS_SQL = """

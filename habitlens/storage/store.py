@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -103,21 +103,32 @@ class Store:
         return replace(added, paths=earlier + added.paths)
 
     def stage_merge(
-        self, name: str, rows: DataFrame, merge: Merge, partition_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        merge: Merge,
+        partition_by: str | None = None,
+        locate_by: Sequence[str] = (),
     ) -> Table:
         """Write ``merge(stored rows, rows)`` as the next state of a table.
 
-        With ``partition_by``, a date or bucket number that follows from the table's key, only
-        the partitions that ``rows`` touches are read and written again.
+        With ``partition_by``, a date column, only the partitions that ``rows`` touches are read and
+        written again. A merged row has to fall into the partition of one of the rows that it came
+        from. If that can move it, ``locate_by`` names the key with which to find its old place.
         """
         stored = self.tables.get(name)
         if stored is None:
             return self.stage(name, merge(rows.limit(0), rows), partition_by)
         if partition_by is None:
             return self.stage(name, merge(self.read(stored), rows))
+        dates = rows.select(partition_by)
+        if locate_by:
+            keys = rows.select(*locate_by).distinct()
+            changed = self.read(stored).join(keys, keys.columns, "left_semi")
+            dates = changed.select(partition_by).union(dates)
         touched = {
             f"{partition_by}={_NULL_PARTITION if value is None else value}"
-            for (value,) in rows.select(partition_by).distinct().collect()
+            for (value,) in dates.distinct().collect()
         }
         affected, untouched = [], []
         for path in stored.paths:

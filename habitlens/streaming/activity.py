@@ -11,12 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from habitlens.domain import COMPLETED, GRADED
 from habitlens.execution import cached
-from habitlens.functions.dates import after_epoch, day_of, period_number
-from habitlens.jobs.incremental import BUCKETS
+from habitlens.functions.dates import after_epoch, day_of, period_number, week_of
 from habitlens.operators.filters import status_filter, time_window, with_user
 from habitlens.operators.merging import carry_forward, merge_sum
 from habitlens.operators.streaks import streaks_of_dates
-from habitlens.operators.upserts import bucket_of
 from habitlens.storage.store import Store, Table
 from habitlens.streaming.sink import STATE_PER_USER, keep_current
 
@@ -90,17 +88,15 @@ def stream_checkins_24h(
 
 
 def stream_user_streaks(
-    activity: DataFrame,
-    store: Store,
-    every: str | None = None,
-    today: date | None = None,
-    buckets: int = BUCKETS,
+    activity: DataFrame, store: Store, every: str | None = None, today: date | None = None
 ) -> StreamingQuery:
     """Keep ``user_streaks``: each user's last and longest streak.
 
     A user's state is their set of kept dates, which the calendar bounds however many rows they
     send. Streaks are derived from it anew, so a backfilled day unites those on either side. Dates
     after ``today``, by default the batch's own date, wait in the state for a later update.
+
+    The table is divided by the ``week`` of the last date, so dormant users are rarely rewritten.
     """
     kept_dates = (
         status_filter(with_user(activity), COMPLETED)
@@ -111,9 +107,9 @@ def stream_user_streaks(
     streaks = streaks_of_dates(F.filter("dates", lambda day: day <= through))
 
     def stage(rows: DataFrame) -> list[Table]:
-        derived = rows.select("user_id", F.inline(F.array(streaks)), bucket_of("user_id", buckets))
-        with cached(derived.dropna(subset="last_date")) as changed:
+        derived = rows.select("user_id", F.inline(F.array(streaks))).dropna(subset="last_date")
+        with cached(derived.withColumn("week", week_of("last_date"))) as changed:
             upsert = partial(carry_forward, keys=["user_id"])
-            return [store.stage_merge("user_streaks", changed, upsert, "bucket")]
+            return [store.stage_merge("user_streaks", changed, upsert, "week", ["user_id"])]
 
     return keep_current(kept_dates, store, "user_streaks", stage, every, STATE_PER_USER)

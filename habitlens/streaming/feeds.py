@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from habitlens.execution import together
-from habitlens.jobs.incremental import BUCKETS, stage_review_versions
+from habitlens.jobs.incremental import stage_review_versions
 from habitlens.operators import vitals
 from habitlens.operators.merging import merge_max
 from habitlens.operators.outreach import log_daily_counts
@@ -36,16 +36,17 @@ def stream_log_counts(
 
 
 def stream_rating_histogram(
-    pages: DataFrame, store: Store, every: str | None = None, buckets: int = BUCKETS
+    pages: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``rating_histogram``: each store's current reviews by star.
 
     ``ratings`` holds every review's current rating and place in the feed, so an edit moves the
-    review between stars and an old page that lands late moves nothing.
+    review between stars and an old page that lands late moves nothing. Bad pages go to
+    ``ratings_bad_pages``.
     """
 
     def stage(landed: DataFrame) -> list[Table]:
-        ratings, bad_pages = stage_review_versions(store, "ratings", landed, ["rating"], buckets)
+        ratings, bad_pages = stage_review_versions(store, "ratings", landed, ["rating"])
         histogram = store.stage("rating_histogram", rating_histogram(store.read(ratings)))
         return [ratings, bad_pages, histogram]
 
@@ -55,14 +56,17 @@ def stream_rating_histogram(
 def stream_vitals_alerts(
     pages: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``vitals_alerts``: one row per metric and day on which any pull was over the limit."""
+    """Keep ``vitals_alerts``: one row per metric and day on which any pull was over the limit.
+
+    Bad pages go to ``vitals_alerts_bad_pages``.
+    """
 
     def stage(landed: DataFrame) -> list[Table]:
         new = vitals.alert_evidence(read_readings(landed))
         evidence, bad_pages = together(
             store.spark,
             partial(store.stage_merge, "vitals_evidence", new, vitals.merge_evidence),
-            partial(store.stage_append, "bad_vitals_pages", VITALS_FEED.bad_pages(landed)),
+            partial(store.stage_append, "vitals_alerts_bad_pages", VITALS_FEED.bad_pages(landed)),
         )
         alerts = store.stage("vitals_alerts", vitals.alerts(store.read(evidence)))
         return [evidence, bad_pages, alerts]

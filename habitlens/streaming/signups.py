@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitlens.execution import cached, together
+from habitlens.functions.dates import week_of
 from habitlens.operators.growth import signups_by_provider
 from habitlens.operators.joins import spread_join, stack
 from habitlens.operators.merging import merge_sum
@@ -43,7 +44,8 @@ def stream_first_checkins(
 
     Either stream may run ahead of the other by any amount. A stream-stream join would then hold
     every check-in for good, all of a user's in one task. Here a check-in is only held, in
-    ``waiting_checkins``, until its user appears in ``known_users``.
+    ``waiting_checkins``, until its user appears in ``known_users``. The result is divided by
+    signup ``week``.
     """
     arrivals = stack(
         users.select(F.col("id").alias("user_id"), "created_at", F.lit(True).alias("is_signup")),
@@ -55,7 +57,7 @@ def stream_first_checkins(
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (
             stored.unionByName(new)
-            .groupBy("user_id", "signed_up_at")
+            .groupBy("user_id", "signed_up_at", "week")
             .agg(F.min("first_at").alias("first_at"), F.sum("checkins").alias("checkins"))
         )
 
@@ -74,12 +76,13 @@ def stream_first_checkins(
             matched = relevant.where(~waits).select(
                 "user_id",
                 signed_up_at.alias("signed_up_at"),
+                week_of(signed_up_at).alias("week"),
                 created_at.alias("first_at"),
                 F.lit(1).alias("checkins"),
             )
             return [known] + together(
                 store.spark,
-                partial(store.stage_merge, "first_checkins", matched, merge),
+                partial(store.stage_merge, "first_checkins", matched, merge, "week"),
                 partial(store.stage, "waiting_checkins", relevant.where(waits).drop("signup")),
             )
 

@@ -40,7 +40,25 @@ def test_an_old_page_that_lands_late_overwrites_nothing(spark, store):
 
     found = rows(store.read("reviews"), "rating", "first_pulled_at", "last_pulled_at")
     assert found == [(None, at("2026-06-01"), at("2026-06-03"))]
-    assert rows(store.read("bad_review_pages"), "reason") == [("malformed",)]
+    assert rows(store.read("reviews_bad_pages"), "reason") == [("malformed",)]
+
+
+def test_an_edit_moves_its_review_and_leaves_other_weeks_alone(spark, store):
+    def merge(when, review_id, rating):
+        landed = page({"data": [ios_review(review_id, rating)]}, store="ios", pulled_at=when)
+        incremental.upsert_reviews(store, table(spark, "review_pages", [landed]), Batch(when))
+
+    merge("2026-04-01", "resting", 3)
+    (resting,) = store.tables["reviews"].paths
+    merge("2026-05-01", "edited", 1)
+    merge("2026-06-01", "edited", 5)
+    merge("2026-03-01", "edited", 2)
+
+    assert rows(store.read("reviews"), "review_id", "rating", "first_pulled_at", "week") == [
+        ("edited", 5, at("2026-03-01"), day("2026-06-01")),
+        ("resting", 3, at("2026-04-01"), day("2026-03-30")),
+    ]
+    assert resting in store.tables["reviews"].paths
 
 
 def test_catching_up_resumes_after_a_stop_and_follows_a_growing_log(spark, store, monkeypatch):

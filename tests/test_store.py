@@ -71,6 +71,13 @@ def test_appends_are_compacted_without_losing_rows(spark, store, monkeypatch):
     assert len(store.tables["a"].paths) == 2
 
 
+def test_an_oversized_partition_is_written_by_several_tasks(spark, store):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    one_day = session.range(200_000, numPartitions=8).selectExpr("id", "DATE '2026-01-01' AS day")
+    assert len(store.read(store.stage("a", one_day, "day")).inputFiles()) >= 4
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, store):
     store.commit(store.stage("a", counts(spark), "day"))
     assert reopened(store).read("a").dtypes == [("day", "date"), ("n", "bigint")]

@@ -92,6 +92,10 @@ STREAMS = {
         streams.STREAM_VITALS_ALERTS_SQL,
     ),
 }
+QUARANTINES = {
+    "rating_histogram": ("ratings_bad_pages", "review_pages"),
+    "vitals_alerts": ("vitals_alerts_bad_pages", "vitals_pages"),
+}
 
 
 class CrashingStore(Store):
@@ -120,10 +124,11 @@ def test_a_stream_survives_crashes_around_a_commit(spark, awkward_dir, store, tm
 
     store = reopened(store)
     assert store.progress == {name: 2}
-    assert_matches_sql(store.read(name).drop("bucket"), awkward_dir, statement)
-    for quarantine in (table for table in store.tables if table.startswith("bad_")):
+    assert_matches_sql(store.read(name).drop("week"), awkward_dir, statement)
+    if name in QUARANTINES:
+        quarantine, pages = QUARANTINES[name]
         bad = "(http_status = 200 AND json_type(try(body::JSON)) = 'OBJECT') IS NOT TRUE"
-        _, expected = run_sql(awkward_dir, f"SELECT page_id FROM {quarantine[4:]} WHERE {bad}")
+        _, expected = run_sql(awkward_dir, f"SELECT page_id FROM {pages} WHERE {bad}")
         assert rows(store.read(quarantine), "page_id") == expected
 
 
