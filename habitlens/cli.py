@@ -7,7 +7,7 @@ import inspect
 import json
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     args = _parser().parse_args(argv)
     if args.as_of:
-        os.environ[settings.AS_OF] = args.as_of
+        os.environ[settings.AS_OF] = args.as_of.isoformat()
     args.command(args)
 
 
@@ -67,7 +67,7 @@ def _run(args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=60)
+        result.orderBy(*result.columns).show(args.rows, truncate=60)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -79,6 +79,14 @@ def _refresh(args: argparse.Namespace) -> None:
     print(json.dumps({"published": publish.published_path(store, key), **store.notes}, indent=2))
 
 
+def _reseal(args: argparse.Namespace) -> None:
+    """Publish the current snapshot again under the next data key."""
+    old_key, new_key = settings.required_key(), settings.required_key(settings.NEXT_DATA_KEY)
+    store = Store(build_session(), args.output)
+    publish.reseal_snapshot(store, old_key, new_key)
+    print(publish.published_path(store, new_key))
+
+
 def _load(args: argparse.Namespace) -> None:
     """Load the six app tables, and show how many rows were stored."""
     spark = build_session()
@@ -126,7 +134,9 @@ def _superseded(args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="habitlens", description=__doc__)
-    parser.add_argument("--as-of", help="the run time in UTC, like 2026-06-09T12:00 (default: now)")
+    parser.add_argument(
+        "--as-of", type=datetime.fromisoformat, help="the run time in UTC (default: now)"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(
@@ -158,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     options.add_argument("--skip", action="append", default=[], choices=SOURCE_PARTS)
 
+    add(_reseal, "output")
     add(_load, "input", "output")
 
     options = add(_backfill, "input", "output")

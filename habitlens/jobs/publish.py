@@ -18,7 +18,7 @@ from habitlens.operators.joins import single_row, stack
 from habitlens.snapshot import reading, writing
 from habitlens.snapshot.history import open_snapshots, previous_document
 from habitlens.snapshot.layout import SECTIONS
-from habitlens.storage.store import Store
+from habitlens.storage.store import Store, Table
 
 # Sealed and plain documents are kept apart, so a run without a key never displaces a sealed one.
 _SEALED, _PLAIN = "sealed_snapshot", "plain_snapshot"
@@ -54,14 +54,20 @@ def published_document(store: Store, key: DataKey | None = None) -> DataFrame:
     return open_snapshots(_published(store, _kind(key)), key)
 
 
+def _require_readable(store: Store, key: DataKey | None) -> None:
+    (reason,) = published_document(store, key).select("reason").first()
+    if reason:
+        raise UnreadableSnapshot(f"cannot read {published_path(store, key)}: {reason}")
+
+
 def starting_point(store: Store, archive: DataFrame | None, key: DataKey | None) -> DataFrame:
     """The previous document: from what this store has published, else from older snapshots.
 
     Raises ``UnreadableSnapshot`` rather than let a run with the wrong key supersede a snapshot
     whose hand-kept sections it cannot carry forward.
     """
-    if _kind(key) in store.tables and published_document(store, key).select("reason").first()[0]:
-        raise UnreadableSnapshot(f"cannot read {published_path(store, key)}; is the key right?")
+    if _kind(key) in store.tables:
+        _require_readable(store, key)
     candidates = [_as_snapshot(single_row(store.spark).select(F.lit("{}")), _OLDEST, sealed=False)]
     candidates += [_published(store, kind) for kind in _FILE_NAMES if kind in store.tables]
     if archive is not None:
@@ -91,10 +97,10 @@ def write_snapshot(
     labelled = overlaid.withColumns({"state": state, "name": F.col("section")})
     sections = store.stage("sections", labelled, partition_by="name")
 
-    rows, kind = store.read(sections).coalesce(1), _kind(key)
+    rows = store.read(sections).coalesce(1)
     document, states = together(
         store.spark,
-        partial(store.stage_file, kind, writing.payload(rows, key), _FILE_NAMES[kind]),
+        partial(_stage_document, store, writing.nest(rows), key),
         rows.select("section", "state").collect,
     )
     notes = {
@@ -106,6 +112,17 @@ def write_snapshot(
     store.commit(*outcome.tables, sections, document, notes=notes)
 
 
+def reseal_snapshot(store: Store, old_key: DataKey, new_key: DataKey) -> None:
+    """Publish the current sealed document again under a new key, for later refreshes to use."""
+    _require_readable(store, old_key)
+    store.commit(_stage_document(store, published_document(store, old_key), new_key))
+
+
+def _stage_document(store: Store, document: DataFrame, key: DataKey | None) -> Table:
+    kind = _kind(key)
+    return store.stage_file(kind, writing.payload(document, key), _FILE_NAMES[kind])
+
+
 def describe_published(
     store: Store, key: DataKey | None = None, by_member: Sequence[str] = ()
 ) -> DataFrame:

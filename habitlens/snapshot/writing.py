@@ -101,10 +101,13 @@ def _ranked(parts: DataFrame, rank: int) -> DataFrame:
     )
 
 
-def payload(sections: DataFrame, key: DataKey | None) -> DataFrame:
-    """One row with the text to publish: the document, or with a key its ``{iv, ct}`` envelope."""
-    document = sections.agg(json_text.object_of_members("section", "doc").alias("payload"))
+def nest(sections: DataFrame) -> DataFrame:
+    """One row with the ``document`` that holds all the ``section, doc`` rows."""
+    return sections.agg(json_text.object_of_members("section", "doc").alias("document"))
+
+
+def payload(document: DataFrame, key: DataKey | None) -> DataFrame:
+    """The text to publish for a ``document``: itself, or with a key its ``{iv, ct}`` envelope."""
     if key is None:
-        return document
-    envelope = seal(document, F.col("payload"), key)
-    return envelope.select(json_text.render(F.struct("iv", "ct")).alias("payload"))
+        return document.select("document")
+    return seal(document, F.col("document"), key).select(json_text.render(F.struct("iv", "ct")))

@@ -121,15 +121,11 @@ class Store:
             return self.stage(name, merge(rows.limit(0), rows), partition_by)
         if partition_by is None:
             return self.stage(name, merge(self.read(stored), rows))
-        dates = rows.select(partition_by)
+        touched = _partition_names(rows, partition_by)
         if locate_by:
             keys = rows.select(*locate_by).distinct()
-            changed = self.read(stored).join(keys, keys.columns, "left_semi")
-            dates = changed.select(partition_by).union(dates)
-        touched = {
-            f"{partition_by}={_NULL_PARTITION if value is None else value}"
-            for (value,) in dates.distinct().collect()
-        }
+            replaced = self.read(stored).join(keys, keys.columns, "left_semi")
+            touched |= _partition_names(replaced, partition_by)
         affected, untouched = [], []
         for path in stored.paths:
             (affected if path.rpartition("/")[2] in touched else untouched).append(path)
@@ -190,3 +186,9 @@ class Store:
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+
+def _partition_names(rows: DataFrame, column: str) -> set[str]:
+    """The folder names of the dates that occur in a column. The calendar bounds their number."""
+    dates = rows.select(column).distinct().collect()
+    return {f"{column}={_NULL_PARTITION if date is None else date}" for (date,) in dates}

@@ -89,6 +89,17 @@ def test_streak_buckets_include_both_edges(spark):
     assert {row[3:] for row in found} == {(13, 7, 53.8, 3, 23.1, None)}
 
 
+def test_a_streak_is_resumed_after_at_most_seven_missed_days(spark):
+    def streak(user, last, length):
+        return [checkin(user, str(day(last) - timedelta(days=back))) for back in range(length)]
+
+    log = streak(1, "2024-05-15", 130) + streak(1, "2024-05-23", 1)
+    log += streak(2, "2024-05-14", 59) + streak(2, "2024-05-23", 1)
+    still_in_grace = streak(3, "2024-05-16", 7)
+    found = streaks.streak_reignition(table(spark, "activity", log + still_in_grace), FRIDAY)
+    assert rows(found.where("broken > 0")) == [("30-59", 1, 0, 0.0), ("60+", 1, 1, 100.0)]
+
+
 def test_country_shares_are_taken_before_the_limit(spark):
     responses = ['{"country": "A"}'] * 2 + ['{"country": " A"}', '{"country": "  "}', "{}"]
     locations = table(spark, "locations", [{"response": text} for text in responses])

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from habitlens.cli import main
 from habitlens.jobs import feeds, product, publish
 from habitlens.jobs.refresh import SOURCE_PARTS, refresh
 from habitlens.plans import audience, engagement, engineering, growth, retention, reviews, snapshots
@@ -275,6 +276,18 @@ def test_reruns_stops_and_wrong_keys_never_harm_what_is_published(spark, tmp_pat
     assert resumed["reachoutHistory"]["byDay"] == {"2026-06-01": 2, "2026-06-02": 1}
 
 
+def test_a_resealed_snapshot_lets_refreshes_go_on_under_the_new_key(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", snapshots=archive({"funnel": []}))
+    output = str(tmp_path / "out")
+    store = refresh(spark, folder, output, AS_OF, KEY, only())
+    with pytest.raises(publish.UnreadableSnapshot, match="not_authentic"):
+        publish.reseal_snapshot(store, OTHER_KEY, KEY)
+
+    main(["reseal", output])
+    store = refresh(spark, str(tmp_path), output, AS_OF, OTHER_KEY, only())
+    assert served(store, OTHER_KEY) == {"funnel": [], "generatedAt": NOW}
+
+
 def test_an_unknown_source_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="vitls"):
         refresh(spark, str(tmp_path), str(tmp_path), AS_OF, sources={"vitls": None})
