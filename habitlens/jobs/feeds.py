@@ -128,7 +128,7 @@ def stage_vitals(store: Store, pages: DataFrame, as_of: datetime) -> Outcome:
 
 def sort_sheet_log(store: Store, edit_log: DataFrame) -> DataFrame:
     """Store real edits as ``edits`` and the rest as ``rejected_edits``; return both together."""
-    judged = read_sheet_log(edit_log)
+    rows = read_sheet_log(edit_log)
     kept = F.col("verdict") == "kept"
-    store.commit(*store.stage_all(edits=judged.where(kept), rejected_edits=judged.where(~kept)))
+    store.commit(*store.stage_all(edits=rows.where(kept), rejected_edits=rows.where(~kept)))
     return store.read("edits").unionByName(store.read("rejected_edits"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.domain import CATEGORIES
+from habitlens.functions.columns import position_in
 from habitlens.functions.dates import Days
 from habitlens.models.training import cluster
 from habitlens.operators.filters import with_user
@@ -46,7 +47,7 @@ def habit_traits(activity: DataFrame, as_of: datetime, days: int = 30) -> DataFr
 
 
 def assign_segments(traits: DataFrame, segments: int = 4) -> DataFrame:
-    """Add each user's ``segment``, by k-means on the unscaled traits.
+    """Add each user's ``segment``, by k-means on the unscaled traits; 0 is the least regular.
 
     Users with equal traits are clustered as one weighted point, which gives the same centres.
     """
@@ -55,8 +56,10 @@ def assign_segments(traits: DataFrame, segments: int = 4) -> DataFrame:
     model = cluster(vectors.transform(weighted), segments)
     if model is None:
         return traits.withColumn("segment", F.lit(0))
-    assigned = model.transform(vectors.transform(traits))
-    return assigned.select(*traits.columns, F.col("prediction").alias("segment"))
+    centres = model.clusterCenters()
+    by_regularity = sorted(range(len(centres)), key=lambda number: tuple(centres[number]))
+    segment = (position_in("prediction", by_regularity) - 1).alias("segment")
+    return model.transform(vectors.transform(traits)).select(*traits.columns, segment)
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

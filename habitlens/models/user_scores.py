@@ -1,7 +1,7 @@
 """Scores for aiming onboarding and nudges: activation, day-7 return and churn.
 
 Each model is trained on users whose outcome was settled before the scored period began. The true
-``label`` of the scored users is returned beside the ``score``, so that a model can be judged.
+``label`` of the scored users is returned beside the ``score``, so that a model can be checked.
 """
 
 from __future__ import annotations

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from habitlens.domain import IOS
 from habitlens.functions.columns import non_empty, or_default
 from habitlens.functions.json_text import ANY_OBJECT
+from habitlens.operators.joins import spread_join
 from habitlens.sources.pages import good_body
+from habitlens.storage.workspace import materialize
 
 PAGE_LIMIT = 8
 
@@ -25,27 +27,24 @@ def page_links(review_pages: DataFrame) -> DataFrame:
     links = pages.withColumn("body", good_body(schema)).select(
         "page_id",
         "page",
-        "pulled_at",
-        next_url.alias("url"),
+        F.struct("pulled_at", next_url.alias("url")).alias("link"),
         body.isNotNull().cast("int").alias("pages"),
         or_default(F.array_size(body["data"]), 0).cast("long").alias("reviews"),
         F.when(body.isNull(), "bad_page").when(next_url.isNull(), "complete").alias("ending"),
-        # Pages without a link match nothing; their own id keeps them from piling into one task.
-        F.when(next_url.isNull(), F.col("page_id")).otherwise(0).alias("spread"),
     )
-    targets = pages.groupBy("pulled_at", "url").agg(
-        F.min("page_id").alias("next_id"), F.min(F.lit(0).cast("long")).alias("spread")
+    targets = pages.groupBy(F.struct("pulled_at", "url").alias("link")).agg(
+        F.min("page_id").alias("next_id")
     )
-    linked = links.join(targets, ["pulled_at", "url", "spread"], "left")
-    return linked.select("page_id", "page", "pages", "reviews", "ending", "next_id")
+    return spread_join(materialize(links, "page-links"), targets, "link", "page_id").drop("link")
 
 
-def trace_pulls(links: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
+def trace_pulls(review_pages: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """For each first page, the pages and reviews that its walk counts and why it ends.
 
-    All walks advance together, one join per step. ``links`` is read by every step, so pass a
-    stored copy of ``page_links``.
+    All walks advance together, one join of narrow rows per step. Should many of them meet on one
+    page, adaptive execution splits that join's partition.
     """
+    links = materialize(page_links(review_pages), "page-steps")
     offered = F.struct("pages", "reviews", "ending", "next_id")
     steps = links.select(F.col("page_id").alias("at"), offered.alias("step"))
     step, ending = F.col("step"), F.col("ending")

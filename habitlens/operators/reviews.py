@@ -143,7 +143,7 @@ def reply_backlog(reviews: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def rating_changes(copies: DataFrame) -> DataFrame:
-    """Whether reviewers change their stars, by store and by whether they got a reply.
+    """Whether users change their stars, by store and by whether they got a reply.
 
     Compares the oldest and the current copy of the reviews that several pulls have seen and that
     are rated in both.

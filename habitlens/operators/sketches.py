@@ -25,18 +25,24 @@ def daily_user_sketches(activity: DataFrame, days: Days) -> DataFrame:
     return rows.groupBy(F.col("activity_date").alias("day")).agg(sketch)
 
 
-def _users_in_any() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+def _estimate(sketch: Column | str) -> Column:
+    """The number of users in a sketch, whatever the order in which they were added.
+
+    A sketch that was never merged estimates from its insertion history. Merging it with itself
+    leaves only the registers, which depend on the set of users alone.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def approx_rolling_mau(sketches: DataFrame, days: Days, window: int = 30) -> DataFrame:
     """Estimated daily and trailing active users for each day, from daily sketches alone."""
-    sized = sketches.withColumn("users", F.hll_sketch_estimate("sketch"))
+    sized = sketches.withColumn("users", _estimate("sketch"))
     own_day = F.when(F.col("day") == F.col("anchor"), F.col("users"))
+    any_day = F.greatest(_estimate(F.hll_union_agg("sketch")), F.max("users"))
     estimates = (
         join_trailing_anchors(sized, "day", days, window)
         .groupBy("anchor")
-        .agg(F.max(own_day).alias("dau"), F.greatest(_users_in_any(), F.max("users")).alias("mau"))
+        .agg(F.max(own_day).alias("dau"), any_day.alias("mau"))
         .withColumnRenamed("anchor", "day")
     )
     return densify(estimates, domain(sketches.sparkSession, day=days))
@@ -58,8 +64,8 @@ def approx_weekly_overlap(sketches: DataFrame, mondays: Days) -> DataFrame:
         .join(weekly.toDF("week_a", "a"), "week_a", "left")
         .join(weekly.toDF("week_b", "b"), "week_b", "left")
     )
-    in_a, in_b = (F.zeroifnull(F.hll_sketch_estimate(side)) for side in ("a", "b"))
-    union = F.hll_sketch_estimate(F.hll_union("a", "b"))
+    in_a, in_b = (F.zeroifnull(_estimate(side)) for side in ("a", "b"))
+    union = _estimate(F.hll_union("a", "b"))
     either = F.greatest(F.least(union, in_a + in_b), in_a, in_b)
     return pairs.select(
         "week_a", "week_b", either.alias("either_week"), (in_a + in_b - either).alias("both_weeks")

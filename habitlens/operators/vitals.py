@@ -85,9 +85,9 @@ def vitals_revisions(readings: DataFrame) -> DataFrame:
 
 def alert_evidence(readings: DataFrame, limits: Mapping[str, float] = VITALS_LIMITS) -> DataFrame:
     """What each reading says about its day's alert, in the shape that ``merge_evidence`` folds."""
-    judged = threshold_breaches(readings.where(F.col("metric").isin(*limits)), limits)
+    flagged = threshold_breaches(readings.where(F.col("metric").isin(*limits)), limits)
     breached = or_default("breached", False)
-    return judged.select(
+    return flagged.select(
         "metric",
         "day",
         F.when(breached, F.col("pulled_at")).alias("first_pulled_at"),

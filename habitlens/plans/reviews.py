@@ -17,7 +17,7 @@ from habitlens.settings import run_time
 from habitlens.snapshot.history import previous_document
 from habitlens.sources import reviews as review_feeds
 from habitlens.sources.tables import scan_table, scan_tables
-from habitlens.storage.workspace import materialize, new_store
+from habitlens.storage.workspace import new_store
 
 
 def _pages_of(spark: SparkSession, data_dir: str, app_store: str) -> DataFrame:
@@ -161,7 +161,7 @@ FROM {sql.CURRENT_REVIEWS} WHERE store = 'play' AND rating IN (1, 2) AND replied
 
 
 def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often reviewers raise or lower their stars later, with and without a reply."""
+    """How often users raise or lower their stars later, with and without a reply."""
     pages = scan_table(spark, data_dir, "review_pages")
     return reviews.rating_changes(review_feeds.read_reviews(pages))
 
@@ -212,8 +212,7 @@ FROM (SELECT store, nullif(if(store = 'ios', territory, device), '') AS segment,
 
 def trace_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each iOS pull got by following its next links, and why it ended."""
-    links = paging.page_links(scan_table(spark, data_dir, "review_pages"))
-    return paging.trace_pulls(materialize(links, "page-links"))
+    return paging.trace_pulls(scan_table(spark, data_dir, "review_pages"))
 
 
 TRACE_REVIEW_PAGES_SQL = f"""

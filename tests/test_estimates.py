@@ -4,10 +4,13 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from habitlens.functions.dates import Days
+from habitlens.operators import sketches
 from habitlens.plans import engagement, estimates
 from habitlens.plans.sql_parts import PROVIDERS
-from tests.support import rows, run_sql
+from tests.support import TODAY, rows, run_sql
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -59,3 +62,14 @@ def test_delay_percentiles_are_delays_of_nearly_the_right_rank(spark, data_dir):
             assert value in delays
             assert bisect_left(delays, value) <= (quantile + 0.005) * users
             assert bisect_right(delays, value) >= (quantile - 0.005) * users
+
+
+def test_estimates_depend_on_neither_repeats_nor_row_order(spark):
+    days = Days.ending(TODAY, 3)
+    log = spark.range(90_000, numPartitions=1).select(
+        (F.col("id") % 40_000).alias("user_id"),
+        F.date_sub(F.lit(TODAY), (F.col("id") % 3).cast("int")).alias("activity_date"),
+    )
+    repeated = log.union(log).orderBy(F.hash("user_id")).repartition(5)
+    a, b = (sketches.daily_user_sketches(activity, days) for activity in (log, repeated))
+    assert rows(sketches.approx_rolling_mau(a, days)) == rows(sketches.approx_rolling_mau(b, days))

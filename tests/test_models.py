@@ -1,4 +1,4 @@
-"""Models are judged on held-out outcomes, and may not see what they predict."""
+"""Models are measured on held-out outcomes, and may not see what they predict."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -129,6 +129,7 @@ def test_segments_are_compact(spark, request, store, folder):
     distances = ((points[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(users)), users.segment]
     assert list(centres.index) == [0, 1, 2, 3]
+    assert centres.regularity.is_monotonic_increasing
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.95
     assert own.sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
 
