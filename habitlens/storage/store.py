@@ -30,6 +30,7 @@ from habitlens.storage.files import Folder
 MAX_APPENDS = 100
 
 _MANIFESTS = "_manifests"
+_WRITE = "write=v"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -178,14 +179,19 @@ class Store:
         """
         current = {path for table in self.tables.values() for path in table.paths}
         partly_current = {path.rpartition("/")[0] for path in current}
-        writes = [f"{name}/{write}" for name in self.tables for write in self.folder.names_in(name)]
+        writes = [
+            f"{name}/{write}"
+            for name in self.folder.names_in("")
+            for write in self.folder.names_in(name)
+            if write.startswith(_WRITE)
+        ]
         folders = [write for write in writes if write not in partly_current]
         for write in partly_current.intersection(writes):
             folders += [f"{write}/{part}" for part in self.folder.names_in(write)]
         return sorted(self.folder.path(folder) for folder in folders if folder not in current)
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        return f"{name}/{_WRITE}{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
 
 def _partition_names(rows: DataFrame, column: str) -> set[str]:

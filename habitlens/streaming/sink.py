@@ -50,14 +50,10 @@ def keep_current(
             rows.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", store.folder.path(f"_checkpoints/{name}"))
-        .trigger(**trigger)
-    )
+    checkpoint = store.folder.path(f"_checkpoints/{name}")
+    writer = stream.writeStream.outputMode("update").trigger(**trigger)
     with _starting, _settings(stream.sparkSession, state or {}):
-        return writer.start()
+        return writer.foreachBatch(apply).start(checkpointLocation=checkpoint)
 
 
 @contextmanager

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from habitlens.operators import engagement, geography, growth, kpis, outreach, retention, streaks
 from habitlens.sources.sheet import read_edits
 from tests.support import at, checkin, day, rows, table
@@ -45,6 +47,15 @@ def test_retention_takes_other_bands_and_statuses(spark):
     assert found == [(day("2024-01-01"), 1, 0.0, 100.0)]
 
 
+def test_user_ids_need_not_be_numbers(spark):
+    users = table(spark, "app_users", [{"id": 7, "created_at": "2024-05-13"}])
+    activity = table(spark, "activity", [checkin(7, "2024-05-14"), checkin(7, "2024-05-23")])
+    users = users.withColumn("id", F.md5(F.col("id").cast("string")))
+    activity = activity.withColumn("user_id", F.md5(F.col("user_id").cast("string")))
+    assert rows(retention.cohort_retention(users, activity, FRIDAY), "d1") == [(100.0,)]
+    assert rows(engagement.stickiness(activity, FRIDAY)) == [(1, 1, 1.0)]
+
+
 def test_stickiness_ends_yesterday(spark):
     dates = ["2024-04-23", "2024-04-24", "2024-05-23", "2024-05-24"]
     activity = table(spark, "activity", [checkin(*pair) for pair in enumerate(dates)])

@@ -60,7 +60,8 @@ def test_superseded_folders_are_those_that_no_table_reads(spark, store):
     store.commit(store.stage("whole", first), store.stage("daily", first, "day"))
     replaced = [store.tables["daily"].paths[1], store.tables["whole"].paths[0]]
     store.commit(store.stage("whole", second), store.stage_merge("daily", second, merge_max, "day"))
-    assert store.superseded() == [store.folder.path(path) for path in replaced]
+    abandoned = store.stage("abandoned", first).paths
+    assert store.superseded() == [store.folder.path(path) for path in abandoned + replaced]
 
 
 def test_appends_are_compacted_without_losing_rows(spark, store, monkeypatch):
