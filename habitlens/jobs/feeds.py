@@ -115,7 +115,7 @@ def stage_vitals(store: Store, pages: DataFrame, as_of: datetime) -> Outcome:
     parts = {metric: f"vitals.{name}" for metric, name in VITALS.items()}
 
     def section() -> Outcome:
-        series = vitals.vitals_series(read_readings(pages), as_of)
+        series = vitals.vitals_series(read_readings(pages), as_of).coalesce(1)
         with cached(series.withColumn("as_of", instant(as_of))) as stamped:
             (found,) = stamped.agg(F.collect_set("metric")).first()
             staged = store.stage_merge("vitals", stamped, partial(carry_forward, keys=["metric"]))

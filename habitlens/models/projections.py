@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,30 +103,40 @@ def state_moves(activity: DataFrame, as_of: datetime, days: int = 28) -> DataFra
 def project_active_users(activity: DataFrame, as_of: datetime, steps: int = 90) -> DataFrame:
     """Users in each state for ``steps`` days, if recent rates hold and nobody new arrives."""
     states = range(len(STATES))
-    origin, state = F.col("origin"), F.col("state")
+    state = F.col("state")
 
-    def total(measure: str, condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col(measure)))).cast("double")
+    def per_state(measure: str, condition: Column) -> Column:
+        sums = (F.sum(F.when(condition & (state == to), F.col(measure))) for to in states)
+        return F.array(*map(F.zeroifnull, sums)).cast("array<double>")
 
-    def rate(a: int, b: int) -> Column:
-        from_a = origin == a
-        share = F.try_divide(total("moves", from_a & (state == b)), total("moves", from_a))
-        return F.coalesce(share, F.lit(float(a == b)))
+    def rates_from(moves: Column, origin: Column) -> Column:
+        """Each move's share of all from one state; a state without moves keeps its users."""
+        total = F.aggregate(moves, F.lit(0.0), _plus)
+        return F.transform(
+            moves, lambda n, to: F.coalesce(F.try_divide(n, total), (to == origin).cast("double"))
+        )
 
+    moves = F.array(*(per_state("moves", F.col("origin") == origin) for origin in states))
     chain = state_moves(activity, as_of).agg(
-        F.array(*(total("now", state == b) for b in states)).alias("start"),
-        F.array(*(F.array(*(rate(a, b) for a in states)) for b in states)).alias("rates_into"),
+        per_state("now", F.lit(True)).alias("start"), F.transform(moves, rates_from).alias("rates")
     )
 
     def advance(path: Column, _: Column) -> Column:
-        users = F.element_at(path, -1)
-        following = F.transform(
-            "rates_into", lambda rates: reduce(operator.add, (users[a] * rates[a] for a in states))
+        flows = F.zip_with(
+            F.element_at(path, -1),
+            "rates",
+            lambda users, rates: F.transform(rates, lambda rate: users * rate),
         )
-        return F.array_append(path, following)
+        nobody = F.array_repeat(F.lit(0.0), len(STATES))
+        arrivals = F.aggregate(flows, nobody, lambda sums, flow: F.zip_with(sums, flow, _plus))
+        return F.array_append(path, arrivals)
 
     start = F.array("start").cast("array<array<double>>")
     path = F.aggregate(F.array_repeat(F.lit(0), steps), start, advance)
     by_step = chain.select(F.posexplode(path).alias("step", "users"))
     by_state = F.explode(F.map_from_arrays(F.lit(list(STATES)), "users")).alias("state", "users")
     return by_step.select("step", by_state)
+
+
+def _plus(a: Column, b: Column) -> Column:
+    return a + b

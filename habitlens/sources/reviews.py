@@ -51,23 +51,25 @@ def read_reviews(pages: DataFrame) -> DataFrame:
     place = ["store", "pulled_at", "page", "page_id"]
     copies = pages.select(*place, F.posexplode(entries).alias("pos", "entry"))
 
-    ios = F.col("entry.ios.attributes")
-    comments = F.col("entry.play.comments")
-    play = F.get(comments, 0)["userComment"]
-    return copies.select(
+    parts = copies.select(
+        "*",
+        F.col("entry.ios.attributes").alias("ios"),
+        F.get("entry.play.comments.userComment", 0).alias("play"),
+    )
+    created = parse_iso(F.col("ios.createdDate"))
+    modified = parse_epoch_seconds(F.col("play.lastModified.seconds"))
+    return parts.select(
         *place,
         "pos",
         F.coalesce("entry.ios.id", "entry.play.reviewId").alias("review_id"),
-        F.coalesce(ios["rating"], play["starRating"]).try_cast("int").alias("rating"),
-        ios["title"].alias("title"),
-        F.coalesce(ios["body"], play["text"]).alias("body"),
-        ios["territory"].alias("territory"),
-        play["deviceMetadata"]["productName"].alias("device"),
+        F.coalesce("ios.rating", "play.starRating").try_cast("int").alias("rating"),
+        "ios.title",
+        F.coalesce("ios.body", "play.text").alias("body"),
+        "ios.territory",
+        F.col("play.deviceMetadata.productName").alias("device"),
         F.col("entry.play.authorName").alias("author"),
-        F.coalesce(
-            parse_iso(ios["createdDate"]), parse_epoch_seconds(play["lastModified"]["seconds"])
-        ).alias("written_at"),
-        F.array_max(comments["developerComment"]).isNotNull().alias("replied"),
+        F.coalesce(created, modified).alias("written_at"),
+        F.array_max("entry.play.comments.developerComment").isNotNull().alias("replied"),
     )
 
 

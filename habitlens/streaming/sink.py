@@ -40,6 +40,10 @@ def keep_current(
     Its checkpoint lives in the store, and each commit records the batch's number, so a batch that
     Spark repeats after a restart is not applied twice.
     """
+    checkpoint = f"_checkpoints/{name}"
+    if name in store.progress and not store.folder.exists(checkpoint):
+        # Batch numbers would start over, and new rows would be skipped as already applied.
+        raise FileNotFoundError(f"{store.folder.path(checkpoint)} is gone; start a new store")
 
     def apply(rows: DataFrame, number: int) -> None:
         batch = Batch(name, number)
@@ -50,10 +54,9 @@ def keep_current(
             rows.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = store.folder.path(f"_checkpoints/{name}")
     writer = stream.writeStream.outputMode("update").trigger(**trigger)
     with _starting, _settings(stream.sparkSession, state or {}):
-        return writer.foreachBatch(apply).start(checkpointLocation=checkpoint)
+        return writer.foreachBatch(apply).start(checkpointLocation=store.folder.path(checkpoint))
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from habitlens.plans import streams
 from habitlens.snapshot.history import outreach_history, previous_document
 from habitlens.sources.tables import scan_table
-from habitlens.storage.store import Store
+from habitlens.storage.store import Batch, Store
 from habitlens.streaming import activity, feeds, signups
 from habitlens.streaming.sources import replay_table, stream_files
 from tests.support import (
@@ -158,3 +158,26 @@ def test_a_stream_leaves_the_session_settings_alone(spark, empty_dir):
     streams.stream_signups(spark, empty_dir)
     streams.stream_user_streaks(spark, empty_dir)
     assert spark.conf.getAll == before
+
+
+def test_a_stream_refuses_a_store_without_its_checkpoint(spark, store, tmp_path):
+    store.commit(batch=Batch("checkins_24h", 3))
+    with pytest.raises(FileNotFoundError, match="start a new store"):
+        activity.stream_checkins_24h(stream_files(spark, str(tmp_path), "activity", 1), store)
+
+
+def test_a_running_stream_unites_streaks_when_a_gap_is_filled(spark, store, tmp_path):
+    folder = tmp_path / "activity"
+    land(folder, "activity", [checkin(1, f"2026-06-0{n}") for n in (1, 2, 4)])
+    stream = stream_files(spark, str(folder), "activity", files_per_batch=1)
+    query = activity.stream_user_streaks(stream, store, every="1 second", today=TODAY)
+    try:
+        query.processAllAvailable()
+        assert rows(store.read("user_streaks"), "last_streak", "longest_streak") == [(1, 2)]
+        # A running stream must never see a file half written, so it is moved in whole.
+        land(tmp_path / "incoming", "activity", [checkin(1, "2026-06-03")])
+        (tmp_path / "incoming" / "0.parquet").rename(folder / "1.parquet")
+        query.processAllAvailable()
+        assert rows(store.read("user_streaks"), "last_streak", "longest_streak") == [(4, 4)]
+    finally:
+        query.stop()
