@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON compresses so well that even a file of a few megabytes is work for several cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let batches of a stream and steps of a refresh reuse one another's generated code.
