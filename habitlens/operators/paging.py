@@ -8,56 +8,58 @@ from pyspark.sql import functions as F
 from habitlens.domain import IOS
 from habitlens.functions.columns import non_empty, or_default
 from habitlens.functions.json_text import ANY_OBJECT
-from habitlens.operators.joins import spread_join
 from habitlens.sources.pages import good_body
 from habitlens.storage.workspace import materialize
 
 PAGE_LIMIT = 8
 
+# Links are dealt into lanes, so that those which lead to one page need not meet in one task.
+_LANES = 1024
 
-def page_links(review_pages: DataFrame) -> DataFrame:
-    """One narrow row per iOS page: what it adds to a walk, and its ``ending`` or ``next_id``.
 
-    A page with neither links to a page that did not land.
-    """
-    pages = review_pages.where(F.col("store") == IOS)
+def page_links(review_pages: DataFrame) -> DataFrame:
+    """One narrow row per iOS page: its ``address``, its ``link`` and what it adds to a walk."""
     schema = f"struct<data: array<{ANY_OBJECT}>, links: struct<next: string>>"
-    body = F.col("body")
-    next_url = non_empty(body["links"]["next"])
-    links = pages.withColumn("body", good_body(schema)).select(
+    opened = review_pages.where(F.col("store") == IOS).withColumn("body", good_body(schema))
+    body, next_url = F.col("body"), non_empty("body.links.next")
+    return opened.select(
         "page_id",
         "page",
+        F.struct("pulled_at", "url").alias("address"),
         F.struct("pulled_at", next_url.alias("url")).alias("link"),
+        F.pmod(F.xxhash64("page_id"), _LANES).alias("lane"),
         body.isNotNull().cast("int").alias("pages"),
-        or_default(F.array_size(body["data"]), 0).cast("long").alias("reviews"),
+        or_default(F.array_size("body.data"), 0).cast("long").alias("reviews"),
         F.when(body.isNull(), "bad_page").when(next_url.isNull(), "complete").alias("ending"),
     )
-    targets = pages.groupBy(F.struct("pulled_at", "url").alias("link")).agg(
-        F.min("page_id").alias("next_id")
+
+
+def _with_incoming_lanes(links: DataFrame) -> DataFrame:
+    """Add the lanes by which a page is reached; of pages with one address, only the first is."""
+    incoming = links.groupBy(F.col("link").alias("address")).agg(
+        F.collect_set("lane").alias("incoming_lanes")
     )
-    return spread_join(materialize(links, "page-links"), targets, "link", "page_id").drop("link")
+    first_pages = links.groupBy("address").agg(F.min("page_id").alias("page_id"))
+    return links.join(first_pages.join(incoming, "address").drop("address"), "page_id", "left")
 
 
 def trace_pulls(review_pages: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """For each first page, the pages and reviews that its walk counts and why it ends.
 
-    All walks advance together, one join of narrow rows per step. Should many of them meet on one
-    page, adaptive execution splits that join's partition.
+    The walk from a page is that page followed by the shorter walk from its successor, so all walks
+    grow by one page per join.
     """
-    links = materialize(page_links(review_pages), "page-steps")
-    offered = F.struct("pages", "reviews", "ending", "next_id")
-    steps = links.select(F.col("page_id").alias("at"), offered.alias("step"))
-    step, ending = F.col("step"), F.col("ending")
-    walks = links.where(F.col("page") == 1)
+    parsed = materialize(page_links(review_pages), "page-links")
+    links = materialize(_with_incoming_lanes(parsed), "page-lanes")
+    longer = {
+        "pages": F.col("pages") + F.zeroifnull("rest.pages"),
+        "reviews": F.col("reviews") + F.zeroifnull("rest.reviews"),
+        "ending": F.coalesce("ending", F.when(F.col("rest").isNull(), "missing"), "rest.ending"),
+    }
+    walks = links
     for _ in range(limit - 1):
-        # A walk with nowhere to go joins its own first page, so that no join key is crowded.
-        joined = walks.join(steps, F.coalesce("next_id", "page_id") == F.col("at"))
-        taken = joined.withColumn("step", F.when(F.col("next_id").isNotNull(), step))
-        walks = taken.select(
-            "page_id",
-            (F.col("pages") + F.zeroifnull(step["pages"])).alias("pages"),
-            (F.col("reviews") + F.zeroifnull(step["reviews"])).alias("reviews"),
-            F.coalesce(ending, F.when(step.isNull(), "missing"), step["ending"]).alias("ending"),
-            step["next_id"].alias("next_id"),
-        )
-    return walks.select("page_id", "pages", "reviews", or_default(ending, "limit").alias("ending"))
+        onward = walks.select("address", F.explode("incoming_lanes"), F.struct(*longer))
+        joined = links.join(onward.toDF("link", "lane", "rest"), ["link", "lane"], "left")
+        walks = joined.withColumns(longer)
+    ending = or_default("ending", "limit").alias("ending")
+    return walks.where(F.col("page") == 1).select("page_id", "pages", "reviews", ending)

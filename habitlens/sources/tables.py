@@ -24,9 +24,9 @@ def scan_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
         return source.scan(spark, table)
     if isinstance(source, Store):
         return source.read(table)
-    if table in PAGE_TABLES and Folder(spark, source).exists(table):
+    if table in PAGE_TABLES and _landed_as_files(spark, source, table):
         return scan_page_files(spark, f"{source}/{table}", table)
-    if table == "edit_log" and Folder(spark, source).exists(table):
+    if table == "edit_log" and _landed_as_files(spark, source, table):
         return scan_sheet_files(spark, f"{source}/{table}")
     return spark.read.schema(ddl(COLUMNS[table])).parquet(extract_path(source, table))
 
@@ -85,5 +85,9 @@ def scan_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select((F.col("first_row") + F.col("pos")).alias("row_no"), "cells")
 
 
+def _landed_as_files(spark: SparkSession, folder: str, table: str) -> bool:
+    return not has_extract(spark, folder, table) and Folder(spark, folder).exists(table)
+
+
 def _file_number() -> Column:
     return F.substring_index("_metadata.file_name", ".", 1).cast("long")
