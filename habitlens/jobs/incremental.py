@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from habitlens.execution import cached, together
 from habitlens.functions.dates import Days
-from habitlens.operators import upserts
+from habitlens.operators import sketches, upserts
 from habitlens.operators.kpis import kpi_history
 from habitlens.operators.merging import carry_forward
 from habitlens.operators.reviews import REVIEW_KEY
@@ -33,6 +33,14 @@ def merge_user_days(store: Store, activity: DataFrame, batch: Batch) -> None:
     store.commit(store.stage_merge("user_days", rows, upserts.merge_user_days, "day"), batch=batch)
 
 
+def merge_user_sketches(store: Store, activity: DataFrame, batch: Batch) -> None:
+    """Add check-ins to ``user_sketches``, from which the users of any days can be estimated."""
+    if store.contains(batch):
+        return
+    daily = sketches.daily_user_sketches(activity)
+    store.commit(store.stage_merge("user_sketches", daily, sketches.merge_sketches), batch=batch)
+
+
 def upsert_checkins(store: Store, activity: DataFrame, batch: Batch) -> None:
     """Apply check-ins to ``checkins``; rows without a full key go to ``unkeyed_checkins``."""
     if store.contains(batch):
@@ -80,6 +88,7 @@ class Upkeep(NamedTuple):
 
 KEPT_TABLES = {
     "user_days": Upkeep("activity", "log_id", merge_user_days),
+    "user_sketches": Upkeep("activity", "log_id", merge_user_sketches),
     "checkins": Upkeep("activity", "log_id", upsert_checkins),
     "reviews": Upkeep("review_pages", "page_id", upsert_reviews),
 }

@@ -55,7 +55,7 @@ def published_document(store: Store, key: DataKey | None = None) -> DataFrame:
 
 
 def _require_readable(store: Store, key: DataKey | None) -> None:
-    (reason,) = published_document(store, key).select("reason").first()
+    (reason,) = published_document(store, key).select("reason").first() or ["empty_file"]
     if reason:
         raise UnreadableSnapshot(f"cannot read {published_path(store, key)}: {reason}")
 

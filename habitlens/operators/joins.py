@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.columns import or_default
@@ -25,11 +25,18 @@ def domain(spark: SparkSession, **axes: Days | Sequence[Any]) -> DataFrame:
     """The keys that a report always shows: a column per argument, a row per combination."""
     rows = single_row(spark)
     for name, values in axes.items():
-        listed = values.as_array() if isinstance(values, Days) else F.lit(list(values))
-        rows = rows.withColumn(name, F.explode(listed))
+        rows = rows.withColumn(name, F.explode(_as_array(values)))
     return rows
 
 
+def _as_array(values: Days | Sequence[Any]) -> Column:
+    if isinstance(values, Days):
+        return values.as_array()
+    if isinstance(values, range):
+        return F.sequence(F.lit(values[0]), F.lit(values[-1]), F.lit(values.step))
+    return F.lit(list(values))
+
+
 def densify(counts: DataFrame, keys: DataFrame, zeros: Sequence[str] | None = None) -> DataFrame:
     """Exactly the rows of ``keys``. Where ``counts`` has none, ``zeros`` (default: all) are 0."""
     measures = [name for name in counts.columns if name not in keys.columns]

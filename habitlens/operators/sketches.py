@@ -18,11 +18,17 @@ LOG_REGISTERS = 16
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def daily_user_sketches(activity: DataFrame, days: Days) -> DataFrame:
+def daily_user_sketches(activity: DataFrame, days: Days | None = None) -> DataFrame:
     """One ``sketch`` of the users active on each ``day``. Only sketches are shuffled, no ids."""
-    rows = with_user(activity).where(days.spans("activity_date"))
+    day = F.col("activity_date")
+    rows = with_user(activity).where(day.isNotNull() if days is None else days.spans(day))
     sketch = F.hll_sketch_agg("user_id", LOG_REGISTERS).alias("sketch")
-    return rows.groupBy(F.col("activity_date").alias("day")).agg(sketch)
+    return rows.groupBy(day.alias("day")).agg(sketch)
+
+
+def merge_sketches(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One sketch per day of the users in either table."""
+    return stored.unionByName(new).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def _estimate(sketch: Column | str) -> Column:

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitlens.functions.dates import Days
+from habitlens.jobs import incremental
 from habitlens.operators import sketches
 from habitlens.plans import engagement, estimates
 from habitlens.plans.sql_parts import PROVIDERS
-from tests.support import TODAY, rows, run_sql
+from habitlens.sources.tables import scan_table
+from tests.support import AS_OF, TODAY, rows, run_sql
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -73,3 +75,9 @@ def test_estimates_depend_on_neither_repeats_nor_row_order(spark):
     repeated = log.union(log).orderBy(F.hash("user_id")).repartition(5)
     a, b = (sketches.daily_user_sketches(activity, days) for activity in (log, repeated))
     assert rows(sketches.approx_rolling_mau(a, days)) == rows(sketches.approx_rolling_mau(b, days))
+
+
+def test_sketches_merged_in_increments_answer_like_those_built_at_once(spark, store, sample_dir):
+    merged = incremental.catch_up(store, "user_sketches", scan_table(spark, sample_dir, "activity"))
+    found = sketches.approx_rolling_mau(merged, Days.before(AS_OF, 90))
+    assert rows(found) == rows(estimates.approx_rolling_mau(spark, sample_dir))

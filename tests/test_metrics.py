@@ -4,7 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from habitlens.operators import engagement, geography, growth, kpis, outreach, retention, streaks
+from habitlens.operators import (
+    audits,
+    engagement,
+    geography,
+    growth,
+    kpis,
+    outreach,
+    retention,
+    streaks,
+)
 from habitlens.sources.sheet import read_edits
 from tests.support import at, checkin, day, rows, table
 
@@ -117,6 +126,13 @@ def test_country_shares_are_taken_before_the_limit(spark):
     assert rows(geography.top_countries(locations, k=1)) == [(1, "A", None, 2, 66.67)]
 
 
+def test_a_row_is_late_only_against_those_that_arrived_before_it(spark):
+    written = ["2024-01-01", "2024-05-20", "2024-05-19", "2024-05-10", "2024-05-21"]
+    log = [checkin(1, when, log_id=2**61 * (n - 2)) for n, when in enumerate(written)]
+    found = audits.late_arrivals(table(spark, "activity", log), bounds=[0, 1, 10])
+    assert rows(found) == [(0, 2, 40.0), (1, 1, 20.0), (10, 0, 0.0)]
+
+
 def test_a_session_survives_exactly_thirty_minutes_and_midnight(spark):
     stamps = ["2024-05-02 00:50:01", "2024-05-01 23:50:00", "2024-05-02T00:20:00.9Z"] * 2
     edits = read_edits(table(spark, "edit_log", [{"cells": [stamp, "ann"]} for stamp in stamps]))

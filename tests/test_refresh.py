@@ -288,6 +288,18 @@ def test_a_resealed_snapshot_lets_refreshes_go_on_under_the_new_key(spark, tmp_p
     assert served(store, OTHER_KEY) == {"funnel": [], "generatedAt": NOW}
 
 
+@pytest.mark.parametrize("damaged", ["", '{"funnel": ['])
+def test_a_damaged_published_snapshot_stops_the_run(spark, tmp_path, damaged):
+    folder, output = str(tmp_path), str(tmp_path / "out")
+    file = Path(publish.published_path(refresh(spark, folder, output, AS_OF, sources=only())))
+    # Damage made up for the test, with the checksum file blanked so that the read gets to see it.
+    file.write_text(damaged)
+    file.with_name(f".{file.name}.crc").write_text("")
+    with pytest.raises(publish.UnreadableSnapshot):
+        refresh(spark, folder, output, AS_OF, sources=only())
+    assert file.read_text() == damaged
+
+
 def test_an_unknown_source_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="vitls"):
         refresh(spark, str(tmp_path), str(tmp_path), AS_OF, sources={"vitls": None})
