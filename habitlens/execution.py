@@ -24,10 +24,15 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions in a block. Lost blocks are recomputed from lineage."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions in a block. Lost blocks are recomputed from lineage.
+
+    Ask for ``eager`` if the first actions run side by side, or each may compute the rows itself.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

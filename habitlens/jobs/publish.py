@@ -143,7 +143,7 @@ def describe_published(
 
 def unpack_snapshots(store: Store, snapshots: DataFrame, key: DataKey | None = None) -> None:
     """Store a typed table for each section, and ``unreadable_snapshots`` with their reasons."""
-    with cached(reading.parse_documents(open_snapshots(snapshots, key))) as parsed:
+    with cached(reading.parse_documents(open_snapshots(snapshots, key)), eager=True) as parsed:
         tables = {section: reading.section_table(parsed, section) for section in SECTIONS}
         unreadable = parsed.dropna(subset="reason").select("snapshot_id", "sealed", "reason")
         store.commit(*store.stage_all(unreadable_snapshots=unreadable, **tables))

@@ -72,7 +72,7 @@ def stream_first_checkins(
         signed_up_at, waits = F.col("signup.at"), F.col("signup").isNull()
         matches = (created_at >= signed_up_at) & (created_at < signed_up_at + F.lit(within))
         joined = spread_join(checkins, store.read(known), "user_id", row_id="log_id")
-        with cached(joined.where(waits | matches)) as relevant:
+        with cached(joined.where(waits | matches), eager=True) as relevant:
             matched = relevant.where(~waits).select(
                 "user_id",
                 signed_up_at.alias("signed_up_at"),
