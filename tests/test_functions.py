@@ -84,6 +84,22 @@ def test_only_one_well_formed_object_parses(spark):
     assert_maps(spark, json_text.is_object("text"), cases)
 
 
+@pytest.mark.parametrize(
+    "schema, text",
+    [
+        ("array<struct<a: string>>", '[{"a": "x"}, [1], {"a": [2]}]'),
+        ("struct<a: array<string>>", '{"a": ["x", 1], "items": [{"closed": true}], "b": {}}'),
+    ],
+)
+def test_text_cut_off_anywhere_yields_nothing(spark, schema, text):
+    cases = {text[:length]: False for length in range(len(text))} | {text: True}
+    assert_maps(spark, json_text.parse("text", schema).isNotNull(), cases)
+
+
+def test_of_a_repeated_member_the_last_wins(spark):
+    assert evaluate(spark, json_text.members("text"), ['{"a": 1, "a": "2"}']) == [{"a": '"2"'}]
+
+
 def test_a_misshapen_element_spares_its_neighbours(spark):
     parsed = json_text.parse("text", "array<struct<a: struct<b: string>>>")
     text = '[{"a": {"b": 1}}, 7, {"a": []}, {"A": {"b": 2}}, {"a": {"b": "\\u00e9"}}]'
