@@ -24,6 +24,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self._root}/{name}"
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, for clients other than Spark."""
+        return self._fs.makeQualified(self._path_class(self._root)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is such a file or subfolder."""
         return self._fs.exists(self._resolve(name))
