@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from habitlens.execution import session_settings
 from habitlens.storage.store import Batch, Store, Table
 
 # For a stream whose only shuffle counts by day: its state is tiny however many rows there are, and
@@ -55,21 +55,6 @@ def keep_current(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger)
-    with _starting, _settings(stream.sparkSession, state or {}):
+    # A query copies its session's settings as it starts.
+    with _starting, session_settings(stream.sparkSession, state or {}):
         return writer.foreachBatch(apply).start(checkpointLocation=store.folder.path(checkpoint))
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A query copies its session's settings as it starts."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
