@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from habitlens.execution import session_settings
 from habitlens.functions.columns import ColumnOrName
 from habitlens.storage.workspace import materialize
 
@@ -25,13 +26,8 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
 
     The result outlives any executor, and a job of many steps holds the shuffle files of only one.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with session_settings(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
         return materialize(rows, label)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
 
 
 def number_rows(rows: DataFrame, *order: ColumnOrName) -> tuple[DataFrame, int]:

@@ -60,7 +60,7 @@ def encode(
             totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
             yield from totals.rename_columns(["word", "uses"]).to_batches()
 
-    counted = boxed.select(text).mapInArrow(count_words, "word binary, uses long")
+    counted = boxed.select(text.alias("text")).mapInArrow(count_words, "word binary, uses long")
     words = counted.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("uses").alias("uses"))
     words = settle(segment_words(settle(words, "words"), model), "segmented")
     words = words.withColumn("word", F.col("word").cast("binary"))

@@ -53,18 +53,10 @@ def judge_urls(
     path from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every
     row stays, repeated or not; columns named like the results are replaced.
     """
-    url = or_default(url_col, "")
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
-    located = box(pages, host=_lower(host), path=path).withColumn("target", F.concat("host", "path"))
-    tokens = F.array_union(F.split("target", _TOKEN_BREAK), F.array(F.lit(_ANY_URL)))
-    targets = settle(located.select("target").distinct(), "targets")
-    url_tokens = targets.withColumn("token", F.explode(tokens))
-
-    choices = settle(_token_choices(rules), "rules")
-    row_bytes = F.octet_length(F.concat("token", "rule", "verdict", "regex")) + _INDEX_ROW_BYTES
-    small = (choices.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes
-    index = settle(_rarest_token_index(choices, url_tokens, small), "rule-index")
-    if small:
+    host, path = _host_and_path(url_col)
+    url_tokens = _url_tokens(pages, url_col)
+    index = index_rules(rules, pages, broadcast_bytes, url_col)
+    if _size(index) <= broadcast_bytes:
         candidates = url_tokens.join(F.broadcast(index), "token")
     else:
         candidates = spread_join(url_tokens, index, "token", "target")
@@ -73,6 +65,7 @@ def judge_urls(
     ranked = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     decided = fitting.groupBy("target").agg(F.max(ranked).alias("winner"))
     decided = settle(decided.select("target", "winner.rule", "winner.verdict"), "verdicts")
+    located = box(pages, host=host, path=path).withColumn("target", F.concat("host", "path"))
     return unbox(
         located.join(decided, "target", "left"),
         host=F.col("host"),
@@ -82,6 +75,35 @@ def judge_urls(
     )
 
 
+def index_rules(
+    rules: DataFrame, pages: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, url_col: str = "url"
+) -> DataFrame:
+    """Each rule with its ``regex`` and the ``token`` that the fewest distinct URLs contain."""
+    choices, url_tokens = settle(_token_choices(rules), "rules"), _url_tokens(pages, url_col)
+    if _size(choices) <= broadcast_bytes:
+        url_tokens = url_tokens.join(F.broadcast(choices.select("token")), "token", "left_semi")
+    counted = choices.join(url_tokens.groupBy("token").count(), "token", "left")
+    rarest = F.min(F.struct(or_default("count", 0), "token"))["token"].alias("token")
+    return settle(counted.groupBy("rule", "verdict", "regex").agg(rarest), "rule-index")
+
+
+def _host_and_path(url_col: str) -> tuple[Column, Column]:
+    host, path = (F.regexp_extract(or_default(url_col, ""), _HOST_AND_PATH, n) for n in (1, 2))
+    return _lower(host), path
+
+
+def _url_tokens(pages: DataFrame, url_col: str) -> DataFrame:
+    """Every distinct ``target``, a host and path, once for each ``token`` in it."""
+    targets = pages.select(F.concat(*_host_and_path(url_col)).alias("target")).distinct()
+    tokens = F.array_union(F.split("target", _TOKEN_BREAK), F.array(F.lit(_ANY_URL)))
+    return targets.withColumn("token", F.explode(tokens))
+
+
+def _size(index: DataFrame) -> int:
+    row_bytes = F.octet_length(F.concat("token", "rule", "verdict", "regex")) + _INDEX_ROW_BYTES
+    return index.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
 
@@ -102,11 +124,3 @@ def _token_choices(rules: DataFrame) -> DataFrame:
     usable = rules.select("rule", "verdict").dropna().distinct()
     choices = usable.select("*", regex.alias("regex"), F.explode_outer(whole).alias("token"))
     return choices.fillna(_ANY_URL, ["token"])
-
-
-def _rarest_token_index(choices: DataFrame, url_tokens: DataFrame, small: bool) -> DataFrame:
-    if small:
-        url_tokens = url_tokens.join(F.broadcast(choices.select("token")), "token", "left_semi")
-    counted = choices.join(url_tokens.groupBy("token").count(), "token", "left")
-    rarest = F.min(F.struct(or_default("count", 0), "token"))["token"]
-    return counted.groupBy("rule", "verdict", "regex").agg(rarest.alias("token"))
