@@ -24,12 +24,13 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def portions(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Runs of whole texts that hold about ``size`` bytes each, to bound working memory."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+def portions(values: pa.Array, size: int) -> Iterator[slice]:
+    """Runs of whole texts or lists, of about ``size`` bytes or elements, to bound memory."""
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    lengths = length(values).fill_null(0).to_numpy()
     portion = (np.cumsum(lengths) - lengths) // size
     firsts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
-    return (slice(*bounds) for bounds in pairwise([*firsts, len(texts)]))
+    return (slice(*bounds) for bounds in pairwise([*firsts, len(values)]))
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:

@@ -57,7 +57,10 @@ def embedding_groups(
     label = F.col(label_col) if label_col else F.lit(0)
     usable = label.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(
-        F.col(id_col).alias("vec_id"), label.alias("label"), vector.alias("vector"), usable.alias("usable")
+        F.col(id_col).alias("vec_id"),
+        label.alias("label"),
+        vector.alias("vector"),
+        usable.alias("usable"),
     )
     members = rows.where("usable")
     nodes = members.groupBy("label", "vector").agg(
@@ -72,8 +75,9 @@ def embedding_groups(
 
     partners = compared.groupBy("node").agg(F.sum("partners").alias("partners"))
     links = compared.where(F.col("node") != F.col("root")).select("node", "root")
-    labelled = label_components(nodes.select("node", "first_id"), links).join(partners, "node", "left")
-    linked = members.join(nodes.join(labelled, "node"), ["label", "vector"]).select(
+    labelled = label_components(nodes.select("node", "first_id"), links)
+    described = nodes.join(labelled, "node").join(partners, "node", "left")
+    linked = members.join(described, ["label", "vector"]).select(
         "vec_id",
         (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         "component_id",
@@ -155,8 +159,10 @@ def _compare(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     )
 
 
-def _tile_links(tiles: pa.Table, number: int, low_end: int, high_start: int, threshold: float) -> pa.Table:
-    """The links that pass ``number`` is first to find, from before ``low_end`` to ``high_start`` on."""
+def _tile_links(
+    tiles: pa.Table, number: int, low_end: int, high_start: int, threshold: float
+) -> pa.Table:
+    """The links from the low tile to the high one that pass ``number`` is the first to find."""
     tiles = tiles.take(np.argsort(matrix(tiles["position"])[:, number]))
     positions, lasts = matrix(tiles["position"]).T.copy(), matrix(tiles["last"]).T.copy()
     position, last = positions[number], lasts[number]
@@ -170,7 +176,7 @@ def _tile_links(tiles: pa.Table, number: int, low_end: int, high_start: int, thr
     askers, first_asked = np.searchsorted(position, [low_end, high_start])
     for top in range(0, askers, _STRIP_ROWS):
         strip = slice(top, min(top + _STRIP_ROWS, askers))
-        band = slice(max(top + 1, first_asked), np.searchsorted(position, last[strip].max(), "right"))
+        band = slice(max(top + 1, first_asked), position.searchsorted(last[strip].max(), "right"))
         cosines = vectors[strip] @ vectors[band].T / np.outer(lengths[strip], lengths[band])
         left, right = np.nonzero(cosines >= threshold) + np.array([[strip.start], [band.start]])
         new = (left < right) & (position[right] <= last[left]) & (labels[left] == labels[right])

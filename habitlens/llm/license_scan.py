@@ -67,14 +67,16 @@ def fit_license_model(
     families = [UNKNOWN, *sorted(set(known) - {UNKNOWN})]
 
     examples = notices.unionByName(_background(docs, text_col, background_rows, templates)).select(
-        F.monotonically_increasing_id().alias("example"),
+        F.xxhash64("words").alias("example"),
         (F.array_position(constant(families, "array<string>"), F.col("family")) - 1).alias("label"),
         _grams(F.col("words")).alias("grams"),
     )
     examples = settle(examples, "license-examples").coalesce(1)
-    held_out = F.pmod(F.xxhash64("example"), F.lit(_FOLDS)) == 0
+    held_out = F.pmod("example", F.lit(_FOLDS)) == 0
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
+    learner = LogisticRegression(
+        family="multinomial", regParam=1e-4, standardization=False, maxIter=40
+    )
     fitted = learner.fit(counter.transform(examples.where(~held_out)))
 
     rows = list(zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
@@ -102,7 +104,7 @@ def classify_paragraphs(
         F.posexplode(F.split(text_col, _PARAGRAPH_BREAK)).alias("paragraph", "text"),
     )
     # Generating the words as a row keeps the filter below from splitting each paragraph again.
-    worded = paragraphs.select(*_PARAGRAPH, F.explode(F.array(_words(F.col("text")))).alias("words"))
+    worded = paragraphs.withColumn("words", F.explode(F.array(_words(F.col("text")))))
     # Every feature contains one of the model's words. Without any, a paragraph is unknown.
     featured = worded.where(F.exists("words", lambda word: word.isin(model.words)))
     scored = _logits(featured.withColumn("grams", _grams(F.col("words"))), model, _PARAGRAPH)
@@ -118,8 +120,9 @@ def classify_paragraphs(
     similarity = _share_held(F.col("pairs"), F.col("grams")).alias("similarity")
     closest = F.max(F.struct(similarity, F.size("pairs"), "template")).alias("closest")
     compared = predicted.join(F.broadcast(model.templates), "family")
-    best = compared.groupBy(*_PARAGRAPH, "family", "probability").agg(closest)
-    return best.select(*_PARAGRAPH, "family", "probability", "closest.template", "closest.similarity")
+    prediction = [*_PARAGRAPH, "family", "probability"]
+    best = compared.groupBy(*prediction).agg(closest)
+    return best.select(*prediction, "closest.template", "closest.similarity")
 
 
 def scan_licenses(
@@ -172,7 +175,8 @@ def _pairs(words: Column) -> Column:
     def pair(first: Column, second: Column) -> Column:
         return F.when(_is_telling(first) | _is_telling(second), F.concat(first, F.lit(" "), second))
 
-    return F.array_distinct(F.array_compact(F.zip_with(words, F.slice(words, 2, F.size(words)), pair)))
+    following = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.array_compact(F.zip_with(words, following, pair)))
 
 
 def _grams(words: Column) -> Column:
@@ -189,13 +193,14 @@ def _log_sum_exp(values: Column) -> Column:
 
 
 def _background(docs: DataFrame, text_col: str, rows: int, templates: DataFrame) -> DataFrame:
-    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("lot"))
-    drawn = texts.where(F.col("text") != "").orderBy("lot").limit(rows)
+    lot = F.pmod(F.xxhash64(text_col), F.lit(max(docs.count(), 1))).alias("lot")
+    texts = docs.select(F.col(text_col).alias("text"), lot).where(F.col("text") != "")
+    drawn = texts.where(F.col("lot") < rows).distinct().orderBy("lot", "text").limit(rows)
     paragraphs = F.split("text", _PARAGRAPH_BREAK)
-    chosen = paragraphs[F.pmod("lot", F.size(paragraphs)).cast("int")]
-    worded = drawn.select(
-        _words(chosen).alias("words"), templates.agg(F.collect_list("pairs")).scalar().alias("known")
-    ).withColumn("pairs", _pairs(F.col("words")))
+    chosen = paragraphs[F.pmod(F.hash("text"), F.size(paragraphs))]
+    known = templates.agg(F.collect_list("pairs")).scalar()
+    worded = drawn.select(_words(chosen).alias("words"), known.alias("known"))
+    worded = worded.withColumn("pairs", _pairs(F.col("words")))
     has_notice = F.exists("known", lambda pairs: _share_held(pairs, F.col("pairs")) > 0.5)
     return worded.where(~has_notice).select(F.lit(UNKNOWN).alias("family"), "words")
 
@@ -205,8 +210,8 @@ def _logits(rows: DataFrame, model: LicenseModel, keys: list[str]) -> DataFrame:
     hits = rows.select(*keys, F.explode("grams").alias("gram"))
     known = hits.join(F.broadcast(model.weights), "gram", "left_semi").groupBy(*keys)
     # Only the grams are shuffled; their weights are attached where a paragraph is whole again.
-    grams = known.agg(F.collect_set("gram").alias("grams")).select(*keys, F.explode("grams").alias("gram"))
-    logits = (F.sum(F.col("weights")[number]) + bias for number, bias in enumerate(model.intercepts))
+    grams = known.agg(F.explode(F.collect_set("gram")).alias("gram"))
+    logits = (F.sum(F.col("weights")[at]) + bias for at, bias in enumerate(model.intercepts))
     weighted = grams.join(F.broadcast(model.weights), "gram").groupBy(*keys)
     return weighted.agg(F.collect_list("gram").alias("grams"), F.array(*logits).alias("logits"))
 
@@ -214,17 +219,20 @@ def _logits(rows: DataFrame, model: LicenseModel, keys: list[str]) -> DataFrame:
 def _calibrated(model: LicenseModel, examples: DataFrame) -> LicenseModel:
     """Fold into the weights the temperature and unknown bias with the least held-out log loss."""
     grid = [{"temperature": t, "shift": s} for t, s in product(_TEMPERATURES, _UNKNOWN_SHIFTS)]
-    trials = _logits(examples, model, ["example", "label"]).select(
-        "label", "logits", F.inline(constant(grid, "array<struct<temperature: double, shift: double>>"))
-    )
-    logits = F.transform(
-        "logits", lambda x, i: (x + F.when(i == 0, F.col("shift")).otherwise(0)) / F.col("temperature")
-    )
-    loss = F.avg(_log_sum_exp(F.col("logits")) - F.col("logits")[F.col("label").cast("int")])
-    losses = trials.withColumn("logits", logits).groupBy("temperature", "shift").agg(loss.alias("loss"))
+    settings = F.inline(constant(grid, "array<struct<temperature: double, shift: double>>"))
+    trials = _logits(examples, model, ["example", "label"]).select("label", "logits", settings)
+
+    def adjust(logit: Column, at: Column) -> Column:
+        return (logit + F.when(at == 0, F.col("shift")).otherwise(0)) / F.col("temperature")
+
+    logits = F.col("logits")
+    loss = F.avg(_log_sum_exp(logits) - logits[F.col("label").cast("int")]).alias("loss")
+    adjusted = trials.withColumn("logits", F.transform(logits, adjust))
+    losses = adjusted.groupBy("temperature", "shift").agg(loss)
     _, temperature, shift = min(losses.select("loss", "temperature", "shift").collect())
     unknown, *others = model.intercepts
+    tempered = F.transform("weights", lambda weight: weight / temperature)
     return model._replace(
         intercepts=[bias / temperature for bias in (unknown + shift, *others)],
-        weights=model.weights.withColumn("weights", F.transform("weights", lambda w: w / temperature)),
+        weights=model.weights.withColumn("weights", tempered),
     )

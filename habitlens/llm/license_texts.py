@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
-from itertools import product
+from itertools import cycle, islice, product
 
 UNKNOWN = "unknown"
 
@@ -128,17 +128,21 @@ _EXAMPLES_PER_FAMILY = 100
 
 def templates() -> list[tuple[str, str]]:
     """Pairs of a family and a text whose presence confirms it."""
-    return [(family, text) for table in (NAMES, NOTICES) for family in table for text in table[family]]
+    listed = [*NAMES.items(), *NOTICES.items()]
+    return [(family, text) for family, texts in listed for text in texts]
 
 
 def labelled_paragraphs(seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a family and a paragraph: every plain notice, and variations on them."""
     rng, examples = random.Random(seed), []
-    plain = {family: _grants(NAMES.get(family, [])) + NOTICES.get(family, []) * 4 for family in NAMES | NOTICES}
+    plain = {
+        family: _grants(NAMES.get(family, [])) + NOTICES.get(family, []) * 4
+        for family in NAMES | NOTICES
+    }
     plain[UNKNOWN] = (LOOKALIKES + _OPENINGS + _CLOSINGS) * 8 + _grants(OTHER_NAMES) * 2
     for family, texts in plain.items():
-        varied = zip(range(max(_EXAMPLES_PER_FAMILY, len(texts))), _variations(texts, rng))
-        examples += [(family, text) for text in [*dict.fromkeys(texts), *(text for _, text in varied)]]
+        varied = islice(_variations(texts, rng), max(_EXAMPLES_PER_FAMILY, len(texts)))
+        examples += [(family, text) for text in [*dict.fromkeys(texts), *varied]]
     return examples
 
 
@@ -148,9 +152,7 @@ def _grants(names: list[str]) -> list[str]:
 
 def _variations(texts: list[str], rng: random.Random) -> Iterator[str]:
     """The texts over and over, among other sentences; a long one loses some of its words."""
-    while True:
-        for text in texts:
-            words = text.split()
-            kept = [word for word in words if len(words) < 20 or word[0].isupper() or rng.random() > 0.1]
-            opening, closing = (rng.choice(["", "", "", *around]) for around in (_OPENINGS, _CLOSINGS))
-            yield " ".join([opening, *kept, closing]).strip()
+    for words in cycle(map(str.split, texts)):
+        kept = [w for w in words if len(words) < 20 or w[0].isupper() or rng.random() > 0.1]
+        opening, closing = (rng.choice(["", "", "", *around]) for around in (_OPENINGS, _CLOSINGS))
+        yield " ".join([opening, *kept, closing]).strip()

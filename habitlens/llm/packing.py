@@ -31,7 +31,8 @@ def cut_pieces(
     """
     ids = token_ids(docs.sparkSession, F.col(text_col), tokenizer, end_id)
     tokenized = docs.select(F.col(id_col).alias("doc_id"), ids.alias("ids"))
-    last = (F.length("ids") / ID_TYPE.itemsize).cast("long") - 1
+    width = ID_TYPE.itemsize
+    last = (F.length("ids") / width).cast("long") - 1
     numbers = F.sequence(F.lit(0), (last / capacity).cast("int"))
     end = last % capacity + 1 + F.col("piece") * capacity
     start = F.greatest(end - capacity, F.lit(0))
@@ -40,7 +41,7 @@ def cut_pieces(
         "piece",
         start.alias("start"),
         (end - start).alias("length"),
-        F.substring("ids", start * ID_TYPE.itemsize + 1, (end - start) * ID_TYPE.itemsize).alias("ids"),
+        F.substring("ids", start * width + 1, (end - start) * width).alias("ids"),
     )
 
 
@@ -65,10 +66,8 @@ def pack_pieces(
         return _pack_shard(shard.sort_by("position"), capacity)
 
     boxed = settle(box(pieces, serial=F.monotonically_increasing_id()), "pieces")
-    row = F.col("row")
-    lengths = boxed.select(
-        "serial", row["length"].alias("length"), F.struct(*(row[key].alias(key) for key in keys)).alias("key")
-    )
+    ties = F.struct(*(F.col("row")[key].alias(key) for key in keys))
+    lengths = boxed.select("serial", "row.length", ties.alias("key"))
     ordered, total = number_rows(lengths, F.desc("length"), "key", "serial")
     places = (
         ordered.drop("key")

@@ -26,9 +26,11 @@ LONGEST_WORD = 512
 LEXICON_BYTES = 64 << 20
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
+_IDS_AT_ONCE = 1 << 19
 _LEXICON_ENTRY_BYTES = 100
 _NO_MORE_MERGES = 2**63 - 1
-_EMPTY_PATH = "array<struct<cost: double, merges: array<long>, ids: array<int>>>"
+_ENTRIES = "array<struct<word: binary, ids: array<int>>>"
+_PATHS = "array<struct<cost: double, merges: array<long>, ids: array<int>>>"
 
 
 def encode(
@@ -61,8 +63,9 @@ def encode(
             yield from totals.rename_columns(["word", "uses"]).to_batches()
 
     counted = boxed.select(text.alias("text")).mapInArrow(count_words, "word binary, uses long")
-    words = counted.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("uses").alias("uses"))
-    words = settle(segment_words(settle(words, "words"), model), "segmented")
+    by_word = counted.groupBy(F.col("word").cast("string").alias("word"))
+    words = settle(by_word.agg(F.sum("uses").alias("uses")), "words")
+    words = settle(segment_words(words, model), "segmented")
     words = words.withColumn("word", F.col("word").cast("binary"))
 
     frequent = F.col("uses") >= _least_broadcast_uses(words, lexicon_bytes)
@@ -76,11 +79,11 @@ def encode(
     @F.arrow_udf("array<int>")
     def assemble(texts: pa.Array, rare: pa.Array) -> pa.Array:
         parts = splitter().split(texts)
-        return pa.concat_arrays([_assemble(*split, lexicon(), rare[part]) for part, *split in parts])
+        return pa.concat_arrays([_assemble(*split, lexicon(), rare[at]) for at, *split in parts])
 
     others, entry = words.where(~frequent), F.struct("word", "ids")
     if others.isEmpty():
-        boxed = boxed.withColumn("rare", F.lit(None).cast("array<struct<word: binary, ids: array<int>>>"))
+        boxed = boxed.withColumn("rare", F.lit(None).cast(_ENTRIES))
     else:
         needs = boxed.select(*key, F.explode(F.array_distinct(rare_words(text))).alias("word"))
         rare = needs.join(others, "word").groupBy(*key).agg(F.collect_set(entry).alias("rare"))
@@ -99,13 +102,14 @@ def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def spell(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(unknown_id).to_numpy()
-        bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-        flat = np.where((flat >= 0) & (flat < len(spellings())), flat, unknown_id)
         texts = []
-        for start, end in pairwise(bounds):
-            spelled = spellings().take(flat[start:end]).buffers()[2].to_pybytes()
-            texts.append(spelled.removeprefix(prefix).decode(errors="replace").encode())
+        for part in portions(lists, _IDS_AT_ONCE):
+            flat = lists[part].flatten().fill_null(unknown_id).to_numpy()
+            flat = np.where((flat >= 0) & (flat < len(spellings())), flat, unknown_id)
+            firsts = np.cumsum([0, *lists[part].value_lengths().fill_null(0).to_pylist()])
+            data, bounds = byte_view(spellings().take(flat))
+            for spelled in binary_array(data, bounds[firsts]).to_pylist():
+                texts.append(spelled.removeprefix(prefix).decode(errors="replace").encode())
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     return spell(ids)
@@ -116,12 +120,13 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     spark = words.sparkSession
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     start, end = F.col("start"), F.col("end")
+    furthest = F.least(start + longest, F.length("word"))
     # A word is far more work than its size suggests, so its partitions must not be merged.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     substrings = (
         words.repartition(partitions, "word")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, F.length("word")))))
+        .withColumn("end", F.explode(F.sequence(start + 1, furthest)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
@@ -155,8 +160,8 @@ def _viterbi(edges: Column, length: Column) -> Column:
         paths = F.transform(arriving, lambda edge: extend(best[edge["start"]], edge))
         return F.concat(best, F.array(F.array_min(paths)))
 
-    origin = constant([{"cost": 0.0, "merges": [_NO_MORE_MERGES], "ids": []}], _EMPTY_PATH)
-    return F.aggregate(F.sequence(F.lit(1), length), origin, advance, lambda best: best[length]["ids"])
+    origin = constant([{"cost": 0.0, "merges": [_NO_MORE_MERGES], "ids": []}], _PATHS)
+    return F.aggregate(F.sequence(F.lit(1), length), origin, advance)[length]["ids"]
 
 
 def _unknown_cost(model: PieceModel) -> float:
@@ -198,7 +203,9 @@ def _missing(words: pa.Array, first_words: np.ndarray, lexicon: dict[bytes, byte
     return pa.ListArray.from_arrays(np.searchsorted(places, first_words), words.take(places))
 
 
-def _assemble(words: pa.Array, first_words: np.ndarray, lexicon: dict[bytes, bytes], rare: pa.Array) -> pa.Array:
+def _assemble(
+    words: pa.Array, first_words: np.ndarray, lexicon: dict[bytes, bytes], rare: pa.Array
+) -> pa.Array:
     joined = _ids_by_word(pa.Table.from_struct_array(rare.flatten()))
 
     def ids_of(distinct: list[bytes]) -> list[bytes]:
@@ -227,7 +234,7 @@ class _Splitter:
             data, bounds = byte_view(self._normalize(texts[part].fill_null("")))
             codes = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.int32)
             letters = self._letter.take(codes)
-            opens = np.append(data & 0xC0 != 0x80, False)
+            opens = np.append(_opens_character(data), False)
             gaps = self._apart.take(letters[:-1] * len(self._apart) + letters[1:])
             opens[1:][opens[1:].copy()] = gaps
             opens[bounds] = True
@@ -241,14 +248,19 @@ class _Splitter:
         if self._model.normalizer:
             texts = pa.array(map(self._model.normalizer.normalize, texts.to_pylist()), pa.string())
         elif self._model.leading_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
 
+def _opens_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 != 0x80
+
+
 def _shorten(data: np.ndarray, cuts: np.ndarray, long_words: np.ndarray) -> np.ndarray:
     """Add a cut after every ``LONGEST_WORD`` characters of the given words."""
     extra = [
-        cuts[word] + np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)[::LONGEST_WORD]
-        for word in long_words
+        start + np.flatnonzero(_opens_character(data[start:end]))[::LONGEST_WORD]
+        for start, end in zip(cuts[long_words], cuts[long_words + 1])
     ]
     return np.union1d(cuts, np.concatenate(extra))

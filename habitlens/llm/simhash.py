@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice, repeat
+from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +93,7 @@ def covering_masks(radius: int, agreed: int = 0) -> list[int]:
     vectors = range(1, 2 ** (radius + 1))
     masks = set()
     for vector in vectors:
-        odd = (bit for i, bit in enumerate(free) if (vectors[i % len(vectors)] & vector).bit_count() % 2)
+        odd = (bit for bit, own in zip(free, cycle(vectors)) if (own & vector).bit_count() % 2)
         masks.add(agreed | _signed(sum(1 << bit for bit in odd)))
     return sorted(masks)
 
@@ -121,7 +121,8 @@ def close_fingerprints(nodes: DataFrame, radius: int, bucket_size: int) -> DataF
             yield pa.record_batch(list(_bucket_links(batch[0], radius)), names=["node", "root"])
 
     buckets = reduce(DataFrame.unionByName, levels).groupBy("mask", "key")
-    return buckets.agg(F.collect_set("node").alias("nodes")).select("nodes").mapInArrow(verify, LINKS)
+    members = buckets.agg(F.collect_set("node").alias("nodes")).select("nodes")
+    return members.mapInArrow(verify, LINKS)
 
 
 def _signed(bits: int) -> int:

@@ -93,12 +93,11 @@ def remove_repeats(
     A character that loses some of its bytes goes altogether. Null texts stay null.
     """
     boxed = box(docs, doc_id=F.col(id_col), text=F.col(text_col))
+    # The text travels beside the row, so the row need not carry it too.
+    slim = boxed.withColumn("row", F.col("row").withField(text_col, F.lit("")))
     cleaned = F.arrow_udf(_whole_characters, "string")("kept", "removed")
-    text = F.when(F.col("row")[text_col].isNotNull(), cleaned)
-    # The text travels once: beside the row, which keeps only whether it was null.
-    slim = boxed.withColumn("row", F.col("row").withField(text_col, F.substring("text", 1, 0)))
-    found = find_repeats(slim, min_bytes)
-    return unbox(found.select(F.col("row").withField(text_col, text).alias("row")))
+    row = F.col("row").withField(text_col, F.when(F.col("text").isNotNull(), cleaned))
+    return unbox(find_repeats(slim, min_bytes).select(row.alias("row")))
 
 
 def _repeated_spans(texts: DataFrame, window: int, grams: int, anchor_bytes: int) -> DataFrame:
@@ -150,7 +149,9 @@ def _shared_pieces(pieces: DataFrame) -> DataFrame:
 
 def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """The wanted pieces as texts in their own right, keyed by anchor and digest."""
-    taken = wanted.join(texts.drop("copies"), _TEXT).select("data", F.inline("requests"))
+    # Referring to the text here makes Spark read it once, rather than once for every piece.
+    requests = F.inline(F.when(F.length("data") > 0, F.col("requests")))
+    taken = wanted.join(texts.drop("copies"), _TEXT).select("data", requests)
     return taken.select(
         F.col("anchor").alias("owner"),
         F.col("digest").alias("version"),
@@ -193,7 +194,8 @@ def _pieces(batch: pa.RecordBatch, window: int, grams: int) -> Iterator[pa.Recor
         rows = np.searchsorted(bounds, starts, side="right") - 1
         inside = ends <= bounds[rows + 1]
         starts, ends, rows = starts[inside], ends[inside], rows[inside]
-        digests = (xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+        extents = zip(starts.tolist(), ends.tolist())
+        digests = (xxhash.xxh3_64_intdigest(view[start:end]) for start, end in extents)
         yield pa.record_batch(
             {name: batch[name].take(rows) for name in (*_TEXT, "copies")}
             | {
@@ -272,5 +274,6 @@ def _whole_characters(kept: pa.Array, removed: pa.Array) -> pa.Array:
             parts.append(data[done : run["start"] - gone])
             done = run["start"] - gone
             gone += run["end"] - run["start"]
-        texts.append("".join(part.decode(errors="ignore") for part in [*parts, data[done:]]).encode())
+        parts.append(data[done:])
+        texts.append("".join(part.decode(errors="ignore") for part in parts).encode())
     return pa.array(texts, pa.string())

@@ -11,6 +11,7 @@ attempt per task. A lost executor can leave a stray file, but never one that rea
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -56,8 +57,8 @@ def write_token_files(
     65,536 ids; an id that does not fit is an error.
 
     A null or empty text is its end id alone, and a text of any length is one frame. Null ids come
-    last. Rows with the same id are all written, ordered by text. Other columns are ignored, and
-    no rows give an empty manifest.
+    last. Rows with the same id are all written, ordered by their texts' CRC-32. Other columns are
+    ignored, and no rows give an empty manifest.
     """
     target = Folder(docs.sparkSession, folder)
     if target.exists(f"{MANIFEST}/_SUCCESS"):
@@ -74,8 +75,7 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist(written, _FILES)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    ordered = texts.withColumn("tie", F.crc32("text")).orderBy(F.asc_nulls_last("doc_id"), "tie")
     ids = token_ids(docs.sparkSession, F.col("text"), tokenizer, end_id)
     files = ordered.select("doc_id", ids.alias("ids")).mapInArrow(write_partition, _FILES_DDL)
     # One row per file, whose names sort in the order of their documents.
@@ -105,6 +105,11 @@ def read_token_files(
     return one_per_task.mapInArrow(read_files, "doc_id long, start long, ids binary")
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 def _write_files(
     documents: Iterator[tuple[int | None, np.ndarray]],
     uri: str,
@@ -113,7 +118,7 @@ def _write_files(
     level: int,
 ) -> Iterator[dict]:
     """Write one task's documents, and describe each file once it is complete."""
-    filesystem, root = FileSystem.from_uri(uri)
+    filesystem, root = _open_folder(uri)
     filesystem.create_dir(root)
     partition, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
     for number, first in enumerate(documents):
@@ -139,7 +144,7 @@ def _may_hold(entry: dict, wanted: np.ndarray) -> bool:
 
 
 def _read_file(uri: str, entry: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    filesystem, root = FileSystem.from_uri(uri)
+    filesystem, root = _open_folder(uri)
     with filesystem.open_input_file(f"{root}/{entry['file']}") as file:
         reader = seekable.Reader(file)
         frames = np.arange(len(reader.doc_ids))

@@ -66,7 +66,7 @@ def token_ids(spark: SparkSession, text: Column, path: str, end_id: int) -> Colu
 def join_words(
     words: pa.Array, first_words: np.ndarray, ids_of: Callable[[list[bytes]], list[bytes]]
 ) -> pa.Array:
-    """Look up each distinct word once, and join the ids of the words from each first to the next."""
+    """The ids of each text, whose words start at ``first_words``. A word is looked up once."""
     coded = words.dictionary_encode()
     ids = pa.array(ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
     data, bounds = byte_view(ids.take(coded.indices))
@@ -120,6 +120,10 @@ def _works_wordwise(definition: dict) -> bool:
     def maps_bytes(step: dict) -> bool:
         return step["type"] == "ByteLevel" and not step["add_prefix_space"]
 
+    def lies_within_a_word(token: dict) -> bool:
+        strips = token["lstrip"] or token["rstrip"]
+        return not strips and re.fullmatch(r"<[\w|/]+>", token["content"]) is not None
+
     splitters = steps("pre_tokenizer", "pretokenizers")
     return bool(
         splitters
@@ -127,10 +131,7 @@ def _works_wordwise(definition: dict) -> bool:
         and all(step == _WORDWISE_SPLIT or maps_bytes(step) for step in splitters)
         and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and not definition["model"].get("dropout")
-        and all(
-            re.fullmatch(r"<[\w|/]+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
-            for token in definition["added_tokens"]
-        )
+        and all(map(lies_within_a_word, definition["added_tokens"]))
     )
 
 

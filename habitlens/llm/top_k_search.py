@@ -50,8 +50,8 @@ def top_k_products(
     padded with zeros. Repeated rows are each answered and each found. Other columns are ignored.
     """
     sides = (queries, vectors)
-    exact = all(isinstance(side.schema[vector_col].dataType.elementType, IntegralType) for side in sides)
-    kind = "long" if exact else "double"
+    types = (side.schema[vector_col].dataType.elementType for side in sides)
+    kind = "long" if all(isinstance(element, IntegralType) for element in types) else "double"
     queries, vectors = (_with_lengths(side, id_col, vector_col, kind) for side in sides)
 
     vectors, total = number_rows(vectors, F.desc("length"), "id")
@@ -64,36 +64,46 @@ def top_k_products(
 
     def search(blocks: DataFrame, shards: DataFrame) -> DataFrame:
         tiles = blocks.groupBy("block", "shard").cogroup(shards.groupBy("block", "shard"))
-        return tiles.applyInArrow(search_tile, f"position long, query_id long, vec_id long, score {kind}")
+        found = f"position long, query_id long, vec_id long, score {kind}"
+        return tiles.applyInArrow(search_tile, found)
 
     def best_of(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("position").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
-
     longest = vectors.where(F.col("position") < shard_rows)
     seeds = search(
         queries.withColumns({"shard": F.lit(0).cast("long"), "threshold": F.lit(-np.inf)}),
-        longest.withColumn("block", every(parts_needed(asked, block_rows))),
+        longest.withColumn("block", _every(parts_needed(asked, block_rows))),
     )
     seeds = settle(best_of(seeds), "seeds")
 
-    kth = seeds.where(F.col("rank") == k).select("position", F.col("score").cast("double").alias("threshold"))
-    queries = settle(queries.join(kth, "position", "left").fillna(-np.inf, ["threshold"]), "queries")
+    threshold = F.col("score").cast("double").alias("threshold")
+    kth = seeds.where(F.col("rank") == k).select("position", threshold)
+    queries = queries.join(kth, "position", "left").fillna(-np.inf, ["threshold"])
+    queries = settle(queries, "queries")
+    tiles = settle(_tiles_to_search(queries, vectors, parts_needed(total, shard_rows)), "tiles")
+    others = search(queries.join(tiles, "block"), vectors.join(tiles, "shard"))
+    best = best_of(others.unionByName(seeds.drop("rank")))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+
+def _tiles_to_search(queries: DataFrame, vectors: DataFrame, shards: int) -> DataFrame:
+    """Each block with the further shards whose longest vector could reach one of its thresholds."""
     needed = F.when(F.col("threshold") > 0, F.col("threshold") / F.col("length")).otherwise(0)
     reach = vectors.where(F.col("shard") > 0).groupBy("shard").agg(F.max("length").alias("reach"))
-    tiles = (
+    return (
         queries.groupBy("block")
         .agg(F.min(needed).alias("needed"))
-        .withColumn("shard", every(parts_needed(total, shard_rows)))
+        .withColumn("shard", _every(shards))
         .join(reach, "shard")
         .where(F.col("reach") >= F.col("needed") * (1 - _SLACK))
+        .select("block", "shard")
     )
-    tiles = settle(tiles.select("block", "shard"), "tiles")
-    others = search(queries.join(tiles, "block"), vectors.join(tiles, "shard"))
-    return best_of(others.unionByName(seeds.drop("rank"))).select("query_id", "rank", "vec_id", "score")
 
 
 def _with_lengths(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:
@@ -101,9 +111,9 @@ def _with_lengths(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> D
         F.col(id_col).cast("long").alias("id"),
         F.col(vector_col).cast(f"array<{kind}>").alias("vector"),
     ).where(F.col("id").isNotNull() & is_finite_vector(F.col("vector")))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     limit = _LONGEST_INTEGER_VECTOR if kind == "long" else np.inf
-    return usable.withColumn("length", length).where(F.col("length") < limit)
+    return usable.withColumn("length", F.sqrt(squares)).where(F.col("length") < limit)
 
 
 def _search(block: pa.Table, shard: pa.Table, k: int, bucket_rows: int) -> pa.Table:
@@ -139,8 +149,8 @@ def _search(block: pa.Table, shard: pa.Table, k: int, bucket_rows: int) -> pa.Ta
         thresholds[asker[order[rank == k - 1]]] = score[order[rank == k - 1]]
         asker, row, score = (values[order[rank < k]] for values in (asker, row, score))
 
-    position = block["position"].to_numpy()[asker]
-    return pa.table({"position": position, "query_id": query_ids[asker], "vec_id": ids[row], "score": score})
+    found = [block["position"].take(asker), query_ids[asker], ids[row], score]
+    return pa.table(found, names=["position", "query_id", "vec_id", "score"])
 
 
 def _unpruned_products(
@@ -178,7 +188,9 @@ def _unpruned_products(
     return products
 
 
-def _verify(queries: np.ndarray, vectors: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _verify(
+    queries: np.ndarray, vectors: np.ndarray, askers: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
     """Products of the given pairs in the vectors' own type, summed in the order of the axes."""
     scores = np.zeros(len(rows), vectors.dtype)
     for axis in range(vectors.shape[1]):

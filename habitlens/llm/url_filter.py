@@ -21,6 +21,8 @@ BROADCAST_BYTES = 16 << 20
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# Any subdomains, a rule's host, the end of the URL's host, and the rule's path.
+_RULE_REGEX = r"(?s)\A(?:[^/]*\.)?%s(?![^/])%s"
 # A token of a rule is whole unless a wildcard, or the open end of the path, could extend it.
 _WHOLE_TOKEN = r"(?<![A-Za-z0-9*])[A-Za-z0-9]+(?=[^A-Za-z0-9*])"
 _TOKEN_BREAK = r"[^A-Za-z0-9]+"
@@ -117,7 +119,7 @@ def _token_choices(rules: DataFrame) -> DataFrame:
 
     host = _lower(F.substring_index("rule", "/", 1))
     path = F.regexp_extract("rule", r"(?s)/.*", 0)
-    regex = F.format_string(r"(?s)\A(?:[^/]*\.)?%s(?![^/])%s", pattern(host, "[^/]*"), pattern(path, ".*"))
+    regex = F.format_string(_RULE_REGEX, pattern(host, "[^/]*"), pattern(path, ".*"))
     # A rule without a path ends where the URL's host does, which closes its last token.
     literal = F.concat(host, F.when(path == "", "/").otherwise(path))
     whole = F.array_distinct(F.regexp_extract_all(literal, F.lit(_WHOLE_TOKEN), 0))

@@ -39,9 +39,13 @@ def model(spark, sample_dir):
 def test_unseen_wordings_get_their_family_and_lookalikes_none(spark, model):
     assert not UNSEEN.keys() & {text for _, text in license_texts.labelled_paragraphs()}
     rng = Random(16)
-    cases = [(f"{prose(rng, 30)}.\n{text}", (family,) * bool(family)) for text, family in UNSEEN.items()]
+    cases = [
+        (f"{prose(rng, 30)}.\n{text}", (family,) if family else ())
+        for text, family in UNSEEN.items()
+    ]
     cases += [(text, ()) for text in [None, *AWKWARD_TEXTS]]
-    cases += [(f"MIT License\n\n{prose(rng, 30_000)} all rights reserved", ("MIT", "proprietary"))] * 2
+    long = f"MIT License\n\n{prose(rng, 30_000)} all rights reserved"
+    cases += [(long, ("MIT", "proprietary"))] * 2
     rows = [(None, text) for text, _ in cases]
     docs = frame(spark, DOCUMENTS, rows, clashing="licenses words family row")
     found = scan_licenses(docs, model).collect()

@@ -39,7 +39,7 @@ def test_groups_equal_those_of_all_pairs_and_one_row_of_each_stays(spark):
     long = prose(rng, 1500)
     texts = [*AWKWARD_TEXTS, None, "A b", "a\vB", "É", "é", "very long " * 40_000 + "end"]
     texts += [f"{long} {prose(rng, extra)}" for extra in range(8)] + [prose(rng, 50)] * 3
-    rows = [*enumerate(texts), (3, texts[3]), (4, "another text, same id"), (None, long), (None, "x")]
+    rows = [*enumerate(texts), (3, texts[3]), (4, "same id"), (None, long), (None, "x")]
     docs = frame(spark, DOCUMENTS, rows, clashing="node root row owner fingerprint")
 
     ids, prints = [row[0] for row in rows], [fingerprint_by_hand(row[1]) for row in rows]

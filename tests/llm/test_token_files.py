@@ -59,7 +59,7 @@ def test_documents_come_back_in_id_order_whole_or_on_request(spark, tmp_path):
     session.conf.set("spark.sql.shuffle.partitions", "3")
     rng, path, folder = Random(11), tokenizer_path("word_bpe_49k.json"), tmp_path / "a corpus"
     texts = [*AWKWARD_TEXTS, None, prose(rng, 20_000), *(prose(rng, 40) for _ in range(20))]
-    rows = [(-5, "first"), *enumerate(texts), (99, "a"), (99, "a"), (99, "b"), (None, "last")]
+    rows = [(-5, "first"), *enumerate(texts), (99, "b"), (99, "a"), (99, "a"), (None, "last")]
     tokenizer, expected, start = Tokenizer.from_file(path), [], 0
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
