@@ -161,21 +161,34 @@ def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _anchors(data: np.ndarray, window: int, grams: int) -> np.ndarray:
-    """For every window of ``data``, the least hash of its ``grams`` grams."""
+def _anchors(data: np.ndarray, window: int, grams: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window, the least hash of its ``grams`` grams, and whether the first has it."""
     values, length, gram = data.astype(np.uint64) + 1, 1, window - grams + 1
     while length < gram:
         step = min(length, gram - length)
         mixed = values[:-step] * np.uint64(_ODD_MULTIPLIER)
         values = (mixed ^ mixed >> 29) + values[step:] * np.uint64(2 * length + 1)
         length += step
-    values, covered = values * np.uint64(_ODD_MULTIPLIER), 1
-    values = values.view(np.int64)
+    hashes = (values * np.uint64(_ODD_MULTIPLIER)).view(np.int64)
+    least, covered = hashes, 1
     while covered < grams:
         step = min(covered, grams - covered)
-        values = np.minimum(values[:-step], values[step:])
+        least = np.minimum(least[:-step], least[step:])
         covered += step
-    return values
+    return least, least == hashes[: len(least)]
+
+
+def _run_edges(anchors: np.ndarray, leaves: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    """Where runs of windows start: at a new anchor, at the edge of a text, and in periodic text.
+
+    If an anchor's gram leaves the window and an equal one takes over, the run may repeat itself.
+    It is cut once there, so that its anchor counts as occurring twice.
+    """
+    changes = 1 + np.flatnonzero(anchors[1:] != anchors[:-1])
+    edges = np.union1d(changes, text_edges.clip(0, len(anchors)))
+    takeovers = 1 + np.flatnonzero(leaves)
+    _, first_of_run = np.unique(edges.searchsorted(takeovers), return_index=True)
+    return np.union1d(edges, takeovers[first_of_run])
 
 
 def _pieces(batch: pa.RecordBatch, window: int, grams: int) -> Iterator[pa.RecordBatch]:
@@ -185,9 +198,8 @@ def _pieces(batch: pa.RecordBatch, window: int, grams: int) -> Iterator[pa.Recor
     text_edges = np.concatenate([bounds, bounds - window + 1])
     for stretch in batched(range(0, len(data) - window + 1, step), _STRETCHES_PER_BATCH):
         parts = [_anchors(data[at : at + step + window - 1], window, grams) for at in stretch]
-        anchors, low = np.concatenate(parts), stretch[0]
-        changes = low + 1 + np.flatnonzero(anchors[1:] != anchors[:-1])
-        edges = np.union1d(changes, text_edges.clip(low, low + len(anchors)))
+        (anchors, leaves), low = map(np.concatenate, zip(*parts)), stretch[0]
+        edges = low + _run_edges(anchors, leaves, text_edges - low)
         counts = -(-np.diff(edges) // grams)
         starts = edges[:-1].repeat(counts) + grams * ranges(0, counts)
         ends = np.append(starts[1:], edges[-1]) + window - 1

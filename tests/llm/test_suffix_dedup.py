@@ -58,6 +58,14 @@ def test_strings_of_400_bytes_go_and_shorter_ones_stay(spark):
     assert_finds_all(spark, rows, 400)
 
 
+@pytest.mark.parametrize("window", [1, 12])
+def test_short_periods_and_chance_repeats_are_found(spark, window):
+    rng = Random(window)
+    texts = [(rng.randbytes(rng.randint(1, 4)).hex() * 9)[: rng.randint(9, 22)] for _ in range(300)]
+    texts += ["".join(rng.choices("ab\0", k=rng.randrange(60))) for _ in range(300)]
+    assert_finds_all(spark, list(enumerate(texts)), window)
+
+
 def test_crowded_anchors_are_split_without_losing_a_match(spark):
     rng = Random(5)
     passage = prose(rng, 20)
