@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,23 +12,31 @@ from habitlens.functions.columns import ColumnOrName, column
 # Any JSON object matches this schema, and the parser skips its members.
 ANY_OBJECT = "struct<_: string>"
 
+# Session settings under which the last of a repeated member wins, as in a browser.
+LAST_MEMBER_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 # Spark's parsers stop at the end of the first value; the frame makes them see what follows it.
-# from_json is the faster of them, but drops a whole list for one misshapen element, so the text
+# Text that closed the frame itself would have to add a member or guess the names of these two.
+_FIRST, _LAST = (f"{place}-{secrets.token_hex(8)}" for place in ("first", "last"))
+_FRAMED = """concat('{{"frame":{{"{first}":[', {col}, '],"{last}":[]}}}}')"""
+_CONTENT = f"""if(
+    map_keys(f.frame) = array('{_FIRST}', '{_LAST}') AND size(f.frame['{_FIRST}']) = 1,
+    f.frame['{_FIRST}'][0], NULL)"""
+# from_json is the faster parser, but drops a whole list for one misshapen element, so the text
 # that it rejects goes on to the variant parser, which does not.
-_FRAMED = """concat('{{"items":[', {col}, '],"closed":true}}')"""
 _PARSE = """coalesce(
     transform(
-        array(from_json({framed}, 'items array<{schema}>, closed boolean, rejected string', map(
+        array(from_json({framed}, 'frame map<string, array<{schema}>>, rejected string', map(
             'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', 'false',
             'columnNameOfCorruptRecord', 'rejected'))),
-        f -> if(f.rejected IS NULL AND f.closed AND size(f.items) = 1, f.items[0], NULL))[0],
+        f -> if(f.rejected IS NULL, {content}, NULL))[0],
     transform(
         array(try_variant_get(
-            try_parse_json({framed}), '$', 'struct<items: array<{schema}>, closed: boolean>')),
-        f -> if(f.closed AND size(f.items) = 1, f.items[0], NULL))[0])"""
+            try_parse_json({framed}), '$', 'struct<frame: map<string, array<{schema}>>>')),
+        f -> {content})[0])"""
 
 
 def parse(col: str, schema: str) -> Column:
@@ -36,7 +46,8 @@ def parse(col: str, schema: str) -> Column:
     (object or array), so cut-off text yields nothing rather than its first half. Inside the
     value, a member of an unexpected shape is null and its neighbours survive.
     """
-    return F.expr(_PARSE.format(framed=_FRAMED.format(col=f"`{col}`"), schema=schema))
+    framed = _FRAMED.format(col=f"`{col}`", first=_FIRST, last=_LAST)
+    return F.expr(_PARSE.format(framed=framed, schema=schema, content=_CONTENT))
 
 
 def text_members(col: str, *names: str) -> Column:
@@ -56,7 +67,10 @@ def entry_count(text: ColumnOrName) -> Column:
 
 
 def members(text: ColumnOrName) -> Column:
-    """A JSON object's members as a map from name to JSON text; null for any other value."""
+    """A JSON object's members as a map from name to JSON text; null for any other value.
+
+    A repeated member is an error unless the session runs under ``LAST_MEMBER_WINS``.
+    """
     values = F.try_variant_get(F.parse_json(text), "$", "map<string, variant>")
     return F.transform_values(values, lambda _, value: F.to_json(value))
 

@@ -6,14 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from habitlens.functions.json_text import LAST_MEMBER_WINS
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A hand-edited snapshot may repeat a member; the last one wins, as in a browser.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    **LAST_MEMBER_WINS,
     # JSON compresses so well that even a file of a few megabytes is work for several cores.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column costs more than planning a small query.

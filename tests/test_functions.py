@@ -80,6 +80,8 @@ def test_only_one_well_formed_object_parses(spark):
     well_formed = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"closed": false, "rejected": "x"}']
     others = ['{"a": 1', '{"a": 1}}', "{} {}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
     others += ['{"a": 1,}', '{"a": "\t"}', "[{}]", "null", '"{}"', '""', "7", "", None]
+    # Made up to close the parser's frame early.
+    others += ['{"a": 1}],"x":[1', '{}],"items":[{}', '{}]},"frame":{"items":[{}', "{}]}} x"]
     cases = dict.fromkeys(well_formed, True) | dict.fromkeys(others, False)
     assert_maps(spark, json_text.is_object("text"), cases)
 
