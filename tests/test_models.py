@@ -249,3 +249,31 @@ def test_topic_volumes_add_up_to_all_complaints(spark, request, folder):
             WHERE rating IN (1, 2) GROUP BY 1""",
     )
     assert rows(weekly) == expected
+
+
+def test_every_complaint_word_counts_however_many_there_are(spark):
+    # Reviews made up for the test: 3,000 common words, and three complaints with a rarer one.
+    texts = [(1, " ".join(f"w{theme}x{n}" for n in range(1500))) for theme in (1, 2)] * 4
+    texts += [(1, "rare")] * 3 + [(5, "fine")]
+    reviews = frame(
+        spark,
+        "rating int, body string, title string, written_at timestamp_ntz",
+        [(*text, None, "2026-06-03") for text in texts],
+    )
+    found = review_text.review_topics(reviews, topics=3, typical_words=1)
+    assert rows(found, "reviews", "words") == [(3, "rare"), (4, "w1x0"), (4, "w2x0")]
+
+
+def test_a_rare_word_counts_beside_any_number_of_commoner_ones(spark, tmp_path):
+    # Reviews made up for the test.
+    common = " ".join(f"w{n}" for n in range(270_000))
+    past = [(1, common), (5, common)] * 2 + [(1, "awful"), (5, "lovely")] * 2
+    reviews = frame(
+        spark,
+        "rating int, body string, title string, written_at timestamp_ntz",
+        [(*text, None, "2026-01-01") for text in past]
+        + [(None, word, None, "2026-07-01") for word in ("awful", "lovely")],
+    ).withColumns({"store": F.lit("ios"), "review_id": F.left("body", F.lit(9))})
+    scored = review_text.classify_low_reviews(reviews, AS_OF, str(tmp_path / "model"))
+    scores = dict(rows(scored, "review_id", "score"))
+    assert scores["awful"] > scores["lovely"]
