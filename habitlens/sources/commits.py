@@ -13,7 +13,7 @@ COMMIT_FEED = Feed("struct<sha: string, commit: struct<author: struct<date: stri
 def read_commits(pages: DataFrame) -> DataFrame:
     """One row per commit of every good page, repeats included, its author date as written."""
     listed = pages.select(
-        "page_id", "repo", F.posexplode(COMMIT_FEED.elements()).alias("pos", "entry")
+        "page_id", "repo", F.posexplode(COMMIT_FEED.elements(pages)).alias("pos", "entry")
     )
     return listed.select(
         "page_id",

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitlens.sources.schemas import COLUMNS, check_schema
+from habitlens.sources.schemas import COLUMNS, check_schema, columns_of
 
 
 @dataclass(frozen=True)
@@ -17,17 +17,19 @@ class Database:
 
     ``properties`` holds the user, the password and other JDBC options. ``tables`` maps our table
     names to the database's, or to an aliased subquery that renames or casts its columns.
+    ``text_ids`` says that user ids are text.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
+    text_ids: bool = False
 
     def scan(self, spark: SparkSession, table: str) -> DataFrame:
         """The declared columns of a table, read over several connections split by its key."""
         relation = self.tables.get(table, table)
-        key, key_type = next(iter(COLUMNS[table].items()))
+        key, key_type = next(iter(columns_of(table, self.text_ids).items()))
         if key_type == "string":
             rows = self._read(spark, relation, predicates=_by_last_digit(key))
         else:
@@ -43,7 +45,7 @@ class Database:
             )
         found = [name.lower() for name in rows.columns]
         rows = rows.toDF(*found).select(*(name for name in COLUMNS[table] if name in found))
-        check_schema(table, rows)
+        check_schema(table, rows, self.text_ids)
         return rows
 
     def _read(self, spark: SparkSession, relation: str, **split: object) -> DataFrame:
@@ -53,5 +55,5 @@ class Database:
 
 def _by_last_digit(key: str) -> list[str]:
     """Disjoint conditions that cover every value of a text key, in any dialect and collation."""
-    endings = [f"{key} LIKE '%{digit}'" for digit in string.digits]
+    endings = [f"{key} LIKE '%{digit}'" for digit in string.digits + "abcdef"]
     return [*endings, f"{key} IS NULL OR NOT ({' OR '.join(endings)})"]

@@ -37,9 +37,21 @@ class Feed:
     element: str
     member: str | None = None
 
-    def elements(self) -> Column:
-        """A page's list; null if the page is bad or has none."""
-        return self._list_in(self._body())
+    def parse(self, pages: DataFrame) -> DataFrame:
+        """The pages with their lists worked out, for a job that caches them for several uses.
+
+        The other methods then parse nothing again. Only bad pages keep their ``body``.
+        """
+
+        def listed(body: Column) -> Column:
+            return F.when(body.isNotNull(), F.coalesce(self._list_in(body), F.array()))
+
+        parsed = pages.withColumn(self._parsed, let(self._body(), listed))
+        return parsed.withColumn("body", F.when(~self._is_good(parsed), F.col("body")))
+
+    def elements(self, pages: DataFrame) -> Column:
+        """The list of each of the pages; null or empty if the page is bad or has none."""
+        return F.col(self._parsed) if self._parsed in pages.columns else self._list_in(self._body())
 
     def element_count(self) -> Column:
         """The length of a page's list, 0 if it has none; null exactly if the page is bad."""
@@ -51,12 +63,20 @@ class Feed:
 
     def good_pages(self, pages: DataFrame) -> DataFrame:
         """The pages that can be used."""
-        return pages.where(self.element_count().isNotNull())
+        return pages.where(self._is_good(pages))
 
     def bad_pages(self, pages: DataFrame) -> DataFrame:
         """The other pages, each with its ``reason``: ``failed`` or ``malformed``."""
         reason = F.when(answered(), "malformed").otherwise("failed")
-        return pages.where(self.element_count().isNull()).withColumn("reason", reason)
+        return pages.where(~self._is_good(pages)).drop(self._parsed).withColumn("reason", reason)
+
+    @property
+    def _parsed(self) -> str:
+        return f"parsed_{self.member or 'body'}"
+
+    def _is_good(self, pages: DataFrame) -> Column:
+        parsed = self._parsed in pages.columns
+        return (F.col(self._parsed) if parsed else self.element_count()).isNotNull()
 
     def _body(self) -> Column:
         listed = f"array<{self.element}>"

@@ -32,6 +32,7 @@ PLAY_FEED = Feed(
     """,
     member="reviews",
 )
+STORE_FEEDS = {IOS: IOS_FEED, PLAY: PLAY_FEED}
 # Whether a page is good does not depend on its store: both answer with a JSON object.
 REVIEW_PAGES = Feed(json_text.ANY_OBJECT, member="data")
 
@@ -44,10 +45,11 @@ def read_reviews(pages: DataFrame) -> DataFrame:
     """
 
     def listed(store: str, feed: Feed) -> Column:
-        return F.coalesce(F.when(F.col("store") == store, feed.elements()), F.array()).alias(store)
+        own = F.when(F.col("store") == store, feed.elements(pages))
+        return F.coalesce(own, F.array()).alias(store)
 
     # One of the two lists is empty, so each pair holds one store's element and a null.
-    entries = F.arrays_zip(listed(IOS, IOS_FEED), listed(PLAY, PLAY_FEED))
+    entries = F.arrays_zip(*(listed(*named) for named in STORE_FEEDS.items()))
     place = ["store", "pulled_at", "page", "page_id"]
     copies = pages.select(*place, F.posexplode(entries).alias("pos", "entry"))
 

@@ -70,7 +70,28 @@ TEAM_TABLES = {
     },
 }
 
-COLUMNS = APP_TABLES | PAGE_TABLES | TEAM_TABLES
+EXPORT_TABLES = {
+    "review_export": {
+        "export_id": "bigint",
+        "written_at": "timestamp_ntz",
+        "rating": "int",
+        "lang": "string",
+        "body": "string",
+        "translation": "string",
+        "replied_at": "timestamp_ntz",
+    },
+}
+
+COLUMNS = APP_TABLES | PAGE_TABLES | TEAM_TABLES | EXPORT_TABLES
+
+# The tables whose rows belong to a user, and the column that names that user.
+USER_COLUMNS = {
+    "app_users": "id",
+    "identities": "id",
+    "activity": "user_id",
+    "subscriptions": "user_id",
+    "streaks": "user_id",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -82,9 +103,15 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
-def check_schema(table: str, rows: DataFrame) -> None:
+def columns_of(table: str, text_ids: bool = False) -> dict[str, str]:
+    """A table's columns and types, in an app whose user ids are numbers or else opaque text."""
+    as_text = text_ids and table in USER_COLUMNS
+    return COLUMNS[table] | ({USER_COLUMNS[table]: "string"} if as_text else {})
+
+
+def check_schema(table: str, rows: DataFrame, text_ids: bool = False) -> None:
     """Raise ``SchemaMismatch`` naming every column that is missing, extra or of another type."""
-    declared, found = COLUMNS[table], dict(rows.dtypes)
+    declared, found = columns_of(table, text_ids), dict(rows.dtypes)
     problems = [
         f"{name}: expected {declared.get(name, 'no such column')}, found {found.get(name, 'none')}"
         for name in declared | found

@@ -11,11 +11,21 @@ from habitlens.functions.dates import leading_day
 
 # Positions of the cells that are used. Rows are ragged, so any of them may be absent.
 _CELLS = {"ts": 0, "editor": 1, "change_type": 7}
+_CHANGE_CELLS = {"tab": 2, "cell": 3, "value": 6}
 
 
 def read_edits(edit_log: DataFrame) -> DataFrame:
     """Every log row with its time stamp text, editor and change type."""
-    cells = (F.get("cells", position).alias(name) for name, position in _CELLS.items())
+    return _read_cells(edit_log, _CELLS)
+
+
+def read_changes(edit_log: DataFrame) -> DataFrame:
+    """Like ``read_edits``, with the ``tab`` and ``cell`` that changed and the new ``value``."""
+    return _read_cells(edit_log, _CELLS | _CHANGE_CELLS)
+
+
+def _read_cells(edit_log: DataFrame, positions: dict[str, int]) -> DataFrame:
+    cells = (F.get("cells", position).alias(name) for name, position in positions.items())
     return edit_log.select("row_no", *cells)
 
 

@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions import json_text
 from habitlens.sources.database import Database
-from habitlens.sources.schemas import COLUMNS, PAGE_TABLES, check_schema, ddl
+from habitlens.sources.schemas import COLUMNS, PAGE_TABLES, check_schema, columns_of, ddl
 from habitlens.storage.files import Folder
 from habitlens.storage.store import Store
 
-Source = str | Database | Store
+
+@dataclass(frozen=True)
+class Extracts:
+    """A folder of Parquet extracts. ``tables`` maps our table names to those of its files."""
+
+    folder: str
+    tables: Mapping[str, str] = field(default_factory=dict)
+    text_ids: bool = False
+
+    def path(self, table: str) -> str:
+        """Where a table's Parquet file or files lie."""
+        return extract_path(self.folder, self.tables.get(table, table))
+
+
+Source = str | Extracts | Database | Store
 
 
 def scan_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -24,11 +41,13 @@ def scan_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
         return source.scan(spark, table)
     if isinstance(source, Store):
         return source.read(table)
-    if table in PAGE_TABLES and _landed_as_files(spark, source, table):
-        return scan_page_files(spark, f"{source}/{table}", table)
-    if table == "edit_log" and _landed_as_files(spark, source, table):
-        return scan_sheet_files(spark, f"{source}/{table}")
-    return spark.read.schema(ddl(COLUMNS[table])).parquet(extract_path(source, table))
+    extracts = _as_extracts(source)
+    if not _landed_as_files(spark, extracts, table):
+        declared = columns_of(table, extracts.text_ids)
+        return spark.read.schema(ddl(declared)).parquet(extracts.path(table))
+    if table in PAGE_TABLES:
+        return scan_page_files(spark, f"{extracts.folder}/{table}", table)
+    return scan_sheet_files(spark, f"{extracts.folder}/{table}")
 
 
 def scan_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
@@ -36,14 +55,22 @@ def scan_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
     return [scan_table(spark, source, table) for table in tables]
 
 
-def scan_checked(spark: SparkSession, source: Source, table: str) -> DataFrame:
+def scan_checked(
+    spark: SparkSession, source: Source, table: str, extra_columns: bool = False
+) -> DataFrame:
     """Like ``scan_table``, but refuse an extract whose own schema is not the declared one.
 
-    Under a declared schema alone, a column that an extract lacks would read as all nulls.
+    Under a declared schema alone, a column that an extract lacks would read as all nulls. With
+    ``extra_columns``, an extract may hold more than is declared.
     """
-    if not isinstance(source, Database | Store):
-        check_schema(table, spark.read.parquet(extract_path(source, table)))
-    return scan_table(spark, source, table)
+    if isinstance(source, Database | Store):
+        return scan_table(spark, source, table)
+    extracts = _as_extracts(source)
+    if not _landed_as_files(spark, extracts, table):
+        found = spark.read.parquet(extracts.path(table))
+        ignored = set(found.columns) - COLUMNS[table].keys() if extra_columns else ()
+        check_schema(table, found.drop(*ignored), extracts.text_ids)
+    return scan_table(spark, extracts, table)
 
 
 def extract_path(folder: str, table: str) -> str:
@@ -85,7 +112,14 @@ def scan_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select((F.col("first_row") + F.col("pos")).alias("row_no"), "cells")
 
 
-def _landed_as_files(spark: SparkSession, folder: str, table: str) -> bool:
+def _as_extracts(source: str | Extracts) -> Extracts:
+    return source if isinstance(source, Extracts) else Extracts(source)
+
+
+def _landed_as_files(spark: SparkSession, extracts: Extracts, table: str) -> bool:
+    if table in extracts.tables or table not in (*PAGE_TABLES, "edit_log"):
+        return False
+    folder = extracts.folder
     return not has_extract(spark, folder, table) and Folder(spark, folder).exists(table)
 
 

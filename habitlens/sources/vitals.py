@@ -23,7 +23,7 @@ _DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 def _timeline_rows(pages: DataFrame) -> DataFrame:
     """Every listed row with its ``day``, and as ``number`` the text of the page's own metric."""
     place = ["page_id", "metric", "pulled_at"]
-    rows = pages.select(*place, F.posexplode(VITALS_FEED.elements()).alias("pos", "row"))
+    rows = pages.select(*place, F.posexplode(VITALS_FEED.elements(pages)).alias("pos", "row"))
 
     position = F.array_position("row.metrics.metric", F.col("metric")).cast("int")
     entry = F.get("row.metrics", position - 1)

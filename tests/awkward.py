@@ -71,6 +71,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for _ in range(120)
         ],
         "snapshots": _snapshots(),
+        "review_export": [
+            {
+                "written_at": _maybe(random, _moment(random)),
+                "rating": random.choice([None, 0, 1, 1, 5, 6]),
+                "replied_at": _maybe(random, _moment(random)),
+            }
+            for _ in range(400)
+        ],
     }
 
 
@@ -226,6 +234,8 @@ def _vitals_pages(random: Random) -> list[dict]:
 
 
 def _edit_log(random: Random) -> list[dict]:
+    places = Random(1)
+
     def stamp() -> str | None:
         # The night on which American clocks skip an hour, in steps around the session gap.
         moment = datetime(2026, 3, 7, 22) + timedelta(
@@ -240,7 +250,9 @@ def _edit_log(random: Random) -> list[dict]:
     def cells() -> list:
         editor = random.choice([None, "", "ann", "ann", "Ann", "bo"])
         kind = random.choice([None, "", "edit", "edit", "note", "system", "System", "error"])
-        return [stamp(), editor, "", "", "", "", "", kind][: random.choice([0, 1, 2, 7, 8, 8, 8])]
+        tab, cell, value = places.choices([None, "", "A1", "A1", "a1", "B2"], k=3)
+        logged = [stamp(), editor, tab, cell, "", "", value, kind]
+        return logged[: random.choice([0, 1, 2, 7, 8, 8, 8])]
 
     return [{"cells": cells()} for _ in range(300)]
 

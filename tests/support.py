@@ -138,6 +138,12 @@ def reopened(store: Store) -> Store:
     return Store(store.spark, store.folder.path(""))
 
 
+def rows_written(store: Store) -> int:
+    """How many rows the store's last commit wrote, over all its tables."""
+    files = Path(store.folder.path("")).glob(f"*/write=v{store.version}-*/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:

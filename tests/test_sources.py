@@ -140,6 +140,8 @@ def test_tables_are_read_over_several_database_connections(spark):
         "INSERT INTO people VALUES (1, '2026-03-08 02:30:00', 'en', 0), (90, NULL, NULL, 0)",
         "CREATE TABLE locations (cell VARCHAR(20), response VARCHAR(20))",
         "INSERT INTO locations VALUES ('1.000,2.003', '{}'), ('1.000,2.009', NULL), ('?', '{}')",
+        "CREATE TABLE identities (id VARCHAR(9), meta VARCHAR(9))",
+        "INSERT INTO identities VALUES ('0f', NULL), ('a7', '{}'), ('User-Z', '{}')",
         "CREATE TABLE streaks (user_id BIGINT, current_streak VARCHAR(9))",
     ):
         connection.createStatement().execute(statement)
@@ -151,5 +153,7 @@ def test_tables_are_read_over_several_database_connections(spark):
     assert "numPartitions=3" in physical_plan(users)
     cells = rows(scan_table(spark, database, "locations"), "cell")
     assert cells == [("1.000,2.003",), ("1.000,2.009",), ("?",)]
+    logins = scan_table(spark, Database(url, text_ids=True), "identities")
+    assert rows(logins, "id") == [("0f",), ("User-Z",), ("a7",)]
     with pytest.raises(SchemaMismatch, match="current_streak.*longest_streak"):
         scan_table(spark, database, "streaks")
