@@ -6,7 +6,7 @@ changes nothing and a stopped job resumes without losing or double counting rows
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import time
 from functools import partial
 from itertools import pairwise
@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.execution import cached, together
-from habitlens.functions.dates import Days
+from habitlens.functions.dates import Days, day_of
+from habitlens.jobs.maintenance import read_current
 from habitlens.operators import sketches, upserts
+from habitlens.operators.filters import CREATED_DAY
+from habitlens.operators.joins import stack
 from habitlens.operators.kpis import kpi_history
 from habitlens.operators.merging import carry_forward
 from habitlens.operators.reviews import REVIEW_KEY
@@ -41,32 +44,34 @@ def merge_user_sketches(store: Store, activity: DataFrame, batch: Batch) -> None
     store.commit(store.stage_merge("user_sketches", daily, sketches.merge_sketches), batch=batch)
 
 
+def append_activity(store: Store, activity: DataFrame, batch: Batch) -> None:
+    """Add check-ins, unchanged, to the stored log ``activity``, divided as it already is."""
+    if store.contains(batch):
+        return
+    if "activity" in store.tables and CREATED_DAY in store.read("activity").columns:
+        dated = activity.withColumn(CREATED_DAY, day_of("created_at"))
+        store.commit(store.stage_append("activity", dated, CREATED_DAY), batch=batch)
+    else:
+        store.commit(store.stage_append("activity", activity.drop(CREATED_DAY)), batch=batch)
+
+
 def upsert_checkins(store: Store, activity: DataFrame, batch: Batch) -> None:
-    """Apply check-ins to ``checkins``; rows without a full key go to ``unkeyed_checkins``."""
+    """Apply check-ins to ``checkins``; rows without a full key go to ``unkeyed_checkins``.
+
+    Backfilled dates touch many weeks, so a batch rewrites none of them. It appends one row for
+    each of its own keys, and reading or compacting the table folds those into the older rows.
+    """
     if store.contains(batch):
         return
-    rows = upserts.as_checkins(activity)
+    rows = upserts.merge_checkins(upserts.as_checkins(activity))
     staged = together(
         store.spark,
-        partial(store.stage_merge, "checkins", rows, upserts.merge_checkins, "week"),
+        partial(store.stage_append, "checkins", rows, "week"),
         partial(store.stage_append, "unkeyed_checkins", upserts.unkeyed_checkins(activity)),
     )
     store.commit(*staged, batch=batch)
 
 
-def stage_review_versions(
-    store: Store, name: str, pages: DataFrame, content: Sequence[str]
-) -> list[Table]:
-    """Stage a table of current reviews with the pages merged in, and then its bad pages."""
-    with cached(upserts.as_review_versions(read_reviews(pages), content)) as versions:
-        merge = upserts.merge_review_versions
-        return together(
-            store.spark,
-            partial(store.stage_merge, name, versions, merge, "week", locate_by=REVIEW_KEY),
-            partial(store.stage_append, f"{name}_bad_pages", REVIEW_PAGES.bad_pages(pages)),
-        )
-
-
 def upsert_reviews(store: Store, pages: DataFrame, batch: Batch) -> None:
     """Merge landed pages into ``reviews``, the all-time table where edits replace older copies.
 
@@ -74,8 +79,23 @@ def upsert_reviews(store: Store, pages: DataFrame, batch: Batch) -> None:
     """
     if store.contains(batch):
         return
+
+    def stage_reviews(versions: DataFrame) -> Table:
+        touched = None
+        if "reviews" in store.tables:
+            replaced = store.read("reviews").join(versions, REVIEW_KEY, "left_semi")
+            touched = store.part_of("reviews", stack(versions, replaced).select("week"))
+        merge = upserts.merge_review_versions
+        return store.stage_merge("reviews", versions, merge, "week", touched)
+
     content = ["rating", "body", "written_at"]
-    store.commit(*stage_review_versions(store, "reviews", pages, content), batch=batch)
+    with cached(upserts.as_review_versions(read_reviews(pages), content)) as versions:
+        staged = together(
+            store.spark,
+            partial(stage_reviews, versions),
+            partial(store.stage_append, "reviews_bad_pages", REVIEW_PAGES.bad_pages(pages)),
+        )
+    store.commit(*staged, batch=batch)
 
 
 class Upkeep(NamedTuple):
@@ -87,6 +107,7 @@ class Upkeep(NamedTuple):
 
 
 KEPT_TABLES = {
+    "activity": Upkeep("activity", "log_id", append_activity),
     "user_days": Upkeep("activity", "log_id", merge_user_days),
     "user_sketches": Upkeep("activity", "log_id", merge_user_sketches),
     "checkins": Upkeep("activity", "log_id", upsert_checkins),
@@ -112,7 +133,7 @@ def catch_up(store: Store, table: str, log: DataFrame, increments: int = 3) -> D
             upkeep.merge(store, increment, Batch(table, beyond - 1))
     elif table not in store.tables:
         upkeep.merge(store, log, Batch(f"{table} created"))
-    return store.read(table)
+    return read_current(store, table)
 
 
 def backfill_kpis(

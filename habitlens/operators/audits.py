@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +14,12 @@ from habitlens.domain import IOS, OUTCOME_LABELS
 from habitlens.functions.json_text import text_members
 from habitlens.functions.ratios import percent
 from habitlens.operators.filters import is_blank, time_window, with_user
-from habitlens.operators.joins import attach_scalars, densify, domain, spread_join, stack
+from habitlens.operators.joins import densify, domain, spread_join, stack
 from habitlens.sources.commits import COMMIT_FEED
 from habitlens.sources.pages import answered
 from habitlens.sources.reviews import IOS_FEED, PLAY_FEED
 from habitlens.sources.vitals import VITALS_FEED
+from habitlens.storage.workspace import materialize
 
 CHECKS = (
     "user_no_time",
@@ -109,31 +110,23 @@ def count_offences(offenders: DataFrame) -> DataFrame:
 
 
 def late_arrivals(
-    activity: DataFrame, bounds: Sequence[int] = (1, 2, 7, 14, 30), batches: int = 1000
+    activity: DataFrame, bounds: Sequence[int] = (1, 2, 7, 14, 30), stretch_rows: int = 1 << 20
 ) -> DataFrame:
     """How many check-ins arrive more than each of ``bounds`` days behind the newest before them.
 
-    Ids rise with arrival. Their range is cut into about ``batches`` equal parts, and a row is
-    compared with the latest write time of all earlier parts, as a stream's watermark would be.
+    Ids rise with arrival. The sorted log is cut into stretches of at most ``stretch_rows``, and a
+    row is compared with the running maximum of its own stretch and with all earlier stretches.
     """
-    div = partial(F.call_function, "div")
-    low, high, parts = F.min("log_id"), F.max("log_id"), F.lit(batches)
-    # Dividing before subtracting cannot overflow; the 2 makes up for both truncations.
-    ids = activity.agg(low.alias("low"), (div(high, parts) - div(low, parts) + 2).alias("width"))
-    width = F.col("width")
-    batch = (div(F.col("log_id"), width) - div(F.col("low"), width)).cast("int")
-    timed = attach_scalars(time_window(activity, "created_at"), ids).select(
-        batch.alias("batch"), "created_at"
-    )
-
-    newest = timed.groupBy("batch").agg(F.max("created_at").alias("newest"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        densify(newest, domain(activity.sparkSession, batch=range(batches + 2)), zeros=[])
-        .select(F.struct("batch", F.max("newest").over(earlier).alias("at")).alias("mark"))
-        .agg(F.sort_array(F.collect_list("mark"))["at"])
-    )
-    lags = timed.select((F.get(marks.scalar(), "batch") - F.col("created_at")).alias("lag"))
+    in_order = time_window(activity, "created_at").select("log_id", "created_at").orderBy("log_id")
+    stretch = F.call_function("div", F.monotonically_increasing_id(), F.lit(stretch_rows))
+    timed = materialize(in_order.withColumn("stretch", stretch), "arrivals")
+
+    newest = timed.groupBy("stretch").agg(F.max("created_at").alias("newest"))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = newest.select("stretch", F.max("newest").over(earlier).alias("mark"))
+    so_far = F.max("created_at").over(Window.partitionBy("stretch").orderBy("log_id"))
+    lag = F.greatest("mark", so_far) - F.col("created_at")
+    lags = timed.join(marks, "stretch").select(lag.alias("lag"))
     late = F.array(*(F.count_if(F.col("lag") > F.lit(timedelta(days=days))) for days in bounds))
     counts = lags.agg(F.count("*").alias("rows"), late.alias("late")).select(
         "rows", F.explode(F.map_from_arrays(F.lit(list(bounds)), "late")).alias("days", "checkins")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +50,36 @@ def first_per_group(
     return rows.withColumn("ord", rank).where(F.col("ord") <= k)
 
 
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], band: int = 4096
+) -> DataFrame:
+    """Per group, the whole number ``value`` at rank ``ceil(n * percent / 100)`` among its ``n``.
+
+    Counts per band of values locate each rank, and only that band is looked into. No window holds
+    more than a row per band or per value of one band, however large the group.
+    """
+    counts = rows.dropna(subset=value).groupBy(*keys, value).count()
+    counts = counts.withColumn("band", F.floor(F.col(value) / band))
+    group, size = Window.partitionBy(*keys), F.sum("size")
+    rank = F.call_function("div", F.col("total") * F.col("percent") + 99, F.lit(100))
+    located = (
+        counts.groupBy(*keys, "band")
+        .agg(F.sum("count").alias("size"))
+        .withColumn("total", size.over(group))
+        .withColumn("before", size.over(group.orderBy("band")) - F.col("size"))
+        .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("rank", rank - F.col("before"))
+        .where(F.col("rank").between(1, F.col("size")))
+    )
+    running = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value))
+    reached = counts.join(located, [*keys, "band"]).withColumn("reached", running >= F.col("rank"))
+    firsts = (
+        F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    )
+    return reached.where("reached").groupBy(*keys).agg(*firsts)
+
+
 def peak(value: str) -> list[Column]:
     """Aggregates for a daily series' greatest value and the earliest day that has it."""
     earliest_best = F.max_by("day", F.struct(value, -F.unix_date("day")))

@@ -145,3 +145,35 @@ def edit_sessions(edits: DataFrame, gap_minutes: int = 30) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def cell_history(changes: DataFrame) -> DataFrame:
+    """Every cell's numbered versions, each valid from its time until that of the next.
+
+    Of the changes in one second, the last logged wins. Versions are numbered within their day and
+    then offset by the cell's earlier days, so a window holds one day even of the busiest cell.
+    """
+    cell = ["tab", "cell"]
+    last = F.max_by(F.struct(or_default("value", "").alias("value"), "editor"), "row_no")
+    versions = (
+        drop_log_noise(changes)
+        .where((F.col("tab") != "") & (F.col("cell") != ""))
+        .groupBy(*cell, leading_time("ts").alias("valid_from"))
+        .agg(last.alias("last"), F.count("*").alias("edits"))
+        .dropna(subset="valid_from")
+        .withColumn("day", F.col("valid_from").cast("date"))
+    )
+    by_day = Window.partitionBy(*cell).orderBy("day")
+    days = versions.groupBy(*cell, "day").agg(
+        (F.sum(F.count("*")).over(by_day) - F.count("*")).alias("earlier"),
+        F.lead(F.min("valid_from")).over(by_day).alias("resumed_at"),
+    )
+    within_day = Window.partitionBy(*cell, "day").orderBy("valid_from")
+    return versions.join(days, [*cell, "day"]).select(
+        *cell,
+        (F.col("earlier") + F.row_number().over(within_day)).cast("int").alias("version"),
+        "last.*",
+        "valid_from",
+        F.coalesce(F.lead("valid_from").over(within_day), "resumed_at").alias("valid_to"),
+        "edits",
+    )

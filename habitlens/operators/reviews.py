@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from habitlens.domain import COMPLAINT_MAX_STARS, PLAY, STARS, STORES
 from habitlens.functions.columns import non_empty, or_default
-from habitlens.functions.dates import EPOCH, day_of, instant
+from habitlens.functions.dates import EPOCH, day_of, instant, seconds_between, week_of
 from habitlens.functions.ratios import percent, ratio
 from habitlens.operators.joins import densify, domain
-from habitlens.operators.ordering import first_per_group
+from habitlens.operators.ordering import exact_percentiles, first_per_group
 
 REVIEW_KEY = ["store", "review_id"]
 CARD_COUNT = 6
@@ -131,8 +131,10 @@ def ratings_by_segment(reviews: DataFrame) -> DataFrame:
     segment = non_empty(F.coalesce("territory", "device")).alias("segment")
     five_star = F.count_if(F.col("rating") == max(STARS)).alias("five_star")
     segments = rated(reviews).groupBy("store", segment).agg(*_count_and_mean(), five_star)
-    store_total = F.sum("five_star").over(Window.partitionBy("store"))
-    return segments.withColumn("five_star_share_pct", percent("five_star", store_total, 2))
+    totals = segments.groupBy("store").agg(F.sum("five_star").alias("total"))
+    by_store = totals.agg(F.map_from_entries(F.collect_list(F.struct("store", "total")))).scalar()
+    share = percent("five_star", F.try_element_at(by_store, F.col("store")), 2)
+    return segments.withColumn("five_star_share_pct", share)
 
 
 def reply_backlog(reviews: DataFrame, as_of: datetime) -> DataFrame:
@@ -142,6 +144,27 @@ def reply_backlog(reviews: DataFrame, as_of: datetime) -> DataFrame:
     return unanswered.select("review_id", "rating", "written_at", waiting, "device", "body")
 
 
+def reply_latency(reviews: DataFrame) -> DataFrame:
+    """Per week and stars: the reviews, those answered, and the median and 90th-percentile wait.
+
+    A reply that precedes the review, which was edited after it, is not ``timed``.
+    """
+    keys, written_at, replied_at = ["week_start", "stars"], F.col("written_at"), F.col("replied_at")
+    waits = rated(reviews.dropna(subset="written_at")).select(
+        week_of(written_at).alias("week_start"),
+        F.col("rating").alias("stars"),
+        replied_at,
+        F.when(replied_at >= written_at, seconds_between(written_at, replied_at)).alias("wait"),
+    )
+    counts = waits.groupBy(*keys).agg(
+        F.count("*").alias("reviews"),
+        F.count(replied_at).alias("replied"),
+        F.count("wait").alias("timed"),
+    )
+    percentiles = exact_percentiles(waits, keys, "wait", {"median_seconds": 50, "p90_seconds": 90})
+    return counts.join(percentiles, keys, "left")
+
+
 def rating_changes(copies: DataFrame) -> DataFrame:
     """Whether users change their stars, by store and by whether they got a reply.
 

@@ -181,3 +181,29 @@ def streaks_of_dates(dates: Column) -> Column:
         return state(day, length, F.greatest(before["longest_streak"], length))
 
     return F.aggregate(F.sort_array(dates), state(F.lit(None), F.lit(0), F.lit(0)), extend)
+
+
+def streak_outlooks(users: DataFrame, today: Column) -> DataFrame:
+    """From each user's kept ``dates``, their streaks as of today and as of each later kept date.
+
+    Scheduled check-ins so come into effect without a further update. ``known`` counts the dates,
+    which only ever grow, and thus tells a user's newer rows from older ones.
+    """
+    later = F.filter("dates", lambda day: day > today)
+    horizons = users.withColumn("horizon", F.explode(F.array_prepend(later, today)))
+    streaks = streaks_of_dates(F.filter("dates", lambda day: day <= F.col("horizon")))
+    derived = horizons.select("user_id", F.size("dates").alias("known"), F.inline(F.array(streaks)))
+    return derived.dropna(subset="last_date")
+
+
+def newest_outlooks(outlooks: DataFrame) -> DataFrame:
+    """Each user's ``streak_outlooks`` from the update that knew the most dates."""
+    recency = F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("known")))
+    return outlooks.withColumn("recency", recency).where("recency = 1").drop("recency").distinct()
+
+
+def streaks_on(outlooks: DataFrame, today: date) -> DataFrame:
+    """One row per user with their streaks on a day, which must not precede the last update."""
+    reached = outlooks.where(F.col("last_date") <= today)
+    newest = F.max(F.struct("known", "last_date", "last_streak", "longest_streak")).alias("newest")
+    return reached.groupBy("user_id").agg(newest).select("user_id", "newest.*").drop("known")

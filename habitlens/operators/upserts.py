@@ -73,10 +73,10 @@ def _week() -> Column:
     return week_of("activity_date").alias("week")
 
 
-def merge_checkins(stored: DataFrame, new: DataFrame) -> DataFrame:
+def merge_checkins(*parts: DataFrame) -> DataFrame:
     """The last written version of each check-in; a null time is earliest, and ids break ties."""
     merged = (
-        stored.unionByName(new)
+        stack(*parts)
         .groupBy(*CHECKIN_KEY)
         .agg(
             F.max(F.struct("created_at", "log_id", "status")).alias("last"),

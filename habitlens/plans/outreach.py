@@ -9,7 +9,7 @@ from habitlens.operators import outreach
 from habitlens.plans import sql_parts as sql
 from habitlens.settings import required_key, run_time
 from habitlens.snapshot.history import previous_document
-from habitlens.sources.sheet import read_edits
+from habitlens.sources.sheet import read_changes, read_edits
 from habitlens.sources.tables import scan_table, scan_tables
 from habitlens.storage.workspace import new_store
 
@@ -97,3 +97,24 @@ SELECT editor, min(time) AS started_at, max(time) AS ended_at, sum(edits)::BIGIN
 FROM (SELECT *, count(*) FILTER (gap) OVER (PARTITION BY editor ORDER BY time) AS run FROM marked)
 GROUP BY editor, run
 """
+
+
+def sheet_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the spreadsheet's version history: the values of every cell over time."""
+    versions = outreach.cell_history(read_changes(scan_table(spark, data_dir, "edit_log")))
+    return new_store(spark, "cell-history").save("cell_history", versions)
+
+
+SHEET_CELL_HISTORY_SQL = """
+WITH versions AS (
+    SELECT cells[3] AS tab, cells[4] AS cell,
+           try_strptime(left(cells[1], 19), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S']) AS time,
+           arg_max(cells, row_no) AS newest, count(*) AS edits
+    FROM edit_log
+    WHERE tab <> '' AND cell <> '' AND time IS NOT NULL
+      AND coalesce(cells[8], '') NOT IN ('system', 'error')
+    GROUP BY ALL)
+SELECT tab, cell, (row_number() OVER history)::INT AS version, coalesce(newest[7], '') AS value,
+       newest[2] AS editor, time AS valid_from, lead(time) OVER history AS valid_to, edits
+FROM versions WINDOW history AS (PARTITION BY tab, cell ORDER BY time)
+"""

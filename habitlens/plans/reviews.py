@@ -234,3 +234,20 @@ SELECT start AS page_id, (count(*) FILTER (good))::INT AS pages, sum(listed)::BI
                     WHEN step = 8 THEN 'limit' ELSE 'missing' END, step) AS ending
 FROM visits GROUP BY 1
 """
+
+
+def reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many exported reviews get a reply and how long they wait for it, by week and stars."""
+    return reviews.reply_latency(scan_table(spark, data_dir, "review_export"))
+
+
+REPLY_LATENCY_SQL = """
+SELECT * EXCLUDE (waits), waits[(timed + 1) // 2] AS median_seconds,
+       waits[(9 * timed + 9) // 10] AS p90_seconds
+FROM (SELECT date_trunc('week', written_at)::DATE AS week_start, rating AS stars,
+             count(*) AS reviews, count(replied_at) AS replied,
+             count(*) FILTER (replied_at >= written_at) AS timed,
+             list_sort(list((epoch_us(replied_at) - epoch_us(written_at)) // 1000000)
+                       FILTER (replied_at >= written_at)) AS waits
+      FROM review_export WHERE rating BETWEEN 1 AND 5 AND written_at IS NOT NULL GROUP BY 1, 2)
+"""

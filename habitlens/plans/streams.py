@@ -48,9 +48,9 @@ WHERE created_at IS NOT NULL GROUP BY 1
 def stream_user_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's streaks current as check-ins arrive, backfilled days included."""
     checkins = replay_table(spark, data_dir, "activity", ["user_id", "activity_date", "status"])
-    store = new_store(spark, "user-streaks")
-    activity.stream_user_streaks(checkins, store, today=run_time().date()).awaitTermination()
-    return store.read("user_streaks").drop("week")
+    store, today = new_store(spark, "user-streaks"), run_time().date()
+    activity.stream_user_streaks(checkins, store, today=today).awaitTermination()
+    return activity.read_user_streaks(store, today)
 
 
 STREAM_USER_STREAKS_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder on the file system that its path names (HDFS, an object store or a local disk).
 
-    It can add files, but neither replace nor remove them.
+    It never replaces a file.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -66,5 +66,10 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
 
+    def remove(self, subfolder: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        if self.exists(subfolder) and not self._fs.delete(self._resolve(subfolder), True):
+            raise OSError(f"could not remove {self.path(subfolder)}")
+
     def _resolve(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

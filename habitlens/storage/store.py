@@ -7,14 +7,14 @@ numbered manifest saying which folders make up each table and which batches they
     <root>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
 
 Readers follow the newest manifest, so a job that stops early leaves them what they had. Nothing
-is overwritten or deleted; ``superseded`` lists what can go. A store has one writer at a time.
+is overwritten; ``superseded`` lists what can go. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -26,9 +26,6 @@ from pyspark.sql.types import StructType
 from habitlens.execution import together
 from habitlens.storage.files import Folder
 
-# A table that is appended to is rewritten as one folder once it has this many.
-MAX_APPENDS = 100
-
 _MANIFESTS = "_manifests"
 _WRITE = "write=v"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -52,6 +49,12 @@ class Table:
     paths: list[str]
     format: str = "parquet"
 
+    @property
+    def partition_by(self) -> str | None:
+        """The column by whose values the table's folders are named, if any."""
+        folders = self.paths[0].split("/")[2:] if self.paths else []
+        return folders[0].partition("=")[0] if folders else None
+
 
 class Store:
     """The tables under one folder, as of its newest manifest."""
@@ -66,6 +69,7 @@ class Store:
         self.tables = {table["name"]: Table(**table) for table in manifest.get("tables", [])}
         self.progress: dict[str, int] = manifest.get("progress", {})
         self.notes: dict[str, Any] = manifest.get("notes", {})
+        self._own_writes: set[str] = set()
 
     def read(self, table: str | Table) -> DataFrame:
         """The rows of a committed table, given by name, or of a staged one."""
@@ -95,43 +99,39 @@ class Store:
         """Stage several independent tables side by side."""
         return together(self.spark, *(partial(self.stage, *named) for named in tables.items()))
 
-    def stage_append(self, name: str, rows: DataFrame) -> Table:
-        """Write ``rows`` as an addition to a table, now and then compacting the earlier ones."""
+    def stage_append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
+        """Write ``rows`` as an addition to a table. No earlier row is read or written."""
         earlier = self.tables[name].paths if name in self.tables else []
-        if len(earlier) >= MAX_APPENDS:
-            return self.stage(name, self.read(name).unionByName(rows))
-        added = self.stage(name, rows)
+        added = self.stage(name, rows, partition_by)
         return replace(added, paths=earlier + added.paths)
 
+    def part_of(self, name: str, dates: DataFrame) -> Table:
+        """The partitions of a table that occur in ``dates``, whose one column divides the table."""
+        wanted, stored = _partition_names(dates), self.tables[name]
+        return replace(stored, paths=[p for p in stored.paths if p.rpartition("/")[2] in wanted])
+
     def stage_merge(
         self,
         name: str,
         rows: DataFrame,
         merge: Merge,
         partition_by: str | None = None,
-        locate_by: Sequence[str] = (),
+        touched: Table | None = None,
     ) -> Table:
         """Write ``merge(stored rows, rows)`` as the next state of a table.
 
-        With ``partition_by``, a date column, only the partitions that ``rows`` touches are read and
-        written again. A merged row has to fall into the partition of one of the rows that it came
-        from. If that can move it, ``locate_by`` names the key with which to find its old place.
+        With ``partition_by``, a date column, only the partitions that occur in ``rows`` are read
+        and written again. If a merge can move a row, give as ``touched`` the ``part_of`` the table
+        that has both its old and its new place.
         """
         stored = self.tables.get(name)
         if stored is None:
             return self.stage(name, merge(rows.limit(0), rows), partition_by)
         if partition_by is None:
             return self.stage(name, merge(self.read(stored), rows))
-        touched = _partition_names(rows, partition_by)
-        if locate_by:
-            keys = rows.select(*locate_by).distinct()
-            replaced = self.read(stored).join(keys, keys.columns, "left_semi")
-            touched |= _partition_names(replaced, partition_by)
-        affected, untouched = [], []
-        for path in stored.paths:
-            (affected if path.rpartition("/")[2] in touched else untouched).append(path)
-        merged = merge(self.read(replace(stored, paths=affected)), rows)
-        rewritten = self.stage(name, merged, partition_by)
+        touched = touched or self.part_of(name, rows.select(partition_by))
+        untouched = [path for path in stored.paths if path not in touched.paths]
+        rewritten = self.stage(name, merge(self.read(touched), rows), partition_by)
         return replace(rewritten, paths=untouched + rewritten.paths)
 
     def stage_file(self, name: str, text: DataFrame, file_name: str) -> Table:
@@ -153,6 +153,7 @@ class Store:
         """Make staged tables current in one step, with the batch that they add and any notes.
 
         Raises ``FileExistsError`` if another writer has committed since this store was opened.
+        An object store renames in two steps, so there it cannot tell simultaneous commits apart.
         """
         version = self.version + 1
         tables = self.tables | {table.name: table for table in staged}
@@ -190,11 +191,24 @@ class Store:
             folders += [f"{write}/{part}" for part in self.folder.names_in(write)]
         return sorted(self.folder.path(folder) for folder in folders if folder not in current)
 
+    def erase_own_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that no table reads any more.
+
+        Folders of other runs are never removed. Nothing may be staged and waiting for a commit.
+        """
+        paths = (path for table in self.tables.values() for path in table.paths)
+        in_use = {"/".join(path.split("/")[:2]) for path in paths}
+        for write in self._own_writes - in_use:
+            self.folder.remove(write)
+        self._own_writes &= in_use
+
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{_WRITE}{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        write = f"{name}/{_WRITE}{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        self._own_writes.add(write)
+        return write
 
 
-def _partition_names(rows: DataFrame, column: str) -> set[str]:
-    """The folder names of the dates that occur in a column. The calendar bounds their number."""
-    dates = rows.select(column).distinct().collect()
-    return {f"{column}={_NULL_PARTITION if date is None else date}" for (date,) in dates}
+def _partition_names(dates: DataFrame) -> set[str]:
+    """The folder names of the dates in a table of one column. The calendar bounds their number."""
+    (column,) = dates.columns
+    return {f"{column}={date or _NULL_PARTITION}" for (date,) in dates.distinct().collect()}

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitlens.domain import COMPLETED, GRADED
-from habitlens.execution import cached
-from habitlens.functions.dates import after_epoch, day_of, period_number, week_of
+from habitlens.functions.dates import after_epoch, day_of, period_number
 from habitlens.operators.filters import status_filter, time_window, with_user
-from habitlens.operators.merging import carry_forward, merge_sum
-from habitlens.operators.streaks import streaks_of_dates
+from habitlens.operators.joins import stack
+from habitlens.operators.merging import merge_sum
+from habitlens.operators.streaks import streak_outlooks, streaks_on
 from habitlens.storage.store import Store, Table
 from habitlens.streaming.sink import STATE_PER_USER, keep_current
 
@@ -25,38 +25,23 @@ def stream_daily_active(
     """Keep ``daily_active``: exact distinct users and check-ins per day written.
 
     The state has an entry per user and day, and a batch only touches the entries of its own
-    rows. By default it is kept for good, so that a row counts however late it is. ``lateness``,
-    like ``30 days``, bounds the state instead by letting go of days that old.
+    rows. By default it is kept for good, so that a user counts however late their row is.
+    ``lateness``, like ``30 days``, bounds the state instead: older rows add check-ins but no users.
     """
-    whole_day, user = F.lit(None), F.col("user_id")
-    # The entry without a user counts all of a day's rows.
-    entries = F.when(user.isNull(), F.array(whole_day)).otherwise(F.array(whole_day, user))
-    day_start = F.timestamp_seconds(F.unix_date(day_of("created_at")).cast("long") * 86400)
-    keyed = time_window(activity, "created_at").select(
-        day_start.alias("day_start"),
-        F.explode(entries).alias("user_id"),
-        # In a stream this is the time of the batch, and a repeated batch gets the same one.
-        F.current_timestamp().alias("batch_time"),
-    )
+    day_start = F.timestamp_seconds(F.unix_date("day").cast("long") * 86400)
+    timed = time_window(activity, "created_at").select(day_of("created_at").alias("day"), "user_id")
+    visits = with_user(timed).withColumn("day_start", day_start)
     if lateness is not None:
-        keyed = keyed.withWatermark("day_start", lateness)
-    changed = keyed.groupBy("day_start", "user_id").agg(
-        F.count("*").alias("rows"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+        visits = visits.withWatermark("day_start", lateness)
+    additions = stack(
+        visits.dropDuplicates(["day_start", "user_id"]).select("day", F.lit(1).alias("dau")),
+        timed.select("day", F.lit(1).alias("checkins")),
     )
 
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        days = stored.unionByName(new).groupBy("day")
-        return days.agg(F.sum("dau").alias("dau"), F.max("checkins").alias("checkins"))
-
     def stage(rows: DataFrame) -> list[Table]:
-        changes = rows.select(
-            day_of(after_epoch("SECOND", F.unix_seconds("day_start"))).alias("day"),
-            (user.isNotNull() & F.col("is_new")).cast("long").alias("dau"),
-            F.when(user.isNull(), F.col("rows")).alias("checkins"),
-        )
-        return [store.stage_merge("daily_active", changes, merge)]
+        return [store.stage_merge("daily_active", rows, partial(merge_sum, key="day"))]
 
-    return keep_current(changed, store, "daily_active", stage, every, STATE_PER_USER)
+    return keep_current(additions.fillna(0), store, "daily_active", stage, every, STATE_PER_USER)
 
 
 def stream_checkins_24h(
@@ -90,13 +75,12 @@ def stream_checkins_24h(
 def stream_user_streaks(
     activity: DataFrame, store: Store, every: str | None = None, today: date | None = None
 ) -> StreamingQuery:
-    """Keep ``user_streaks``: each user's last and longest streak.
+    """Keep ``user_streaks``, from which ``read_user_streaks`` gives each user's streaks.
 
     A user's state is their set of kept dates, which the calendar bounds however many rows they
     send. Streaks are derived from it anew, so a backfilled day unites those on either side. Dates
-    after ``today``, by default the batch's own date, wait in the state for a later update.
-
-    The table is divided by the ``week`` of the last date, so dormant users are rarely rewritten.
+    after ``today``, by default the batch's own date, are stored with the streaks that they will
+    make. A batch writes the rows of its own users only; ``maintenance.compact`` drops older ones.
     """
     kept_dates = (
         status_filter(with_user(activity), COMPLETED)
@@ -104,12 +88,13 @@ def stream_user_streaks(
         .agg(F.collect_set("activity_date").alias("dates"))
     )
     through = F.current_date() if today is None else F.lit(today)
-    streaks = streaks_of_dates(F.filter("dates", lambda day: day <= through))
 
-    def stage(rows: DataFrame) -> list[Table]:
-        derived = rows.select("user_id", F.inline(F.array(streaks))).dropna(subset="last_date")
-        with cached(derived.withColumn("week", week_of("last_date"))) as changed:
-            upsert = partial(carry_forward, keys=["user_id"])
-            return [store.stage_merge("user_streaks", changed, upsert, "week", ["user_id"])]
+    def stage(changed: DataFrame) -> list[Table]:
+        return [store.stage_append("user_streaks", streak_outlooks(changed, through))]
 
     return keep_current(kept_dates, store, "user_streaks", stage, every, STATE_PER_USER)
+
+
+def read_user_streaks(store: Store, today: date) -> DataFrame:
+    """Each user's last date, last streak and longest streak, on the stream's day or a later one."""
+    return streaks_on(store.read("user_streaks"), today)

@@ -5,18 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from habitlens.execution import together
-from habitlens.jobs.incremental import stage_review_versions
+from habitlens.execution import cached, together
+from habitlens.functions.dates import week_of
 from habitlens.operators import vitals
-from habitlens.operators.merging import merge_max
+from habitlens.operators.joins import stack
+from habitlens.operators.merging import carry_forward, merge_max
 from habitlens.operators.outreach import log_daily_counts
-from habitlens.operators.reviews import rating_histogram
+from habitlens.operators.reviews import REVIEW_KEY, feed_rank, rating_histogram
+from habitlens.sources.reviews import REVIEW_PAGES, read_reviews
 from habitlens.sources.sheet import read_edits
 from habitlens.sources.vitals import VITALS_FEED, read_readings
 from habitlens.storage.store import Store, Table
-from habitlens.streaming.sink import STATE_PER_DAY, keep_current
+from habitlens.streaming.sink import STATE_PER_DAY, STATE_PER_USER, keep_current
 
 
 def stream_log_counts(
@@ -40,17 +43,47 @@ def stream_rating_histogram(
 ) -> StreamingQuery:
     """Keep ``rating_histogram``: each store's current reviews by star.
 
-    ``ratings`` holds every review's current rating and place in the feed, so an edit moves the
-    review between stars and an old page that lands late moves nothing. Bad pages go to
-    ``ratings_bad_pages``.
+    A review's state is its current rating, its place in the feed and the weeks in which it was
+    pulled, so an old page that lands late moves nothing. ``ratings`` files it under the last of
+    those weeks. A batch reads only the weeks of its own reviews, takes their former ratings out of
+    the histogram and adds the current ones. Bad pages go to ``ratings_bad_pages``.
     """
+    bad_pages = REVIEW_PAGES.bad_pages(pages)
+    reviews = (
+        read_reviews(pages)
+        .dropna(subset="review_id")
+        .groupBy(*REVIEW_KEY)
+        .agg(
+            F.min_by("rating", feed_rank()).alias("rating"),
+            F.collect_set(week_of("pulled_at")).alias("weeks"),
+        )
+    )
+
+    def stage_ratings(changed: DataFrame) -> list[Table]:
+        current = changed.select(*REVIEW_KEY, "rating", F.array_max("weeks").alias("week"))
+        counts, touched = rating_histogram(current), None
+        if "ratings" in store.tables:
+            touched = store.part_of("ratings", changed.select(F.explode("weeks").alias("week")))
+            former = rating_histogram(store.read(touched).join(current, REVIEW_KEY, "left_semi"))
+            taken_out = former.withColumn("n", -F.col("n"))
+            counts = stack(store.read("rating_histogram"), counts, taken_out)
+        histogram = counts.groupBy("store", "stars").agg(F.sum("n").alias("n"))
+        upsert = partial(carry_forward, keys=REVIEW_KEY)
+        return together(
+            store.spark,
+            partial(store.stage_merge, "ratings", current, upsert, "week", touched),
+            partial(store.stage, "rating_histogram", histogram),
+        )
 
-    def stage(landed: DataFrame) -> list[Table]:
-        ratings, bad_pages = stage_review_versions(store, "ratings", landed, ["rating"])
-        histogram = store.stage("rating_histogram", rating_histogram(store.read(ratings)))
-        return [ratings, bad_pages, histogram]
+    def stage(rows: DataFrame) -> list[Table]:
+        is_bad = F.col("reason").isNotNull()
+        with cached(rows, eager=True):
+            set_aside = rows.where(is_bad).select(*bad_pages.columns)
+            quarantine = store.stage_append("ratings_bad_pages", set_aside)
+            return [quarantine, *stage_ratings(rows.where(~is_bad))]
 
-    return keep_current(pages, store, "rating_histogram", stage, every)
+    changes = stack(bad_pages, reviews)
+    return keep_current(changes, store, "rating_histogram", stage, every, STATE_PER_USER)
 
 
 def stream_vitals_alerts(

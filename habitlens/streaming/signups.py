@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitlens.execution import cached, together
-from habitlens.functions.dates import week_of
+from habitlens.functions.dates import interval_of_days, week_of
 from habitlens.operators.growth import signups_by_provider
 from habitlens.operators.joins import spread_join, stack
 from habitlens.operators.merging import merge_sum
 from habitlens.storage.store import Store, Table
-from habitlens.streaming.sink import keep_current
+from habitlens.streaming.sink import STATE_PER_USER, keep_current
 
 
 def stream_signups(
@@ -43,16 +43,22 @@ def stream_first_checkins(
     """Keep ``first_checkins``: the users who checked in ``within`` the time after their signup.
 
     Either stream may run ahead of the other by any amount. A stream-stream join would then hold
-    every check-in for good, all of a user's in one task. Here a check-in is only held, in
-    ``waiting_checkins``, until its user appears in ``known_users``. The result is divided by
-    signup ``week``.
+    every check-in for good, all of a user's in one task. Here the state is one signup time per
+    user, and only check-ins that come before their user are appended to ``waiting_checkins``. They
+    never expire, and a batch reads only those from the weeks of its own signups. Each user must
+    arrive once. The result is divided by signup ``week``.
     """
-    arrivals = stack(
-        users.select(F.col("id").alias("user_id"), "created_at", F.lit(True).alias("is_signup")),
-        activity.dropna(subset=["user_id", "created_at"]).select(
-            "log_id", "user_id", "created_at", F.lit(False).alias("is_signup")
-        ),
-    )
+    created_at, signed_up_at = F.col("created_at"), F.col("signup.at")
+    signup = F.struct(created_at.alias("at")).alias("signup")
+    signups = users.select(F.col("id").alias("user_id"), signup)
+    checkins = activity.select("log_id", "user_id", "created_at").dropna()
+    sightings = stack(signups, checkins.select("user_id"))
+    parts = {
+        "signups": signups,
+        "checkins": checkins,
+        # A batch gets the state of the users that occur in it, and of no others.
+        "users": sightings.groupBy("user_id").agg(F.min("signup").alias("signup")),
+    }
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (
@@ -62,16 +68,22 @@ def stream_first_checkins(
         )
 
     def stage(rows: DataFrame) -> list[Table]:
-        is_signup, created_at = F.col("is_signup"), F.col("created_at")
-        signup = F.struct(created_at.alias("at")).alias("signup")
-        known = store.stage_append("known_users", rows.where(is_signup).select("user_id", signup))
+        with cached(rows, eager=True):
+            own = (rows.where(F.col("part") == name).select(*parts[name].columns) for name in parts)
+            return stage_parts(*own)
 
-        checkins = rows.where(~is_signup).drop("is_signup")
+    def released_by(new_signups: DataFrame) -> DataFrame:
+        ends = week_of(signed_up_at), week_of(signed_up_at + F.lit(within))
+        weeks = new_signups.select(F.explode(F.sequence(*ends, interval_of_days(7))).alias("week"))
+        waiting = store.read(store.part_of("waiting_checkins", weeks)).drop("week")
+        return waiting.join(new_signups, "user_id", "left_semi")
+
+    def stage_parts(new_signups: DataFrame, arrived: DataFrame, known: DataFrame) -> list[Table]:
         if "waiting_checkins" in store.tables:
-            checkins = store.read("waiting_checkins").unionByName(checkins)
-        signed_up_at, waits = F.col("signup.at"), F.col("signup").isNull()
+            arrived = arrived.unionByName(released_by(new_signups))
+        waits = F.col("signup").isNull()
         matches = (created_at >= signed_up_at) & (created_at < signed_up_at + F.lit(within))
-        joined = spread_join(checkins, store.read(known), "user_id", row_id="log_id")
+        joined = spread_join(arrived, known, "user_id", row_id="log_id")
         with cached(joined.where(waits | matches), eager=True) as relevant:
             matched = relevant.where(~waits).select(
                 "user_id",
@@ -80,10 +92,12 @@ def stream_first_checkins(
                 created_at.alias("first_at"),
                 F.lit(1).alias("checkins"),
             )
-            return [known] + together(
+            early = relevant.where(waits).drop("signup").withColumn("week", week_of(created_at))
+            return together(
                 store.spark,
                 partial(store.stage_merge, "first_checkins", matched, merge, "week"),
-                partial(store.stage, "waiting_checkins", relevant.where(waits).drop("signup")),
+                partial(store.stage_append, "waiting_checkins", early, "week"),
             )
 
-    return keep_current(arrivals, store, "first_checkins", stage, every)
+    arrivals = stack(*(part.withColumn("part", F.lit(name)) for name, part in parts.items()))
+    return keep_current(arrivals, store, "first_checkins", stage, every, STATE_PER_USER)

@@ -14,7 +14,7 @@ from habitlens.storage.store import Batch, Store, Table
 # For a stream whose only shuffle counts by day: its state is tiny however many rows there are, and
 # every partition costs a commit.
 STATE_PER_DAY = {"spark.sql.shuffle.partitions": "2"}
-# State with a row per user outgrows the heap, so it is kept on disk.
+# State with a row per user or review outgrows the heap, so it is kept on disk.
 STATE_PER_USER = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,20 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitlens.sources.schemas import COLUMNS, ddl
-from habitlens.sources.tables import Source, extract_path, has_extract, scan_table
+from habitlens.sources.schemas import COLUMNS, columns_of, ddl
+from habitlens.sources.tables import Source, scan_table
 from habitlens.storage.workspace import new_folder
 
 
 def stream_files(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    files_per_batch: int,
-    columns: Sequence[str] | None = None,
+    spark: SparkSession, folder: str, table: str, files_per_batch: int, text_ids: bool = False
 ) -> DataFrame:
-    """The Parquet files that land in a folder, under a table's declared schema or part of it."""
-    declared = {name: COLUMNS[table][name] for name in columns or COLUMNS[table]}
+    """The Parquet files that land in a folder, under a table's declared schema."""
+    declared = columns_of(table, text_ids)
     reader = spark.readStream.schema(ddl(declared)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
@@ -34,18 +30,15 @@ def replay_table(
 ) -> DataFrame:
     """A table's history as a stream of at least ``batches`` batches, to build a new store from it.
 
-    A stream advances by whole files. An extract with enough of them is read in place; any other
-    source is first cut into pieces under the shared folder, its rows unchanged.
+    A stream advances by whole files, so the columns that it needs are first cut into pieces under
+    the shared folder, their rows unchanged. To follow a folder in place, use ``stream_files``.
     """
     rows = scan_table(spark, source, table).select(*columns or COLUMNS[table])
-    files = len(rows.inputFiles())
-    if files >= batches and isinstance(source, str) and has_extract(spark, source, table):
-        folder = extract_path(source, table)
-    else:
-        folder = new_folder(spark, f"replay-{table}")
-        rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return stream_files(spark, folder, table, _share(files, batches), columns)
+    folder = new_folder(spark, f"replay-{table}")
+    rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(folder)
+    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    reader = spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", _share(files, batches)).parquet(folder)
 
 
 def _share(total: int, parts: int) -> int:

@@ -1,5 +1,11 @@
 """What the audits and the sheet reader set aside, row by row."""
 
+from datetime import timedelta
+from itertools import accumulate
+from random import Random
+
+import pytest
+
 from habitlens.jobs.feeds import sort_sheet_log
 from habitlens.operators import audits
 from tests.support import AS_OF, checkin, rows, table
@@ -57,3 +63,15 @@ def test_real_edits_are_stored_apart_from_the_rest(spark, store):
     assert rows(store.read("edits"), "row_no") == [(1,), (2,)]
     verdicts = rows(store.read("rejected_edits"), "row_no", "verdict")
     assert verdicts == [(3, "no_time"), (4, "noise"), (5, "bad_day")]
+
+
+@pytest.mark.parametrize("stretch_rows", [7, 1 << 20])
+def test_lateness_is_that_of_a_running_maximum_wherever_the_ids_lie(spark, stretch_rows):
+    random = Random(1)
+    moments = [AS_OF + timedelta(hours=n - random.choice([0, 0, 30, 60, 900])) for n in range(200)]
+    ids = [*range(199), 10**13]
+    log = [{"log_id": log_id, "created_at": moment} for log_id, moment in zip(ids, moments)]
+    lags = [newest - moment for newest, moment in zip(accumulate(moments, max), moments)]
+    found = audits.late_arrivals(table(spark, "activity", log[::-1]), stretch_rows=stretch_rows)
+    expected = [(days, sum(lag > timedelta(days) for lag in lags)) for days in (1, 2, 7, 14, 30)]
+    assert rows(found, "days", "checkins") == expected

@@ -1,14 +1,15 @@
 """Tables that are merged batch by batch: order, replay and resumption."""
 
-from datetime import time
+from datetime import time, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from habitlens.functions.dates import Days
 from habitlens.jobs import incremental
+from habitlens.jobs.maintenance import read_current
 from habitlens.storage.store import Batch, Store
-from tests.support import at, checkin, day, ios_review, page, reopened, rows, table
+from tests.support import at, checkin, day, ios_review, page, reopened, rows, rows_written, table
 
 
 def test_the_last_written_checkin_wins_whatever_the_batch_order(spark, store):
@@ -22,7 +23,7 @@ def test_the_last_written_checkin_wins_whatever_the_batch_order(spark, store):
         incremental.upsert_checkins(reopened(store), activity, Batch(name))
 
     store = reopened(store)
-    assert rows(store.read("checkins"), "log_id", "status", "versions") == [(5, None, 4)]
+    assert rows(read_current(store, "checkins"), "log_id", "status", "versions") == [(5, None, 4)]
     assert rows(store.read("unkeyed_checkins"), "log_id", "reason") == [(6, "no_user_id")]
 
 
@@ -101,3 +102,14 @@ def test_a_backfill_leaves_other_days_untouched(spark, store):
         (day("2026-06-03"), 2, 1, 1, 1, 50.0),
         (day("2026-06-04"), 2, 1, 0, 1, 50.0),
     ]
+
+
+def test_a_small_batch_of_checkins_writes_only_its_own_keys(spark, store):
+    weeks = [str(day("2026-01-05") + timedelta(weeks=n)) for n in range(4)]
+    history = [checkin(user, week) for user in range(500) for week in weeks]
+    corrections = [checkin(1, f"{week} 09:00", "late") for week in weeks] * 2
+    for name, batch in {"history": history, "corrections": corrections}.items():
+        incremental.upsert_checkins(store, table(spark, "activity", batch), Batch(name))
+    assert rows_written(store) == len(weeks)
+    counts = read_current(store, "checkins").groupBy("status", "versions").count()
+    assert rows(counts) == [("late", 3, 4), ("on_time", 1, 1996)]

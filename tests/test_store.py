@@ -1,5 +1,6 @@
 """Staging, committing and the working folder."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -64,12 +65,12 @@ def test_superseded_folders_are_those_that_no_table_reads(spark, store):
     assert store.superseded() == [store.folder.path(path) for path in abandoned + replaced]
 
 
-def test_appends_are_compacted_without_losing_rows(spark, store, monkeypatch):
-    monkeypatch.setattr("habitlens.storage.store.MAX_APPENDS", 2)
-    for n in range(4):
-        store.commit(store.stage_append("a", counts(spark, (None, n))))
-    assert rows(store.read("a"), "n") == [(0,), (1,), (2,), (3,)]
-    assert len(store.tables["a"].paths) == 2
+def test_an_append_rewrites_nothing_however_many_came_before(spark, store):
+    first = store.stage("a", counts(spark, (None, 1)))
+    store.commit(replace(first, paths=first.paths * 500))
+    appended = store.stage_append("a", counts(spark, (None, 2)))
+    assert appended.paths[:-1] == first.paths * 500
+    assert rows(store.read(replace(appended, paths=appended.paths[-1:])), "n") == [(2,)]
 
 
 def test_an_oversized_partition_is_written_by_several_tasks(spark, store):

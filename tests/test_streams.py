@@ -1,5 +1,6 @@
 """Streams equal their batch results through late rows, shuffled arrival and crashes."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -7,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from habitlens.jobs.maintenance import compact
+from habitlens.operators.streaks import compute_streaks
 from habitlens.plans import streams
 from habitlens.snapshot.history import outreach_history, previous_document
 from habitlens.sources.tables import scan_table
@@ -17,12 +20,17 @@ from tests.support import (
     TODAY,
     arrow_table,
     assert_matches_sql,
+    at,
     checkin,
     day,
+    ios_review,
+    page,
     read_records,
     reopened,
     rows,
+    rows_written,
     run_sql,
+    table,
 )
 
 
@@ -124,7 +132,8 @@ def test_a_stream_survives_crashes_around_a_commit(spark, awkward_dir, store, tm
 
     store = reopened(store)
     assert store.progress == {name: 2}
-    assert_matches_sql(store.read(name).drop("week"), awkward_dir, statement)
+    kept = activity.read_user_streaks(store, TODAY) if name == "user_streaks" else store.read(name)
+    assert_matches_sql(kept.drop("week"), awkward_dir, statement)
     if name in QUARANTINES:
         quarantine, pages = QUARANTINES[name]
         bad = "(http_status = 200 AND json_type(try(body::JSON)) = 'OBJECT') IS NOT TRUE"
@@ -173,11 +182,67 @@ def test_a_running_stream_unites_streaks_when_a_gap_is_filled(spark, store, tmp_
     query = activity.stream_user_streaks(stream, store, every="1 second", today=TODAY)
     try:
         query.processAllAvailable()
-        assert rows(store.read("user_streaks"), "last_streak", "longest_streak") == [(1, 2)]
+        assert rows(activity.read_user_streaks(store, TODAY)) == [(1, day("2026-06-04"), 1, 2)]
         # A running stream must never see a file half written, so it is moved in whole.
         land(tmp_path / "incoming", "activity", [checkin(1, "2026-06-03")])
         (tmp_path / "incoming" / "0.parquet").rename(folder / "1.parquet")
         query.processAllAvailable()
-        assert rows(store.read("user_streaks"), "last_streak", "longest_streak") == [(4, 4)]
+        assert rows(activity.read_user_streaks(store, TODAY)) == [(1, day("2026-06-04"), 4, 4)]
     finally:
         query.stop()
+
+
+def catch_up(start, store, root, **landed):
+    """Land one file for each table, and run a stream over them until it has caught up."""
+    for name, records in landed.items():
+        land(root / name, name, records)
+    inputs = (stream_files(store.spark, str(root / name), name, 1) for name in landed)
+    start(*inputs, store).awaitTermination()
+
+
+def spoil(store, name):
+    """Damage, made up for the test, that fails any batch which reads the table's present files."""
+    for file in Path(store.folder.path(name)).rglob("*.parquet"):
+        file.write_bytes(b"spoilt")
+
+
+def test_scheduled_dates_join_a_streak_when_their_day_comes(spark, store, tmp_path):
+    start = partial(activity.stream_user_streaks, today=TODAY)
+    history = [checkin(user, "2026-06-08") for user in range(300)]
+    update = [checkin(1, f"2026-06-{n}") for n in ("09", "10", "12")] + [checkin(-1, "2026-06-11")]
+    for batch in (history, update):
+        catch_up(start, store, tmp_path, activity=batch)
+    assert rows_written(store) == 4
+
+    log, columns = table(spark, "activity", history + update), ["last_date", "longest_streak"]
+    for today in ("2026-06-09", "2026-06-10", "2026-06-12"):
+        found = activity.read_user_streaks(store, day(today))
+        assert rows(found, *columns) == rows(compute_streaks(log, at(today)), *columns)
+        compact(store, "user_streaks")
+    assert store.read("user_streaks").count() == 303
+
+
+def test_a_batch_of_reviews_leaves_resting_weeks_unread(store, tmp_path):
+    def pull(when, ratings):
+        listed = [ios_review(*review) for review in ratings.items()]
+        landed = [page({"data": listed}, store="ios", pulled_at=when)]
+        catch_up(feeds.stream_rating_histogram, store, tmp_path, review_pages=landed)
+
+    pull("2026-01-05", {f"old{n}": 3 for n in range(200)})
+    spoil(store, "ratings")
+    pull("2026-05-04", {"edited": 1, "cleared": 2})
+    pull("2026-06-08", {"edited": 5, "cleared": None})
+    assert rows_written(store) == 2 + 10
+    assert rows(store.read("rating_histogram").where("n > 0")) == [("ios", 3, 200), ("ios", 5, 1)]
+
+
+def test_a_batch_of_signups_leaves_other_waiting_checkins_unread(store, tmp_path):
+    arrive = partial(catch_up, signups.stream_first_checkins, store, tmp_path)
+    known = [{"id": user, "created_at": "2026-01-01"} for user in range(200)]
+    arrive(app_users=known, activity=[checkin(-user, "2026-01-05") for user in range(1, 300)])
+    spoil(store, "waiting_checkins")
+    arrive(app_users=[], activity=[checkin(500, "2026-06-08 01:00"), checkin(7, "2026-06-08")])
+    assert rows_written(store) == 1
+    arrive(app_users=[{"id": 500, "created_at": "2026-06-07 23:00"}], activity=[])
+    assert rows_written(store) == 1
+    assert rows(store.read("first_checkins"), "user_id", "checkins") == [(500, 1)]
