@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from habitlens import settings
 from habitlens.functions.dates import Days
-from habitlens.jobs import incremental, load, publish
+from habitlens.jobs import incremental, load, maintenance, publish
 from habitlens.jobs.refresh import SOURCE_PARTS, refresh
 from habitlens.plans.catalog import PLANS
 from habitlens.session import build_session
 from habitlens.snapshot.history import outreach_history, previous_document
 from habitlens.sources.database import Database
-from habitlens.sources.tables import Source, extract_path, scan_table, scan_tables
+from habitlens.sources.tables import Extracts, Source, scan_checked, scan_table, scan_tables
 from habitlens.storage.store import Store
 from habitlens.streaming import activity, feeds, signups
 from habitlens.streaming.sources import stream_files
@@ -46,12 +46,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(args)
 
 
-def _source(spark: SparkSession, place: str) -> Source:
-    """What a place on the command line means: a JDBC URL, a loaded store or a plain folder."""
+def _source(spark: SparkSession, place: str, args: argparse.Namespace) -> Source:
+    """What a place on the command line means: a JDBC URL, a loaded store, a folder or a file."""
+    tables = dict(args.table)
     if place.startswith("jdbc:"):
-        return Database(place, settings.database_login())
+        return Database(place, settings.database_login(), tables, text_ids=args.text_ids)
+    if place.endswith(".json"):
+        return place
     store = Store(spark, place)
-    return store if store.version else place
+    if store.version:
+        return store
+    return Extracts(place, tables, args.text_ids) if tables or args.text_ids else place
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -63,7 +68,7 @@ def _list(_: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run a report, and show it or write it as Parquet."""
     spark = build_session()
-    result = PLANS[args.name](spark, _source(spark, args.input))
+    result = PLANS[args.name](spark, _source(spark, args.input, args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -73,9 +78,19 @@ def _run(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Refresh the snapshot and publish it, sealed if a data key is set."""
     spark, key = build_session(), settings.optional_key()
-    moved = {name: _source(spark, place) for name, place in args.source}
-    sources = moved | dict.fromkeys(args.skip)
-    store = refresh(spark, args.input, args.output, settings.run_time(), key, sources)
+    places = dict.fromkeys(SOURCE_PARTS, args.input) | dict(args.source)
+    sources = {name: _source(spark, place, args) for name, place in places.items()}
+    store = refresh(
+        spark,
+        args.input,
+        args.output,
+        settings.run_time(),
+        key,
+        sources | dict.fromkeys(args.skip),
+        args.repo,
+        args.sealed_file,
+        args.plain_file,
+    )
     print(json.dumps({"published": publish.published_path(store, key), **store.notes}, indent=2))
 
 
@@ -91,14 +106,14 @@ def _load(args: argparse.Namespace) -> None:
     """Load the six app tables, and show how many rows were stored."""
     spark = build_session()
     store = Store(spark, args.output)
-    load.load_source_tables(store, _source(spark, args.input))
+    load.load_source_tables(store, _source(spark, args.input, args))
     load.loaded_counts(store).groupBy("table_name").sum().show()
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Recompute the history of the headline figures for a range of days."""
     spark = build_session()
-    tables = scan_tables(spark, _source(spark, args.input), "app_users", "activity")
+    tables = scan_tables(spark, _source(spark, args.input, args), "app_users", "activity")
     days, run_at = Days(args.first, args.last), settings.run_time().time()
     incremental.backfill_kpis(Store(spark, args.output), *tables, days, run_at)
 
@@ -106,7 +121,8 @@ def _backfill(args: argparse.Namespace) -> None:
 def _merge(args: argparse.Namespace) -> None:
     """Merge the rows that have arrived since the last run into a stored table."""
     spark = build_session()
-    log = scan_table(spark, _source(spark, args.input), incremental.KEPT_TABLES[args.name].input)
+    source = _source(spark, args.input, args)
+    log = scan_table(spark, source, incremental.KEPT_TABLES[args.name].input)
     incremental.catch_up(Store(spark, args.output), args.name, log, args.increments)
 
 
@@ -114,18 +130,34 @@ def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from the files that land in the input's table folders."""
     spark = build_session()
     start, followed = STREAMS[args.name]
-    fixed = partial(scan_table, spark, args.input)
+    extracts = Extracts(args.input, dict(args.table), args.text_ids)
+    fixed = partial(scan_table, spark, extracts)
     inputs: list[DataFrame] = [
-        stream_files(spark, extract_path(args.input, table), table, args.files_per_batch)
+        stream_files(spark, extracts.path(table), table, args.files_per_batch, args.text_ids)
         for table in followed
     ]
     if args.name == "signups":
         inputs.append(fixed("identities"))
     if args.name == "edit_counts":
         inputs.append(outreach_history(previous_document(fixed("snapshots"))))
+    if args.name == "user_streaks" and os.environ.get(settings.AS_OF):
+        start = partial(start, today=settings.run_time().date())
     start(*inputs, Store(spark, args.output), every=args.every).awaitTermination()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the small files that batches have added to a stored table as large ones."""
+    before, after = maintenance.compact(Store(build_session(), args.output), args.name)
+    print(f"{args.name}: {before} files before, {after} after")
+
+
+def _purge(args: argparse.Namespace) -> None:
+    """Remove the users that the input no longer has from the loaded app tables."""
+    spark = build_session()
+    users = scan_checked(spark, _source(spark, args.input, args), "app_users", extra_columns=True)
+    maintenance.purge_deleted_users(Store(spark, args.output), users).show()
+
+
 def _superseded(args: argparse.Namespace) -> None:
     """List the folders of an output that its current tables no longer need."""
     for path in Store(build_session(), args.output).superseded():
@@ -137,6 +169,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--as-of", type=datetime.fromisoformat, help="the run time in UTC (default: now)"
     )
+    parser.add_argument(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("OURS", "YOURS"),
+        help="the name that a table has in your database or folder",
+    )
+    parser.add_argument("--text-ids", action="store_true", help="user ids are text, not numbers")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(
@@ -164,9 +205,12 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar=("NAME", "PLACE"),
-        help="read a source from another folder, a loaded store or a JDBC URL",
+        help="read a source from another folder, a loaded store, a JDBC URL or a file of counts",
     )
     options.add_argument("--skip", action="append", default=[], choices=SOURCE_PARTS)
+    options.add_argument("--repo", action="append", help="list exactly these repos, in this order")
+    options.add_argument("--sealed-file", help="an existing encrypted snapshot to start from")
+    options.add_argument("--plain-file", help="an existing plain snapshot to start from")
 
     add(_reseal, "output")
     add(_load, "input", "output")
@@ -182,5 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", help="keep running at an interval like '5 minutes'")
     options.add_argument("--files-per-batch", type=int, default=1000)
 
+    add(_compact, "name", "output")
+    add(_purge, "input", "output")
     add(_superseded, "output")
     return parser

@@ -8,7 +8,7 @@ count as fresh.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -24,62 +24,74 @@ from habitlens.operators.joins import stack
 from habitlens.operators.merging import carry_fields, carry_forward, merge_max
 from habitlens.snapshot import history
 from habitlens.sources.commits import COMMIT_FEED, read_commits
-from habitlens.sources.reviews import REVIEW_PAGES, read_reviews
+from habitlens.sources.pages import Feed
+from habitlens.sources.reviews import STORE_FEEDS, read_reviews
 from habitlens.sources.sheet import read_edits, read_sheet_log
 from habitlens.sources.vitals import VITALS_FEED, read_readings
 from habitlens.storage.store import Store
 
 
-def _beside_quarantine(
-    store: Store, name: str, bad_pages: DataFrame, step: Callable[[], Outcome]
+def _with_parsed_pages(
+    store: Store,
+    name: str,
+    feed: Feed,
+    pages: DataFrame,
+    step: Callable[[DataFrame, bool], Outcome],
 ) -> Outcome:
-    quarantine = partial(store.stage, f"bad_{name}_pages", bad_pages)
-    outcome, set_aside = together(store.spark, step, quarantine)
+    """Parse each page once, and set the bad ones aside while ``step(pages, any good)`` runs."""
+    with cached(feed.parse(pages)) as parsed:
+        any_good = feed.good_pages(parsed).count() > 0
+        quarantine = partial(store.stage, f"bad_{name}_pages", feed.bad_pages(parsed))
+        outcome, set_aside = together(store.spark, partial(step, parsed, any_good), quarantine)
     return outcome + Outcome([set_aside])
 
 
-def _fresh_if_any(good_pages: DataFrame, part: str) -> Outcome:
-    if good_pages.isEmpty():
-        return Outcome.without([part], "skipped: no good page")
-    return Outcome(fresh=[part])
+def _fresh_if(any_good: bool, part: str) -> Outcome:
+    return Outcome(fresh=[part]) if any_good else Outcome.without([part], "skipped: no good page")
 
 
-def stage_commit_activity(store: Store, pages: DataFrame, as_of: datetime) -> Outcome:
-    """Stage ``commit_activity``: commits per day and per repo, their total and the active days."""
+def stage_commit_activity(
+    store: Store, pages: DataFrame, as_of: datetime, repos: Sequence[str] | None = None
+) -> Outcome:
+    """Stage ``commit_activity``: commits per day and per repo, their total and the active days.
+
+    Given ``repos``, exactly those are listed, in that order. Otherwise all that have a page are.
+    """
 
-    def section() -> Outcome:
-        outcome = _fresh_if_any(COMMIT_FEED.good_pages(pages), "github")
-        if not outcome.fresh and "commit_activity" in store.tables:
+    def section(parsed: DataFrame, any_good: bool) -> Outcome:
+        outcome = _fresh_if(any_good, "github")
+        if not any_good and "commit_activity" in store.tables:
             return outcome
-        with cached(commits.count_commits(read_commits(pages))) as counts:
-            activity = commits.commit_activity(counts, repos=pages)
+        listed = parsed if repos is None else commits.repo_list(store.spark, repos)
+        with cached(commits.count_commits(read_commits(parsed))) as counts:
+            activity = commits.commit_activity(counts, listed)
             return outcome + Outcome([stage_result(store, "commit_activity", activity, as_of)])
 
-    return _beside_quarantine(store, "commit", COMMIT_FEED.bad_pages(pages), section)
+    return _with_parsed_pages(store, "commit", COMMIT_FEED, pages, section)
 
 
 def stage_store_reviews(
     store: Store, app_store: str, pages: DataFrame, previous: DataFrame, as_of: datetime
 ) -> Outcome:
     """Stage ``store_ios`` or ``store_play``: mean, histogram, excerpts and all-time figures."""
-    own_pages = pages.where(F.col("store") == app_store)
     name = f"store_{app_store}"
 
-    def section() -> Outcome:
-        outcome = _fresh_if_any(REVIEW_PAGES.good_pages(own_pages), f"stores.{app_store}")
-        if not outcome.fresh and name in store.tables:
+    def section(parsed: DataFrame, any_good: bool) -> Outcome:
+        outcome = _fresh_if(any_good, f"stores.{app_store}")
+        if not any_good and name in store.tables:
             return outcome
-        with cached(reviews.reviews_on_display(read_reviews(own_pages), as_of)) as shown:
+        with cached(reviews.reviews_on_display(read_reviews(parsed), as_of)) as shown:
             entry = carry_fields(
                 history.all_time_ratings(previous),
                 reviews.store_entry(shown).withColumn("store", F.lit(app_store)),
                 ["store"],
                 PLAY_ALL_TIME_DEFAULTS,
             )
-            staged = stage_result(store, name, entry if outcome.fresh else entry.limit(0), as_of)
+            staged = stage_result(store, name, entry if any_good else entry.limit(0), as_of)
             return outcome + Outcome([staged])
 
-    return _beside_quarantine(store, app_store, REVIEW_PAGES.bad_pages(own_pages), section)
+    own_pages = pages.where(F.col("store") == app_store)
+    return _with_parsed_pages(store, app_store, STORE_FEEDS[app_store], own_pages, section)
 
 
 def store_reviews(store: Store) -> DataFrame:
@@ -97,15 +109,22 @@ def store_reviews(store: Store) -> DataFrame:
 def stage_outreach_history(
     store: Store, edit_log: DataFrame, previous: DataFrame, as_of: datetime
 ) -> Outcome:
-    """Stage ``outreach_history``: per day, the larger of the known count and the log's.
+    """Stage ``outreach_history``: per day, the larger of the snapshot's count and the log's.
 
-    Known counts are the previous snapshot's and the stored table's, so no day ever falls when
-    the sheet's log is trimmed.
+    The stored table's ``n`` is a floor, so no day ever falls when the sheet's log is trimmed.
     """
-    known = history.outreach_history(previous)
+    return _stage_history(store, outreach.log_daily_counts(read_edits(edit_log)), previous, as_of)
+
+
+def stage_live_counts(store: Store, path: str, previous: DataFrame, as_of: datetime) -> Outcome:
+    """Like ``stage_outreach_history``, from a landed file that holds ``{"byDay": {day: n}}``."""
+    return _stage_history(store, history.read_live_counts(store.spark, path), previous, as_of)
+
+
+def _stage_history(store: Store, live: DataFrame, previous: DataFrame, as_of: datetime) -> Outcome:
+    merged = outreach.compare_with_history(history.outreach_history(previous), live)
     if "outreach_history" in store.tables:
-        known = merge_max(store.read("outreach_history").select("day", "n"), known)
-    merged = outreach.compare_with_history(known, outreach.log_daily_counts(read_edits(edit_log)))
+        merged = merge_max(store.read("outreach_history").select("day", "n"), merged)
     staged = stage_result(store, "outreach_history", merged, as_of)
     return Outcome([staged], ["reachoutHistory.byDay"])
 
@@ -114,8 +133,8 @@ def stage_vitals(store: Store, pages: DataFrame, as_of: datetime) -> Outcome:
     """Stage ``vitals``, the 28-day series. A metric without readings keeps its stored series."""
     parts = {metric: f"vitals.{name}" for metric, name in VITALS.items()}
 
-    def section() -> Outcome:
-        series = vitals.vitals_series(read_readings(pages), as_of).coalesce(1)
+    def section(parsed: DataFrame, _: bool) -> Outcome:
+        series = vitals.vitals_series(read_readings(parsed), as_of).coalesce(1)
         with cached(series.withColumn("as_of", instant(as_of))) as stamped:
             (found,) = stamped.agg(F.collect_set("metric")).first()
             staged = store.stage_merge("vitals", stamped, partial(carry_forward, keys=["metric"]))
@@ -123,7 +142,7 @@ def stage_vitals(store: Store, pages: DataFrame, as_of: datetime) -> Outcome:
         fresh = Outcome([staged], [parts[metric] for metric in sorted(found)])
         return fresh + Outcome.without(absent, "skipped: no reading in the window")
 
-    return _beside_quarantine(store, "vitals", VITALS_FEED.bad_pages(pages), section)
+    return _with_parsed_pages(store, "vitals", VITALS_FEED, pages, section)
 
 
 def sort_sheet_log(store: Store, edit_log: DataFrame) -> DataFrame:

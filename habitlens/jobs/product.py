@@ -13,12 +13,12 @@ from pyspark.sql.types import NumericType
 from habitlens.execution import together
 from habitlens.functions.dates import Days
 from habitlens.jobs.outcome import Outcome, attempt, stage_result
-from habitlens.operators import engagement, geography, growth, kpis, retention, streaks
+from habitlens.operators import geography, growth, kpis, streaks
 from habitlens.operators.joins import stack
+from habitlens.operators.log_summary import LogSummary, summarize_log
 from habitlens.snapshot.history import previous_kpis
-from habitlens.sources.tables import Source, scan_table
+from habitlens.sources.tables import Source, scan_checked
 from habitlens.storage.store import Store, Table
-from habitlens.storage.workspace import materialize
 
 # The core sections describe one moment together. Each of the others stands alone.
 CORE_SECTIONS = ("kpis", "signups", "dau", "outcomes", "activationByType", "cohort")
@@ -49,7 +49,7 @@ class _ProductRun:
         self.store, self.source, self.as_of = store, source, as_of
 
     def table(self, name: str) -> DataFrame:
-        return scan_table(self.store.spark, self.source, name)
+        return scan_checked(self.store.spark, self.source, name, extra_columns=True)
 
     def stage(self, name: str, rows: DataFrame) -> Table:
         return stage_result(self.store, name, rows, self.as_of)
@@ -58,54 +58,48 @@ class _ProductRun:
         writes = (partial(self.stage, name, rows) for name, rows in results.items())
         return together(self.store.spark, *writes)
 
-    def core(self, previous: DataFrame) -> Outcome:
-        all_time, windowed = together(self.store.spark, self.all_time_core, self.windowed_core)
-        staged = {table.name: table for table in all_time + windowed}
-        totals, daily = (self.store.read(staged[name]) for name in ("kpi_totals", "daily_activity"))
-        rates = self.stage("kpi_rates", kpis.kpi_rates(totals, daily, previous_kpis(previous)))
-        return Outcome([*staged.values(), rates], CORE_SECTIONS)
-
-    def all_time_core(self) -> list[Table]:
-        """The results that need the whole log. They share one pass over it."""
-        users, identities = self.table("app_users"), self.table("identities")
-        actors = materialize(kpis.summarize_actors(self.table("activity"), self.as_of), "actors")
-        return self.stage_all(
-            kpi_totals=kpis.kpi_totals(users, identities, actors, self.table("subscriptions")),
-            activation_by_provider=growth.activation_by_provider(identities, actors),
-            activation_by_month=growth.activation_by_month(users, actors),
-        )
+    def alone(self, section: str, results: Callable[[], dict[str, DataFrame]]) -> Outcome:
+        return attempt([section], lambda: Outcome(self.stage_all(**results()), [section]))
 
-    def windowed_core(self) -> list[Table]:
-        activity = self.table("activity")
-        signups = growth.recent_signups(self.table("app_users"), self.as_of)
-        return self.stage_all(
-            signups_by_provider=growth.signups_by_provider(signups, self.table("identities")),
-            daily_activity=engagement.daily_activity(activity, self.as_of),
-            outcome_distribution=engagement.outcome_distribution(activity, self.as_of),
+    def from_the_log(self, previous: DataFrame) -> Outcome:
+        """The core and the other sections about check-ins. They share one summary of the log."""
+        users, log = together(
+            self.store.spark,
+            partial(self.table, "app_users"),
+            lambda: summarize_log(self.table("activity"), self.as_of),
         )
+        others = {
+            "retention": lambda: {"cohort_retention": log.cohort_retention(users)},
+            "stickiness": partial(self.stickiness, log),
+            "engagement": lambda: {"category_quality": log.category_quality()},
+        }
+        return self.beside(partial(self.core, users, log, previous), others)
+
+    def beside(
+        self, main: Callable[[], Outcome], others: dict[str, Callable[[], dict[str, DataFrame]]]
+    ) -> Outcome:
+        steps = (partial(self.alone, *named) for named in others.items())
+        return sum(together(self.store.spark, main, *steps), Outcome())
+
+    def core(self, users: DataFrame, log: LogSummary, previous: DataFrame) -> Outcome:
+        identities, signups = self.table("identities"), growth.recent_signups(users, self.as_of)
+        staged = self.stage_all(
+            kpi_totals=kpis.kpi_totals(users, identities, log.actors, self.table("subscriptions")),
+            daily_activity=log.daily_activity(),
+            activation_by_provider=growth.activation_by_provider(identities, log.actors),
+            activation_by_month=growth.activation_by_month(users, log.actors),
+            signups_by_provider=growth.signups_by_provider(signups, identities),
+            outcome_distribution=log.outcome_distribution(),
+        )
+        totals, daily = map(self.store.read, staged[:2])
+        rates = self.stage("kpi_rates", kpis.kpi_rates(totals, daily, previous_kpis(previous)))
+        return Outcome([*staged, rates], CORE_SECTIONS)
 
-    def retention(self) -> list[Table]:
-        users, activity = self.table("app_users"), self.table("activity")
-        cohorts = retention.cohort_retention(users, activity, self.as_of)
-        return self.stage_all(cohort_retention=cohorts)
-
-    def geo(self) -> list[Table]:
-        return self.stage_all(top_countries=geography.top_countries(self.table("locations")))
-
-    def streaks(self) -> list[Table]:
-        buckets = streaks.streak_distribution(self.table("streaks"))
-        return self.stage_all(streak_distribution=buckets)
-
-    def stickiness(self) -> list[Table]:
-        """The headline figure is the last point of the series, so the log is read once."""
-        points = engagement.stickiness_series(self.table("activity"), self.as_of)
-        series = self.stage("stickiness_series", points)
-        latest = self.store.read(series).where(Days.before(self.as_of, 1).spans("week_end"))
-        return [series, self.stage("stickiness", latest.drop("week_end"))]
-
-    def engagement(self) -> list[Table]:
-        quality = engagement.category_quality(self.table("activity"), self.as_of)
-        return self.stage_all(category_quality=quality)
+    def stickiness(self, log: LogSummary) -> dict[str, DataFrame]:
+        """The headline figure is the last point of the series."""
+        series = log.stickiness_series()
+        latest = series.where(Days.before(self.as_of, 1).spans("week_end"))
+        return {"stickiness_series": series, "stickiness": latest.drop("week_end")}
 
 
 def stage_product_metrics(
@@ -115,16 +109,16 @@ def stage_product_metrics(
 
     All sections run side by side. If a core section fails the job raises, and none of the eleven
     is refreshed. Each other section fails alone and is reported in the outcome, so its stored
-    rows stay.
+    rows stay. A table that lacks a declared column fails the sections that read it.
     """
     run = _ProductRun(store, source, as_of)
-
-    def alone(section: str, step: Callable[[], list[Table]]) -> Outcome:
-        return attempt([section], lambda: Outcome(step(), [section]))
-
-    steps = (run.retention, run.geo, run.streaks, run.stickiness, run.engagement)
-    others = (partial(alone, *named) for named in zip(OTHER_SECTIONS, steps, strict=True))
-    return sum(together(store.spark, partial(run.core, previous), *others), Outcome())
+    others = {
+        "geo": lambda: {"top_countries": geography.top_countries(run.table("locations"))},
+        "streaks": lambda: {
+            "streak_distribution": streaks.streak_distribution(run.table("streaks"))
+        },
+    }
+    return run.beside(partial(run.from_the_log, previous), others)
 
 
 def product_metrics(store: Store) -> DataFrame:

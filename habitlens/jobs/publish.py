@@ -16,14 +16,16 @@ from habitlens.functions.dates import iso_instant
 from habitlens.jobs.outcome import Outcome
 from habitlens.operators.joins import single_row, stack
 from habitlens.snapshot import reading, writing
-from habitlens.snapshot.history import open_snapshots, previous_document
+from habitlens.snapshot.history import open_snapshots, previous_snapshot
 from habitlens.snapshot.layout import SECTIONS
 from habitlens.storage.store import Store, Table
 
 # Sealed and plain documents are kept apart, so a run without a key never displaces a sealed one.
 _SEALED, _PLAIN = "sealed_snapshot", "plain_snapshot"
 _FILE_NAMES = {_SEALED: "snapshot.enc.json", _PLAIN: "snapshot.json"}
-_OLDEST, _NEWEST = -(2**63), 2**63 - 1
+# Snapshot ids that rank these origins around the archive's own ids.
+_OLDEST, _BARE, _NEWEST = -(2**63), 2**63 - 2, 2**63 - 1
+_ORIGINS = {_BARE: "file", _NEWEST: "published snapshot"}
 
 
 class UnreadableSnapshot(RuntimeError):
@@ -60,8 +62,16 @@ def _require_readable(store: Store, key: DataKey | None) -> None:
         raise UnreadableSnapshot(f"cannot read {published_path(store, key)}: {reason}")
 
 
-def starting_point(store: Store, archive: DataFrame | None, key: DataKey | None) -> DataFrame:
-    """The previous document: from what this store has published, else from older snapshots.
+def starting_point(
+    store: Store,
+    archive: DataFrame | None,
+    key: DataKey | None,
+    sealed_file: str | None = None,
+    plain_file: str | None = None,
+) -> DataFrame:
+    """The previous snapshot: what this store has published, else a bare file, else the archive's.
+
+    A sealed snapshot that opens goes before any plain one. The bare files are only ever read.
 
     Raises ``UnreadableSnapshot`` rather than let a run with the wrong key supersede a snapshot
     whose hand-kept sections it cannot carry forward.
@@ -72,13 +82,25 @@ def starting_point(store: Store, archive: DataFrame | None, key: DataKey | None)
     candidates += [_published(store, kind) for kind in _FILE_NAMES if kind in store.tables]
     if archive is not None:
         candidates.append(archive)
-    return previous_document(stack(*candidates), key)
+    for path, sealed in ((sealed_file, True), (plain_file, False)):
+        if path is not None:
+            content = store.spark.read.text(path, wholetext=True)
+            candidates.append(_as_snapshot(content, _BARE, sealed))
+    return previous_snapshot(stack(*candidates), key)
+
+
+def _origin(previous: DataFrame) -> str:
+    """Where a ``starting_point`` comes from, like ``sealed file``."""
+    number, sealed = previous.select("snapshot_id", "sealed").first()
+    if number == _OLDEST:
+        return "empty"
+    return f"{'sealed' if sealed else 'plain'} {_ORIGINS.get(number, f'snapshot {number}')}"
 
 
 def write_snapshot(
     store: Store, outcome: Outcome, previous: DataFrame, as_of: datetime, key: DataKey | None = None
 ) -> None:
-    """Overlay an outcome on the previous document and publish the result, sealed if given a key.
+    """Overlay an outcome on a ``starting_point`` and publish the result, sealed if given a key.
 
     The result tables, the ``sections`` table, the document and the state of each section become
     visible in one commit.
@@ -98,13 +120,15 @@ def write_snapshot(
     sections = store.stage("sections", labelled, partition_by="name")
 
     rows = store.read(sections).coalesce(1)
-    document, states = together(
+    document, states, origin = together(
         store.spark,
         partial(_stage_document, store, writing.nest(rows), key),
         rows.select("section", "state").collect,
+        partial(_origin, previous),
     )
     notes = {
         "as_of": iso_instant(as_of),
+        "started_from": origin,
         "states": dict(sorted(states)),
         "fresh_parts": sorted(fresh),
         "reasons": dict(outcome.reasons),

@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from habitlens.domain import STORES, VITALS
-from habitlens.execution import cached, together
+from habitlens.execution import cached, session_settings, together
 from habitlens.functions.crypto import DataKey
+from habitlens.functions.json_text import LAST_MEMBER_WINS
 from habitlens.jobs import feeds, product, publish
 from habitlens.jobs.outcome import Outcome, attempt
-from habitlens.sources.tables import Source, has_extract, scan_table
+from habitlens.sources.tables import Source, has_extract, scan_checked, scan_table
 from habitlens.storage.store import Store
 
 # Each source with the parts of the snapshot that it feeds.
@@ -33,13 +34,20 @@ def refresh(
     as_of: datetime,
     key: DataKey | None = None,
     sources: Mapping[str, Source | None] | None = None,
+    repos: Sequence[str] | None = None,
+    sealed_file: str | None = None,
+    plain_file: str | None = None,
 ) -> Store:
     """Overlay fresh sections on the previous snapshot and publish it, sealed if given a key.
 
     Every source is read from ``input_dir`` unless ``sources`` gives it another place, or ``None``
-    for not configured. The sources run side by side. One that is unconfigured, empty or failing
-    leaves its sections as they were and stops no other; the returned store's
-    ``notes["reasons"]`` says why.
+    for not configured. The sheet's place may also be a ``.json`` file of its counts by day. The
+    sources run side by side. One that is unconfigured, empty, failing or short of a column leaves
+    its sections as they were and stops no other; the returned store's ``notes["reasons"]`` says
+    why. ``repos`` fixes which repos are listed, and their order.
+
+    To take over a running dashboard, name the snapshot that it serves as ``sealed_file`` or
+    ``plain_file``. ``notes["started_from"]`` tells which snapshot was used.
     """
     places = dict.fromkeys(SOURCE_PARTS, input_dir) | dict(sources or {})
     if unknown := places.keys() - SOURCE_PARTS.keys():
@@ -48,8 +56,11 @@ def refresh(
     store = Store(spark, output_dir)
     archived = has_extract(spark, input_dir, "snapshots")
     archive = scan_table(spark, input_dir, "snapshots") if archived else None
-    with cached(publish.starting_point(store, archive, key)) as previous:
-        steps = _steps(store, previous, as_of)
+    with (
+        session_settings(spark, LAST_MEMBER_WINS),
+        cached(publish.starting_point(store, archive, key, sealed_file, plain_file)) as previous,
+    ):
+        steps = _steps(store, previous, as_of, repos)
 
         def run(name: str, place: Source | None) -> Outcome:
             if place is None:
@@ -62,22 +73,24 @@ def refresh(
 
 
 def _steps(
-    store: Store, previous: DataFrame, as_of: datetime
+    store: Store, previous: DataFrame, as_of: datetime, repos: Sequence[str] | None
 ) -> dict[str, Callable[[Source], Outcome]]:
     """For each source, the step that reads it from a given place and stages its results."""
-    scan = partial(scan_table, store.spark)
+    scan = partial(scan_checked, store.spark, extra_columns=True)
 
     def database(place: Source) -> Outcome:
         return product.stage_product_metrics(store, place, previous, as_of)
 
     def commits(place: Source) -> Outcome:
-        return feeds.stage_commit_activity(store, scan(place, "commit_pages"), as_of)
+        return feeds.stage_commit_activity(store, scan(place, "commit_pages"), as_of, repos)
 
     def reviews(app_store: str, place: Source) -> Outcome:
         pages = scan(place, "review_pages")
         return feeds.stage_store_reviews(store, app_store, pages, previous, as_of)
 
     def sheet(place: Source) -> Outcome:
+        if isinstance(place, str) and place.endswith(".json"):
+            return feeds.stage_live_counts(store, place, previous, as_of)
         return feeds.stage_outreach_history(store, scan(place, "edit_log"), previous, as_of)
 
     def vitals(place: Source) -> Outcome:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.functions.dates import leading_day
-from habitlens.operators.joins import densify, stack
+from habitlens.operators.joins import single_row, stack
 
 
 def count_commits(commits: DataFrame) -> DataFrame:
@@ -20,11 +23,22 @@ def commits_daily(counts: DataFrame) -> DataFrame:
     return counts.groupBy("day").agg(F.sum("n").alias("n"))
 
 
+def repo_list(spark: SparkSession, repos: Sequence[str]) -> DataFrame:
+    """Configured repos as a table of ``ord`` and ``repo``."""
+    listed = F.from_json(F.lit(json.dumps(list(repos))), "array<string>")
+    return single_row(spark).select(F.posexplode(listed).alias("ord", "repo"))
+
+
 def commits_per_repo(counts: DataFrame, repos: DataFrame) -> DataFrame:
-    """Commits of every repo in ``repos``, 0 included, with its ``name`` without the owner."""
+    """Commits of every repo in ``repos``, 0 included, with its ``name`` without the owner.
+
+    The ``ord`` of a ``repo_list`` is passed along.
+    """
     totals = counts.groupBy("repo").agg(F.sum("n").alias("n"))
-    name = F.get(F.split("repo", "/"), 1)
-    return densify(totals, repos.select("repo").distinct()).select("repo", name.alias("name"), "n")
+    name = F.get(F.split("repo", "/"), 1).alias("name")
+    order = ["ord"] if "ord" in repos.columns else []
+    listed = repos.select("repo", name, *order).distinct()
+    return listed.join(totals, "repo", "left").fillna({"n": 0})
 
 
 def commit_summary(daily: DataFrame) -> DataFrame:
@@ -36,13 +50,9 @@ def commit_activity(counts: DataFrame, repos: DataFrame) -> DataFrame:
     """Days, repos and the two totals as one table of ``kind, item, label, n``."""
     daily = commits_daily(counts)
     totals = commit_summary(daily).unpivot([], ["total", "active_days"], "kind", "n")
+    per_repo = commits_per_repo(counts, repos).withColumnsRenamed({"repo": "item", "name": "label"})
     return stack(
-        commits_per_repo(counts, repos).select(
-            F.lit("repo").alias("kind"),
-            F.col("repo").alias("item"),
-            F.col("name").alias("label"),
-            "n",
-        ),
+        per_repo.select(F.lit("repo").alias("kind"), "*"),
         daily.select(F.lit("day").alias("kind"), F.col("day").cast("string").alias("item"), "n"),
         totals.withColumn("item", F.lit("")),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.domain import CATEGORIES, GRADED, OUTCOME_LABELS
@@ -22,6 +22,12 @@ from habitlens.operators.ordering import order_by_list, order_series
 from habitlens.operators.presence import Bitmap
 from habitlens.operators.shaping import relabel, share_of_total
 
+# The spans that the dashboard shows, in days, and the weekly points of its stickiness series.
+DAILY_DAYS = 90
+MONTH_DAYS = 30
+QUALITY_DAYS = 31
+STICKINESS_POINTS = 8
+
 
 def count_by_write_day(activity: DataFrame) -> DataFrame:
     """Distinct users (``dau``) and rows (``checkins``) for each day on which rows were written."""
@@ -30,7 +36,7 @@ def count_by_write_day(activity: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity(activity: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
+def daily_activity(activity: DataFrame, as_of: datetime, days: int = DAILY_DAYS) -> DataFrame:
     """Daily users and check-ins from ``days`` before ``as_of`` until today began.
 
     The first day is therefore partial, and days without rows are absent.
@@ -55,41 +61,52 @@ def trailing_active_users(
     log is read once and shuffled as one narrow row per user and task.
     """
     reach = anchors.with_lookback(max(windows.values()))
-    actors, seen = _dates_per_user(activity, reach)
-    slot = reach.offset("day")
+    return count_active(*_dates_per_user(activity, reach), reach, anchors, windows)
+
+
+def count_active(
+    actors: DataFrame, seen: Bitmap, dates: Days, anchors: Days, windows: Mapping[str, int]
+) -> DataFrame:
+    """``trailing_active_users`` from one row per user, whose bitmap covers ``dates``."""
+    slot = dates.offset("day")
     active = (
         F.count_if(seen.any_between(slot - (length - 1), slot)).alias(name)
         for name, length in windows.items()
     )
     counts = actors.withColumn("day", F.explode(anchors.as_array())).groupBy("day").agg(*active)
-    return densify(counts, domain(activity.sparkSession, day=anchors))
+    return densify(counts, domain(actors.sparkSession, day=anchors))
 
 
-def _with_stickiness(counts: DataFrame) -> DataFrame:
+def with_stickiness(counts: DataFrame) -> DataFrame:
+    """Add the ratio of ``dau`` to ``mau``."""
     return counts.withColumn("dau_mau", ratio("dau", "mau", 3))
 
 
-def stickiness(activity: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
+def stickiness(activity: DataFrame, as_of: datetime, days: int = MONTH_DAYS) -> DataFrame:
     """One row: yesterday's active users over those of the ``days`` dates that end yesterday."""
     actors, seen = _dates_per_user(activity, Days.before(as_of, days))
     yesterday = seen.has(F.lit(days - 1))
     counts = actors.agg(F.count_if(yesterday).alias("dau"), F.count("*").alias("mau"))
-    return _with_stickiness(counts)
+    return with_stickiness(counts)
 
 
 def stickiness_series(
-    activity: DataFrame, as_of: datetime, points: int = 8, step: int = 7, days: int = 30
+    activity: DataFrame,
+    as_of: datetime,
+    points: int = STICKINESS_POINTS,
+    step: int = 7,
+    days: int = MONTH_DAYS,
 ) -> DataFrame:
     """Stickiness yesterday and at earlier anchors ``step`` days apart; always ``points`` rows."""
     anchors = Days.before(as_of, points, step)
     counts = trailing_active_users(activity, anchors, {"dau": 1, "mau": days})
-    return _with_stickiness(counts).withColumnRenamed("day", "week_end")
+    return with_stickiness(counts).withColumnRenamed("day", "week_end")
 
 
 def rolling_active_users(activity: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
     """Daily, weekly and monthly active users and stickiness for each of the last ``days`` days."""
     windows = {"dau": 1, "wau": 7, "mau": 30}
-    return _with_stickiness(trailing_active_users(activity, Days.before(as_of, days), windows))
+    return with_stickiness(trailing_active_users(activity, Days.before(as_of, days), windows))
 
 
 def active_days_histogram(activity: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
@@ -106,12 +123,17 @@ def active_days_histogram(activity: DataFrame, as_of: datetime, days: int = 30)
 def outcome_distribution(
     activity: DataFrame,
     as_of: datetime,
-    days: int = 30,
+    days: int = MONTH_DAYS,
     labels: Mapping[str, str] = OUTCOME_LABELS,
 ) -> DataFrame:
     """Check-ins written in the last ``days`` days by status, largest first; null is a status."""
     recent = time_window(activity, "created_at", as_of - timedelta(days=days))
-    shares = share_of_total(recent.groupBy("status").agg(F.count("*").alias("n")))
+    return rank_outcomes(recent.withColumn("n", F.lit(1)), labels)
+
+
+def rank_outcomes(tallies: DataFrame, labels: Mapping[str, str] = OUTCOME_LABELS) -> DataFrame:
+    """``outcome_distribution`` from rows that each stand for ``n`` check-ins."""
+    shares = share_of_total(tallies.groupBy("status").agg(F.sum("n").alias("n")))
     labelled = relabel(shares, "status", labels).select("status", "label", "n", "pct")
     return order_series(labelled, "n", descending=True, ties=["status"])
 
@@ -119,7 +141,7 @@ def outcome_distribution(
 def category_quality(
     activity: DataFrame,
     as_of: datetime,
-    days: int = 31,
+    days: int = QUALITY_DAYS,
     statuses: Sequence[str] = GRADED,
     order: Sequence[str] = CATEGORIES,
 ) -> DataFrame:
@@ -127,13 +149,21 @@ def category_quality(
 
     ``total`` counts every status, so the listed shares need not add up to 100.
     """
-    total = F.count("*")
-    shares = (
-        percent(F.count_if(F.col("status") == status), total).alias(f"{status}_pct")
-        for status in statuses
-    )
     recent = date_window(activity, "activity_date", as_of, days)
-    mix = recent.groupBy("category").agg(total.alias("total"), *shares)
+    return status_mix(recent.withColumn("n", F.lit(1)), statuses, order)
+
+
+def status_mix(
+    tallies: DataFrame, statuses: Sequence[str] = GRADED, order: Sequence[str] = CATEGORIES
+) -> DataFrame:
+    """``category_quality`` from rows that each stand for ``n`` check-ins."""
+    total = F.sum("n")
+
+    def share(status: str) -> Column:
+        own = F.when(F.col("status") == status, F.col("n")).otherwise(0)
+        return percent(F.sum(own), total).alias(f"{status}_pct")
+
+    mix = tallies.groupBy("category").agg(total.alias("total"), *map(share, statuses))
     return order_by_list(mix, "category", order)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.functions.dates import Days, instant, micros_since
@@ -22,12 +22,16 @@ from habitlens.operators.users import paid_subscriptions, with_provider
 MONTH_DAYS = 30
 
 
-def summarize_actors(activity: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per ``user_id``, null included: all that totals and activation need of the log."""
+def summarize_actors(activity: DataFrame, as_of: datetime, *also: Column) -> DataFrame:
+    """One row per ``user_id``, null included: all that totals and activation need of the log.
+
+    ``also`` adds further aggregates to the same pass.
+    """
     created_at = F.col("created_at")
     return activity.groupBy("user_id").agg(
         F.count_if(created_at >= instant(as_of - timedelta(hours=24))).alias("checkins24"),
         F.bool_or(created_at >= instant(as_of - timedelta(days=MONTH_DAYS))).alias("active30"),
+        *also,
     )
 
 

@@ -12,9 +12,9 @@ from habitlens.functions.columns import or_default
 
 
 def merge_max(history: DataFrame, live: DataFrame, key: str = "day") -> DataFrame:
-    """Per key, the larger value of each other column. Merging twice changes nothing."""
+    """Per key, the larger value of each other column of ``live``. Merging twice changes nothing."""
     larger = (F.max(name).alias(name) for name in live.columns if name != key)
-    return history.unionByName(live).groupBy(key).agg(*larger)
+    return history.unionByName(live, allowMissingColumns=True).groupBy(key).agg(*larger)
 
 
 def merge_sum(totals: DataFrame, additions: DataFrame, key: str) -> DataFrame:

@@ -75,6 +75,14 @@ class Bitmap:
         """How many slots are set."""
         return reduce(operator.add, map(F.bit_count, self._words().values()))
 
+    def as_blocks(self, users: DataFrame, origin: Column) -> DataFrame:
+        """The bitmap of each user in the shape of ``blocks``, with its slot 0 at ``origin``."""
+        words = (
+            F.struct((origin + base).alias("base"), F.col(word).alias("bits"))
+            for base, word in self._words().items()
+        )
+        return users.select("user_id", F.inline(F.array(*words))).where(F.col("bits") != 0)
+
     def _words(self) -> dict[int, str]:
         return {base: f"{self.name}_{base}" for base in range(0, self.slots, WORD)}
 

@@ -20,6 +20,8 @@ from habitlens.operators.filters import status_filter, time_window
 
 Bands = Mapping[str, tuple[int, int]]
 
+COHORT_WEEKS = 10
+
 
 def _signups(users: DataFrame, *also: str) -> DataFrame:
     return time_window(users, "created_at").select(
@@ -46,9 +48,16 @@ def flag_return_bands(
     ``keep`` names columns of ``users`` to pass along.
     """
     returns = status_filter(activity, statuses).where(F.col("activity_date") <= as_of.date())
+    return flag_bands(users, presence.blocks(returns, F.unix_date("activity_date")), bands, keep)
+
+
+def flag_bands(
+    users: DataFrame, returns: DataFrame, bands: Bands = RETURN_BANDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``flag_return_bands`` from the blocks of dates on which each user returned."""
     flags = (
         _signups(users, *keep)
-        .join(presence.blocks(returns, F.unix_date("activity_date")), "user_id", "left")
+        .join(returns, "user_id", "left")
         .groupBy("user_id", "signup_date", *keep)
         .agg(*(_returned(band).alias(name) for name, band in bands.items()))
     )
@@ -60,7 +69,7 @@ def cohort_retention(
     users: DataFrame,
     activity: DataFrame,
     as_of: datetime,
-    weeks: int = 10,
+    weeks: int = COHORT_WEEKS,
     bands: Bands = RETURN_BANDS,
     statuses: Sequence[str] = COMPLETED,
     always_shown: Sequence[str] = ("d1",),
@@ -73,17 +82,29 @@ def cohort_retention(
     ``users``, and all parts of a week mature together.
     """
     mondays = Days.complete_weeks(as_of, weeks)
-    cohorts = time_window(users, "created_at", mondays.start, midnight(monday(as_of.date())))
     earliest_return = mondays.first + timedelta(days=min(low for low, _ in bands.values()))
     recent = activity.where(F.col("activity_date") >= earliest_return)
-    rates = (
-        flag_return_bands(cohorts, recent, as_of, bands, statuses, keep=by)
-        .groupBy("cohort_week", *by)
-        .agg(
-            F.count("*").alias("size"),
-            F.max("signup_date").alias("latest_signup"),
-            *(percent(F.count_if(name), F.count("*")).alias(name) for name in bands),
-        )
+    flags = flag_return_bands(signups_of(users, mondays), recent, as_of, bands, statuses, keep=by)
+    return cohort_rates(flags, as_of, bands, always_shown, by)
+
+
+def signups_of(users: DataFrame, mondays: Days) -> DataFrame:
+    """The users who signed up in the given weeks."""
+    return time_window(users, "created_at", mondays.start, mondays.end + timedelta(days=6))
+
+
+def cohort_rates(
+    flags: DataFrame,
+    as_of: datetime,
+    bands: Bands = RETURN_BANDS,
+    always_shown: Sequence[str] = ("d1",),
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``cohort_retention`` from each user's flags."""
+    rates = flags.groupBy("cohort_week", *by).agg(
+        F.count("*").alias("size"),
+        F.max("signup_date").alias("latest_signup"),
+        *(percent(F.count_if(name), F.count("*")).alias(name) for name in bands),
     )
     latest_signup = F.col("latest_signup")
     if by:

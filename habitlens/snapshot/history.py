@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.domain import PLAY
 from habitlens.functions import json_text
 from habitlens.functions.crypto import DataKey, unseal_text
-from habitlens.snapshot.layout import member
+from habitlens.snapshot.layout import SECTIONS, member, text_schema, typed
 
 
 def open_snapshots(snapshots: DataFrame, key: DataKey | None = None) -> DataFrame:
@@ -36,11 +36,17 @@ def previous_document(snapshots: DataFrame, key: DataKey | None = None) -> DataF
     That is the newest sealed snapshot if it opens with ``key``, else the newest readable plain
     one, else an empty object. Older sealed snapshots are never a fallback.
     """
+    return previous_snapshot(snapshots, key).select("document")
+
+
+def previous_snapshot(snapshots: DataFrame, key: DataKey | None = None) -> DataFrame:
+    """``previous_document`` with its ``snapshot_id`` and ``sealed``, both null if there is none."""
     sealed, document, number = F.col("sealed"), F.col("document"), F.col("snapshot_id")
-    newest_sealed = F.max_by(document, F.when(sealed, number))
-    newest_plain = F.max_by(document, F.when(~sealed & document.isNotNull(), number))
-    chosen = F.coalesce(newest_sealed, newest_plain, F.lit("{}"))
-    return open_snapshots(snapshots, key).agg(chosen.alias("document"))
+    readable = F.when(document.isNotNull(), F.struct(number, sealed, document))
+    newest_sealed = F.max_by(readable, F.when(sealed, number))
+    newest_plain = F.max_by(readable, F.when(~sealed & document.isNotNull(), number))
+    chosen = open_snapshots(snapshots, key).agg(F.coalesce(newest_sealed, newest_plain).alias("it"))
+    return chosen.select("it.*").fillna({"document": "{}"})
 
 
 def previous_kpis(previous: DataFrame) -> DataFrame:
@@ -63,6 +69,20 @@ def all_time_ratings(previous: DataFrame) -> DataFrame:
 
 def outreach_history(previous: DataFrame) -> DataFrame:
     """The stored number of spreadsheet edits per day, as ``day, n``."""
-    entries = previous.select(F.posexplode(member("reachoutHistory.byDay")).alias("pos", "entry"))
+    return _counts_by_day(previous, member("reachoutHistory.byDay"))
+
+
+def read_live_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``day, n`` from a file of ``{"byDay": {day: n}}``. Any other content fails the read."""
+    shape = SECTIONS["reachoutHistory"]
+    counts = typed(json_text.parse("value", text_schema(shape)), shape)["byDay"].alias("counts")
+    readable = spark.read.text(path, wholetext=True).select(counts).dropna()
+    if readable.isEmpty():
+        raise ValueError(f"{path} holds no readable counts by day")
+    return _counts_by_day(readable, F.col("counts"))
+
+
+def _counts_by_day(documents: DataFrame, counts: Column) -> DataFrame:
+    entries = documents.select(F.posexplode(counts).alias("pos", "entry"))
     last_count = F.max_by("entry.n", "pos").try_cast("long").alias("n")
     return entries.groupBy("entry.day").agg(last_count).dropna(subset="day")

@@ -117,14 +117,15 @@ def _engagement(results: Results) -> DataFrame:
 
 
 def _github(results: Results) -> DataFrame:
-    kind, n = F.col("kind"), F.col("n")
+    activity, kind, n = results("commit_activity"), F.col("kind"), F.col("n")
+    repo_order = "ord" if "ord" in activity.columns else "item"
     github = record(
         daily=_counts_by("item", only=kind == "day"),
-        perRepo=_tuples("item", "label", "n", only=kind == "repo"),
+        perRepo=_tuples(repo_order, "label", "n", only=kind == "repo"),
         total=F.max(F.when(kind == "total", n)),
         activeDays=F.max(F.when(kind == "active_days", n)),
     )
-    return results("commit_activity").agg(render(github))
+    return activity.agg(render(github))
 
 
 def _by_star() -> Column:

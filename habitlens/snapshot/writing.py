@@ -20,7 +20,7 @@ from habitlens.operators.joins import single_row, stack
 from habitlens.snapshot.sections import RENDERERS, Results
 
 # How the document describes where its outreach history comes from.
-HISTORY_SOURCE = "Sheet version history + live ActivityLog (Sheets API)"
+HISTORY_SOURCE = "Earlier snapshots and the spreadsheet's change log"
 
 # Where several candidates name the same member, the one of the highest rank is published.
 _PLACEHOLDER, _PREVIOUS, _FRESH = range(3)

@@ -12,7 +12,8 @@ from habitlens.cli import main
 from habitlens.plans.catalog import PLANS
 from habitlens.sources.schemas import APP_TABLES
 from habitlens.storage.store import Store
-from tests.support import AS_OF, arrow_table, checkin, rows, write_tables
+from habitlens.streaming.activity import read_user_streaks
+from tests.support import AS_OF, arrow_table, checkin, day, rows, write_tables
 
 
 @pytest.fixture
@@ -71,6 +72,15 @@ def test_a_stream_picks_up_where_its_last_run_ended(spark, tmp_path, capsys):
     assert "daily_active/write=v1-" in stale
 
 
+def test_the_given_time_reaches_the_streak_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(settings.AS_OF)
+    log = [checkin(1, f"2020-06-0{n}") for n in (1, 2)]
+    write_tables(tmp_path / "activity.parquet", activity=log)
+    main(["--as-of", "2020-06-01", "stream", "user_streaks", str(tmp_path), f"{tmp_path}/out"])
+    streaks = read_user_streaks(Store(spark, f"{tmp_path}/out"), day("2020-06-01"))
+    assert rows(streaks, "last_streak") == [(1,)]
+
+
 def test_the_run_time_is_utc_and_defaults_to_now(monkeypatch):
     monkeypatch.setenv(settings.AS_OF, "2026-06-09T14:00:00+02:00")
     assert settings.run_time() == AS_OF

@@ -4,21 +4,28 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from habitlens.cli import main
+from habitlens.execution import session_settings
+from habitlens.functions.json_text import LAST_MEMBER_WINS
 from habitlens.jobs import feeds, product, publish
 from habitlens.jobs.refresh import SOURCE_PARTS, refresh
 from habitlens.plans import audience, engagement, engineering, growth, retention, reviews, snapshots
 from habitlens.plans import sql_parts as sql
 from habitlens.plans.outreach import LOG_DAILY_COUNTS_SQL
 from habitlens.snapshot.writing import HISTORY_SOURCE
-from habitlens.sources.schemas import APP_TABLES
+from habitlens.sources.schemas import APP_TABLES, USER_COLUMNS
+from habitlens.sources.tables import scan_table
 from habitlens.storage.store import Store
 from tests.support import (
     AS_OF,
     KEY,
     OTHER_KEY,
+    arrow_table,
     at,
     checkin,
     commit,
@@ -31,6 +38,7 @@ from tests.support import (
     reading,
     rows,
     run_sql,
+    seal_by_hand,
     table,
     write_tables,
 )
@@ -352,3 +360,106 @@ def test_stored_feed_results_outlast_a_pull_without_usable_data(spark, store):
     assert store.read("vitals").count() == 2
     assert rows(store.read("outreach_history"), "live_n", "n", "as_of") == [(1, 2, LATER)]
     assert rows(store.read("bad_ios_pages"), "reason") == [("failed",)]
+
+
+def test_a_renamed_column_keeps_the_previous_figures(spark, tmp_path):
+    previous = {"kpis": {"mau30": 7}, "github": {"total": 3}}
+    tables = dict.fromkeys(APP_TABLES, ())
+    folder = write_tables(tmp_path / "in", snapshots=archive(previous), **tables)
+    for name, column, record in (
+        ("activity", "user_id", checkin(1, "2026-06-08")),
+        ("commit_pages", "repo", page([], repo="a/b")),
+    ):
+        renamed = arrow_table(name, [record]).rename_columns({column: "renamed"})
+        pq.write_table(renamed, f"{folder}/{name}.parquet")
+    store = refresh(spark, folder, str(tmp_path / "out"), AS_OF, None, only("database", "commits"))
+    assert served(store) == previous | {"generatedAt": NOW}
+    assert store.notes["states"]["kpis"] == "carried"
+    assert "user_id: expected bigint, found none" in store.notes["reasons"]["kpis"]
+
+
+def test_repeated_members_stop_no_refresh_whatever_the_session(spark, tmp_path):
+    payload = '{"funnel": 1, "funnel": [["a", 1]], "x": {"a": 1, "a": 2}}'
+    folder = write_tables(tmp_path / "in", snapshots=[{"sealed": False, "payload": payload}])
+    with session_settings(spark, dict.fromkeys(LAST_MEMBER_WINS, "false")):
+        described = dict(rows(snapshots.refresh_degraded(spark, folder), "section", "doc"))
+    assert (described["funnel"], described["x"]) == ('[["a",1]]', '{"a":2}')
+
+
+def counting(source, counter):
+    """The same rows, each adding one to ``counter`` whenever it is read."""
+    passes = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    return source.where(passes())
+
+
+def test_a_refresh_reads_the_log_twice_and_every_page_once(spark, store, tmp_path, monkeypatch):
+    tables = dict.fromkeys(APP_TABLES, ()) | {"activity": [checkin(1, "2026-06-08")]}
+    folder, reads = write_tables(tmp_path / "in", **tables), spark.sparkContext.accumulator(0)
+    previous = frame(spark, "document string", [("{}",)])
+    monkeypatch.setattr(product, "scan_checked", lambda *at, **_: counting(scan_table(*at), reads))
+    assert not product.stage_product_metrics(store, folder, previous, AS_OF).reasons
+    assert reads.value == 2
+
+    def one_page(name, body, **request):
+        return counting(table(spark, name, [page(body, **request)]), reads)
+
+    feeds.stage_commit_activity(store, one_page("commit_pages", [], repo="a/b"), AS_OF)
+    feeds.stage_vitals(store, one_page("vitals_pages", {}, metric="anrRate"), AS_OF)
+    ios_pages = one_page("review_pages", {}, store="ios")
+    feeds.stage_store_reviews(store, "ios", ios_pages, previous, AS_OF)
+    assert reads.value == 2 + 3
+
+
+def test_a_replay_leaves_every_column_of_the_outreach_history_alone(spark, store):
+    document = json.dumps({"reachoutHistory": {"byDay": {"2026-06-01": 1}}})
+    previous = frame(spark, "document string", [(document,)])
+    edit_log = table(spark, "edit_log", [{"cells": [f"2026-06-0{n}"]} for n in (1, 1, 2)])
+    for _ in range(2):
+        store.commit(*feeds.stage_outreach_history(store, edit_log, previous, AS_OF).tables)
+        found = rows(store.read("outreach_history"), "history_n", "live_n", "n")
+        assert found == [(1, 2, 2), (None, 1, 1)]
+
+
+def test_the_command_line_takes_over_a_running_dashboard(spark, tmp_path, capsys):
+    options = ["--text-ids"]
+    records = {"app_users": [{"created_at": "2026-06-01"}], "activity": [checkin(1, "2026-06-02")]}
+    for name in APP_TABLES:
+        extract = arrow_table(name, records.get(name, []))
+        if user := USER_COLUMNS.get(name):
+            as_text = pa.array([f"user-{n}" for n in extract[user].to_pylist()], pa.string())
+            extract = extract.drop_columns(user).append_column(user, as_text)
+        pq.write_table(extract, tmp_path / f"their_{name}.parquet")
+        options += ["--table", name, f"their_{name}"]
+    history = {"funnel": [], "reachoutHistory": {"byDay": {"2026-06-01": 5, "2026-06-02": 1}}}
+    sealed, counts = tmp_path / "served.json", tmp_path / "counts.json"
+    sealed.write_text(json.dumps(seal_by_hand(spark, json.dumps(history)), indent=2))
+    counts.write_text(json.dumps({"byDay": {"2026-06-01": 2, "2026-06-02": 3}}))
+    write_tables(tmp_path, commit_pages=[page([commit("2026-06-01")], repo="a/app")])
+
+    output = str(tmp_path / "out")
+    options += ["refresh", str(tmp_path), output, "--sealed-file", str(sealed)]
+    main([*options, "--source", "sheet", str(counts), "--repo", "z/app", "--repo", "a/app"])
+    assert json.loads(capsys.readouterr().out)["started_from"] == "sealed file"
+    document = served(Store(spark, output), KEY)
+    assert document["funnel"] == []
+    assert document["retention"][0]["d1"] == document["kpis"]["activationPct"] == 100
+    assert document["github"]["perRepo"] == [["app", 0], ["app", 1]]
+    assert document["reachoutHistory"]["byDay"] == {"2026-06-01": 5, "2026-06-02": 3}
+
+
+@pytest.mark.parametrize(
+    "plain, origin", [('{"reachoutHistory": 1}', "plain file"), ("[", "empty")]
+)
+def test_unreadable_bare_files_are_passed_over_and_left_alone(spark, tmp_path, plain, origin):
+    # Damage made up for the test: a lost key, and counts that are cut off.
+    lost = json.dumps(seal_by_hand(spark, "{}", OTHER_KEY))
+    contents = {"sealed.json": lost, "plain.json": plain, "counts.json": '{"byDay": {"2026'}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    *bare_files, counts = (str(tmp_path / name) for name in contents)
+    sources = only() | {"sheet": counts}
+    store = refresh(spark, str(tmp_path), f"{tmp_path}/out", AS_OF, KEY, sources, None, *bare_files)
+    assert store.notes["started_from"] == origin
+    assert "no readable counts" in store.notes["reasons"]["reachoutHistory.byDay"]
+    assert served(store, KEY).get("reachoutHistory") == (1 if origin == "plain file" else None)
+    assert (tmp_path / "sealed.json").read_text() == lost
