@@ -26,8 +26,10 @@ from habitlens.llm.frames import per_worker
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
+# The steps before the model change nothing in such a word but the spelling of its space.
+_PLAIN_WORD = re.compile(rb" ?[a-z]+")
 
 # Steps of a tokenizer that treat a text exactly as they treat its words, one by one.
 _WORDWISE_NORMALIZERS = [
@@ -86,6 +88,9 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.wordwise = _works_wordwise(json.loads(definition))
         self.known: dict[bytes, bytes] = {}
+        if self.wordwise:
+            ((spelled, _),) = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
+            self._model, self._space = self.tokenizer.model, spelled.removesuffix("a")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -106,8 +111,12 @@ class WordEncoder:
         ]
 
     def _learn(self, word: bytes) -> bytes:
-        encoding = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        ids = array("I", encoding.ids).tobytes()
+        text = word.decode(errors="replace")
+        if self.wordwise and _PLAIN_WORD.fullmatch(word):
+            found = [token.id for token in self._model.tokenize(text.replace(" ", self._space))]
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
         if len(word) <= _LONGEST_REMEMBERED:
             self.known[word] = ids
         return ids
