@@ -78,8 +78,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         score = np.where(known, pooled.max(axis=1).clip(0, 1), 0.0)
         return pa.StructArray.from_arrays([pa.array(lang), pa.array(score)], ["lang", "score"])
 
-    prediction = predict(F.col(text_col).cast("binary"), _has_letter(text_col))
-    return docs.withColumns({"lang_pred": prediction["lang"], "score": prediction["score"]})
+    # Otherwise a filter on the results would make Spark run the network a second time.
+    prediction = predict.asNondeterministic()(F.col(text_col).cast("binary"), _has_letter(text_col))
+    results = {"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")}
+    return docs.withColumn("lang_pred", prediction).withColumns(results)
 
 
 def _has_letter(text_col: str) -> Column:

@@ -16,7 +16,7 @@ No machine could hold the corpus's suffix array, so it is divided by content:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -71,18 +71,9 @@ def find_repeats(
     of each other. Ids may be null or repeat. Every row stays; columns named like the results are
     replaced.
     """
-    if not 0 < min_bytes <= _BLOCK_BYTES or anchor_bytes > MAX_ANCHOR_BYTES:
-        raise ValueError(
-            f"min_bytes must be 1 to {_BLOCK_BYTES}, and anchor_bytes at most {MAX_ANCHOR_BYTES}"
-        )
-    boxed = box(docs, **text_key(id_col, text_col))
-    data = F.col("row")[text_col].cast("binary")
-    texts = boxed.select(*_TEXT, F.lit(1).cast("long").alias("copies"), data.alias("data"))
-    spans = _repeated_spans(texts, min_bytes, max(1, 3 * min_bytes // 4), anchor_bytes)
-    spans = spans.groupBy(*_TEXT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    cut = F.arrow_udf(_cut_spans, _RESULT)(data, "spans")
-    marked = boxed.join(settle(spans, "spans"), _TEXT, "left")
-    return unbox(marked, removed=cut["removed"], kept=cut["kept"])
+    marked = _with_spans(docs, min_bytes, anchor_bytes, id_col, text_col)
+    cut = _apply_once(marked, text_col, _cut_bytes, _RESULT)
+    return unbox(cut, removed=F.col("result.removed"), kept=F.col("result.kept"))
 
 
 def remove_repeats(
@@ -92,12 +83,31 @@ def remove_repeats(
 
     A character that loses some of its bytes goes altogether. Null texts stay null.
     """
-    boxed = box(docs, doc_id=F.col(id_col), text=F.col(text_col))
-    # The text travels beside the row, so the row need not carry it too.
-    slim = boxed.withColumn("row", F.col("row").withField(text_col, F.lit("")))
-    cleaned = F.arrow_udf(_whole_characters, "string")("kept", "removed")
-    row = F.col("row").withField(text_col, F.when(F.col("text").isNotNull(), cleaned))
-    return unbox(find_repeats(slim, min_bytes).select(row.alias("row")))
+    marked = _with_spans(docs, min_bytes, MAX_ANCHOR_BYTES, id_col, text_col)
+    cut = _apply_once(marked, text_col, _cut_characters, "string")
+    return unbox(cut.withColumn("row", F.col("row").withField(text_col, F.col("result"))))
+
+
+def _with_spans(
+    docs: DataFrame, window: int, anchor_bytes: int, id_col: str, text_col: str
+) -> DataFrame:
+    """The boxed rows with ``spans``, the possibly overlapping ranges that repeats cover."""
+    if not 0 < window <= _BLOCK_BYTES // 2 or anchor_bytes > MAX_ANCHOR_BYTES:
+        raise ValueError(
+            f"min_bytes must be 1 to {_BLOCK_BYTES // 2}, anchor_bytes at most {MAX_ANCHOR_BYTES}"
+        )
+    boxed = box(docs, **text_key(id_col, text_col))
+    data = F.col("row")[text_col].cast("binary").alias("data")
+    texts = boxed.select(*_TEXT, F.lit(1).cast("long").alias("copies"), data)
+    spans = _repeated_spans(texts, window, max(1, 3 * window // 4), anchor_bytes)
+    spans = spans.groupBy(*_TEXT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    return boxed.join(settle(spans, "spans"), _TEXT, "left")
+
+
+def _apply_once(marked: DataFrame, text_col: str, cut: Callable, kind: str) -> DataFrame:
+    """Add ``result``. Were it declared deterministic, a filter on it would compute it again."""
+    function = F.arrow_udf(cut, kind).asNondeterministic()
+    return marked.withColumn("result", function(F.col("row")[text_col].cast("binary"), "spans"))
 
 
 def _repeated_spans(texts: DataFrame, window: int, grams: int, anchor_bytes: int) -> DataFrame:
@@ -260,32 +270,32 @@ def _block_repeats(block: list[_Piece], window: int) -> pa.RecordBatch:
     )
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's overlapping or touching spans, and join the bytes between them."""
+def _split(data: bytes, spans: list[list[int]] | None) -> tuple[list[dict], list[bytes]]:
+    """Merge overlapping or touching spans into runs; returns those and the bytes between them."""
+    runs, stretches, done = [], [], 0
+    for start, end in sorted(spans or ()):
+        if not runs or start > done:
+            stretches.append(data[done:start])
+            runs.append({"start": start})
+        runs[-1]["end"] = done = max(done, end)
+    return runs, [*stretches, data[done:]]
+
+
+def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
     removed, kept = [], []
-    for text, found in zip(texts, spans.to_pylist()):
-        data, runs, parts, done = text.as_py() or b"", [], [], 0
-        for start, end in sorted(found or ()):
-            if not runs or start > done:
-                parts.append(data[done:start])
-                runs.append({"start": start})
-            runs[-1]["end"] = done = max(done, end)
+    for text, found in zip(texts, spans):
+        runs, stretches = _split(text.as_py() or b"", found.as_py())
         removed.append(runs)
-        kept.append(b"".join([*parts, data[done:]]))
+        kept.append(b"".join(stretches))
     run = pa.struct({"start": pa.int64(), "end": pa.int64()})
     fields = [pa.array(removed, pa.list_(run)), pa.array(kept, pa.binary())]
     return pa.StructArray.from_arrays(fields, ["removed", "kept"])
 
 
-def _whole_characters(kept: pa.Array, removed: pa.Array) -> pa.Array:
+def _cut_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Decode each kept stretch alone, so that the stumps of two characters cannot fuse."""
-    texts = []
-    for value, runs in zip(kept, removed.to_pylist()):
-        data, parts, done, gone = value.as_py(), [], 0, 0
-        for run in runs:
-            parts.append(data[done : run["start"] - gone])
-            done = run["start"] - gone
-            gone += run["end"] - run["start"]
-        parts.append(data[done:])
-        texts.append("".join(part.decode(errors="ignore") for part in parts).encode())
-    return pa.array(texts, pa.string())
+    cleaned = texts.to_pylist()
+    for row in np.flatnonzero(spans.is_valid()):
+        _, stretches = _split(cleaned[row], spans[row].as_py())
+        cleaned[row] = "".join(part.decode(errors="ignore") for part in stretches).encode()
+    return pa.array(cleaned, pa.binary()).view(pa.string())
