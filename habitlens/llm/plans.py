@@ -11,7 +11,7 @@ from habitlens.llm.language_id import fit_language_model, identify_language
 from habitlens.llm.license_scan import fit_license_model, scan_licenses
 from habitlens.llm.packing import cut_pieces, pack_pieces
 from habitlens.llm.piece_model import load_piece_model
-from habitlens.llm.sentence_pieces import decode, encode
+from habitlens.llm.sentence_pieces import encode
 from habitlens.llm.simhash import simhash_groups
 from habitlens.llm.suffix_dedup import find_repeats
 from habitlens.llm.token_files import read_token_files, write_token_files
@@ -89,12 +89,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text again."""
     model = load_piece_model(tokenizer_path("piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode(docs, model).select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").alias("n_tokens"),
-        decode(spark, F.col("ids"), model).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    n_tokens = F.array_size("ids").alias("n_tokens")
+    return encode(docs, model).select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +154,20 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     hexadecimal = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     groups = simhash_groups(docs, SHINGLE_WORDS, SIMHASH_RADIUS)
     return groups.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
+
+
+PLANS = {
+    plan.__name__: plan
+    for plan in (
+        language_id,
+        url_filter,
+        license_scan,
+        simhash_dedup,
+        suffix_dedup,
+        embedding_dedup,
+        top_k_search,
+        sentence_pieces,
+        best_fit_packing,
+        token_files,
+    )
+}

@@ -8,26 +8,29 @@ the longest piece are exploded and joined to the piece table, the edges are grou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.llm.arrays import binary_array, byte_view, portions
-from habitlens.llm.frames import box, constant, per_worker, settle, text_key, unbox
-from habitlens.llm.piece_model import PLACES, SPACE_MARK, PieceModel
-from habitlens.llm.tokenizing import join_words
+from habitlens.execution import session_settings
+from habitlens.llm.frames import box, constant, parts_needed, per_worker, settle, text_key, unbox
+from habitlens.llm.piece_model import PLACES, PieceModel
+from habitlens.llm.piece_words import Lexicon, Speller, Splitter
 
-LONGEST_WORD = 512
-LEXICON_BYTES = 64 << 20
+T = TypeVar("T")
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
-_IDS_AT_ONCE = 1 << 19
-_LEXICON_ENTRY_BYTES = 100
+LEXICON_BYTES = 192 << 20
+
+# This bounds the edges of a task, which can therefore group them in memory instead of sorting.
+_CHARACTERS_PER_TASK = 100_000
+_GROUP_IN_MEMORY = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_CHARACTERS_PER_TASK)
+}
+_LEXICON_ENTRY_BYTES = 16
 _NO_MORE_MERGES = 2**63 - 1
 _ENTRIES = "array<struct<word: binary, ids: array<int>>>"
 _PATHS = "array<struct<cost: double, merges: array<long>, ids: array<int>>>"
@@ -40,7 +43,7 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add ``ids``, the pieces of each whole text.
+    """Add ``ids``, the pieces of each whole text, and ``round_trip``: whether they decode to it.
 
     The ids of the most frequent words, up to ``lexicon_bytes``, are broadcast. All other words
     reach their texts through a join, so the bound does not show in the result. Characters without
@@ -48,12 +51,12 @@ def encode(
     takes a run like ``aaaa...``, is cut at that length. Paths of equal rank go to the smaller ids.
 
     A null text gives null and an empty one no ids. Every row stays, repeated or not, and ids may
-    be null. A column named ``ids`` is replaced.
+    be null. Columns named like the results are replaced.
     """
     spark, key = docs.sparkSession, text_key(id_col, text_col)
     boxed = box(docs, **key)
     text = F.make_valid_utf8(F.col("row")[text_col])
-    splitter = per_worker(spark, lambda parts: _Splitter(PieceModel(*parts)), tuple(model))
+    splitter, speller = (_with_model(spark, tool, model) for tool in (Splitter, Speller))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,21 +68,23 @@ def encode(
     counted = boxed.select(text.alias("text")).mapInArrow(count_words, "word binary, uses long")
     by_word = counted.groupBy(F.col("word").cast("string").alias("word"))
     words = settle(by_word.agg(F.sum("uses").alias("uses")), "words")
-    words = settle(segment_words(words, model), "segmented")
-    words = words.withColumn("word", F.col("word").cast("binary"))
+    words = segment_words(words, model).withColumn("word", F.col("word").cast("binary"))
 
     frequent = F.col("uses") >= _least_broadcast_uses(words, lexicon_bytes)
-    lexicon = per_worker(spark, _ids_by_word, words.where(frequent).select("word", "ids").toArrow())
+    entries = words.where(frequent).select(F.xxhash64("word").alias("hash"), "word", "ids")
+    lexicon = per_worker(spark, Lexicon, entries.orderBy("hash").toArrow().combine_chunks())
 
     @F.arrow_udf("array<binary>")
     def rare_words(texts: pa.Array) -> pa.Array:
-        found = (_missing(words, firsts, lexicon()) for _, words, firsts in splitter().split(texts))
-        return pa.concat_arrays(list(found))
+        return pa.concat_arrays([lexicon().missing(*part) for _, *part in splitter().split(texts)])
 
-    @F.arrow_udf("array<int>")
-    def assemble(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        parts = splitter().split(texts)
-        return pa.concat_arrays([_assemble(*split, lexicon(), rare[at]) for at, *split in parts])
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, rare in batches:
+            for rows, *part in splitter().split(texts):
+                ids = lexicon().assemble(*part, rare[rows].flatten())
+                same = pc.equal(speller().spell(ids), texts[rows]).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
 
     others, entry = words.where(~frequent), F.struct("word", "ids")
     if others.isEmpty():
@@ -88,7 +93,8 @@ def encode(
         needs = boxed.select(*key, F.explode(F.array_distinct(rare_words(text))).alias("word"))
         rare = needs.join(others, "word").groupBy(*key).agg(F.collect_set(entry).alias("rare"))
         boxed = boxed.join(settle(rare, "rare-words"), list(key), "left")
-    return unbox(boxed, ids=F.when(F.col("row")[text_col].isNotNull(), assemble(text, "rare")))
+    encoded, has_text = assemble(text, "rare"), F.col("row")[text_col].isNotNull()
+    return unbox(boxed, ids=F.when(has_text, encoded["ids"]), round_trip=encoded["round_trip"])
 
 
 def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
@@ -97,36 +103,25 @@ def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
     Control ids spell nothing, and null or unknown ids the model's mark for an unknown piece. Bytes
     that are not UTF-8 become U+FFFD. As in the library, a U+2581 in the input returns as a space.
     """
-    spellings = per_worker(spark, pa.array, model.spellings)
-    unknown_id, prefix = model.unknown_id, b" " * model.leading_space
+    speller = _with_model(spark, Speller, model)
 
     @F.arrow_udf("string")
     def spell(lists: pa.Array) -> pa.Array:
-        texts = []
-        for part in portions(lists, _IDS_AT_ONCE):
-            flat = lists[part].flatten().fill_null(unknown_id).to_numpy()
-            flat = np.where((flat >= 0) & (flat < len(spellings())), flat, unknown_id)
-            firsts = np.cumsum([0, *lists[part].value_lengths().fill_null(0).to_pylist()])
-            data, bounds = byte_view(spellings().take(flat))
-            for spelled in binary_array(data, bounds[firsts]).to_pylist():
-                texts.append(spelled.removeprefix(prefix).decode(errors="replace").encode())
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        return speller().spell(lists)
 
     return spell(ids)
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of the best path to distinct rows with a non-empty ``word``."""
-    spark = words.sparkSession
+    spark, length = words.sparkSession, F.length("word")
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
+    (characters,) = words.agg(F.zeroifnull(F.sum(length))).first()
     start, end = F.col("start"), F.col("end")
-    furthest = F.least(start + longest, F.length("word"))
-    # A word is far more work than its size suggests, so its partitions must not be merged.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     substrings = (
-        words.repartition(partitions, "word")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, furthest)))
+        words.repartition(parts_needed(characters, _CHARACTERS_PER_TASK), "word")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
@@ -135,13 +130,22 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         start,
         end,
         F.coalesce("cost", F.lit(_unknown_cost(model))).alias("cost"),
-        F.coalesce("merges", constant([], "array<long>")).alias("merges"),
+        F.when(F.size("merges") > 0, F.col("merges")).alias("merges"),
         F.when(F.col("id").isNull(), _fallback_ids(model)).otherwise(F.array("id")).alias("ids"),
     )
     edges = matched.where(F.col("id").isNotNull() | (end == start + 1))
     lattices = edges.select(*words.columns, edge.alias("edge")).groupBy(*words.columns)
     lattices = lattices.agg(F.collect_list("edge").alias("edges"))
-    return lattices.select(*words.columns, _viterbi(F.col("edges"), F.length("word")).alias("ids"))
+    best = lattices.select(*words.columns, _viterbi(F.col("edges"), length).alias("ids"))
+    with session_settings(spark, _GROUP_IN_MEMORY):
+        return settle(best, "segmented")
+
+
+def _with_model(
+    spark: SparkSession, tool: Callable[[PieceModel], T], model: PieceModel
+) -> Callable[[], T]:
+    """The model is broadcast as a plain tuple, since executors need not have its class."""
+    return per_worker(spark, lambda parts: tool(PieceModel(*parts)), tuple(model))
 
 
 def _viterbi(edges: Column, length: Column) -> Column:
@@ -149,9 +153,10 @@ def _viterbi(edges: Column, length: Column) -> Column:
 
     def extend(path: Column, edge: Column) -> Column:
         placed = F.transform(edge["merges"], lambda merge: merge + edge["start"] * (PLACES + 1))
+        merged = F.when(edge["merges"].isNotNull(), F.sort_array(F.concat(placed, path["merges"])))
         return F.struct(
             (path["cost"] + edge["cost"]).alias("cost"),
-            F.sort_array(F.concat(path["merges"], placed)).alias("merges"),
+            merged.otherwise(path["merges"]).alias("merges"),
             F.concat(path["ids"], edge["ids"]).alias("ids"),
         )
 
@@ -187,80 +192,3 @@ def _least_broadcast_uses(words: DataFrame, lexicon_bytes: int) -> int:
         if lexicon_bytes < 0:
             return 1 << bits
     return 1
-
-
-def _ids_by_word(entries: pa.Table) -> dict[bytes, bytes]:
-    ids = pc.list_flatten(entries["ids"]).to_numpy().tobytes()
-    bounds = 4 * np.cumsum([0, *pc.list_value_length(entries["ids"]).to_pylist()])
-    return dict(zip(entries["word"].to_pylist(), (ids[a:b] for a, b in pairwise(bounds.tolist()))))
-
-
-def _missing(words: pa.Array, first_words: np.ndarray, lexicon: dict[bytes, bytes]) -> pa.Array:
-    """For each text, its words that the lexicon lacks."""
-    coded = words.dictionary_encode()
-    absent = np.array([word not in lexicon for word in coded.dictionary.to_pylist()], bool)
-    places = np.flatnonzero(absent[coded.indices.to_numpy()])
-    return pa.ListArray.from_arrays(np.searchsorted(places, first_words), words.take(places))
-
-
-def _assemble(
-    words: pa.Array, first_words: np.ndarray, lexicon: dict[bytes, bytes], rare: pa.Array
-) -> pa.Array:
-    joined = _ids_by_word(pa.Table.from_struct_array(rare.flatten()))
-
-    def ids_of(distinct: list[bytes]) -> list[bytes]:
-        return [ids or joined[word] for word, ids in zip(distinct, map(lexicon.get, distinct))]
-
-    data, bounds = byte_view(join_words(words, first_words, ids_of))
-    return pa.ListArray.from_arrays(bounds // 4, data.view(np.int32))
-
-
-class _Splitter:
-    """Normalizes texts and parts them between characters that no piece holds side by side."""
-
-    def __init__(self, model: PieceModel) -> None:
-        self._model = model
-        pairs = {pair for piece in model.pieces["piece"].to_pylist() for pair in pairwise(piece)}
-        codes = np.array([[ord(left), ord(right)] for left, right in pairs], int).reshape(-1, 2)
-        letters = np.unique(codes)
-        self._letter = np.zeros(0x110000, np.int32)
-        self._letter[letters] = np.arange(1, len(letters) + 1)
-        self._apart = np.ones((len(letters) + 1,) * 2, bool)
-        self._apart[*self._letter[codes].T] = False
-
-    def split(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
-        """For each portion of the texts: its rows, its words, and where each text's words start."""
-        for part in portions(texts, _TEXT_BYTES_AT_ONCE):
-            data, bounds = byte_view(self._normalize(texts[part].fill_null("")))
-            codes = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.int32)
-            letters = self._letter.take(codes)
-            opens = np.append(_opens_character(data), False)
-            gaps = self._apart.take(letters[:-1] * len(self._apart) + letters[1:])
-            opens[1:][opens[1:].copy()] = gaps
-            opens[bounds] = True
-            cuts = np.flatnonzero(opens)
-            lengths = np.diff(cuts)
-            if lengths.max(initial=0) > LONGEST_WORD:
-                cuts = _shorten(data, cuts, np.flatnonzero(lengths > LONGEST_WORD))
-            yield part, binary_array(data, cuts), np.searchsorted(cuts, bounds)
-
-    def _normalize(self, texts: pa.Array) -> pa.Array:
-        if self._model.normalizer:
-            texts = pa.array(map(self._model.normalizer.normalize, texts.to_pylist()), pa.string())
-        elif self._model.leading_space:
-            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
-        return pc.replace_substring(texts, SPACE_MARK, " ")
-
-
-def _opens_character(data: np.ndarray) -> np.ndarray:
-    return data & 0xC0 != 0x80
-
-
-def _shorten(data: np.ndarray, cuts: np.ndarray, long_words: np.ndarray) -> np.ndarray:
-    """Add a cut after every ``LONGEST_WORD`` characters of the given words."""
-    extra = [
-        start + np.flatnonzero(_opens_character(data[start:end]))[::LONGEST_WORD]
-        for start, end in zip(cuts[long_words], cuts[long_words + 1])
-    ]
-    return np.union1d(cuts, np.concatenate(extra))

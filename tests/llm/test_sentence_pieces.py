@@ -19,7 +19,7 @@ def path():
     return tokenizer_path("piece_bpe_32k.model")
 
 
-@pytest.mark.parametrize("lexicon_bytes", [sentence_pieces.LEXICON_BYTES, 20_000])
+@pytest.mark.parametrize("lexicon_bytes", [sentence_pieces.LEXICON_BYTES, 5000])
 def test_ids_are_the_librarys_whatever_is_broadcast(spark, path, lexicon_bytes):
     rng, model, library = Random(14), load_piece_model(path), SentencePieceProcessor(path)
     pieces = model.pieces["piece"].to_pylist()
@@ -29,11 +29,12 @@ def test_ids_are_the_librarys_whatever_is_broadcast(spark, path, lexicon_bytes):
     docs = frame(spark, DOCUMENTS, rows, clashing="ids word rare row")
     encoded = sentence_pieces.encode(docs, model, lexicon_bytes)
     decoded = sentence_pieces.decode(spark, F.col("ids"), model)
-    found = encoded.select("doc_id", "text", "ids", decoded, "rare").collect()
+    found = encoded.select("doc_id", "text", "ids", decoded, "round_trip", "rare").collect()
     assert Counter(row[:2] for row in found) == Counter(rows)
-    for _, text, ids, spelled, extra in found:
+    for _, text, ids, spelled, round_trip, extra in found:
         assert ids == (None if text is None else library.encode(text))
         assert (spelled, extra) == (text and text.replace("▁", " "), "extra")
+        assert round_trip == (spelled == text)
 
 
 def test_an_endless_word_and_stray_ids_still_decode(spark, path):
