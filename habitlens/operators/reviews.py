@@ -17,6 +17,7 @@ from habitlens.functions.dates import EPOCH, day_of, instant, seconds_between, w
 from habitlens.functions.ratios import percent, ratio
 from habitlens.operators.joins import densify, domain
 from habitlens.operators.ordering import exact_percentiles, first_per_group
+from habitlens.storage.workspace import materialize
 
 REVIEW_KEY = ["store", "review_id"]
 CARD_COUNT = 6
@@ -131,6 +132,7 @@ def ratings_by_segment(reviews: DataFrame) -> DataFrame:
     segment = non_empty(F.coalesce("territory", "device")).alias("segment")
     five_star = F.count_if(F.col("rating") == max(STARS)).alias("five_star")
     segments = rated(reviews).groupBy("store", segment).agg(*_count_and_mean(), five_star)
+    segments = materialize(segments, "segments")
     totals = segments.groupBy("store").agg(F.sum("five_star").alias("total"))
     by_store = totals.agg(F.map_from_entries(F.collect_list(F.struct("store", "total")))).scalar()
     share = percent("five_star", F.try_element_at(by_store, F.col("store")), 2)
