@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from habitlens.llm.bins import best_fit, exchange_until_stable
 from habitlens.llm.frames import box, number_rows, parts_needed, settle, unbox
-from habitlens.llm.tokenizing import ID_TYPE, token_ids
+from habitlens.llm.tokenizing import ID_TYPE, load_encoder, token_ids
 
 
 def cut_pieces(
@@ -29,7 +29,7 @@ def cut_pieces(
     may be shorter. A null or empty text is one piece, its end id. Repeated rows each give their
     pieces, ids may be null, and other columns are ignored.
     """
-    ids = token_ids(docs.sparkSession, F.col(text_col), tokenizer, end_id)
+    ids = token_ids(F.col(text_col), load_encoder(docs.sparkSession, tokenizer, end_id))
     tokenized = docs.select(F.col(id_col).alias("doc_id"), ids.alias("ids"))
     width = ID_TYPE.itemsize
     last = (F.length("ids") / width).cast("long") - 1

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from habitlens.llm import seekable
 from habitlens.llm.frames import settle
-from habitlens.llm.tokenizing import ID_TYPE, token_ids
+from habitlens.llm.tokenizing import ID_TYPE, load_encoder
 from habitlens.storage.files import Folder
 
 MANIFEST = "manifest"
@@ -63,21 +63,20 @@ def write_token_files(
     target = Folder(docs.sparkSession, folder)
     if target.exists(f"{MANIFEST}/_SUCCESS"):
         raise FileExistsError(f"{folder} already holds a corpus")
-    uri = target.uri()
+    uri, encode = target.uri(), load_encoder(docs.sparkSession, tokenizer, end_id)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (
             (doc_id, np.frombuffer(ids.as_buffer(), ID_TYPE))
             for batch in batches
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"])
+            for doc_id, ids in zip(batch[0].to_pylist(), chain.from_iterable(encode(batch[1])))
         )
         written = list(_write_files(documents, uri, id_bytes, file_bytes, level))
         yield pa.RecordBatch.from_pylist(written, _FILES)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ordered = texts.withColumn("tie", F.crc32("text")).orderBy(F.asc_nulls_last("doc_id"), "tie")
-    ids = token_ids(docs.sparkSession, F.col("text"), tokenizer, end_id)
-    files = ordered.select("doc_id", ids.alias("ids")).mapInArrow(write_partition, _FILES_DDL)
+    doc_id, text = F.col(id_col).cast("long"), F.col(text_col).cast("binary")
+    texts = docs.select(doc_id.alias("doc_id"), text.alias("text"), F.crc32(text).alias("tie"))
+    files = texts.orderBy(F.asc_nulls_last("doc_id"), "tie").mapInArrow(write_partition, _FILES_DDL)
     # One row per file, whose names sort in the order of their documents.
     start = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     settle(files, "token-files").withColumn("start", start).write.parquet(target.path(MANIFEST))

@@ -11,11 +11,12 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,9 +24,11 @@ from tokenizers import Tokenizer
 from habitlens.llm.arrays import binary_array, byte_view, portions
 from habitlens.llm.frames import per_worker
 
+Encoder = Callable[[pa.Array], Iterator[pa.Array]]
+
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 4 << 20
 
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
 # The steps before the model change nothing in such a word but the spelling of its space.
@@ -50,29 +53,32 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_ids(spark: SparkSession, text: Column, path: str, end_id: int) -> Column:
-    """A whole text's ids without special tokens added, then ``end_id``. Null counts as empty.
+def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
+    """A function for tasks that turns binary texts into their ids, portion by portion.
 
-    The file is read here and sent to the executors. Its truncation and padding are ignored.
+    The ids are those of the whole text without special tokens added, and then ``end_id``. Null
+    counts as empty. The file is read here and sent to the executors; its truncation and padding
+    are ignored.
     """
     encoder = per_worker(spark, WordEncoder, Path(path).read_text(encoding="utf-8"))
+    end = np.array(end_id, ID_TYPE).tobytes()
 
-    @F.arrow_udf("binary")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        parts = portions(texts, TEXT_BYTES_AT_ONCE)
-        return pa.concat_arrays([encoder().encode(texts[part]) for part in parts])
+    def encode(texts: pa.Array) -> Iterator[pa.Array]:
+        for part in portions(texts, _TEXT_BYTES_AT_ONCE):
+            yield pc.binary_join_element_wise(encoder().encode(texts[part]), end, b"")
+
+    return encode
 
-    return F.concat(tokenize(text.cast("binary")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
 
+def token_ids(text: Column, encode: Encoder) -> Column:
+    """The ids of a column of text."""
+
+    @F.arrow_udf("binary")
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from encode(texts)
 
-def join_words(
-    words: pa.Array, first_words: np.ndarray, ids_of: Callable[[list[bytes]], list[bytes]]
-) -> pa.Array:
-    """The ids of each text, whose words start at ``first_words``. A word is looked up once."""
-    coded = words.dictionary_encode()
-    ids = pa.array(ids_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-    data, bounds = byte_view(ids.take(coded.indices))
-    return binary_array(data, bounds[first_words])
+    return tokenize(text.cast("binary"))
 
 
 class WordEncoder:
@@ -100,7 +106,10 @@ class WordEncoder:
             opens[1:-1] = _word_gaps(data)
         opens[bounds] = True
         cuts = np.flatnonzero(opens)
-        return join_words(binary_array(data, cuts), np.searchsorted(cuts, bounds), self._ids_of)
+        words = binary_array(data, cuts).dictionary_encode()
+        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        joined, word_bounds = byte_view(pa.array(ids, pa.binary()).take(words.indices))
+        return binary_array(joined, word_bounds[np.searchsorted(cuts, bounds)])
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > _REMEMBERED_WORDS:
