@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
@@ -36,6 +37,12 @@ class PieceModel(NamedTuple):
     unknown_id: int
     leading_space: bool = True
     normalizer: SentencePieceProcessor | None = None  # only if the model alters its input
+    priorities: Mapping[str, int] | None = None  # only in a BPE model; the least merges first
+
+    def unknown_cost(self) -> float:
+        """More than any piece costs; nothing in a model that ranks paths by their merges alone."""
+        dearest = pc.max(self.pieces["cost"]).as_py()
+        return dearest + 10 if dearest else 0.0
 
 
 @functools.cache
@@ -56,12 +63,15 @@ def load_piece_model(path: str) -> PieceModel:
 
     # The scores of a BPE model are negated ranks, which log probabilities never all resemble.
     merging = all(score.is_integer() for score in scores.values())
-    pieces = (bpe_table if merging else unigram_table)(ids, scores)
+    priorities = _priorities(scores) if merging else None
+    pieces = bpe_table(ids, priorities) if merging else unigram_table(ids, scores)
     leading_space = library.normalize("a") != "a"
     probe = " A  ｆ \t\n"
     plain = library.normalize(probe).replace(SPACE_MARK, " ") == " " * leading_space + probe
     normalizer = None if plain else library
-    return PieceModel(pieces, spellings, byte_ids, library.unk_id(), leading_space, normalizer)
+    return PieceModel(
+        pieces, spellings, byte_ids, library.unk_id(), leading_space, normalizer, priorities
+    )
 
 
 def unigram_table(ids: Mapping[str, int], scores: Mapping[str, float]) -> pa.Table:
@@ -70,27 +80,30 @@ def unigram_table(ids: Mapping[str, int], scores: Mapping[str, float]) -> pa.Tab
     return pa.Table.from_pylist(rows, PIECE_SCHEMA)
 
 
-def bpe_table(ids: Mapping[str, int], scores: Mapping[str, float]) -> pa.Table:
+def bpe_table(ids: Mapping[str, int], priorities: Mapping[str, int]) -> pa.Table:
     """Pieces whose best path is the one of greedy merging, without those that it never builds."""
-    ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    priorities = {piece: ranks[score] for piece, score in scores.items()}
     rows = [
         {"piece": piece, "id": ids[piece], "cost": 0.0, "merges": merges}
-        for piece in scores
-        if len(merges := _merges(piece, priorities)) == len(piece) - 1
+        for piece in priorities
+        if len(merges := merge_greedily(piece, priorities)[0]) == len(piece) - 1
     ]
     return pa.Table.from_pylist(rows, PIECE_SCHEMA)
 
 
-def _merges(piece: str, priorities: Mapping[str, int]) -> list[int]:
-    """The merges that greedy merging makes in a piece. None is more urgent than an earlier one."""
-    cuts, merges = list(range(len(piece) + 1)), []
+def merge_greedily(text: str, priorities: Mapping[str, int]) -> tuple[list[int], list[int]]:
+    """The merges made in a short text, none more urgent than an earlier one, and the cuts left."""
+    cuts, merges = list(range(len(text) + 1)), []
     while options := [
-        (priorities[piece[start:end]], start, end, middle)
+        (priorities[text[start:end]], start, end, middle)
         for start, middle, end in zip(cuts, cuts[1:], cuts[2:])
-        if piece[start:end] in priorities
+        if text[start:end] in priorities
     ]:
         priority, start, end, middle = min(options)
         cuts.remove(middle)
         merges.append(max([(priority * PLACES + start) * PLACES + end, *merges[-1:]]))
-    return merges
+    return merges, cuts
+
+
+def _priorities(scores: Mapping[str, float]) -> dict[str, int]:
+    ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    return {piece: ranks[score] for piece, score in scores.items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise, repeat
 
@@ -11,13 +13,12 @@ import pyarrow.compute as pc
 import xxhash
 
 from habitlens.llm.arrays import binary_array, byte_view, portions
-from habitlens.llm.piece_model import SPACE_MARK, PieceModel
-
-LONGEST_WORD = 512
+from habitlens.llm.piece_model import SPACE_MARK, PieceModel, merge_greedily
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _IDS_AT_ONCE = 1 << 19
 _SPARK_HASH_SEED = 42
+_REMEMBERED_PAIRS = 1 << 16
 
 
 class Splitter:
@@ -39,14 +40,11 @@ class Splitter:
             data, bounds = byte_view(self._normalize(texts[part].fill_null("")))
             codes = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.int32)
             letters = self._letter.take(codes)
-            opens = np.append(_opens_character(data), False)
+            opens = np.append(data & 0xC0 != 0x80, False)
             gaps = self._apart.take(letters[:-1] * len(self._apart) + letters[1:])
             opens[1:][opens[1:].copy()] = gaps
             opens[bounds] = True
             cuts = np.flatnonzero(opens)
-            lengths = np.diff(cuts)
-            if lengths.max(initial=0) > LONGEST_WORD:
-                cuts = _shorten(data, cuts, np.flatnonzero(lengths > LONGEST_WORD))
             yield part, binary_array(data, cuts), np.searchsorted(cuts, bounds)
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
@@ -58,6 +56,52 @@ class Splitter:
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
 
+class LongWordSegmenter:
+    """Viterbi with back pointers, for a word whose lattice is too large to hold in one row.
+
+    Time and memory are linear in the word. A path is that of greedy merging exactly if every two
+    neighbours on it stay apart when merged on their own, so a BPE model needs no list of merges.
+    """
+
+    def __init__(self, model: PieceModel) -> None:
+        table = model.pieces.select(["piece", "id", "cost"]).to_pydict()
+        self._ids = dict(zip(table["piece"], table["id"]))
+        self._costs = dict(zip(table["piece"], table["cost"]))
+        self._model, self._unknown_cost = model, model.unknown_cost()
+        self._longest = max(map(len, self._ids))
+        self._may_follow = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+
+    def segment(self, word: str) -> list[int]:
+        """The ids of the best path. Of equally cheap ones, that with the longer last piece."""
+        costs, starts = array("d", [0.0]), array("i", [0])
+
+        def arrivals(end: int) -> Iterator[tuple[float, int]]:
+            for start in range(max(0, end - self._longest), end):
+                piece = word[start:end]
+                is_edge = piece in self._ids or len(piece) == 1
+                if is_edge and self._may_follow(word[starts[start] : start], piece):
+                    yield costs[start] + self._costs.get(piece, self._unknown_cost), start
+
+        for end in range(1, len(word) + 1):
+            cost, start = min(arrivals(end))
+            costs.append(cost)
+            starts.append(start)
+        backwards, end = [], len(word)
+        while end:
+            backwards += reversed(self._ids_of(word[starts[end] : end]))
+            end = starts[end]
+        return backwards[::-1]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        priorities = self._model.priorities
+        return not priorities or len(left) in merge_greedily(left + right, priorities)[1]
+
+    def _ids_of(self, piece: str) -> list[int]:
+        if piece in self._ids or not self._model.byte_ids:
+            return [self._ids.get(piece, self._model.unknown_id)]
+        return [self._model.byte_ids[octet] for octet in piece.encode()]
+
+
 class Lexicon:
     """The ids of words, from a table of ``hash``, ``word`` and ``ids`` that stays in Arrow."""
 
@@ -113,16 +157,3 @@ class Speller:
 
 def _one_chunk(column: pa.ChunkedArray) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
-
-
-def _opens_character(data: np.ndarray) -> np.ndarray:
-    return data & 0xC0 != 0x80
-
-
-def _shorten(data: np.ndarray, cuts: np.ndarray, long_words: np.ndarray) -> np.ndarray:
-    """Add a cut after every ``LONGEST_WORD`` characters of the given words."""
-    extra = [
-        start + np.flatnonzero(_opens_character(data[start:end]))[::LONGEST_WORD]
-        for start, end in zip(cuts[long_words], cuts[long_words + 1])
-    ]
-    return np.union1d(cuts, np.concatenate(extra))

@@ -4,6 +4,9 @@ Texts are parted into *words* between any two characters that no piece holds sid
 can span such a cut, so each distinct word of the corpus is segmented once: its substrings up to
 the longest piece are exploded and joined to the piece table, the edges are grouped by word, and
 ``aggregate`` folds Viterbi over them. The words' ids are then put back in the order of each text.
+
+The fold is quadratic in a word's length, so the rare word of over ``LATTICE_CHARACTERS``, a run
+like ``aaaa...``, has its best path found whole by a linear search instead.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +23,12 @@ from pyspark.sql import functions as F
 from habitlens.execution import session_settings
 from habitlens.llm.frames import box, constant, parts_needed, per_worker, settle, text_key, unbox
 from habitlens.llm.piece_model import PLACES, PieceModel
-from habitlens.llm.piece_words import Lexicon, Speller, Splitter
+from habitlens.llm.piece_words import Lexicon, LongWordSegmenter, Speller, Splitter
 
 T = TypeVar("T")
 
 LEXICON_BYTES = 192 << 20
+LATTICE_CHARACTERS = 512
 
 # This bounds the edges of a task, which can therefore group them in memory instead of sorting.
 _CHARACTERS_PER_TASK = 100_000
@@ -47,8 +52,8 @@ def encode(
 
     The ids of the most frequent words, up to ``lexicon_bytes``, are broadcast. All other words
     reach their texts through a join, so the bound does not show in the result. Characters without
-    a piece become byte pieces, or else one unknown id each. A word of over 512 characters, which
-    takes a run like ``aaaa...``, is cut at that length. Paths of equal rank go to the smaller ids.
+    a piece become byte pieces, or else one unknown id each. Words of any length are segmented
+    whole; ``segment_words`` says how ties are broken.
 
     A null text gives null and an empty one no ids. Every row stays, repeated or not, and ids may
     be null. Columns named like the results are replaced.
@@ -112,8 +117,29 @@ def decode(spark: SparkSession, ids: Column, model: PieceModel) -> Column:
     return spell(ids)
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of the best path to distinct rows with a non-empty ``word``."""
+def segment_words(
+    words: DataFrame, model: PieceModel, lattice_characters: int = LATTICE_CHARACTERS
+) -> DataFrame:
+    """Add the ``ids`` of the best path to distinct rows with a non-empty ``word``.
+
+    Only a unigram model can rank two paths alike. The smaller ids then win, and in a word of over
+    ``lattice_characters`` the longer last piece does.
+    """
+    fits = F.length("word") <= lattice_characters
+    segmented, long_words = _fold_lattices(words.where(fits), model), words.where(~fits)
+    if long_words.isEmpty():
+        return segmented
+    segmenter = _with_model(words.sparkSession, LongWordSegmenter, model)
+
+    @F.arrow_udf("array<int>")
+    def segment(runs: pa.Array) -> pa.Array:
+        paths = (np.array(segmenter().segment(run.as_py()), np.int32) for run in runs)
+        return pa.array(paths, pa.list_(pa.int32()))
+
+    return segmented.union(settle(long_words.withColumn("ids", segment("word")), "long-words"))
+
+
+def _fold_lattices(words: DataFrame, model: PieceModel) -> DataFrame:
     spark, length = words.sparkSession, F.length("word")
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     (characters,) = words.agg(F.zeroifnull(F.sum(length))).first()
@@ -129,7 +155,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     edge = F.struct(
         start,
         end,
-        F.coalesce("cost", F.lit(_unknown_cost(model))).alias("cost"),
+        F.coalesce("cost", F.lit(model.unknown_cost())).alias("cost"),
         F.when(F.size("merges") > 0, F.col("merges")).alias("merges"),
         F.when(F.col("id").isNull(), _fallback_ids(model)).otherwise(F.array("id")).alias("ids"),
     )
@@ -169,12 +195,6 @@ def _viterbi(edges: Column, length: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), length), origin, advance)[length]["ids"]
 
 
-def _unknown_cost(model: PieceModel) -> float:
-    """More than any piece costs; nothing in a model that ranks paths by their merges alone."""
-    dearest = pc.max(model.pieces["cost"]).as_py()
-    return dearest + 10 if dearest else 0.0
-
-
 def _fallback_ids(model: PieceModel) -> Column:
     if not model.byte_ids:
         return F.array(F.lit(model.unknown_id))

@@ -45,7 +45,27 @@ def test_an_endless_word_and_stray_ids_still_decode(spark, path):
     assert encoded.select(*spelled).first() == (text, "⁇  ⁇  ⁇ \ufffd")
 
 
-def test_a_unigram_model_gives_the_likeliest_path(spark):
+def test_words_too_long_for_a_lattice_get_the_librarys_ids(spark, path):
+    rng, library = Random(16), SentencePieceProcessor(path)
+    # Made-up runs in which every two neighbours also stand side by side in some piece.
+    texts = ["b" + "a" * 1500, "the" * 700, "x" + " " * 1111 + "y", "-" * 513, "-" * 511]
+    texts += ["".join(rng.choices(letters, k=3000)) for letters in ("aeinrst", "ab", "=- ")]
+    docs = frame(spark, DOCUMENTS, list(enumerate(texts)))
+    found = sentence_pieces.encode(docs, load_piece_model(path)).select("text", "ids").collect()
+    assert dict(found) == {text: library.encode(text) for text in texts}
+
+
+def test_the_linear_search_agrees_with_the_lattice(spark, path):
+    rng, model = Random(17), load_piece_model(path)
+    pieces = [*model.pieces["piece"].to_pylist(), *["🫠", "\x00"] * 1000]
+    words = {"".join(rng.choices(pieces, k=4)) for _ in range(300)}
+    table = spark.createDataFrame([(word,) for word in words], "word string")
+    folded, searched = (sentence_pieces.segment_words(table, model, size) for size in (512, 0))
+    assert dict(searched.collect()) == dict(folded.collect())
+
+
+@pytest.mark.parametrize("lattice_characters", [sentence_pieces.LATTICE_CHARACTERS, 2])
+def test_a_unigram_model_gives_the_likeliest_path(spark, lattice_characters):
     rng = Random(15)
     pieces = ["a", "b", "ab", "ba", "aa", "aba", "bab", "abab"]
     ids = {piece: number for number, piece in enumerate(pieces, start=1)}
@@ -58,7 +78,7 @@ def test_a_unigram_model_gives_the_likeliest_path(spark):
 
     words = ["".join(letters) for size in range(1, 7) for letters in product("ab", repeat=size)]
     table = spark.createDataFrame([(word,) for word in [*words, "a?b"]], "word string")
-    found = dict(sentence_pieces.segment_words(table, model).collect())
+    found = dict(sentence_pieces.segment_words(table, model, lattice_characters).collect())
     assert found.pop("a?b") == [1, 0, 2]
     for word in words:
         chosen = [pieces[number - 1] for number in found[word]]
