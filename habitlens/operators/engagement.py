@@ -45,6 +45,13 @@ def daily_activity(activity: DataFrame, as_of: datetime, days: int = DAILY_DAYS)
     return count_by_write_day(time_window(activity, "created_at", start, end))
 
 
+def tracked_day(as_of: datetime) -> Column:
+    """The day under which ``daily_activity`` counts a row; null if it does not count."""
+    start, end = as_of - timedelta(days=DAILY_DAYS), midnight(as_of.date())
+    created_at = F.col("created_at")
+    return F.when((created_at >= instant(start)) & (created_at < instant(end)), day_of(created_at))
+
+
 def _dates_per_user(activity: DataFrame, dates: Days) -> tuple[DataFrame, Bitmap]:
     """One row per user active within the dates, and the bitmap that tells on which."""
     seen = Bitmap("seen", len(dates))
@@ -175,29 +182,29 @@ def reconcile_clocks(activity: DataFrame, as_of: datetime, days: int = 90) -> Da
     written, dated = Bitmap("written", days), Bitmap("dated", days)
 
     written_within = (created_at >= instant(dates.start)) & (created_at < instant(dates.end))
-    actors = (
-        with_user(activity)
-        .where(written_within | dates.spans(dated_for))
-        .groupBy("user_id")
-        .agg(*written.of(dates.offset(written_on)), *dated.of(dates.offset(dated_for)))
+    # One pass leaves a row per user, for its bitmaps, and a row per date, for its counts.
+    folded = (
+        activity.where(written_within | dates.spans(dated_for))
+        .groupingSets([["user_id"], [dated_for]], "user_id", dated_for)
+        .agg(
+            *written.of(dates.offset(written_on)),
+            *dated.of(dates.offset(dated_for)),
+            F.count_if(written_on > dated_for).alias("backfilled"),
+            F.count_if(written_on < dated_for).alias("scheduled"),
+        )
     )
-    by_write, by_date = written.has(dates.offset("day")), dated.has(dates.offset("day"))
-    users = (
-        actors.withColumn("day", F.explode(dates.as_array()))
+    is_user = F.col("user_id").isNotNull()
+    day = F.explode(F.when(is_user, dates.as_array()).otherwise(F.array(dated_for)))
+    by_write, by_date = (is_user & seen.has(dates.offset("day")) for seen in (written, dated))
+    shifted = ("backfilled", "scheduled")
+    counts = (
+        folded.withColumn("day", day)
         .groupBy("day")
         .agg(
             F.count_if(by_write).alias("by_write"),
             F.count_if(by_date).alias("by_date"),
             F.count_if(by_write & by_date).alias("in_both"),
+            *(F.sum(F.when(~is_user, F.col(name))).alias(name) for name in shifted),
         )
     )
-    shifted = (
-        activity.where(dates.spans(dated_for))
-        .groupBy(dated_for.alias("day"))
-        .agg(
-            F.count_if(written_on > dated_for).alias("backfilled"),
-            F.count_if(written_on < dated_for).alias("scheduled"),
-        )
-    )
-    calendar = domain(activity.sparkSession, day=dates)
-    return calendar.join(users, "day", "left").join(shifted, "day", "left").fillna(0)
+    return densify(counts, domain(activity.sparkSession, day=dates))

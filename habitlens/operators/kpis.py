@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.dates import Days, instant, micros_since
 from habitlens.functions.ratios import percent
+from habitlens.operators.engagement import DAILY_DAYS, tracked_day
 from habitlens.operators.filters import time_window, with_user
 from habitlens.operators.joins import densify, domain, side_by_side, stack
 from habitlens.operators.ordering import latest
@@ -37,14 +38,19 @@ def summarize_actors(activity: DataFrame, as_of: datetime, *also: Column) -> Dat
 
 def usage_totals(users: DataFrame, actors: DataFrame) -> DataFrame:
     """One row of ``app_opens, activated, checkins24, mau30``, from ``summarize_actors``."""
-    return side_by_side(
-        users.agg(F.count("*").alias("app_opens")),
-        actors.agg(
-            F.count("user_id").alias("activated"),
-            F.zeroifnull(F.sum("checkins24")).alias("checkins24"),
-            F.count(F.when(F.col("active30"), F.col("user_id"))).alias("mau30"),
-        ),
-    )
+    return _with_app_opens(users, actors.agg(*_usage()))
+
+
+def _usage() -> list[Column]:
+    return [
+        F.count("user_id").alias("activated"),
+        F.zeroifnull(F.sum("checkins24")).alias("checkins24"),
+        F.count(F.when(F.col("active30"), F.col("user_id"))).alias("mau30"),
+    ]
+
+
+def _with_app_opens(users: DataFrame, *figures: DataFrame) -> DataFrame:
+    return side_by_side(users.agg(F.count("*").alias("app_opens")), *figures)
 
 
 def kpi_totals(
@@ -61,7 +67,30 @@ def kpi_totals(
 def kpi_rates(totals: DataFrame, daily: DataFrame, previous_kpis: DataFrame) -> DataFrame:
     """One row of rates between the totals, the latest daily actives and the hand-kept rating."""
     tracked = daily.agg(*latest("dau"), F.count("*").alias("days_tracked"))
-    return side_by_side(totals, tracked, previous_kpis).select(
+    return _rates(side_by_side(totals, tracked, previous_kpis))
+
+
+def kpi_rates_from_log(
+    users: DataFrame, activity: DataFrame, previous_kpis: DataFrame, as_of: datetime
+) -> DataFrame:
+    """``kpi_rates`` from one pass over the log, for callers that have no totals or series yet.
+
+    The users of the latest tracked day are those whose own latest tracked day it is.
+    """
+    day, written = tracked_day(as_of), Bitmap("written", DAILY_DAYS)
+    slot = Days.before(as_of, DAILY_DAYS).offset(day)
+    actors = summarize_actors(activity, as_of, F.max(day).alias("last_day"), *written.of(slot))
+    by_last_day = actors.groupBy("last_day").agg(*_usage(), *written.merged())
+    figures = by_last_day.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("activated", "mau30")),
+        F.max_by("activated", "last_day").alias("latest_value"),
+        *written.merged(),
+    ).withColumn("days_tracked", F.zeroifnull(written.count()).cast("long"))
+    return _rates(_with_app_opens(users, figures, previous_kpis))
+
+
+def _rates(figures: DataFrame) -> DataFrame:
+    return figures.select(
         percent("activated", "app_opens").alias("activation_pct"),
         (F.col("app_opens") - F.col("activated")).alias("leaked"),
         percent("mau30", "activated").alias("active30_pct"),

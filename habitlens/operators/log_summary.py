@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from habitlens.domain import COMPLETED
 from habitlens.execution import together
-from habitlens.functions.dates import Days, day_of, instant, midnight
+from habitlens.functions.dates import Days, instant
 from habitlens.operators import engagement, kpis, retention
 from habitlens.operators.engagement import DAILY_DAYS, MONTH_DAYS, QUALITY_DAYS, STICKINESS_POINTS
 from habitlens.operators.filters import with_user
@@ -70,8 +70,7 @@ def summarize_log(activity: DataFrame, as_of: datetime) -> LogSummary:
     def written_within(days: int) -> Column:
         return F.col("created_at") >= instant(as_of - timedelta(days=days))
 
-    before_today = F.col("created_at") < instant(midnight(as_of.date()))
-    write_day = F.when(written_within(DAILY_DAYS) & before_today, day_of("created_at"))
+    write_day = engagement.tracked_day(as_of)
     dated_slot = dates.offset("activity_date")
     actors = kpis.summarize_actors(
         activity,

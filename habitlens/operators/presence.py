@@ -59,6 +59,10 @@ class Bitmap:
 
         return [F.bit_or(bits_from(base)).alias(word) for base, word in self._words().items()]
 
+    def merged(self) -> list[Column]:
+        """Aggregates that unite the bitmaps of several rows."""
+        return [F.bit_or(word).alias(word) for word in self._words().values()]
+
     def has(self, slot: Column) -> Column:
         """Whether a slot is set."""
         return self.any_between(slot, slot)

@@ -124,13 +124,17 @@ def retention_by_first_checkin(users: DataFrame, activity: DataFrame, as_of: dat
     """
     band = RETURN_BANDS["d7"]
     mature = time_window(users, "created_at", end=midnight(as_of.date() - timedelta(band[1] - 1)))
-    firsts = (
-        time_window(activity, "created_at")
-        .groupBy("user_id")
-        .agg(F.min(F.struct("created_at", "log_id", "category", "status")).alias("first"))
+    completed = F.col("status").isin(*COMPLETED) & (F.col("activity_date") <= as_of.date())
+    checkin = F.struct("created_at", "log_id", "category", "status")
+    first = F.min(F.when(F.col("created_at").isNotNull(), checkin)).alias("first")
+    blocks = presence.blocks(activity, F.when(completed, F.unix_date("activity_date")), first)
+    starters = (
+        _signups(mature)
+        .join(blocks, "user_id")
+        .groupBy("user_id", "signup_date")
+        .agg(_returned(band).alias("returned"), F.min("first").alias("first"))
+        .where(F.col("first").isNotNull())
     )
-    flags = flag_return_bands(mature, activity, as_of, {"returned": band})
-    starters = flags.join(firsts, "user_id")
     counts = starters.groupBy("first.category", "first.status").agg(
         F.count("*").alias("users"), F.count_if("returned").alias("returned")
     )

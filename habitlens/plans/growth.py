@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from habitlens.operators import engagement, growth, kpis, users
+from habitlens.operators import growth, kpis, users
 from habitlens.plans import sql_parts as sql
 from habitlens.settings import run_time
 from habitlens.snapshot.history import previous_document, previous_kpis
@@ -37,12 +37,8 @@ def kpi_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     app_users, activity, snapshots = scan_tables(
         spark, data_dir, "app_users", "activity", "snapshots"
     )
-    as_of = run_time()
-    return kpis.kpi_rates(
-        kpis.usage_totals(app_users, kpis.summarize_actors(activity, as_of)),
-        engagement.daily_activity(activity, as_of),
-        previous_kpis(previous_document(snapshots)),
-    )
+    previous = previous_kpis(previous_document(snapshots))
+    return kpis.kpi_rates_from_log(app_users, activity, previous, run_time())
 
 
 KPI_RATES_SQL = f"""

@@ -42,6 +42,9 @@ def test_reports_need_no_python_no_cross_join_and_no_forced_broadcast(plan_of, n
         ("compute_streaks", "In(status, [late,on_time])", 3),
         ("growth_accounting", "LessThan(created_at,2026-06-08T00:00)", 2),
         ("kpi_totals", "", 2),
+        ("kpi_rates", "", 2),
+        ("reconcile_clocks", "GreaterThanOrEqual(activity_date,2026-03-11)", 3),
+        ("retention_by_first_checkin", "IsNotNull(user_id)", 6),
     ],
 )
 def test_the_log_is_scanned_once_filtered_and_pruned(plan_of, name, pushed, columns):
