@@ -16,7 +16,11 @@ from habitlens.storage.workspace import materialize
 
 T = TypeVar("T")
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default Spark leaves a join's hot key in one task if an aggregate on that key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 # monotonically_increasing_id() keeps the row's number in this many bits, below its partition's.
 _ROW_BITS = 33
 
@@ -25,8 +29,9 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, read them back, and free the shuffles that made them.
 
     The result outlives any executor, and a job of many steps holds the shuffle files of only one.
+    Joins on the way split their hot keys over tasks, even where that costs another shuffle.
     """
-    with session_settings(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, label)
 
 
