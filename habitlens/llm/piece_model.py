@@ -1,6 +1,6 @@
 """A SentencePiece model as the table that the relational lattice joins to.
 
-A path through the lattice is ranked by the sum of its pieces' ``cost`` and then by the sorted list
+A path through the lattice is ranked either by the sum of its pieces' ``cost`` or by the sorted list
 of their ``merges``, least first.
 
 A unigram model has costs, its negated log probabilities, and no merges. A BPE model has no costs.

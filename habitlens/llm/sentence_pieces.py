@@ -36,9 +36,11 @@ _GROUP_IN_MEMORY = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_CHARACTERS_PER_TASK)
 }
 _LEXICON_ENTRY_BYTES = 16
-_NO_MORE_MERGES = 2**63 - 1
 _ENTRIES = "array<struct<word: binary, ids: array<int>>>"
-_PATHS = "array<struct<cost: double, merges: array<long>, ids: array<int>>>"
+# A step codes one id of a path and its place. Steps sort by place, and after every merge.
+_FIRST_STEP = 1 << 62
+_ID_BITS = 32
+_CHARACTER_BYTES = 4
 
 
 def encode(
@@ -152,17 +154,14 @@ def _fold_lattices(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     matched = substrings.join(F.broadcast(spark.createDataFrame(model.pieces)), "piece", "left")
-    edge = F.struct(
-        start,
-        end,
-        F.coalesce("cost", F.lit(model.unknown_cost())).alias("cost"),
-        F.when(F.size("merges") > 0, F.col("merges")).alias("merges"),
-        F.when(F.col("id").isNull(), _fallback_ids(model)).otherwise(F.array("id")).alias("ids"),
-    )
+    cost = F.coalesce("cost", F.lit(model.unknown_cost()))
+    codes = F.when(F.col("id").isNull(), _fallback_steps(model)).otherwise(_piece_codes(longest))
+    edge = F.struct(start, end, cost.alias("cost"), codes.alias("codes"))
     edges = matched.where(F.col("id").isNotNull() | (end == start + 1))
     lattices = edges.select(*words.columns, edge.alias("edge")).groupBy(*words.columns)
     lattices = lattices.agg(F.collect_list("edge").alias("edges"))
-    best = lattices.select(*words.columns, _viterbi(F.col("edges"), length).alias("ids"))
+    path = (_earliest_merges if model.priorities else _least_cost)(F.col("edges"), length)
+    best = lattices.select(*words.columns, _ids_on(path).alias("ids"))
     with session_settings(spark, _GROUP_IN_MEMORY):
         return settle(best, "segmented")
 
@@ -174,33 +173,70 @@ def _with_model(
     return per_worker(spark, lambda parts: tool(PieceModel(*parts)), tuple(model))
 
 
-def _viterbi(edges: Column, length: Column) -> Column:
-    """Fold over a word's positions, appending for each the best path that ends there."""
-
-    def extend(path: Column, edge: Column) -> Column:
-        placed = F.transform(edge["merges"], lambda merge: merge + edge["start"] * (PLACES + 1))
-        merged = F.when(edge["merges"].isNotNull(), F.sort_array(F.concat(placed, path["merges"])))
-        return F.struct(
-            (path["cost"] + edge["cost"]).alias("cost"),
-            merged.otherwise(path["merges"]).alias("merges"),
-            F.concat(path["ids"], edge["ids"]).alias("ids"),
-        )
+def _viterbi(
+    edges: Column, length: Column, origin: Column, extend: Callable[[Column, Column], Column]
+) -> Column:
+    """Fold over a word's positions, appending for each the least path that ends there."""
 
     def advance(best: Column, position: Column) -> Column:
         arriving = F.filter(edges, lambda edge: edge["end"] == position)
         paths = F.transform(arriving, lambda edge: extend(best[edge["start"]], edge))
         return F.concat(best, F.array(F.array_min(paths)))
 
-    origin = constant([{"cost": 0.0, "merges": [_NO_MORE_MERGES], "ids": []}], _PATHS)
-    return F.aggregate(F.sequence(F.lit(1), length), origin, advance)[length]["ids"]
+    return F.aggregate(F.sequence(F.lit(1), length), F.array(origin), advance)[length]
+
+
+def _earliest_merges(edges: Column, length: Column) -> Column:
+    """The codes of a BPE model's path. Sorted, they are its rank as well as its content."""
+
+    def extend(path: Column, edge: Column) -> Column:
+        return F.sort_array(F.concat(path, edge["codes"]))
+
+    return _viterbi(edges, length, constant([], "array<long>"), extend)
+
+
+def _least_cost(edges: Column, length: Column) -> Column:
+    """The codes of a unigram model's path."""
+
+    def priced(cost: Column, codes: Column) -> Column:
+        return F.struct(cost.alias("cost"), codes.alias("codes"))
+
+    def extend(path: Column, edge: Column) -> Column:
+        return priced(path["cost"] + edge["cost"], F.concat(path["codes"], edge["codes"]))
+
+    return _viterbi(edges, length, priced(F.lit(0.0), constant([], "array<long>")), extend)["codes"]
+
+
+def _step(piece_id: Column, octet: int = 0) -> Column:
+    place = F.col("start").cast("long") * _CHARACTER_BYTES + octet
+    return F.shiftleft(place, _ID_BITS) + piece_id + _FIRST_STEP
+
+
+def _ids_on(path: Column) -> Column:
+    steps = F.filter(path, lambda code: code >= _FIRST_STEP)
+    return F.transform(steps, lambda step: step.bitwiseAND((1 << _ID_BITS) - 1).cast("int"))
 
 
-def _fallback_ids(model: PieceModel) -> Column:
+def _piece_codes(longest: int) -> Column:
+    """A piece's merges, moved to its place in the word, and its step.
+
+    The list is spelled out because ``transform`` would take every edge out of generated code.
+    """
+    moved = (F.get("merges", at) + F.col("start") * (PLACES + 1) for at in range(longest))
+    return F.concat(F.slice(F.array(*moved), 1, F.size("merges")), F.array(_step(F.col("id"))))
+
+
+def _fallback_steps(model: PieceModel) -> Column:
+    """The steps of a character that has no piece: its bytes, or else the unknown id."""
     if not model.byte_ids:
-        return F.array(F.lit(model.unknown_id))
+        return F.array(_step(F.lit(model.unknown_id)))
     byte_ids = constant(model.byte_ids, "array<int>")
-    octets = F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0)
-    return F.transform(octets, lambda octet: byte_ids[F.conv(octet, 16, 10).cast("int")])
+
+    def byte_step(at: int) -> Column:
+        octet = F.conv(F.substring(F.hex("piece"), 2 * at + 1, 2), 16, 10).cast("int")
+        return _step(F.get(byte_ids, octet), at)
+
+    return F.slice(F.array(*map(byte_step, range(_CHARACTER_BYTES))), 1, F.octet_length("piece"))
 
 
 def _least_broadcast_uses(words: DataFrame, lexicon_bytes: int) -> int:
