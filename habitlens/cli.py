@@ -90,6 +90,7 @@ def _refresh(args: argparse.Namespace) -> None:
         args.repo,
         args.sealed_file,
         args.plain_file,
+        Store(spark, args.user_days) if args.user_days else None,
     )
     print(json.dumps({"published": publish.published_path(store, key), **store.notes}, indent=2))
 
@@ -199,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     options = add(_refresh, "input", "output")
+    options.add_argument(
+        "--user-days", metavar="FOLDER", help="where user_days is merged; spares old check-ins"
+    )
     options.add_argument(
         "--source",
         nargs=2,

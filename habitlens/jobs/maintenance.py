@@ -25,6 +25,8 @@ FOLDS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "user_streaks": newest_outlooks,
 }
 PURGED_TABLES = [name for name in USER_COLUMNS if name != "app_users"]
+# The tables merged from the log that name users, each with the column that does.
+_MERGED_USER_COLUMNS = dict.fromkeys(["user_days", "checkins", "unkeyed_checkins"], "user_id")
 
 
 def read_current(store: Store, name: str) -> DataFrame:
@@ -51,15 +53,20 @@ def compact(store: Store, name: str) -> tuple[int, int]:
 def purge_deleted_users(store: Store, users: DataFrame) -> DataFrame:
     """Remove the rows of everyone who is not in ``users`` from the stored app tables.
 
-    Rows without a user stay. The four tables change in one commit, together with ``purge_report``,
-    which counts what went and what remains. The older versions that this run wrote are then
-    erased. Those of earlier runs are logged, to be expired like any superseded folder.
+    Tables merged from the log lose them too, and rows without a user stay. All change in one
+    commit, together with ``purge_report``, which counts what went and what remains. The older
+    versions that this run wrote are then erased. Those of earlier runs are logged, to be expired
+    like any superseded folder.
     """
+    user_columns = USER_COLUMNS | _MERGED_USER_COLUMNS
+    names = [name for name in (*PURGED_TABLES, *_MERGED_USER_COLUMNS) if name in store.tables]
+    if not names:
+        raise ValueError("the store has no table that names users")
     living = users.select(F.col("id").alias("user"), F.lit(True).alias("lives"))
 
     def purge(name: str) -> tuple[Table, DataFrame]:
         rows = store.read(name)
-        owned = rows.withColumn("user", F.col(USER_COLUMNS[name]))
+        owned = rows.withColumn("user", F.col(user_columns[name]))
         per_user = owned.groupBy("user").count().join(living, "user", "left")
         gone = F.col("user").isNotNull() & F.col("lives").isNull()
         fates = materialize(per_user.select("user", "count", gone.alias("gone")), "purge")
@@ -67,10 +74,10 @@ def purge_deleted_users(store: Store, users: DataFrame) -> DataFrame:
         kept = marked.where(F.col("gone").isNull()).select(*rows.columns)
         return store.stage(name, kept, store.tables[name].partition_by), _report(name, fates)
 
-    staged, reports = zip(*together(store.spark, *(partial(purge, n) for n in PURGED_TABLES)))
+    staged, reports = zip(*together(store.spark, *(partial(purge, n) for n in names)))
     store.commit(*staged, store.stage("purge_report", stack(*reports)))
     store.erase_own_superseded()
-    purged = tuple(store.folder.path(f"{name}/") for name in PURGED_TABLES)
+    purged = tuple(store.folder.path(f"{name}/") for name in names)
     if stale := [folder for folder in store.superseded() if folder.startswith(purged)]:
         log.warning("expire these folders to complete the purge: %s", " ".join(stale))
     return store.read("purge_report")

@@ -15,7 +15,7 @@ from habitlens.functions.dates import Days
 from habitlens.jobs.outcome import Outcome, attempt, stage_result
 from habitlens.operators import geography, growth, kpis, streaks
 from habitlens.operators.joins import stack
-from habitlens.operators.log_summary import LogSummary, summarize_log
+from habitlens.operators.log_summary import LogSummary, abridge_log, summarize_log
 from habitlens.snapshot.history import previous_kpis
 from habitlens.sources.tables import Source, scan_checked
 from habitlens.storage.store import Store, Table
@@ -45,12 +45,19 @@ RESULTS = {
 class _ProductRun:
     """The steps of one run, which share a source, a store and a time."""
 
-    def __init__(self, store: Store, source: Source, as_of: datetime) -> None:
-        self.store, self.source, self.as_of = store, source, as_of
+    def __init__(self, store: Store, source: Source, as_of: datetime, kept: Store | None) -> None:
+        self.store, self.source, self.as_of, self.kept = store, source, as_of, kept
 
     def table(self, name: str) -> DataFrame:
         return scan_checked(self.store.spark, self.source, name, extra_columns=True)
 
+    def activity(self) -> DataFrame:
+        log = self.table("activity")
+        if self.kept is None or "user_days" not in self.kept.progress:
+            return log
+        user_days, merged_through = self.kept.read("user_days"), self.kept.progress["user_days"]
+        return abridge_log(log, user_days, merged_through, self.as_of)
+
     def stage(self, name: str, rows: DataFrame) -> Table:
         return stage_result(self.store, name, rows, self.as_of)
 
@@ -66,7 +73,7 @@ class _ProductRun:
         users, log = together(
             self.store.spark,
             partial(self.table, "app_users"),
-            lambda: summarize_log(self.table("activity"), self.as_of),
+            lambda: summarize_log(self.activity(), self.as_of),
         )
         others = {
             "retention": lambda: {"cohort_retention": log.cohort_retention(users)},
@@ -103,15 +110,17 @@ class _ProductRun:
 
 
 def stage_product_metrics(
-    store: Store, source: Source, previous: DataFrame, as_of: datetime
+    store: Store, source: Source, previous: DataFrame, as_of: datetime, kept: Store | None = None
 ) -> Outcome:
     """Stage one table per product result.
 
     All sections run side by side. If a core section fails the job raises, and none of the eleven
     is refreshed. Each other section fails alone and is reported in the outcome, so its stored
     rows stay. A table that lacks a declared column fails the sections that read it.
+
+    If ``kept`` holds the ``user_days`` of the same log, old check-ins are not read again.
     """
-    run = _ProductRun(store, source, as_of)
+    run = _ProductRun(store, source, as_of, kept)
     others = {
         "geo": lambda: {"top_countries": geography.top_countries(run.table("locations"))},
         "streaks": lambda: {

@@ -37,6 +37,7 @@ def refresh(
     repos: Sequence[str] | None = None,
     sealed_file: str | None = None,
     plain_file: str | None = None,
+    kept: Store | None = None,
 ) -> Store:
     """Overlay fresh sections on the previous snapshot and publish it, sealed if given a key.
 
@@ -48,6 +49,10 @@ def refresh(
 
     To take over a running dashboard, name the snapshot that it serves as ``sealed_file`` or
     ``plain_file``. ``notes["started_from"]`` tells which snapshot was used.
+
+    ``kept`` is a store into which ``user_days`` is merged from the same log. All-time activation
+    then comes from that table, however far it lags, and old check-ins are not read again. It
+    remembers users whose rows have left the log, until they are purged from it too.
     """
     places = dict.fromkeys(SOURCE_PARTS, input_dir) | dict(sources or {})
     if unknown := places.keys() - SOURCE_PARTS.keys():
@@ -60,7 +65,7 @@ def refresh(
         session_settings(spark, LAST_MEMBER_WINS),
         cached(publish.starting_point(store, archive, key, sealed_file, plain_file)) as previous,
     ):
-        steps = _steps(store, previous, as_of, repos)
+        steps = _steps(store, previous, as_of, repos, kept)
 
         def run(name: str, place: Source | None) -> Outcome:
             if place is None:
@@ -73,13 +78,17 @@ def refresh(
 
 
 def _steps(
-    store: Store, previous: DataFrame, as_of: datetime, repos: Sequence[str] | None
+    store: Store,
+    previous: DataFrame,
+    as_of: datetime,
+    repos: Sequence[str] | None,
+    kept: Store | None,
 ) -> dict[str, Callable[[Source], Outcome]]:
     """For each source, the step that reads it from a given place and stages its results."""
     scan = partial(scan_checked, store.spark, extra_columns=True)
 
     def database(place: Source) -> Outcome:
-        return product.stage_product_metrics(store, place, previous, as_of)
+        return product.stage_product_metrics(store, place, previous, as_of, kept)
 
     def commits(place: Source) -> Outcome:
         return feeds.stage_commit_activity(store, scan(place, "commit_pages"), as_of, repos)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from habitlens.domain import COMPLETED
 from habitlens.execution import together
-from habitlens.functions.dates import Days, instant
+from habitlens.functions.dates import Days, instant, midnight
 from habitlens.operators import engagement, kpis, retention
 from habitlens.operators.engagement import DAILY_DAYS, MONTH_DAYS, QUALITY_DAYS, STICKINESS_POINTS
-from habitlens.operators.filters import with_user
+from habitlens.operators.filters import CREATED_DAY, with_user
 from habitlens.operators.presence import Bitmap
 from habitlens.storage.workspace import materialize
 
@@ -63,6 +63,29 @@ class LogSummary:
         return engagement.count_active(with_user(self.actors), seen, self.dates, anchors, windows)
 
 
+def abridge_log(
+    activity: DataFrame, user_days: DataFrame, merged_through: int, as_of: datetime
+) -> DataFrame:
+    """A log that gives the same figures, in which ``user_days`` stands in for the old check-ins.
+
+    A check-in written and dated before every window only tells that its user was activated.
+    ``user_days`` tells the same for all ids up to ``merged_through``, so those rows are not read.
+    """
+    first, log_id = Days.ending(as_of.date(), _DATES).first, F.col("log_id")
+    still_counts = (F.col("activity_date") >= first) | (log_id > merged_through) | log_id.isNull()
+    if CREATED_DAY in activity.columns:
+        # Apart, one filter skips folders and the other row groups. Their disjunction does neither.
+        day = F.col(CREATED_DAY)
+        recent, old = activity.where((day >= first) | day.isNull()), activity.where(day < first)
+        needed = recent.unionByName(old.where(still_counts))
+    else:
+        written = F.col("created_at")
+        recent = (written >= instant(midnight(first))) | written.isNull()
+        needed = activity.where(recent | still_counts)
+    earlier = user_days.where(F.col("day") < first).select("user_id")
+    return needed.unionByName(earlier, allowMissingColumns=True)
+
+
 def summarize_log(activity: DataFrame, as_of: datetime) -> LogSummary:
     """Run both passes side by side and keep their results under the shared folder."""
     dates = Days.ending(as_of.date(), _DATES)
