@@ -11,7 +11,6 @@ attempt per task. A lost executor can leave a stray file, but never one that rea
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -19,13 +18,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitlens.llm import seekable
-from habitlens.llm.frames import settle
+from habitlens.llm.frames import open_folder, settle
 from habitlens.llm.tokenizing import ID_TYPE, load_encoder
 from habitlens.storage.files import Folder
 
@@ -104,11 +102,6 @@ def read_token_files(
     return one_per_task.mapInArrow(read_files, "doc_id long, start long, ids binary")
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
-    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
-
-
 def _write_files(
     documents: Iterator[tuple[int | None, np.ndarray]],
     uri: str,
@@ -117,7 +110,7 @@ def _write_files(
     level: int,
 ) -> Iterator[dict]:
     """Write one task's documents, and describe each file once it is complete."""
-    filesystem, root = _open_folder(uri)
+    filesystem, root = open_folder(uri)
     filesystem.create_dir(root)
     partition, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
     for number, first in enumerate(documents):
@@ -143,7 +136,7 @@ def _may_hold(entry: dict, wanted: np.ndarray) -> bool:
 
 
 def _read_file(uri: str, entry: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_folder(uri)
+    filesystem, root = open_folder(uri)
     with filesystem.open_input_file(f"{root}/{entry['file']}") as file:
         reader = seekable.Reader(file)
         frames = np.arange(len(reader.doc_ids))

@@ -1,14 +1,17 @@
 """The relational lattice against the SentencePiece library and against every possible path."""
 
+import pickle
 from collections import Counter
 from itertools import product
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from habitlens.llm import sentence_pieces
+from habitlens.llm.lexicon import share_lexicon
 from habitlens.llm.piece_model import PieceModel, load_piece_model, unigram_table
 from habitlens.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, SYLLABLES, frame, prose
@@ -37,6 +40,33 @@ def test_ids_are_the_librarys_whatever_is_broadcast(spark, path, lexicon_bytes):
         assert round_trip == (spelled == text)
 
 
+def test_what_is_broadcast_does_not_grow_with_the_vocabulary(spark, path, monkeypatch):
+    broadcast, sizes = spark.sparkContext.broadcast, []
+
+    def measured(value):
+        sizes[-1] += len(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    for text in ("one", prose(Random(18), 10_000)):
+        sizes.append(0)
+        docs = frame(spark, DOCUMENTS, [(1, text)])
+        encoded = sentence_pieces.encode(docs, load_piece_model(path))
+        assert encoded.first().ids == SentencePieceProcessor(path).encode(text)
+    assert sizes[1] - sizes[0] < 1000
+
+
+@pytest.mark.parametrize("shard_count", [1, 7, 200])
+def test_a_lexicon_finds_its_words_in_any_number_of_shards(spark, shard_count):
+    known = {f"word{number}".encode(): [number, number + 1] for number in range(60)}
+    table = spark.createDataFrame(list(known.items()), "word binary, ids array<int>")
+    lexicon = share_lexicon(table, shard_count)()
+    words, first_words = pa.array([*known, b"rare", b"word7"]), [0, 60, 62]
+    assert lexicon.missing(words, first_words).to_pylist() == [[], [b"rare"]]
+    found = lexicon.assemble(words, first_words, pa.array([{"word": b"rare", "ids": [99]}]))
+    assert found.to_pylist() == [sum(known.values(), []), [99, 7, 8]]
+
+
 def test_an_endless_word_and_stray_ids_still_decode(spark, path):
     model, text = load_piece_model(path), "é" + "ab" * 20_000
     encoded = sentence_pieces.encode(frame(spark, DOCUMENTS, [(1, text)]), model)
