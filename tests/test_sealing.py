@@ -65,6 +65,16 @@ def test_the_whole_log_survives_a_round_trip(spark, sample_dir):
     assert sealed.select("iv").distinct().count() == len(expected)
 
 
+def test_sealed_tables_take_little_more_room_than_their_raw_ciphertext(spark, store):
+    notes = spark.range(0, 5000, 1, 1).selectExpr("repeat('a', 120) AS note")
+    sealed = vault.seal_table(store, "sealed", notes, KEY)
+    vault.rekey_table(store, "rekeyed", sealed, KEY, OTHER_KEY)
+    raw = sum(len(base64.b64decode(part)) for envelope in sealed.collect() for part in envelope)
+    for name in ("sealed", "rekeyed"):
+        files = Path(store.folder.path(name)).rglob("*.parquet")
+        assert raw < sum(file.stat().st_size for file in files) < 1.15 * raw
+
+
 def test_damaged_rows_are_flagged_without_failing(spark):
     no_object = [seal_by_hand(spark, content) for content in ("[]", '{"name": ', b"\xff\xfe")]
     bad = damaged_envelopes(spark) + no_object
