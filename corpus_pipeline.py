@@ -43,9 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeated passage out of the texts, and bring ``n_chars`` up to date.
 
-    A document that has no text left, or had none, goes.
+    A passage counts if it is long in bytes or in words. A document that has no text left, or had
+    none, goes.
     """
-    cleaned = remove_repeats(docs, plans.MIN_REPEAT_BYTES).where(F.col("text") != "")
+    cleaned = remove_repeats(docs, plans.MIN_REPEAT_BYTES, min_words=plans.MIN_REPEAT_WORDS)
+    cleaned = cleaned.where(F.col("text") != "")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

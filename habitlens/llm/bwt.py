@@ -9,12 +9,11 @@ from habitlens.llm.arrays import ranges
 # Two ranks and a position share one 64-bit sort key, which bounds the length of a block.
 _RANK_BITS = 21
 MAX_SYMBOLS = 1 << _RANK_BITS
-_SYMBOL_BITS = 9
 _FIRST_DEPTH = 4
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The rotations of ``symbols`` (each below 512), ordered by their first ``depth`` at least.
+    """The rotations of ``symbols`` (each below 2**21), ordered by their first ``depth`` at least.
 
     Prefix doubling: each pass sorts only the rotations that still tie with a neighbour.
     """
@@ -22,10 +21,12 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     if size > MAX_SYMBOLS:
         raise ValueError(f"a block holds at most {MAX_SYMBOLS} symbols, not {size}")
     keys = np.zeros(size, np.int64)
-    for shift in range(_FIRST_DEPTH):
-        keys = keys << _SYMBOL_BITS | np.roll(symbols, -shift)
+    symbol_bits = int(symbols.max(initial=1)).bit_length()
+    known = min(_FIRST_DEPTH, 2 * _RANK_BITS // symbol_bits)
+    for shift in range(known):
+        keys = keys << symbol_bits | np.roll(symbols, -shift)
     order, rank = np.arange(size), np.empty(size, np.int64)
-    rows, starts, known = np.arange(size), np.arange(size), _FIRST_DEPTH
+    rows, starts = np.arange(size), np.arange(size)
     while len(rows):
         packed = np.sort(keys << _RANK_BITS | starts)
         keys, starts = packed >> _RANK_BITS, packed & (MAX_SYMBOLS - 1)

@@ -24,6 +24,7 @@ from habitlens.storage.workspace import new_folder
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 50
 SEQUENCE_TOKENS = 2048
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 

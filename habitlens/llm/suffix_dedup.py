@@ -12,10 +12,13 @@ No machine could hold the corpus's suffix array, so it is divided by content:
 4. An anchor with too many different pieces for a block, such as the edge of a ubiquitous passage,
    sends them through the same steps with longer grams. Once the gram is the window, an anchor
    stands for a single string. Nothing is capped or sampled.
+
+A passage of many short words can have few bytes. The same steps find those, with words as units.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from operator import attrgetter
@@ -28,22 +31,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from habitlens.llm import bwt
-from habitlens.llm.arrays import byte_view, ranges
+from habitlens.llm.arrays import portions, ranges
 from habitlens.llm.frames import box, settle, text_key, unbox
+from habitlens.llm.units import Bytes, Unit, Words, word_edges
+from habitlens.storage.workspace import scratch_folder
 
 MAX_ANCHOR_BYTES = 3 * bwt.MAX_SYMBOLS // 4
 
 _TEXT, _PIECE = ["owner", "version"], ["anchor", "digest"]
-_PIECES = "owner long, version long, copies long, start long, size long, anchor long, digest long"
+# Places in a text count units, except for ``offset`` and ``size``, which count bytes.
+_PIECES = (
+    "owner long, version long, copies long, start long, offset long, size long, "
+    "anchor long, digest long"
+)
 _SPANS = "owner long, version long, start long, end long"
-_RESULT = "removed array<struct<start: long, end: long>>, kept binary"
+_RUNS = "array<struct<start: long, end: long>>"
+_RESULT = f"removed {_RUNS}, kept binary, passages {_RUNS}"
 
 _BLOCK_BYTES = bwt.MAX_SYMBOLS // 8
 _HASHED_AT_ONCE = 1 << 15
 _STRETCHES_PER_BATCH = 64
+_TEXT_BYTES_AT_ONCE = 1 << 20
 _NARROWING = 18
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
-_SEPARATOR = 256
 
 
 class _Piece(NamedTuple):
@@ -59,6 +69,7 @@ def find_repeats(
     anchor_bytes: int = MAX_ANCHOR_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed``, the maximal byte ranges ``[start, end)`` to cut, and the ``kept`` bytes.
 
@@ -67,91 +78,125 @@ def find_repeats(
     ties to break. Matches never cross texts. ``anchor_bytes`` bounds the text that one anchor
     brings into a block, and does not change the result.
 
+    ``min_words`` adds ``passages``: the maximal byte ranges covered by a run of that many words
+    that repeats in the same sense, whatever ASCII white space parts them. They are only reported,
+    and change neither ``removed`` nor ``kept``.
+
     A null text counts as empty, and texts of any length are read whole. Repeated rows are copies
     of each other. Ids may be null or repeat. Every row stays; columns named like the results are
     replaced.
     """
-    marked = _with_spans(docs, min_bytes, anchor_bytes, id_col, text_col)
+    marked = _with_spans(docs, min_bytes, min_words, anchor_bytes, id_col, text_col)
     cut = _apply_once(marked, text_col, _cut_bytes, _RESULT)
-    return unbox(cut, removed=F.col("result.removed"), kept=F.col("result.kept"))
+    names = ["removed", "kept", "passages"] if min_words else ["removed", "kept"]
+    return unbox(cut, **{name: F.col("result")[name] for name in names})
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
-    """The same rows and columns, with the ranges of ``find_repeats`` cut out of each text.
+    """The same rows and columns, with all the ranges of ``find_repeats`` cut out of each text.
 
-    A character that loses some of its bytes goes altogether. Null texts stay null.
+    With ``min_words``, that includes its ``passages``. Both kinds are judged on the input. A
+    character that loses some of its bytes goes altogether. Null texts stay null.
     """
-    marked = _with_spans(docs, min_bytes, MAX_ANCHOR_BYTES, id_col, text_col)
+    marked = _with_spans(docs, min_bytes, min_words, MAX_ANCHOR_BYTES, id_col, text_col)
     cut = _apply_once(marked, text_col, _cut_characters, "string")
     return unbox(cut.withColumn("row", F.col("row").withField(text_col, F.col("result"))))
 
 
 def _with_spans(
-    docs: DataFrame, window: int, anchor_bytes: int, id_col: str, text_col: str
+    docs: DataFrame,
+    min_bytes: int,
+    min_words: int | None,
+    anchor_bytes: int,
+    id_col: str,
+    text_col: str,
 ) -> DataFrame:
-    """The boxed rows with ``spans``, the possibly overlapping ranges that repeats cover."""
-    if not 0 < window <= _BLOCK_BYTES // 2 or anchor_bytes > MAX_ANCHOR_BYTES:
+    """The boxed rows with the possibly overlapping ranges of bytes and words that repeats cover."""
+    longest = _BLOCK_BYTES // 2
+    if not 0 < min_bytes <= longest or anchor_bytes > MAX_ANCHOR_BYTES:
         raise ValueError(
-            f"min_bytes must be 1 to {_BLOCK_BYTES // 2}, anchor_bytes at most {MAX_ANCHOR_BYTES}"
+            f"min_bytes must be 1 to {longest}, anchor_bytes at most {MAX_ANCHOR_BYTES}"
         )
+    if min_words is not None and not 0 < min_words <= longest:
+        raise ValueError(f"min_words must be 1 to {longest}")
     boxed = box(docs, **text_key(id_col, text_col))
     data = F.col("row")[text_col].cast("binary").alias("data")
     texts = boxed.select(*_TEXT, F.lit(1).cast("long").alias("copies"), data)
-    spans = _repeated_spans(texts, window, max(1, 3 * window // 4), anchor_bytes)
-    spans = spans.groupBy(*_TEXT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    return boxed.join(settle(spans, "spans"), _TEXT, "left")
+
+    def search(unit: Unit, window: int, name: str) -> DataFrame:
+        grams = max(1, 3 * window // 4)
+        with scratch_folder(docs.sparkSession) as scratch:
+            spans = _repeated_spans(texts, unit, window, grams, anchor_bytes, scratch)
+            spans = spans.groupBy(*_TEXT).agg(F.collect_set(F.array("start", "end")).alias(name))
+            return settle(spans, name)
+
+    marked = boxed.join(search(Bytes, min_bytes, "spans"), _TEXT, "left")
+    if min_words is None:
+        return marked.withColumn("word_spans", F.lit(None).cast("array<array<long>>"))
+    return marked.join(search(Words, min_words, "word_spans"), _TEXT, "left")
 
 
 def _apply_once(marked: DataFrame, text_col: str, cut: Callable, kind: str) -> DataFrame:
     """Add ``result``. Were it declared deterministic, a filter on it would compute it again."""
     function = F.arrow_udf(cut, kind).asNondeterministic()
-    return marked.withColumn("result", function(F.col("row")[text_col].cast("binary"), "spans"))
+    data = F.col("row")[text_col].cast("binary")
+    return marked.withColumn("result", function(data, "spans", "word_spans"))
 
 
-def _repeated_spans(texts: DataFrame, window: int, grams: int, anchor_bytes: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, unit: Unit, window: int, grams: int, anchor_bytes: int, scratch: str
+) -> DataFrame:
     """Ranges of the texts that repeated windows cover. A window has ``grams`` possible anchors."""
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _pieces(batch, window, grams)
+            for part in portions(batch["data"], _TEXT_BYTES_AT_ONCE):
+                yield from _pieces(batch[part], unit, window, grams)
 
     def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_Piece(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
         for block in _blocks(rows):
-            yield _block_repeats(block, window)
+            yield _block_repeats(block, unit, window)
 
-    pieces = settle(texts.mapInArrow(cut_pieces, _PIECES), "pieces")
-    shared = settle(_fetch(settle(_shared_pieces(pieces), "wanted"), texts), "shared")
+    pieces = settle(texts.mapInArrow(cut_pieces, _PIECES), f"{scratch}/pieces")
+    wanted = settle(_shared_pieces(pieces, scratch), f"{scratch}/wanted")
+    shared = settle(_fetch(wanted, texts), f"{scratch}/shared")
     fits = (F.col("anchor_size") <= anchor_bytes) | F.lit(grams == 1)
     regular, crowded = (shared.where(side).drop("anchor_size") for side in (fits, ~fits))
     blocks = regular.repartition("owner").sortWithinPartitions("owner")
     found = blocks.mapInArrow(search_blocks, _SPANS)
     if not crowded.isEmpty():
         fewer = max(1, grams // _NARROWING)
-        found = found.unionByName(_repeated_spans(crowded, window, fewer, anchor_bytes))
-    found = settle(found.toDF(*_PIECE, "from", "to"), "found")
+        deeper = _repeated_spans(crowded, unit, window, fewer, anchor_bytes, scratch)
+        found = found.unionByName(deeper)
+    found = settle(found.toDF(*_PIECE, "from", "to"), f"{scratch}/found")
     start = F.col("start")
     return pieces.join(found, _PIECE).select(
         *_TEXT, (start + F.col("from")).alias("start"), (start + F.col("to")).alias("end")
     )
 
 
-def _shared_pieces(pieces: DataFrame) -> DataFrame:
+def _shared_pieces(pieces: DataFrame, scratch: str) -> DataFrame:
     """Per text, the distinct pieces to take from it whose anchor occurs more than once."""
     uses = pieces.groupBy("anchor").agg(F.sum("copies").alias("uses"))
-    repeated = settle(uses.where(F.col("uses") > 1).select("anchor"), "anchors")
+    repeated = settle(uses.where(F.col("uses") > 1).select("anchor"), f"{scratch}/anchors")
+    place = F.struct(*_TEXT, "offset", "size")
     distinct = (
         pieces.join(repeated, "anchor", "left_semi")
-        .groupBy(*_PIECE, "size")
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_TEXT, "start")).alias("place"))
+        .groupBy(*_PIECE)
+        .agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
     )
-    distinct = settle(distinct, "distinct")
-    sizes = distinct.groupBy("anchor").agg(F.sum(F.col("size") + 1).alias("anchor_size"))
-    request = F.struct(*_PIECE, "copies", "anchor_size", "place.start", "size")
+    distinct = settle(distinct, f"{scratch}/distinct")
+    sizes = distinct.groupBy("anchor").agg(F.sum(F.col("place.size") + 1).alias("anchor_size"))
+    request = F.struct(*_PIECE, "copies", "anchor_size", "place.offset", "place.size")
     return (
-        distinct.join(settle(sizes, "sizes"), "anchor")
+        distinct.join(settle(sizes, f"{scratch}/sizes"), "anchor")
         .groupBy("place.owner", "place.version")
         .agg(F.collect_list(request).alias("requests"))
     )
@@ -166,7 +211,7 @@ def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("anchor").alias("owner"),
         F.col("digest").alias("version"),
         "copies",
-        F.substring("data", F.col("start") + 1, F.col("size")).alias("data"),
+        F.substring("data", F.col("offset") + 1, F.col("size")).alias("data"),
         "anchor_size",
     ).distinct()
 
@@ -201,9 +246,10 @@ def _run_edges(anchors: np.ndarray, leaves: np.ndarray, text_edges: np.ndarray)
     return np.union1d(edges, takeovers[first_of_run])
 
 
-def _pieces(batch: pa.RecordBatch, window: int, grams: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batch: pa.RecordBatch, unit: Unit, window: int, grams: int) -> Iterator[pa.RecordBatch]:
     """Cut texts wherever the anchor changes, and at least every ``grams`` windows."""
-    data, bounds = byte_view(batch["data"])
+    units = unit(batch["data"])
+    data, bounds = units.values, units.bounds
     view, step = memoryview(data), _HASHED_AT_ONCE
     text_edges = np.concatenate([bounds, bounds - window + 1])
     for stretch in batched(range(0, len(data) - window + 1, step), _STRETCHES_PER_BATCH):
@@ -218,11 +264,13 @@ def _pieces(batch: pa.RecordBatch, window: int, grams: int) -> Iterator[pa.Recor
         starts, ends, rows = starts[inside], ends[inside], rows[inside]
         extents = zip(starts.tolist(), ends.tolist())
         digests = (xxhash.xxh3_64_intdigest(view[start:end]) for start, end in extents)
+        first_bytes, past_bytes = units.extents(rows, starts, ends)
         yield pa.record_batch(
             {name: batch[name].take(rows) for name in (*_TEXT, "copies")}
             | {
                 "start": starts - bounds[rows],
-                "size": ends - starts,
+                "offset": first_bytes,
+                "size": past_bytes - first_bytes,
                 "anchor": anchors[starts - low],
                 "digest": np.fromiter(digests, np.uint64).view(np.int64),
             }
@@ -230,31 +278,34 @@ def _pieces(batch: pa.RecordBatch, window: int, grams: int) -> Iterator[pa.Recor
 
 
 def _blocks(pieces: Iterable[_Piece]) -> Iterator[list[_Piece]]:
-    """Gather whole anchors until a block is full."""
-    block, size = [], 0
+    """Gather whole anchors until a block is full. Those whose pieces all have copies go apart."""
+    blocks, sizes = defaultdict(list), Counter()
     for _, group in groupby(pieces, attrgetter("anchor")):
-        for piece in group:
-            block.append(piece)
-            size += len(piece.data) + 1
-        if size >= _BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+        own = list(group)
+        copied = all(piece.copies > 1 for piece in own)
+        blocks[copied] += own
+        sizes[copied] += sum(len(piece.data) + 1 for piece in own)
+        if sizes[copied] >= _BLOCK_BYTES:
+            del sizes[copied]
+            yield blocks.pop(copied)
+    yield from blocks.values()
 
 
-def _block_repeats(block: list[_Piece], window: int) -> pa.RecordBatch:
+def _block_repeats(block: list[_Piece], unit: Unit, window: int) -> pa.RecordBatch:
     """For each piece, the ranges covered by runs of windows that occur more than once."""
     anchors, digests, copies, texts = zip(*block)
-    sizes = np.array([len(text) + 1 for text in texts])
+    units = unit(pa.array(texts, pa.large_binary()))
+    sizes = np.diff(units.bounds) + 1
     ends = np.cumsum(sizes)
-    symbols = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.uint16)
-    symbols[ends - 1] = _SEPARATOR
+    symbols = units.symbols()
+    separator = symbols.max() + 1
+    symbols = np.insert(symbols, units.bounds[1:], separator)
 
-    suffixes = bwt.suffix_array(symbols, window)
-    matches_above = bwt.bounded_common_prefixes(symbols[suffixes - 1], window) == window
     repeated = np.repeat(np.array(copies) > 1, sizes)
-    repeated[suffixes[matches_above | np.roll(matches_above, -1)]] = True
+    if not repeated.all():
+        suffixes = bwt.suffix_array(symbols, window)
+        matches_above = bwt.bounded_common_prefixes(symbols[suffixes - 1], window) == window
+        repeated[suffixes[matches_above | np.roll(matches_above, -1)]] = True
     repeated &= np.arange(len(symbols)) + window < ends.repeat(sizes)
 
     firsts, pasts = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
@@ -281,21 +332,33 @@ def _split(data: bytes, spans: list[list[int]] | None) -> tuple[list[dict], list
     return runs, [*stretches, data[done:]]
 
 
-def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    removed, kept = [], []
-    for text, found in zip(texts, spans):
-        runs, stretches = _split(text.as_py() or b"", found.as_py())
+def _in_bytes(data: bytes, word_spans: list[list[int]] | None) -> list[list[int]]:
+    """Ranges of words as ranges of bytes, from the start of the first to the end of the last."""
+    if not word_spans:
+        return []
+    starts, ends = word_edges(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    firsts, pasts = np.array(word_spans).T
+    return np.column_stack([starts[firsts], ends[pasts - 1]]).tolist()
+
+
+def _cut_bytes(texts: pa.Array, spans: pa.Array, word_spans: pa.Array) -> pa.Array:
+    removed, kept, passages = [], [], []
+    for text, found, words in zip(texts, spans, word_spans):
+        data = text.as_py() or b""
+        runs, stretches = _split(data, found.as_py())
         removed.append(runs)
         kept.append(b"".join(stretches))
-    run = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    fields = [pa.array(removed, pa.list_(run)), pa.array(kept, pa.binary())]
-    return pa.StructArray.from_arrays(fields, ["removed", "kept"])
+        passages.append(_split(data, _in_bytes(data, words.as_py()))[0])
+    kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    fields = [pa.array(removed, kind), pa.array(kept, pa.binary()), pa.array(passages, kind)]
+    return pa.StructArray.from_arrays(fields, ["removed", "kept", "passages"])
 
 
-def _cut_characters(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_characters(texts: pa.Array, spans: pa.Array, word_spans: pa.Array) -> pa.Array:
     """Decode each kept stretch alone, so that the stumps of two characters cannot fuse."""
     cleaned = texts.to_pylist()
-    for row in np.flatnonzero(spans.is_valid()):
-        _, stretches = _split(cleaned[row], spans[row].as_py())
+    for row in np.flatnonzero(np.logical_or(spans.is_valid(), word_spans.is_valid())):
+        passages = _in_bytes(cleaned[row], word_spans[row].as_py())
+        _, stretches = _split(cleaned[row], (spans[row].as_py() or []) + passages)
         cleaned[row] = "".join(part.decode(errors="ignore") for part in stretches).encode()
     return pa.array(cleaned, pa.binary()).view(pa.string())

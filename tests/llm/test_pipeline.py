@@ -71,3 +71,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         own = sorted((row.piece, row.ids) for row in pieces if row.doc_id == doc_id)
         *ids, end = np.frombuffer(b"".join(ids for _, ids in own), ID_TYPE).tolist()
         assert (tokenizer.decode(ids), end) == (text, 0)
+
+
+def test_a_shared_passage_of_many_short_words_is_cut(spark):
+    passage = " ".join(f"é{number}" for number in range(51))
+    phrase = " ".join(f"w{number}" for number in range(49))
+    unspaced = Random(18).randbytes(200).hex()
+    assert len(passage.encode()) < plans.MIN_REPEAT_BYTES
+    sharing = [(1, f"one {passage} two"), (2, passage.replace(" ", "\n") + " three"), (3, passage)]
+    both = [(4, f"<{unspaced}> {passage} four"), (5, f"[{unspaced}]")]
+    clean = [(6, f"five {phrase}"), (7, f"{phrase} six")]
+    docs = frame(spark, DOCUMENTS, sharing + both + clean)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").select("doc_id", "text", "n_chars")
+    expected = [(1, "one  two"), (2, " three"), (4, "<>  four"), (5, "[]"), *clean]
+    assert sorted(cut.collect()) == [(doc_id, text, len(text)) for doc_id, text in expected]

@@ -1,8 +1,10 @@
 """Repeated strings against a count of every window."""
 
+import re
 from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -11,7 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from habitlens.llm import bwt
+from habitlens.llm.frames import settle
 from habitlens.llm.suffix_dedup import find_repeats, remove_repeats
+from habitlens.storage.workspace import shared_root
 from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, bag, frame, prose
 
 
@@ -28,6 +32,22 @@ def repeats_by_hand(rows, window):
         yield doc_id, tuple((run[0], run[-1] + 1) for run in runs), kept
 
 
+def passages_by_hand(rows, window):
+    def windows(text):
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        spelled = [word[0] for word in words]
+        for at, (first, last) in enumerate(zip(words, words[window - 1 :])):
+            yield tuple(spelled[at : at + window]), first.start(), last.end()
+
+    counts = Counter(words for _, text in rows for words, _, _ in windows(text))
+    for doc_id, text in rows:
+        covered = np.zeros(len((text or "").encode()) + 1, bool)
+        for words, start, end in windows(text):
+            covered[start:end] |= counts[words] > 1
+        runs = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2)
+        yield doc_id, tuple(map(tuple, runs.tolist()))
+
+
 def assert_finds_all(spark, rows, window, **options):
     docs = frame(spark, DOCUMENTS, rows, clashing="kept spans data owner row")
     found = find_repeats(docs, window, **options).collect()
@@ -73,6 +93,42 @@ def test_crowded_anchors_are_split_without_losing_a_match(spark):
     assert_finds_all(spark, list(enumerate(texts + AWKWARD_TEXTS)), 60, anchor_bytes=300)
 
 
+@pytest.mark.parametrize(("window", "anchor_bytes"), [(50, 100_000), (6, 100)])
+def test_repeated_words_are_reported_however_they_are_spaced(spark, window, anchor_bytes):
+    rng = Random(window)
+
+    def spaced(words):
+        return "".join(word + rng.choice([" ", "\n", "\t ", "\r\n"]) for word in words)
+
+    just, nearly, halves, long = (prose(rng, window + more).split() for more in (0, -1, 0, 30))
+    texts = list(map(spaced, [just, just, nearly, nearly, halves[:3], halves[3:], halves]))
+    texts += [f"{prose(rng, 3)} {spaced(long[rng.randrange(30) :])}{n}" for n in range(40)]
+    texts += [None, "x " * window, "y " * (window + 1), spaced(rng.choices("abcd", k=300))]
+    texts += [f"{prose(rng, 40_000)} {' '.join(just)}", *AWKWARD_TEXTS]
+    rows = [*enumerate(texts), (None, " ".join(long)), *[(3, prose(rng, window))] * 2]
+    docs = frame(spark, DOCUMENTS, rows, clashing="passages word_spans")
+    found = find_repeats(docs, 5000, anchor_bytes, min_words=window).collect()
+    results = Counter((row.doc_id, tuple(map(tuple, row.passages))) for row in found)
+    assert results == Counter(passages_by_hand(rows, window))
+    assert all(not row.removed and row.kept == (row.text or "").encode() for row in found)
+
+
+def test_suffixes_are_ordered_over_a_large_alphabet():
+    values = Random(6).choices([0, 511, 512, 70_000, bwt.MAX_SYMBOLS - 1], k=500)
+    suffixes = bwt.suffix_array(np.array(values, np.int32), 9)
+    prefixes = [(values * 2)[start : start + 9] for start in suffixes]
+    assert prefixes == sorted(prefixes)
+
+
+def test_a_search_removes_its_own_steps_and_nothing_else(spark):
+    root = Path(shared_root(spark))
+    docs = settle(frame(spark, DOCUMENTS, [(1, "a" * 500)]), "pieces")
+    before = set(root.iterdir())
+    found = find_repeats(docs)
+    assert [path.name.partition("-")[0] for path in set(root.iterdir()) ^ before] == ["spans"]
+    assert found.first().kept == b""
+
+
 def test_cleaned_texts_hold_only_whole_characters(spark):
     # The repeat takes the last byte of the character before it and the first of the one after.
     rows = [(1, "xé0123456789éy"), (2, "uĩ0123456789èv"), (3, None), (4, "short")]
