@@ -66,15 +66,22 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that repeat, and a digest of the rest."""
+    """What each document loses to strings of 400 bytes that repeat, and a digest of the rest.
+
+    ``n_passage_bytes`` tells how much of it lies in runs of 50 words that repeat, lost or not.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return find_repeats(docs, MIN_REPEAT_BYTES).select(
+    in_passages = F.aggregate(
+        "passages", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"]
+    )
+    return find_repeats(docs, MIN_REPEAT_BYTES, min_words=MIN_REPEAT_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
     )
 
 

@@ -12,22 +12,32 @@ from habitlens.llm.__main__ import main
 from habitlens.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import DOCUMENTS, write
 from tests.llm.test_simhash import fingerprint_by_hand
-from tests.llm.test_suffix_dedup import repeats_by_hand
+from tests.llm.test_suffix_dedup import passages_by_hand, repeats_by_hand
 from tests.support import read_records, rows
 
 
 def test_removed_bytes_of_the_sample_documents(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = {row["doc_id"]: row["text"] for row in read_records(folder, "documents")}
+    passages = dict(passages_by_hand(texts.items(), 50))
     expected = [
-        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), shared)
         for doc_id, runs, kept in repeats_by_hand(sorted(texts.items()), 400)
         for size in [len(texts[doc_id].encode())]
+        for shared in [sum(end - start for start, end in passages[doc_id])]
     ]
     assert any(removed for _, _, removed, *_ in expected)
     assert rows(plans.suffix_dedup(spark, folder)) == expected
 
 
+def test_a_repeated_passage_under_400_bytes_is_reported_but_not_removed(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    documents = [(1, f"one {passage}"), (2, f"{passage} two"), (3, "three"), (4, None)]
+    found = plans.suffix_dedup(spark, write(tmp_path, "documents", DOCUMENTS, documents))
+    expected = [(1, 0, len(passage)), (2, 0, len(passage)), (3, 0, 0), (4, 0, 0)]
+    assert rows(found, "doc_id", "n_removed", "n_passage_bytes") == expected
+
+
 def test_fingerprints_are_sixteen_digits_from_the_command_line(spark, tmp_path):
     documents = [(1, None), (2, " "), (3, "one two three"), (4, "four")]
     main(["simhash_dedup", write(tmp_path, "documents", DOCUMENTS, documents), f"{tmp_path}/out"])
