Shuffle texts and pieces less often in suffix_dedup

Symptom: suffix_dedup shuffled 8.1 times its input, 4,138 MB for 0.51 GB of documents.
Evidence: The byte and word searches each shuffled all texts to fetch pieces (566 MB each), shuffled the fetched pieces once more only to drop repeats (526 MB), and shuffled every piece again to place the matches (421 MB).
Fix: Both searches fetch in one join, which drops repeated rows where it has already sorted them. Only pieces with a shared anchor go on to later steps, and an anchor whose pieces all have copies is cut without fetching its text. No broadcast is added.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 770 -> 728 s, shuffle 3.74 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.50 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 207 -> 143 MB; at 6 GB of input CPU 5467 -> 4248 s, shuffle 50.69 -> 30.59 GB, spill 0.00 -> 0.00 GB, read 56.71 -> 41.86 GB, longest task 44 -> 57 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 0.6 GB of input CPU 526 -> 465 s, shuffle 0.55 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 143 MB.

@@ -5,8 +5,9 @@ No machine could hold the corpus's suffix array, so it is divided by content:
 1. A *window* is a string of the minimum length, and its *anchor* the least hash of the shorter
    grams in it. Equal windows have equal anchors. Texts are cut into overlapping *pieces*, each a
    run of windows with one anchor, and only the pieces' hashes are shuffled.
-2. An anchor that occurs once can hold no repeat. The pieces of all others are fetched, equal ones
-   once with their number of copies, and dealt by anchor into blocks.
+2. An anchor that occurs once can hold no repeat, and a piece that has a copy is a repeat from end
+   to end. Where that leaves any piece of an anchor in doubt, the anchor's pieces are fetched, equal
+   ones once, and dealt by anchor into blocks.
 3. Each block gets a suffix array and a Burrows-Wheeler transform, whose bounded interval
    expansion (``bwt``) tells which suffixes share a whole window.
 4. An anchor with too many different pieces for a block, such as the edge of a ubiquitous passage,
@@ -14,11 +15,11 @@ No machine could hold the corpus's suffix array, so it is divided by content:
    stands for a single string. Nothing is capped or sampled.
 
 A passage of many short words can have few bytes. The same steps find those, with words as units.
+Both searches fetch their pieces in one join, since it has to shuffle all the texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from operator import attrgetter
@@ -34,6 +35,7 @@ from habitlens.llm import bwt
 from habitlens.llm.arrays import portions, ranges
 from habitlens.llm.frames import box, settle, text_key, unbox
 from habitlens.llm.units import Bytes, Unit, Words, word_edges
+from habitlens.operators.joins import stack
 from habitlens.storage.workspace import scratch_folder
 
 MAX_ANCHOR_BYTES = 3 * bwt.MAX_SYMBOLS // 4
@@ -41,7 +43,7 @@ MAX_ANCHOR_BYTES = 3 * bwt.MAX_SYMBOLS // 4
 _TEXT, _PIECE = ["owner", "version"], ["anchor", "digest"]
 # Places in a text count units, except for ``offset`` and ``size``, which count bytes.
 _PIECES = (
-    "owner long, version long, copies long, start long, offset long, size long, "
+    "owner long, version long, copies long, start long, length long, offset long, size long, "
     "anchor long, digest long"
 )
 _SPANS = "owner long, version long, start long, end long"
@@ -63,6 +65,14 @@ class _Piece(NamedTuple):
     data: bytes
 
 
+class _Search(NamedTuple):
+    """A search for repeated windows of so many units. A window has ``grams`` possible anchors."""
+
+    unit: Unit
+    window: int
+    grams: int
+
+
 def find_repeats(
     docs: DataFrame,
     min_bytes: int = 400,
@@ -128,18 +138,20 @@ def _with_spans(
     boxed = box(docs, **text_key(id_col, text_col))
     data = F.col("row")[text_col].cast("binary").alias("data")
     texts = boxed.select(*_TEXT, F.lit(1).cast("long").alias("copies"), data)
-
-    def search(unit: Unit, window: int, name: str) -> DataFrame:
-        grams = max(1, 3 * window // 4)
-        with scratch_folder(docs.sparkSession) as scratch:
-            spans = _repeated_spans(texts, unit, window, grams, anchor_bytes, scratch)
-            spans = spans.groupBy(*_TEXT).agg(F.collect_set(F.array("start", "end")).alias(name))
-            return settle(spans, name)
-
-    marked = boxed.join(search(Bytes, min_bytes, "spans"), _TEXT, "left")
+    searches = {
+        name: _Search(unit, window, grams=max(1, 3 * window // 4))
+        for name, unit, window in (("spans", Bytes, min_bytes), ("word_spans", Words, min_words))
+        if window is not None
+    }
+    marked = boxed
+    with scratch_folder(docs.sparkSession) as scratch:
+        found = _repeated_spans(texts, list(searches.values()), anchor_bytes, scratch)
+        for name, spans in zip(searches, found):
+            per_text = spans.groupBy(*_TEXT).agg(F.collect_set(F.array("start", "end")).alias(name))
+            marked = marked.join(settle(per_text, name), _TEXT, "left")
     if min_words is None:
         return marked.withColumn("word_spans", F.lit(None).cast("array<array<long>>"))
-    return marked.join(search(Words, min_words, "word_spans"), _TEXT, "left")
+    return marked
 
 
 def _apply_once(marked: DataFrame, text_col: str, cut: Callable, kind: str) -> DataFrame:
@@ -150,70 +162,101 @@ def _apply_once(marked: DataFrame, text_col: str, cut: Callable, kind: str) -> D
 
 
 def _repeated_spans(
-    texts: DataFrame, unit: Unit, window: int, grams: int, anchor_bytes: int, scratch: str
-) -> DataFrame:
-    """Ranges of the texts that repeated windows cover. A window has ``grams`` possible anchors."""
+    texts: DataFrame, searches: list[_Search], anchor_bytes: int, scratch: str
+) -> list[DataFrame]:
+    """For each search, the ranges that repeated windows cover in the texts without copies."""
+    candidates = [_shared_pieces(texts, search, scratch) for search in searches]
+    distinct = [_distinct_pieces(pieces, scratch) for pieces in candidates]
+    requests = (
+        _requests(pieces, scratch).withColumn("search", F.lit(number))
+        for number, pieces in enumerate(distinct)
+    )
+    fetched = _fetch(stack(*requests), texts, scratch)
+
+    spans = []
+    for number, search in enumerate(searches):
+        own = fetched.where(F.col("search") == number).drop("search")
+        partly = _search_pieces(own, search, anchor_bytes, scratch).toDF(*_PIECE, "from", "to")
+        whole = distinct[number].where(F.col("copies") > 1)
+        whole = whole.select(*_PIECE, F.lit(0).alias("from"), F.col("length").alias("to"))
+        found = settle(stack(partly, whole), f"{scratch}/found")
+        placed = candidates[number].where(F.col("copies") == 1).join(found, _PIECE)
+        start, end = (F.col("start") + F.col(side) for side in ("from", "to"))
+        spans.append(placed.select(*_TEXT, start.alias("start"), end.alias("end")))
+    return spans
+
+
+def _shared_pieces(texts: DataFrame, search: _Search, scratch: str) -> DataFrame:
+    """The pieces whose anchor occurs more than once. No later step needs the others."""
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch["data"], _TEXT_BYTES_AT_ONCE):
-                yield from _pieces(batch[part], unit, window, grams)
+                yield from _pieces(batch[part], *search)
 
-    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_Piece(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-        for block in _blocks(rows):
-            yield _block_repeats(block, unit, window)
-
-    pieces = settle(texts.mapInArrow(cut_pieces, _PIECES), f"{scratch}/pieces")
-    wanted = settle(_shared_pieces(pieces, scratch), f"{scratch}/wanted")
-    shared = settle(_fetch(wanted, texts), f"{scratch}/shared")
-    fits = (F.col("anchor_size") <= anchor_bytes) | F.lit(grams == 1)
-    regular, crowded = (shared.where(side).drop("anchor_size") for side in (fits, ~fits))
-    blocks = regular.repartition("owner").sortWithinPartitions("owner")
-    found = blocks.mapInArrow(search_blocks, _SPANS)
-    if not crowded.isEmpty():
-        fewer = max(1, grams // _NARROWING)
-        deeper = _repeated_spans(crowded, unit, window, fewer, anchor_bytes, scratch)
-        found = found.unionByName(deeper)
-    found = settle(found.toDF(*_PIECE, "from", "to"), f"{scratch}/found")
-    start = F.col("start")
-    return pieces.join(found, _PIECE).select(
-        *_TEXT, (start + F.col("from")).alias("start"), (start + F.col("to")).alias("end")
-    )
+    with scratch_folder(texts.sparkSession) as steps:
+        pieces = settle(texts.mapInArrow(cut_pieces, _PIECES), f"{steps}/pieces")
+        uses = pieces.groupBy("anchor").agg(F.sum("copies").alias("uses"))
+        repeated = settle(uses.where(F.col("uses") > 1).select("anchor"), f"{steps}/anchors")
+        return settle(pieces.join(repeated, "anchor", "left_semi"), f"{scratch}/shared")
 
 
-def _shared_pieces(pieces: DataFrame, scratch: str) -> DataFrame:
-    """Per text, the distinct pieces to take from it whose anchor occurs more than once."""
-    uses = pieces.groupBy("anchor").agg(F.sum("copies").alias("uses"))
-    repeated = settle(uses.where(F.col("uses") > 1).select("anchor"), f"{scratch}/anchors")
+def _distinct_pieces(pieces: DataFrame, scratch: str) -> DataFrame:
+    """Equal pieces as one, with their number of ``copies`` and one ``place`` to take them from."""
     place = F.struct(*_TEXT, "offset", "size")
-    distinct = (
-        pieces.join(repeated, "anchor", "left_semi")
-        .groupBy(*_PIECE)
-        .agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
+    distinct = pieces.groupBy(*_PIECE, "length").agg(
+        F.sum("copies").alias("copies"), F.min(place).alias("place")
     )
-    distinct = settle(distinct, f"{scratch}/distinct")
-    sizes = distinct.groupBy("anchor").agg(F.sum(F.col("place.size") + 1).alias("anchor_size"))
-    request = F.struct(*_PIECE, "copies", "anchor_size", "place.offset", "place.size")
-    return (
-        distinct.join(settle(sizes, f"{scratch}/sizes"), "anchor")
-        .groupBy("place.owner", "place.version")
-        .agg(F.collect_list(request).alias("requests"))
+    return settle(distinct, f"{scratch}/distinct")
+
+
+def _requests(distinct: DataFrame, scratch: str) -> DataFrame:
+    """The pieces whose bytes must be compared: all those of an anchor with one that has no copy."""
+    anchors = distinct.groupBy("anchor").agg(
+        F.sum(F.col("place.size") + 1).alias("anchor_size"), F.min("copies").alias("fewest")
     )
+    in_doubt = settle(anchors.where(F.col("fewest") == 1).drop("fewest"), f"{scratch}/sizes")
+    return distinct.join(in_doubt, "anchor").select("place.*", *_PIECE, "copies", "anchor_size")
 
 
-def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The wanted pieces as texts in their own right, keyed by anchor and digest."""
+def _fetch(requests: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+    """The requested pieces as texts in their own right, keyed by anchor and digest."""
+    request = F.struct(*requests.drop(*_TEXT).columns)
+    wanted = requests.groupBy(*_TEXT).agg(F.collect_list(request).alias("requests"))
+    wanted = settle(wanted, f"{scratch}/wanted")
+    # The join has brought repeated rows together, so dropping them here needs no other shuffle.
+    sources = wanted.join(texts.drop("copies"), _TEXT).dropDuplicates(_TEXT)
     # Referring to the text here makes Spark read it once, rather than once for every piece.
-    requests = F.inline(F.when(F.length("data") > 0, F.col("requests")))
-    taken = wanted.join(texts.drop("copies"), _TEXT).select("data", requests)
-    return taken.select(
+    taken = sources.select("data", F.inline(F.when(F.length("data") > 0, F.col("requests"))))
+    pieces = taken.select(
         F.col("anchor").alias("owner"),
         F.col("digest").alias("version"),
         "copies",
         F.substring("data", F.col("offset") + 1, F.col("size")).alias("data"),
         "anchor_size",
-    ).distinct()
+        "search",
+    )
+    return settle(pieces, f"{scratch}/fetched")
+
+
+def _search_pieces(
+    pieces: DataFrame, search: _Search, anchor_bytes: int, scratch: str
+) -> DataFrame:
+    """The ranges that repeated windows cover in those fetched pieces that have no copy."""
+
+    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (_Piece(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+        for block in _blocks(rows):
+            yield _block_repeats(block, search.unit, search.window)
+
+    fits = (F.col("anchor_size") <= anchor_bytes) | F.lit(search.grams == 1)
+    regular, crowded = (pieces.where(side).drop("anchor_size") for side in (fits, ~fits))
+    blocks = regular.repartition("owner").sortWithinPartitions("owner")
+    found = blocks.mapInArrow(search_blocks, _SPANS)
+    if crowded.isEmpty():
+        return found
+    narrower = search._replace(grams=max(1, search.grams // _NARROWING))
+    return stack(found, *_repeated_spans(crowded, [narrower], anchor_bytes, scratch))
 
 
 def _anchors(data: np.ndarray, window: int, grams: int) -> tuple[np.ndarray, np.ndarray]:
@@ -269,6 +312,7 @@ def _pieces(batch: pa.RecordBatch, unit: Unit, window: int, grams: int) -> Itera
             {name: batch[name].take(rows) for name in (*_TEXT, "copies")}
             | {
                 "start": starts - bounds[rows],
+                "length": ends - starts,
                 "offset": first_bytes,
                 "size": past_bytes - first_bytes,
                 "anchor": anchors[starts - low],
@@ -278,21 +322,21 @@ def _pieces(batch: pa.RecordBatch, unit: Unit, window: int, grams: int) -> Itera
 
 
 def _blocks(pieces: Iterable[_Piece]) -> Iterator[list[_Piece]]:
-    """Gather whole anchors until a block is full. Those whose pieces all have copies go apart."""
-    blocks, sizes = defaultdict(list), Counter()
+    """Gather whole anchors until a block is full."""
+    block, size = [], 0
     for _, group in groupby(pieces, attrgetter("anchor")):
         own = list(group)
-        copied = all(piece.copies > 1 for piece in own)
-        blocks[copied] += own
-        sizes[copied] += sum(len(piece.data) + 1 for piece in own)
-        if sizes[copied] >= _BLOCK_BYTES:
-            del sizes[copied]
-            yield blocks.pop(copied)
-    yield from blocks.values()
+        block += own
+        size += sum(len(piece.data) + 1 for piece in own)
+        if size >= _BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def _block_repeats(block: list[_Piece], unit: Unit, window: int) -> pa.RecordBatch:
-    """For each piece, the ranges covered by runs of windows that occur more than once."""
+    """For each piece without a copy, the ranges covered by windows that occur more than once."""
     anchors, digests, copies, texts = zip(*block)
     units = unit(pa.array(texts, pa.large_binary()))
     sizes = np.diff(units.bounds) + 1
@@ -301,11 +345,11 @@ def _block_repeats(block: list[_Piece], unit: Unit, window: int) -> pa.RecordBat
     separator = symbols.max() + 1
     symbols = np.insert(symbols, units.bounds[1:], separator)
 
-    repeated = np.repeat(np.array(copies) > 1, sizes)
-    if not repeated.all():
-        suffixes = bwt.suffix_array(symbols, window)
-        matches_above = bwt.bounded_common_prefixes(symbols[suffixes - 1], window) == window
-        repeated[suffixes[matches_above | np.roll(matches_above, -1)]] = True
+    suffixes = bwt.suffix_array(symbols, window)
+    matches_above = bwt.bounded_common_prefixes(symbols[suffixes - 1], window) == window
+    repeated = np.zeros(len(symbols), bool)
+    repeated[suffixes[matches_above | np.roll(matches_above, -1)]] = True
+    repeated &= np.repeat(np.array(copies) == 1, sizes)
     repeated &= np.arange(len(symbols)) + window < ends.repeat(sizes)
 
     firsts, pasts = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T

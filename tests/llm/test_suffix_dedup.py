@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from habitlens.llm import bwt
+from habitlens.llm import bwt, suffix_dedup
 from habitlens.llm.frames import settle
 from habitlens.llm.suffix_dedup import find_repeats, remove_repeats
 from habitlens.storage.workspace import shared_root
@@ -113,6 +113,45 @@ def test_repeated_words_are_reported_however_they_are_spaced(spark, window, anch
     assert all(not row.removed and row.kept == (row.text or "").encode() for row in found)
 
 
+@pytest.fixture
+def fetches(monkeypatch):
+    """For each join with the texts, the pieces that it took from them."""
+    taken, fetch = [], suffix_dedup._fetch
+
+    def recorded(*arguments):
+        pieces = fetch(*arguments)
+        taken.append(pieces.drop("copies", "anchor_size").collect())
+        return pieces
+
+    monkeypatch.setattr(suffix_dedup, "_fetch", recorded)
+    return taken
+
+
+def assert_finds_both_kinds(spark, rows, min_bytes, min_words):
+    found = find_repeats(frame(spark, DOCUMENTS, rows), min_bytes, min_words=min_words).collect()
+    removed = Counter((r.doc_id, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in found)
+    assert removed == Counter(repeats_by_hand(rows, min_bytes))
+    passages = Counter((r.doc_id, tuple(map(tuple, r.passages))) for r in found)
+    assert passages == Counter(passages_by_hand(rows, min_words))
+
+
+def test_one_join_fetches_each_piece_once_however_often_its_row_repeats(spark, fetches):
+    rng = Random(7)
+    passage = prose(rng, 40)
+    texts = [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(4)]
+    rows = [*[(None, texts[0])] * 5, *[(1, texts[1])] * 2, (1, texts[2]), (None, texts[3])]
+    assert_finds_both_kinds(spark, [*rows, (None, None), (2, None), (2, None), (3, "")], 60, 12)
+    (pieces,) = fetches
+    assert {piece.search for piece in pieces} == {0, 1}
+    assert len({(piece.search, piece.owner, piece.version) for piece in pieces}) == len(pieces)
+
+
+def test_exact_copies_are_cut_without_fetching_their_text(spark, fetches):
+    text = prose(Random(8), 200)
+    assert_finds_both_kinds(spark, [(1, text), (2, text), (None, text)], 400, 50)
+    assert not any(fetches)
+
+
 def test_suffixes_are_ordered_over_a_large_alphabet():
     values = Random(6).choices([0, 511, 512, 70_000, bwt.MAX_SYMBOLS - 1], k=500)
     suffixes = bwt.suffix_array(np.array(values, np.int32), 9)
