@@ -52,7 +52,7 @@ def stream_first_checkins(
     signup = F.struct(created_at.alias("at")).alias("signup")
     signups = users.select(F.col("id").alias("user_id"), signup)
     checkins = activity.select("log_id", "user_id", "created_at").dropna()
-    sightings = stack(signups, checkins.select("user_id"))
+    sightings = stack(signups, activity.select("user_id").dropna())
     parts = {
         "signups": signups,
         "checkins": checkins,
@@ -72,18 +72,19 @@ def stream_first_checkins(
             own = (rows.where(F.col("part") == name).select(*parts[name].columns) for name in parts)
             return stage_parts(*own)
 
-    def released_by(new_signups: DataFrame) -> DataFrame:
+    def released_by(new_signups: DataFrame, known: DataFrame) -> DataFrame:
         ends = week_of(signed_up_at), week_of(signed_up_at + F.lit(within))
         weeks = new_signups.select(F.explode(F.sequence(*ends, interval_of_days(7))).alias("week"))
-        waiting = store.read(store.part_of("waiting_checkins", weeks)).drop("week")
-        return waiting.join(new_signups, "user_id", "left_semi")
+        waiting = store.read(store.part_of("waiting_checkins", weeks)).drop("log_id", "week")
+        return waiting.join(known.join(new_signups, "user_id", "left_semi"), "user_id")
 
     def stage_parts(new_signups: DataFrame, arrived: DataFrame, known: DataFrame) -> list[Table]:
-        if "waiting_checkins" in store.tables:
-            arrived = arrived.unionByName(released_by(new_signups))
         waits = F.col("signup").isNull()
         matches = (created_at >= signed_up_at) & (created_at < signed_up_at + F.lit(within))
         joined = spread_join(arrived, known, "user_id", row_id="log_id")
+        if "waiting_checkins" in store.tables:
+            # These stay out of ``spread_join``, which would read them from the store twice.
+            joined = stack(joined, released_by(new_signups, known))
         with cached(joined.where(waits | matches), eager=True) as relevant:
             matched = relevant.where(~waits).select(
                 "user_id",

@@ -16,7 +16,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from habitlens.functions.crypto import DataKey
 from habitlens.plans.sql_parts import STATED_AS_OF
@@ -190,6 +192,12 @@ def open_by_hand(spark: SparkSession, envelope: Mapping, key: DataKey = KEY) ->
         return None
 
 
+def counting(source: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, each adding one to ``counter`` whenever it is read."""
+    passes = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    return source.where(passes())
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

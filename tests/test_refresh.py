@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from habitlens.cli import main
 from habitlens.execution import session_settings
@@ -29,6 +28,7 @@ from tests.support import (
     at,
     checkin,
     commit,
+    counting,
     documents_by_hand,
     frame,
     ios_review,
@@ -386,12 +386,6 @@ def test_repeated_members_stop_no_refresh_whatever_the_session(spark, tmp_path):
     assert (described["funnel"], described["x"]) == ('[["a",1]]', '{"a":2}')
 
 
-def counting(source, counter):
-    """The same rows, each adding one to ``counter`` whenever it is read."""
-    passes = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
-    return source.where(passes())
-
-
 def test_a_refresh_reads_the_log_twice_and_every_page_once(spark, store, tmp_path, monkeypatch):
     tables = dict.fromkeys(APP_TABLES, ()) | {"activity": [checkin(1, "2026-06-08")]}
     folder, reads = write_tables(tmp_path / "in", **tables), spark.sparkContext.accumulator(0)

@@ -22,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     checkin,
+    counting,
     day,
     ios_review,
     page,
@@ -246,3 +247,27 @@ def test_a_batch_of_signups_leaves_other_waiting_checkins_unread(store, tmp_path
     arrive(app_users=[{"id": 500, "created_at": "2026-06-07 23:00"}], activity=[])
     assert rows_written(store) == 1
     assert rows(store.read("first_checkins"), "user_id", "checkins") == [(500, 1)]
+
+
+def test_a_batch_reads_waiting_checkins_once(spark, store, tmp_path, monkeypatch):
+    arrive = partial(catch_up, signups.stream_first_checkins, store, tmp_path)
+    arrive(app_users=[], activity=[checkin(1, f"2026-06-0{n} 12:00") for n in (2, 3, 4)])
+    read, reads = store.read, spark.sparkContext.accumulator(0)
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "read", lambda stored: counting(read(stored), reads))
+        arrive(app_users=[{"id": 1, "created_at": "2026-06-03"}], activity=[])
+    assert reads.value == 3
+    found = rows(store.read("first_checkins"), "first_at", "checkins")
+    assert found == [(at("2026-06-03 12:00"), 1)]
+
+
+def test_waiting_checkins_meet_the_first_signup_of_a_repeated_user_and_no_null(store, tmp_path):
+    arrive = partial(catch_up, signups.stream_first_checkins, store, tmp_path)
+    moments = ["2026-06-03 01:00", "2026-06-03 01:00", "2026-06-04 00:00"]
+    early = [checkin(user, moment) for user in (1, 2, 3, None) for moment in moments]
+    arrive(app_users=[], activity=[*early, {"user_id": 1}, {"user_id": 4}])
+    signed_up = [(1, "2026-06-03"), (1, "2026-06-03 12:00"), (2, None), (4, "2026-06-03")]
+    arrive(app_users=[{"id": user, "created_at": when} for user, when in signed_up], activity=[])
+    found = rows(store.read("first_checkins").drop("week"))
+    assert found == [(1, at("2026-06-03"), at("2026-06-03 01:00"), 2)]
+    assert store.read("waiting_checkins").count() == 9
