@@ -134,8 +134,10 @@ def stage_vitals(store: Store, pages: DataFrame, as_of: datetime) -> Outcome:
     parts = {metric: f"vitals.{name}" for metric, name in VITALS.items()}
 
     def section(parsed: DataFrame, _: bool) -> Outcome:
-        series = vitals.vitals_series(read_readings(parsed), as_of).coalesce(1)
-        with cached(series.withColumn("as_of", instant(as_of))) as stamped:
+        series = vitals.vitals_series(read_readings(parsed), as_of)
+        with cached(series.withColumn("as_of", instant(as_of))) as kept:
+            # Coalescing before the cache would make one task hold a sort for every partition.
+            stamped = kept.coalesce(1)
             (found,) = stamped.agg(F.collect_set("metric")).first()
             staged = store.stage_merge("vitals", stamped, partial(carry_forward, keys=["metric"]))
         absent = (part for metric, part in parts.items() if metric not in found)

@@ -19,6 +19,7 @@ from habitlens.operators.log_summary import LogSummary, abridge_log, summarize_l
 from habitlens.snapshot.history import previous_kpis
 from habitlens.sources.tables import Source, scan_checked
 from habitlens.storage.store import Store, Table
+from habitlens.storage.workspace import materialize
 
 # The core sections describe one moment together. Each of the others stands alone.
 CORE_SECTIONS = ("kpis", "signups", "dau", "outcomes", "activationByType", "cohort")
@@ -104,7 +105,7 @@ class _ProductRun:
 
     def stickiness(self, log: LogSummary) -> dict[str, DataFrame]:
         """The headline figure is the last point of the series."""
-        series = log.stickiness_series()
+        series = materialize(log.stickiness_series(), "stickiness")
         latest = series.where(Days.before(self.as_of, 1).spans("week_end"))
         return {"stickiness_series": series, "stickiness": latest.drop("week_end")}
 

@@ -13,6 +13,8 @@ from habitlens.execution import session_settings
 from habitlens.functions.json_text import LAST_MEMBER_WINS
 from habitlens.jobs import feeds, product, publish
 from habitlens.jobs.refresh import SOURCE_PARTS, refresh
+from habitlens.operators.engagement import STICKINESS_POINTS
+from habitlens.operators.log_summary import LogSummary
 from habitlens.plans import audience, engagement, engineering, growth, retention, reviews, snapshots
 from habitlens.plans import sql_parts as sql
 from habitlens.plans.outreach import LOG_DAILY_COUNTS_SQL
@@ -404,6 +406,32 @@ def test_a_refresh_reads_the_log_twice_and_every_page_once(spark, store, tmp_pat
     assert reads.value == 2 + 3
 
 
+def test_a_whole_refresh_reads_every_page_once(spark, awkward_dir, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def scan(*place, **_):
+        return counting(scan_table(*place), reads)
+
+    monkeypatch.setattr("habitlens.jobs.refresh.scan_checked", scan)
+    off = dict.fromkeys(["database", "sheet", "play"])
+    with session_settings(spark, dict.fromkeys(LAST_MEMBER_WINS, "false")):
+        store = refresh(spark, awkward_dir, str(tmp_path / "out"), AS_OF, KEY, off)
+    assert {"github", "stores.ios"} <= set(store.notes["fresh_parts"])
+    landed = ["commit_pages", "review_pages", "vitals_pages"]
+    assert reads.value == sum(len(read_records(awkward_dir, name)) for name in landed)
+
+
+def test_stickiness_and_its_series_are_computed_together(spark, store, tmp_path, monkeypatch):
+    log = [checkin(user, "2026-06-08") for user in (1, 1, None)] + [checkin(2, "2026-06-07"), {}]
+    folder = write_tables(tmp_path / "in", **dict.fromkeys(APP_TABLES, ()) | {"activity": log})
+    series, points = LogSummary.stickiness_series, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(LogSummary, "stickiness_series", lambda of: counting(series(of), points))
+    previous = frame(spark, "document string", [("{}",)])
+    store.commit(*product.stage_product_metrics(store, folder, previous, AS_OF).tables)
+    assert points.value == STICKINESS_POINTS
+    assert rows(store.read("stickiness"), "dau", "mau") == [(1, 2)]
+
+
 def test_a_replay_leaves_every_column_of_the_outreach_history_alone(spark, store):
     document = json.dumps({"reachoutHistory": {"byDay": {"2026-06-01": 1}}})
     previous = frame(spark, "document string", [(document,)])
